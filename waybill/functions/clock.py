@@ -11,9 +11,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 MICROS = 1_000_000
 
-_DATE_TIME = r"^ *\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
-_WITHOUT_ZONE = _DATE_TIME + r" *\z"
-_WITH_ZONE = _DATE_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?) *\z"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ISO_DATE_TIME = rf"^ *\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}? *\z"
 
 
 def parse_time(text: Column) -> Column:
@@ -22,13 +21,10 @@ def parse_time(text: Column) -> Column:
     The shape is checked first because a plain cast also takes a bare year, or a bare time of day
     on today's date.
     """
-    # Folded to a constant. A UTC session is spared looking up the zone for every row.
-    utc_mark = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
-    return (
-        F.when(text.rlike(_WITHOUT_ZONE), F.concat(F.rtrim(text), utc_mark))
-        .when(text.rlike(_WITH_ZONE), text)
-        .try_cast("timestamp")
-    )
+    # In a UTC session this folds to true, and no row pays for naming or looking up the zone.
+    zone_is_known = F.current_timezone().isin("UTC", "Etc/UTC") | text.rlike(rf"{_ZONE} *\z")
+    zoned = F.when(zone_is_known, text).otherwise(F.concat(F.rtrim(text), F.lit("Z")))
+    return F.when(text.rlike(_ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

@@ -75,10 +75,21 @@ def restate_daily(events: DataFrame, target: Target, batch: str) -> None:
         table.upsert(_by_date(merges.restated_days(table.read(), added)), batch)
 
 
-def merge_into_log(events: DataFrame, target: Target) -> None:
-    """Append to table `shipments` one copy of each event that it does not hold yet."""
+def merge_into_log(
+    events: DataFrame, target: Target, numbered_log: DataFrame | None = None
+) -> DataFrame:
+    """Append to table `shipments` one copy of each decoded message that it does not hold yet.
+
+    Returns the `outcome` for every `msg_offset`. The table keeps no row numbers, so
+    `matched_log_id` is filled only from `numbered_log`, the log that the table was copied from.
+    """
     table = target.table("shipments")
-    table.append(merges.missing_events(table.read(), events))
+    history = table.read().withColumn("log_id", F.lit(None).cast("long"))
+    if numbered_log is not None:
+        history = history.unionByName(numbered_log)
+    judged = materialize(merges.merge_outcomes(history, events))
+    table.append(judged.where(F.col("outcome") == "inserted"))
+    return judged.select("msg_offset", "outcome", "matched_log_id")
 
 
 def compact_log(log: DataFrame, target: Target) -> Table:

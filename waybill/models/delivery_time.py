@@ -24,7 +24,7 @@ from waybill.session import materialize
 # What the model answers before it has seen any delivery.
 USUAL_HOURS = 24.0
 
-_FEATURE_SLOTS = 1024
+_FEATURE_SLOTS = 512
 _RIDGE_STRENGTH = 1.0
 _LONGEST_KM = 20_000.0
 _MAX_LOG_RATIO = math.log(1000)

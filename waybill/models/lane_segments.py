@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from waybill.functions import measures
 from waybill.functions.tariff import HIGH, MAX_WEIGHT, MIN_WEIGHT
 from waybill.operators.registers import LANE, between_listed_cities
-from waybill.session import materialize
+from waybill.session import concurrently, materialize
+
+# K-means can settle on a poor split, so it is started several times.
+_SEEDS = (1, 2, 3, 4)
 
 
 def lane_profiles(events: DataFrame, cities: DataFrame) -> DataFrame:
@@ -39,5 +42,11 @@ def segment_lanes(events: DataFrame, cities: DataFrame, segments: int = 4) -> Da
     raw = assembler.transform(lanes.withColumn("volume", F.log("events")))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     points = scaler.fit(raw).transform(raw)
-    clustering = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=1)
-    return clustering.fit(points).transform(points).select(*lanes.columns, "segment")
+
+    def cluster(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row")
+        return kmeans.setPredictionCol("segment").fit(points)
+
+    models = concurrently(events.sparkSession, cluster, _SEEDS)
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).select(*lanes.columns, "segment")

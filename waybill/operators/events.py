@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from waybill.functions import clock
+from waybill.functions.evaluation import once
 from waybill.functions.stages import CREATED, stage
 from waybill.functions.tariff import HIGH, STANDARD_TARIFF, Tariff
 from waybill.schema import EVENT, EVENT_FIELDS, TEXT
@@ -31,8 +32,7 @@ def decode_events(
         "allowNonNumericNumbers": str(allow_non_finite).lower(),
     }
     payload = F.from_json(F.col("value").cast("string"), _PAYLOAD, options)
-    # Behind a generator, later filters cannot be pushed into copies of the parsing expression.
-    parsed = messages.select(*keep, F.inline(F.array(payload)))
+    parsed = messages.withColumn("_payload", once(payload)).select(*keep, "_payload.*")
 
     # The parser salvages fields from some cut-off texts, so faulty ones are checked for form.
     whole = F.isnull(_FAULTY_TEXT) | F.json_object_keys(_FAULTY_TEXT).isNotNull()
@@ -48,17 +48,12 @@ def encode_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def is_blank() -> Column:
     """Whether all nine fields are null, as they are for a broken message."""
-    blank = F.lit(True)
-    for name in EVENT_FIELDS:
-        blank &= F.isnull(name)
-    return blank
+    return F.least(*[F.isnull(name) for name in EVENT_FIELDS])
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add `event_time`, read from the sender's `timestamp` text; null if that is unreadable."""
-    # Behind a generator, later filters cannot be pushed into copies of the parsing expression.
-    parsed_once = F.explode(F.array(clock.parse_time(F.col("timestamp"))))
-    return events.withColumn("event_time", parsed_once)
+    return events.withColumn("event_time", once(clock.parse_time(F.col("timestamp"))))
 
 
 def timed_events(events: DataFrame) -> DataFrame:

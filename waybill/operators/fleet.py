@@ -15,7 +15,7 @@ from waybill.functions.tariff import TOLERANCE
 from waybill.operators.events import having_values, with_event_time
 from waybill.operators.graphs import connected_components
 from waybill.operators.joins import with_group_aggregates
-from waybill.operators.ordered import max_before, sum_before, with_running
+from waybill.operators.ordered import max_before, min_before, sum_before, with_running
 from waybill.session import materialize
 
 
@@ -133,13 +133,8 @@ def vehicle_handover_groups(log: DataFrame) -> DataFrame:
         having_values(log, "vehicle_id").select(*freight, "vehicle_id").distinct()
     )
     # Linking a freight's carriers to the least of them connects them all without forming pairs.
-    links = with_group_aggregates(
-        having_values(carriers, *freight),
-        freight,
-        [F.min("vehicle_id").alias("least"), F.count("*").alias("carriers")],
-        spread_by="vehicle_id",
-        having=F.col("carriers") > 1,
-    )
+    known = having_values(carriers, *freight)
+    links = with_running(known, freight, ["vehicle_id"], least=min_before("vehicle_id"))
     members = connected_components(links, "vehicle_id", "least").toDF("vehicle_id", "group_id")
     grouped = materialize(
         carriers.select("vehicle_id")

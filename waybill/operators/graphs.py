@@ -1,20 +1,18 @@
-"""Iterative graph algorithms as joins and aggregates.
+"""Graph algorithms as joins and aggregates, each in a logarithmic number of steps.
 
-Each runs until it has converged. Results are written to shared storage every few steps, so plans
-stay short and a lost executor costs at most those steps.
+Every step is written to shared storage, so plans stay short and a lost executor costs one step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import with_group_aggregates
 from waybill.session import materialize
 
-_PATH_STEPS_PER_WRITE = 4
-_RANK_STEPS_PER_WRITE = 8
-
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`node` and `root` for every node that is connected to a smaller one; `root` is the least.
@@ -22,120 +20,94 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Chains shrink geometrically, so even long ones take few steps.
     """
-    edges = materialize(
-        links.where(F.col(one_end) != F.col(other_end))
-        .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-        .distinct()
-    )
-    while True:
+    ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
+    edges = materialize(links.where(F.col(one_end) != F.col(other_end)).select(ends).distinct())
+    while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    return edges.toDF("node", "root")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least `cost` between all connected pairs, and the fewest `legs` that achieve it.
 
     `edges` has `source`, `target` and a positive `cost`, in whole numbers so that ties are exact.
+    Each step doubles the number of legs that a path may have, until no best path needs them all.
     """
-    moves = edges.select("source", "target", "cost", F.lit(1).alias("legs"))
     # Staying put is a free move, so one join both extends the known paths and keeps them.
-    stays = edges.select("target", "target", F.lit(0), F.lit(0)).distinct()
-    steps = materialize(moves.union(stays).toDF("target", "next", "step_cost", "step_legs"))
-    extended = F.struct(
-        (F.col("cost") + F.col("step_cost")).alias("cost"),
-        (F.col("legs") + F.col("step_legs")).alias("legs"),
-    )
-
-    paths, legs_tried = moves, 1
-    while True:
-        for _ in range(_PATH_STEPS_PER_WRITE):
-            paths = (
-                paths.join(steps, "target")
-                .where(F.col("source") != F.col("next"))
-                .groupBy("source", F.col("next").alias("target"))
-                .agg(F.min(extended).alias("best"))
-                .select("source", "target", "best.*")
-            )
-        paths = materialize(paths)
-        legs_tried += _PATH_STEPS_PER_WRITE
-        if paths.where(F.col("legs") == legs_tried).isEmpty():
-            return paths
+    stays = edges.select("target").distinct().select("target", "target", F.lit(0), F.lit(0))
+    paths = edges.select("source", "target", "cost", F.lit(1).alias("legs")).union(stays)
+    added = [(F.col(f"first.{n}") + F.col(f"then.{n}")).alias(n) for n in ("cost", "legs")]
+    legs_allowed = 1
+    while not paths.where(F.col("legs") == legs_allowed).isEmpty():
+        longer = _chained(paths).agg(F.min(F.struct(*added)).alias("best"))
+        paths = materialize(longer.select("source", "target", "best.*"))
+        legs_allowed *= 2
+    return paths.where(F.col("source") != F.col("target"))
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """The weighted PageRank `score` of every `node`; the scores add up to 1.
 
-    `edges` has `source`, `target` and a positive `weight`. A node without outgoing edges passes
-    its score to all nodes equally. Iteration ends when the scores move by less than `tolerance`.
+    `edges` has `source`, `target` and a positive `weight`. A score is proportional to the damped
+    sum of all walks that end at the node, also when dead ends pass theirs to all nodes equally.
+    Each step doubles the length of the walks, so eight steps do the work of 256 plain iterations.
+    That takes a row per pair of connected nodes, which suits a register such as the cities.
     """
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
     outgoing = F.sum("weight").alias("outgoing")
-    shares = with_group_aggregates(edges, ["source"], [outgoing], spread_by="target").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
+    moves = with_group_aggregates(edges, ["source"], [outgoing], spread_by="target").select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("flow")
     )
-    # An empty share to itself keeps a node in the result when nothing leads to it.
-    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
-    dead_ends = links.groupBy("node").agg((F.max("share") == 0).alias("dead_end"))
-
-    scores = nodes.select("node", F.lit(1.0 / node_count).alias("score"))
-    stranded = None
-    while True:
-        before = scores.withColumnRenamed("score", "before")
-        # What dead ends pass on is measured at each write and held for the steps in between.
-        everyone = (1 - damping + damping * (stranded or 0.0)) / node_count
-        received = damping * F.sum(F.col("score") * F.col("share"))
-        for _ in range(_RANK_STEPS_PER_WRITE):
-            scores = (
-                scores.join(links, "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg((everyone + received).alias("score"))
-            )
-        written = materialize(scores.join(before, "node").join(dead_ends, "node"))
-        total, at_dead_ends, moved = written.agg(
-            F.sum("score"),
-            F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-            F.sum(F.abs(F.col("score") - F.col("before"))),
-        ).first()
-        scores = written.select("node", (F.col("score") / total).alias("score"))
-        stranded = at_dead_ends / total
-        if moved < tolerance:
-            return scores
+    # Walks wait at a null node and may set out from it at any step, which sums all their lengths.
+    departures = nodes.select(F.lit(None), F.explode(F.array("node", F.lit(None))), F.lit(1.0))
+    walks = materialize(moves.union(departures.distinct()))
+    for _ in range(math.ceil(math.log2(math.log(tolerance, damping)))):
+        flow = F.sum(F.col("first.flow") * F.col("then.flow"))
+        walks = materialize(_chained(walks).agg(flow.alias("flow")))
+
+    visits = walks.where(F.isnull("source") & F.isnotnull("target"))
+    score = F.col("flow") / visits.agg(F.sum("flow")).scalar()
+    return visits.select(F.col("target").alias("node"), score.alias("score"))
+
+
+def _chained(walks: DataFrame) -> GroupedData:
+    """Each walk (`first`) with those that continue it (`then`), grouped by the outer ends."""
+    continues = F.col("first.target").eqNullSafe(F.col("then.source"))
+    joined = walks.alias("first").join(walks.alias("then"), continues)
+    return joined.groupBy("first.source", "then.target")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the low end of every edge to the least neighbour of that end, if it is smaller."""
-    sides = F.array(
-        F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
-        F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour")),
-    )
-    least = F.min(F.least("node", "neighbour")).alias("least")
+    """Connect the greater neighbours of every node to the least of the node and its neighbours."""
+    least = F.min(F.least("node", "neighbour")).alias("low")
     return (
-        with_group_aggregates(edges.select(F.inline(sides)), ["node"], [least], "neighbour")
+        with_group_aggregates(_neighbours(edges), ["node"], [least], spread_by="neighbour")
         .where(F.col("neighbour") > F.col("node"))
-        .select(
-            F.col("neighbour").alias("high"),
-            F.col("least").alias("low"),
-            (F.col("least") != F.col("node")).alias("moved"),
-        )
+        .select(F.col("neighbour").alias("high"), "low")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the least of these."""
-    rewired = F.col("low") != F.col("least")
+    attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
         with_group_aggregates(edges, ["high"], [F.min("low").alias("least")], spread_by="low")
-        .select(
-            F.when(rewired, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("least").alias("low"),
-            (F.col("moved") | rewired).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
+        .select(attached.alias("high"), F.col("least").alias("low"))
+        .distinct()
     )
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    return (
+        _neighbours(edges)
+        .groupBy("node")
+        .agg((F.bool_or(F.col("neighbour") < F.col("node")) & (F.count("*") > 1)).alias("inner"))
+        .where(F.col("inner"))
+        .isEmpty()
+    )
+
+
+def _neighbours(edges: DataFrame) -> DataFrame:
+    return edges.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))

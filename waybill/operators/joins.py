@@ -30,31 +30,24 @@ def join_null_safe(
 
 def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Two tables with one row per `key`, null included, as one; no key of either is lost."""
-    both = left.join(right.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")), "full")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    both = left.join(right.withColumnRenamed(key, "_key"), same_key, "full")
     return both.withColumn(key, F.coalesce(key, "_key")).drop("_key")
 
 
-def salt(spread_by: str) -> Column:
-    """One of `SALTS` numbers that depends only on the row, so a retried task draws the same."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS))
-
-
 def with_group_aggregates(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    spread_by: str,
-    having: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], spread_by: str
 ) -> DataFrame:
     """Add aggregates of its group to every row, like an unordered window, for groups of any size.
 
     Rows are salted by `spread_by`, which should vary within a group. A group's aggregates are
     copied once for each salt that occurs in it, so large groups spread over many tasks and small
-    ones cost no more than their rows. With `having`, only rows of the groups that meet it remain.
+    ones cost no more than their rows.
     """
-    salted = rows.withColumn("_salt", salt(spread_by))
-    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
-    if having is not None:
-        groups = groups.where(having)
-    copies = groups.withColumn("_salt", F.explode("_salt"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = (
+        salted.groupBy(*keys)
+        .agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+        .withColumn("_salt", F.explode("_salt"))
+    )
     return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import clock, measures
+from waybill.functions.evaluation import once
 from waybill.functions.stages import DELIVERED, is_active, reached_at
 from waybill.operators.events import having_values, newest_event_time, shipment_events
 from waybill.operators.joins import join_null_safe
@@ -28,10 +29,16 @@ def shipments(
     window: a much reused id is reduced before the shuffle, and it also runs on a stream.
     """
     recency = ["event_time", "stage", arrival]
-    latest = F.max(F.struct(*recency, *[name for name in fields if name not in recency]))
-    grouped = shipment_events(events).groupBy("shipment_id").agg(latest.alias("_latest"), *extra)
-    unpacked = {name: F.col("_latest")[name] for name in fields}
-    return grouped.withColumns({**unpacked, "last_time": F.col("_latest.event_time")}).drop("_latest")
+    event = F.struct(*recency, *[name for name in fields if name not in recency])
+    latest = F.col("_latest")
+    return (
+        shipment_events(events)
+        .withColumn("_event", once(event))
+        .groupBy("shipment_id")
+        .agg(F.max("_event").alias("_latest"), *extra)
+        .withColumns({**{name: latest[name] for name in fields}, "last_time": latest["event_time"]})
+        .drop("_latest")
+    )
 
 
 def first_time() -> Column:

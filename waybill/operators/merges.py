@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock, measures
 from waybill.operators.events import is_blank, timed_events, with_event_time
-from waybill.operators.joins import broadcast_if_small, join_null_safe, salt
+from waybill.operators.joins import broadcast_if_small, join_null_safe
 from waybill.operators.lifecycle import STATE_FIELDS
+from waybill.operators.ordered import min_before, sum_before, with_running
 from waybill.schema import EVENT_FIELDS
+from waybill.session import materialize
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
@@ -31,16 +33,15 @@ def state_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     def recency(side: str) -> Column:
         return F.struct(f"{side}.last_time", f"{side}.stage")
 
-    stored_is_ahead = recency("stored") > recency("incoming")
-    latest = [
-        F.when(stored_is_ahead, F.col(f"stored.{name}")).otherwise(F.col(f"incoming.{name}")).alias(name)
-        for name in STATE_FIELDS
-    ]
+    def latest(name: str) -> Column:
+        kept = F.when(recency("stored") > recency("incoming"), F.col(f"stored.{name}"))
+        return kept.otherwise(F.col(f"incoming.{name}")).alias(name)
+
     stored_events = F.col("stored.event_count")
     both = incoming.alias("incoming").join(stored.alias("stored"), "shipment_id", "left")
     return both.select(
         "shipment_id",
-        *latest,
+        *map(latest, STATE_FIELDS),
         F.least("stored.first_time", "incoming.first_time").alias("first_time"),
         F.greatest("stored.last_time", "incoming.last_time").alias("last_time"),
         (measures.or_zero(stored_events) + F.col("incoming.event_count")).alias("event_count"),
@@ -48,39 +49,30 @@ def state_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def missing_events(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct events, blank ones aside, that `stored` does not hold."""
-    candidates = events.where(~is_blank()).select(*EVENT_FIELDS).distinct()
-    known = _on_dates_of(events, stored).select(*EVENT_FIELDS).distinct()
-    return join_null_safe(candidates, known, EVENT_FIELDS, "left_anti")
-
-
-def merge_outcomes(log: DataFrame, events: DataFrame) -> DataFrame:
-    """For each decoded message, whether it is blank, in the log already, a repeat or new."""
-    usable = events.where(~is_blank()).withColumn("salt", salt("msg_offset"))
-    # Only events that occur more than once need a verdict. It is copied to each salt of their
-    # messages, so that even a flood of copies is judged by many tasks.
-    verdicts = (
-        usable.unionByName(_on_dates_of(events, log), allowMissingColumns=True)
-        .groupBy(*EVENT_FIELDS)
-        .agg(
-            F.min("log_id").alias("matched_log_id"),
-            F.min("msg_offset").alias("first_offset"),
-            F.collect_set("salt").alias("salt"),
-            F.count("*").alias("copies"),
-        )
-        .where(F.col("copies") > 1)
-        .withColumn("salt", F.explode("salt"))
+def merge_outcomes(history: DataFrame, events: DataFrame) -> DataFrame:
+    """Decoded messages with their `outcome`: blank, already in `history`, a repeat, or new.
+
+    `matched_log_id` is the least `log_id` of an equal event in `history`, which may leave it null.
+    Equal events are lined up, history first, so even a flood of copies is never joined to itself.
+    """
+    known = _on_dates_of(events, history.where(~is_blank()))
+    lined_up = with_running(
+        known.unionByName(events, allowMissingColumns=True),
+        EVENT_FIELDS,
+        ["msg_offset", "log_id"],
+        known_copies=sum_before(F.isnull("msg_offset").cast("long")),
+        first_offset=min_before("msg_offset"),
+        matched_log_id=min_before("log_id"),
     )
     outcome = (
         F.when(is_blank(), "blank")
-        .when(F.isnotnull("matched_log_id"), "already_logged")
-        .when(F.col("msg_offset") > F.col("first_offset"), "repeat")
+        .when(F.col("known_copies") > 0, "already_logged")
+        .when(F.isnotnull("first_offset"), "repeat")
         .otherwise("inserted")
     )
-    salted = events.withColumn("salt", salt("msg_offset"))
-    judged = join_null_safe(salted, verdicts, [*EVENT_FIELDS, "salt"], "left")
-    return judged.select("msg_offset", outcome.alias("outcome"), "matched_log_id")
+    return lined_up.where(F.isnotnull("msg_offset")).select(
+        *events.columns, outcome.alias("outcome"), "matched_log_id"
+    )
 
 
 def daily_totals(events: DataFrame) -> DataFrame:
@@ -110,5 +102,6 @@ def _on_dates_of(events: DataFrame, history: DataFrame) -> DataFrame:
     def dated(rows: DataFrame) -> DataFrame:
         return with_event_time(rows).withColumn("event_date", clock.utc_date("event_time"))
 
-    dates = broadcast_if_small(dated(events).select("event_date").distinct())
-    return join_null_safe(dated(history), dates, ["event_date"], "left_semi").select(history.columns)
+    dates = broadcast_if_small(materialize(dated(events).select("event_date").distinct()))
+    candidates = join_null_safe(dated(history), dates, ["event_date"], "left_semi")
+    return materialize(candidates.select(history.columns))

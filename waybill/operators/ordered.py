@@ -12,6 +12,8 @@ materialize an input that is costly to compute.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -39,10 +41,9 @@ class Running(NamedTuple):
     stitch: Callable[[Column, Column], Column]
 
 
-class _Cuts(NamedTuple):
-    key_hashes: list[int]
-    places_json: str
-    size: int
+class _Cut(NamedTuple):
+    key_hash: int
+    place_json: str
 
 
 def sum_before(value: Column | str) -> Running:
@@ -65,6 +66,16 @@ def max_before(value: Column | str) -> Running:
     )
 
 
+def min_before(value: Column | str) -> Running:
+    """The least `value` among the key's earlier rows; null if there are none."""
+    return Running(
+        value,
+        over=lambda column, window: F.min(column).over(_earlier_rows(window)),
+        summarize=lambda column, place: F.min(column),
+        stitch=F.least,
+    )
+
+
 def previous_row(*names: str) -> Running:
     """The named columns of the row just before, as a struct; null for the key's first row."""
     return Running(
@@ -94,10 +105,10 @@ def with_running(
     Without `keys` the whole table is one sequence.
     """
     cuts = _find_cuts(rows, keys, order)
-    if cuts is None:
+    if not cuts:
         return _over_window(rows, keys, order, aggregates)
 
-    is_cut = _key_hash(keys).isin(cuts.key_hashes)
+    is_cut = _key_hash(keys).isin({cut.key_hash for cut in cuts})
     slice_number = _slice_number(rows, [*keys, *order], cuts)
     sliced = rows.withColumn("_slice", F.when(is_cut, slice_number))
     within_slices = _over_window(sliced, [*keys, "_slice"], order, aggregates)
@@ -141,42 +152,33 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Evenly spaced places inside the keys that exceed a slice; None if no key does."""
-    spark = rows.sparkSession
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
+    """Up to `MAX_CUTS` evenly spaced places inside the keys that exceed a slice."""
+    spark, names = rows.sparkSession, [*keys, *order]
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     draws = (
-        rows.select(*keys, *order)
+        rows.select(*names)
         .sample(fraction=min(1.0, DRAWS_PER_SLICE / slice_rows), seed=0)
         .repartition(min(_DRAW_TASKS, spark.sparkContext.defaultParallelism))
-        .orderBy(F.xxhash64(*keys, *order))
+        .orderBy(F.xxhash64(*names))
         .limit(MAX_CUTS * DRAWS_PER_SLICE)
     )
-    step = F.lit(DRAWS_PER_SLICE)
-    evenly_spaced = F.transform(
-        F.sequence(step, F.size("places"), step), lambda nth: F.element_at("places", nth)
-    )
-    found = (
-        draws.groupBy(_key_hash(keys).alias("key_hash"))
-        .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("places"))
-        .where(F.size("places") >= DRAWS_PER_SLICE)
-        .select("key_hash", F.explode(evenly_spaced).alias("place"))
-        .agg(
-            F.collect_set("key_hash"),
-            F.to_json(F.collect_list("place"), _JSON_OPTIONS),
-            F.count("*"),
-        )
-    )
-    cuts = _Cuts(*found.first())
-    return cuts if cuts.size else None
+    place = F.to_json(F.struct(*names), _JSON_OPTIONS)
+    in_order = draws.orderBy(*names).select(_key_hash(keys), place).collect()
+    return [
+        _Cut(*draw)
+        for _, of_one_key in groupby(in_order, key=itemgetter(0))
+        for draw in islice(of_one_key, DRAWS_PER_SLICE - 1, None, DRAWS_PER_SLICE)
+    ]
 
 
-def _slice_number(rows: DataFrame, names: Sequence[str], cuts: _Cuts) -> Column:
+def _slice_number(rows: DataFrame, names: Sequence[str], cuts: Sequence[_Cut]) -> Column:
     """How many cuts lie before the row, by binary search."""
     place = F.struct(*names)
     places_type = rows.select(F.array(place)).schema[0].dataType
-    places = F.sort_array(F.from_json(F.lit(cuts.places_json), places_type, _JSON_OPTIONS))
-    strides = F.lit([1 << bit for bit in reversed(range(cuts.size.bit_length()))])
+    places_json = "[" + ",".join(cut.place_json for cut in cuts) + "]"
+    places = F.sort_array(F.from_json(F.lit(places_json), places_type, _JSON_OPTIONS))
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(places, passed + stride - 1) < place, passed + stride).otherwise(passed)

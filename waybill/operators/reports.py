@@ -12,6 +12,7 @@ from waybill.functions import display
 from waybill.functions.measures import or_zero
 from waybill.functions.stages import stage
 from waybill.operators.ordered import sum_before, with_running
+from waybill.schema import COUNT_COLUMNS
 
 HEADLINES = ("total_shipments", "total_revenue", "avg_weight", "unique_vehicles")
 
@@ -113,28 +114,13 @@ def dashboard_panels(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The seven result tables in one frame, the event log reduced to its row count.
-
-    Tables of one row keep that row even before anything is stored in them.
-    """
-    per_destination = {"destination": "group_key", "shipment_count": "n"}
-    stacked = {
-        "shipments": tables["shipments"].agg(F.count("*").alias("n")),
-        "kpis": tables["kpis"].agg(
-            or_zero(F.max("total_shipments")).alias("n"),
-            F.max("total_revenue").alias("revenue"),
-            F.max("avg_weight").alias("avg_weight"),
-        ),
-        "vehicle_metrics": tables["vehicle_metrics"].agg(
-            or_zero(F.max("unique_vehicles")).alias("n")
-        ),
-        "status_metrics": tables["status_metrics"].withColumnsRenamed(
-            {"status": "group_key", "count": "n"}
-        ),
-    }
-    for name in ("city_metrics", "high_priority_metrics", "windowed_metrics"):
-        stacked[name] = tables[name].withColumnsRenamed(per_destination)
-    labelled = [rows.withColumn("table_name", F.lit(name)) for name, rows in stacked.items()]
+    """The seven result tables in one frame, the event log reduced to its row count."""
+    common_names = dict.fromkeys(COUNT_COLUMNS, "n")
+    common_names.update(destination="group_key", status="group_key", total_revenue="revenue")
+    labelled = [
+        rows.withColumnsRenamed(common_names).withColumn("table_name", F.lit(name))
+        for name, rows in {**tables, "shipments": tables["shipments"].groupBy().count()}.items()
+    ]
     union = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), labelled)
     return union.select("table_name", "group_key", "window_start", "n", "revenue", "avg_weight")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +62,13 @@ def weight_quantiles(
 ) -> DataFrame:
     """Weights near the given percentiles, per destination and priority."""
     fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("weight", fractions, math.ceil(1 / rank_error))
+    # The sketch cannot order NaN, so NaN and infinity each stand one place lower while in it.
+    weight, largest = F.col("weight"), sys.float_info.max
+    orderable = F.when(F.isnan(weight), math.inf).otherwise(F.least(weight, F.lit(largest)))
+    quantiles = F.transform(
+        F.percentile_approx(orderable, fractions, math.ceil(1 / rank_error)),
+        lambda at: F.when(at == math.inf, math.nan).when(at == largest, math.inf).otherwise(at),
+    )
     named = [F.col("quantiles")[index].alias(f"p{each}") for index, each in enumerate(percents)]
     return (
         having_values(events, "weight")

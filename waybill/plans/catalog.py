@@ -30,10 +30,11 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def all_statements() -> dict[str, str]:
     """Self-contained DuckDB statements over the input tables, by the name of their query."""
     paths = sorted(path for path in _PLANS.glob("*/*.sql") if path.parent.name != "views")
-    return {path.stem: _with_views(path.read_text(encoding="utf-8")) for path in paths}
+    return {path.stem: with_views(path.read_text(encoding="utf-8")) for path in paths}
 
 
-def _with_views(statement: str) -> str:
+def with_views(statement: str) -> str:
+    """`statement` preceded by the shared definitions that it names."""
     definitions: list[str] = []
     for view in reversed(_VIEWS):
         if re.search(rf"\b{view}\b", "".join([statement, *definitions])):

@@ -1,7 +1,7 @@
 SELECT *,
        format('{:,}', total_shipments) AS shipments_text,
-       '₹' || format('{:,.2f}', total_revenue) AS revenue_text,
-       format('{:,.2f}', avg_weight) || ' kg' AS weight_text,
+       '₹' || replace(format('{:,.2f}', total_revenue), 'nan', 'NaN') AS revenue_text,
+       replace(format('{:,.2f}', avg_weight), 'nan', 'NaN') || ' kg' AS weight_text,
        CAST(unique_vehicles AS VARCHAR) AS vehicles_text
 FROM (
   SELECT count(shipment_id) AS total_shipments,

@@ -10,7 +10,6 @@ from waybill.functions.tariff import MAX_WEIGHT, MIN_WEIGHT
 from waybill.jobs import daily, delivery, drills, maintenance, results
 from waybill.operators.events import decode_events
 from waybill.operators.joins import side_by_side
-from waybill.operators.merges import merge_outcomes
 from waybill.operators.reports import stack_tables
 from waybill.session import materialize
 from waybill.sources import datasets
@@ -90,8 +89,7 @@ def log_merge_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Target(spark)
     log, events = datasets.log(spark, data_dir), materialize(_new_events(spark, data_dir))
     folder.table("shipments").replace(log)
-    maintenance.merge_into_log(events, folder)
-    return merge_outcomes(log, events)
+    return maintenance.merge_into_log(events, folder, numbered_log=log)
 
 
 def compact_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -70,3 +70,6 @@ RESULT_TABLES = {
         window_start=TEXT, window_end=TEXT, destination=TEXT, shipment_count=LONG, avg_weight=DOUBLE
     ),
 }
+
+# Each summary table has exactly one of these.
+COUNT_COLUMNS = ("total_shipments", "shipment_count", "count", "unique_vehicles")

@@ -20,7 +20,7 @@ def log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_dump(spark: SparkSession, data_dir: str) -> MessageDump:
     """The saved topic."""
-    return MessageDump(spark, _path(data_dir, "shipment_messages"))
+    return MessageDump(spark, data_dir, "shipment_messages.parquet")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,5 @@ def rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "rate_cards", schema.RATE_CARD)
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).parquet(_path(data_dir, name))
+    return spark.read.schema(declared).parquet(f"{data_dir}/{name}.parquet")

@@ -28,6 +28,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._storage.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes in an entry; None if it is a folder or is missing."""
+        entry = self._entry(name)
+        return self._storage.getFileStatus(entry).getLen() if self._storage.isFile(entry) else None
+
     def is_local(self) -> bool:
         """Whether the folder is reached through the operating system's own file system."""
         return self._storage.getUri().getScheme() == "file"

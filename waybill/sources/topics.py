@@ -17,6 +17,9 @@ DEFAULT_TOPIC = "shipment-events"
 
 Start = Literal["earliest", "latest"]
 
+_MIN_SPREAD_BYTES = 1 << 20
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 class Topic(Protocol):
     """What the jobs need from a topic."""
@@ -67,20 +70,27 @@ class KafkaTopic:
 class MessageDump:
     """Messages saved from a topic, as one Parquet file or a folder of them."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self._folder = Folder(spark, folder)
+        self._name = name
 
     def read(self) -> DataFrame:
         """All messages."""
-        return self.spark.read.schema(MESSAGE).parquet(self.path)
+        return self._spread(self.spark.read.schema(MESSAGE).parquet(self._folder.child(self._name)))
 
     def read_stream(self, **options: str) -> DataFrame:
         """The messages as a stream, read where they lie."""
-        parent, slash, name = self.path.rpartition("/")
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        pattern = parent + slash + "{" + name + "}"
-        return self.spark.readStream.schema(MESSAGE).options(**options).parquet(pattern)
+        pattern = self._folder.child("{" + self._name + "}")
+        return self._spread(self.spark.readStream.schema(MESSAGE).options(**options).parquet(pattern))
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Deal out a file that is too small to be split but too large for one core to decode."""
+        cores = self.spark.sparkContext.defaultParallelism
+        size = self._folder.file_size(self._name) or 0
+        worth_a_shuffle = _MIN_SPREAD_BYTES <= size < cores * _MIN_SPLIT_BYTES
+        return messages.repartition(cores, "msg_offset") if worth_a_shuffle else messages
 
 
 class FolderTopic:
@@ -126,7 +136,9 @@ class FolderTopic:
         messages = self._table.read_stream(**self._options)
         if self._backlog:
             messages = self._backlog.read_stream(**self._options).union(messages)
-        return messages if first == "earliest" else messages.where(F.col("msg_offset") >= int(first))
+        if first == "earliest":
+            return messages
+        return messages.where(F.col("msg_offset") >= int(first))
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Add the `value` of each row under a new offset. Offsets rise, with gaps."""

@@ -83,14 +83,23 @@ def run_live(
     """
     queries = [start_log(decode_events(messages), target, settings).query]
     _follow_log(target, settings, queries, timeout)
-    _follow_log(target, settings.until_drained(), [])
+    _catch_up(target, settings)
 
 
 def run_until_drained(messages: DataFrame, target: Target, settings: LiveSettings = LIVE) -> None:
     """Bring all seven tables up to date with the messages that are there now, and return."""
-    settings = settings.until_drained()
-    wait_for([start_log(decode_events(messages), target, settings).query])
-    _follow_log(target, settings, [])
+    wait_for([start_log(decode_events(messages), target, settings.until_drained()).query])
+    _catch_up(target, settings)
+
+
+def _catch_up(target: Target, settings: LiveSettings) -> None:
+    log = target.table("shipments")
+    if log.exists():
+        _follow_log(target, settings.until_drained(), [])
+        return
+    # Without input no batch runs, yet the totals of no events are a result too.
+    for name in ("kpis", "vehicle_metrics"):
+        target.table(name).replace(metrics.SUMMARY_TABLES[name](log.read()), "no-events")
 
 
 def _follow_log(

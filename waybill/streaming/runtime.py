@@ -22,6 +22,10 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows for progress reports costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # On a mounted file system the default manager starts shell processes for every file it renames.
 _MOUNTED_STORAGE_SETTINGS = {
