@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import awkward_tables, write_data_folder
-from waybill.operators.ordered import SLICE_ROWS_SETTING
+from waybill.operators.ordered import MIN_SLICE_ROWS_SETTING
 from waybill.session import CHECKPOINT_DIR, build_session
 from waybill.sources.tables import Target
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The inputs are too small for Java's optimizing compiler to pay off.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,8 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
-            # The inputs are too small for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -37,7 +39,7 @@ def strained_spark(spark) -> SparkSession:
     """A session in a zone with daylight saving, in which even small keys are cut into slices."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    session.conf.set(SLICE_ROWS_SETTING, "16")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "8")
     return session
 
 

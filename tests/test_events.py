@@ -92,8 +92,8 @@ def test_event_time_reads_iso_text_as_utc(any_zone):
 
 
 def test_dates_periods_and_text_are_utc_and_cut_downwards(any_zone):
-    instants = [(datetime(2025, 3, 9, 2, 30, 19, 999_999),), (datetime(1969, 12, 31, 23, 59, 59, 5),)]
-    rows = frame(any_zone, instants, "at timestamp").select(
+    instants = [datetime(2025, 3, 9, 2, 30, 19, 999_999), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    rows = frame(any_zone, [(instant,) for instant in instants], "at timestamp").select(
         clock.utc_date("at"), clock.period_start("at", 10), clock.utc_text("at")
     )
     assert_rows(

@@ -76,7 +76,8 @@ def test_hub_rank_with_dead_ends_repeats_and_unlisted_cities(spark):
     log = log_frame(spark, [event(name, origin=a, destination=b) for name, a, b in trips])
     ranked = rows_of(network.hub_rank(log, city_frame(spark, cities)))
 
-    edges = [("Alder", "Birch", 2), ("Alder", "Cedar", 1), ("Birch", "Alder", 1), ("Cedar", "Elm", 1)]
+    edges = [("Alder", "Birch", 2), ("Alder", "Cedar", 1), ("Birch", "Alder", 1)]
+    edges += [("Cedar", "Elm", 1)]
     assert [inbound for _, inbound, _ in ranked] == [1, 2, 1, 1, 0]
     scores = {city: score for city, _, score in ranked}
     assert scores == pytest.approx(ranks_by_solving(cities, edges), abs=1e-9)

@@ -25,7 +25,7 @@ def skewed_rows(seed: int) -> list[tuple]:
     return [
         (
             rng.choice(["hot", None, f"key-{rng.randrange(40)}"]),
-            rng.choice([None, at(0), at(rng.randrange(50) / 1_000_000), at(-rng.randrange(10**10))]),
+            rng.choice([None, at(0), at(rng.randrange(50) / 10**6), at(-rng.randrange(10**10))]),
             number,
             rng.choice([None, rng.randrange(-50, 50)]),
         )
@@ -40,11 +40,12 @@ def running_by_brute_force(rows: list[tuple], keyed: bool) -> list[tuple]:
     expected = []
     for sequence in sequences.values():
         values = [value for _, value in sequence if value is not None]
+        total = sum(values) if values else None
         for place, (number, _) in enumerate(sequence):
             earlier = [value for _, value in sequence[:place] if value is not None]
             previous = sequence[place - 1][0] if place else None
             extremes = min(earlier, default=None), max(earlier, default=None)
-            expected.append((number, sum(earlier), *extremes, sum(values) if values else None, previous))
+            expected.append((number, sum(earlier), *extremes, total, previous))
     return expected
 
 
@@ -62,7 +63,7 @@ def test_running_aggregates_are_the_same_with_and_without_slices(request, sessio
         total=ordered.key_total("value"),
         before=ordered.previous_row("id", "value"),
     )
-    chosen = result.select("id", "added", "least", "most", "total", F.col("before.id").alias("last"))
+    chosen = result.select("id", "added", "least", "most", "total", F.col("before")["id"])
     assert_rows(chosen, running_by_brute_force(rows, keyed=bool(keys)))
 
 
@@ -80,7 +81,7 @@ def wide_spark(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(ordered.SLICE_ROWS_SETTING, "200")
+    session.conf.set(ordered.MIN_SLICE_ROWS_SETTING, "200")
     return session
 
 

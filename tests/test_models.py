@@ -108,7 +108,8 @@ def test_delivery_times_beat_the_median_on_held_out_shipments(spark, medium_data
 
 def test_streamed_predictions_beat_the_median_of_the_log(spark, medium_data):
     truth = """
-        SELECT msg_offset, epoch(min(event_time) FILTER (stage = 4) OVER id - event_time) / 3600 AS took
+        SELECT msg_offset,
+               epoch(min(event_time) FILTER (stage = 4) OVER id - event_time) / 3600 AS took
         FROM message_events WINDOW id AS (PARTITION BY shipment_id) QUALIFY took > 0
     """
     usual = """
@@ -117,7 +118,8 @@ def test_streamed_predictions_beat_the_median_of_the_log(spark, medium_data):
     """
     rows = stream_eta_scoring(spark, medium_data).toPandas().merge(query_sql(truth, medium_data))
     assert len(rows) >= 500
-    assert error_ratio(rows.took, rows.predicted_hours, query_sql(usual, medium_data).took[0]) <= 0.7
+    median = query_sql(usual, medium_data).took[0]
+    assert error_ratio(rows.took, rows.predicted_hours, median) <= 0.7
 
 
 def test_stalled_held_out_shipments_rank_above_the_others(spark, medium_data):

@@ -55,9 +55,10 @@ def crash_after(monkeypatch):
             write(*args, **kwargs)
             raise OSError("crashed")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, method, write_and_crash)
-            job()
+            with pytest.raises(StreamingQueryException, match="crashed"):
+                job()
         return job()
 
     return run_twice
@@ -203,7 +204,8 @@ def test_validation_survives_a_crash_between_its_two_writes(spark, feed, target,
 @pytest.mark.parametrize("method", ["append", "replace"])
 def test_a_repeated_batch_is_judged_by_the_clock_from_before_it(feed, target, crash_after, method):
     messages = feed.send(event("first", second=0), event("second", second=100))
-    assert rows_of(crash_after(method, lambda: ingest.start_late_events(messages, target).drained())) == []
+    late = crash_after(method, lambda: ingest.start_late_events(messages, target).drained())
+    assert rows_of(late) == []
     messages = feed.send(event("in time", second=90), event("late", second=89))
     late = ingest.start_late_events(messages, target).drained()
     assert rows_of(late.select("shipment_id", "seconds_behind")) == [("late", 11.0)]

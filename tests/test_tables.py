@@ -62,7 +62,7 @@ def test_an_empty_result_leaves_the_old_table_unless_asked(table, pairs):
 def test_a_write_that_fails_halfway_leaves_no_trace(spark, target, table, pairs):
     table.replace(pairs(("a", 1)))
     value = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("disk full"))
-    failing = spark.range(100, numPartitions=4).select(F.lit("b").alias("key"), value.alias("value"))
+    failing = spark.range(100, numPartitions=4).withColumns({"key": F.lit("b"), "value": value})
     with pytest.raises(PySparkException, match="disk full"):
         table.replace(failing, "retried")
     assert rows_of(table.read()) == [("a", 1)]

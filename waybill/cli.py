@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from waybill.operators.reports import dashboard_panels
 from waybill.plans.catalog import all_queries
 from waybill.session import build_session
 from waybill.sources.database import Database
+from waybill.sources.mirror import MirroredTarget
 from waybill.sources.tables import Target
 from waybill.sources.topics import DEFAULT_BROKERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from waybill.streaming import live
@@ -41,9 +42,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         rows.show(args.show, truncate=40)
 
 
-def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the event log and the six summary tables current from a topic."""
-    target = Target(spark, args.target)
+    target = _target(spark, args)
     start = args.start or ("earliest" if args.drain else "latest")
     messages = _topic(spark, args).subscribe(target, start)
     settings = live.LiveSettings(window=args.window, lateness=args.lateness)
@@ -54,62 +55,69 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return results.audit_results(target)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Price bookings and publish them to a topic."""
     daily.publish_bookings(_bookings(spark, args), _topic(spark, args))
 
 
-def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish bookings, process the topic until it is drained, and verify the tables."""
-    target = Target(spark, args.target)
+    target = _target(spark, args)
     return daily.run_daily(_bookings(spark, args), _topic(spark, args), target, args.run_id)
 
 
-def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the seven result tables from a stored event log."""
-    target = Target(spark, args.target)
-    results.rebuild_results(_events(spark, args), target)
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the seven result tables from an event log, by default the target's own."""
+    target = _target(spark, args)
+    log = _events(spark, args) if args.events else target.table("shipments").read()
+    results.rebuild_results(log, target)
     return results.audit_results(target)
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report which result tables exist and what they hold."""
     return results.audit_results(Target(spark, args.target))
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute every panel of the operations page from the stored tables."""
     panels = dashboard_panels(results.read_results(Target(spark, args.target)))
     return panels.orderBy("panel", "position")
 
 
-def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Deliver one load of events, and the totals so far, to a SQL database."""
     database, target = Database(spark, args.url), Target(spark, args.target)
     delivery.deliver_load(_events(spark, args), args.load, database, target)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a data folder."""
     return all_queries()[args.name](spark, args.data)
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+def _target(spark: SparkSession, args: Namespace) -> Target:
+    if args.mirror:
+        return MirroredTarget(spark, args.target, Database(spark, args.mirror))
+    return Target(spark, args.target)
+
+
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.topic_folder:
         return FolderTopic(spark, args.topic_folder)
     return KafkaTopic(spark, args.brokers, args.topic)
 
 
-def _bookings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _bookings(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schema.BOOKING).parquet(args.bookings)
 
 
-def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schema.EVENT).parquet(args.events)
 
 
-def _parser() -> argparse.ArgumentParser:
-    common, topic, target, bookings, events = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+def _parser() -> ArgumentParser:
+    common, topic, target, mirror, bookings = (ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--master", help="Spark master, if spark-submit does not set it")
     common.add_argument("--output", help="write the result to this new Parquet folder")
     common.add_argument("--show", type=int, default=100, help="rows to print without --output")
@@ -117,19 +125,19 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help="Kafka topic")
     topic.add_argument("--topic-folder", help="use a topic kept in this folder instead of Kafka")
     target.add_argument("--target", required=True, help="folder for result tables and progress")
+    mirror.add_argument("--mirror", help="JDBC URL of a database to keep the tables in as well")
     bookings.add_argument("--bookings", required=True, help="Parquet table of bookings")
-    events.add_argument("--events", required=True, help="Parquet table with the event fields")
 
-    parser = argparse.ArgumentParser(prog="waybill", description="Shipment event analytics.")
+    parser = ArgumentParser(prog="waybill", description="Shipment event analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *options: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=[*options, common], help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    live_job = command("live", _live, topic, target)
-    live_job.add_argument("--start", choices=["earliest", "latest"], help="where a first run starts")
+    live_job = command("live", _live, topic, target, mirror)
+    live_job.add_argument("--start", choices=["earliest", "latest"], help="for a first run only")
     live_job.add_argument("--window", default=DEFAULT_WINDOW, help="length of event-time windows")
     live_job.add_argument("--lateness", help="close windows this long after their end")
     ending = live_job.add_mutually_exclusive_group()
@@ -138,13 +146,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, bookings, topic)
     today = datetime.now(UTC).date().isoformat()
-    daily_job = command("daily", _daily, bookings, topic, target)
-    daily_job.add_argument("--run-id", default=today, help="names the bookings; default is the date")
-    command("rebuild", _rebuild, events, target)
+    daily_job = command("daily", _daily, bookings, topic, target, mirror)
+    daily_job.add_argument("--run-id", default=today, help="names the bookings; default: today")
+    rebuild = command("rebuild", _rebuild, target, mirror)
+    rebuild.add_argument("--events", help="Parquet table of events")
     command("audit", _audit, target)
     command("dashboard", _dashboard, target)
 
-    deliver = command("deliver", _deliver, events, target)
+    deliver = command("deliver", _deliver, target)
+    deliver.add_argument("--events", required=True, help="Parquet table of events")
     deliver.add_argument("--url", required=True, help="JDBC URL of the database")
     deliver.add_argument("--load", required=True, help="names the load, so it is taken only once")
 

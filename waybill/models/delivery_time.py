@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
@@ -16,6 +15,7 @@ from waybill.models.features import (
     is_held_out,
     priority_class,
     relative_weight,
+    with_hashed_features,
 )
 from waybill.operators.events import having_values
 from waybill.operators.registers import with_city_details
@@ -68,8 +68,8 @@ class DeliveryTimeModel:
     def predict(self, shipments: DataFrame, cities: DataFrame) -> DataFrame:
         """Add `predicted_hours`, to a table or a stream."""
         scored = self._regression.transform(_with_features(shipments, cities))
-        log_ratio = clamped(F.col("prediction"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
-        return scored.select(*shipments.columns, (USUAL_HOURS * F.exp(log_ratio)).alias("predicted_hours"))
+        hours = USUAL_HOURS * F.exp(clamped(F.col("prediction"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO))
+        return scored.select(*shipments.columns, hours.alias("predicted_hours"))
 
 
 def evaluate_delivery_times(log: DataFrame, cities: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def evaluate_delivery_times(log: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _with_features(shipments: DataFrame, cities: DataFrame) -> DataFrame:
-    def apart(axis: str):
+    def apart(axis: str) -> Column:
         return F.col(f"origin_{axis}") - F.col(f"destination_{axis}")
 
     km = clamped(F.hypot(apart("east_km"), apart("north_km")), 0.0, _LONGEST_KM)
@@ -100,5 +100,4 @@ def _with_features(shipments: DataFrame, cities: DataFrame) -> DataFrame:
         "_priority_by_shift": F.concat_ws("/", priority_class(), F.floor(F.hour(created) / 3)),
     }
     located = with_city_details(shipments, cities, "east_km", "north_km")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(located.withColumns(features))
+    return with_hashed_features(located, features, _FEATURE_SLOTS)

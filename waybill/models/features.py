@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +18,8 @@ HELD_OUT_ENDINGS = ("0", "5")
 def creations(log: DataFrame) -> DataFrame:
     """Each shipment's earliest creation event, with `delivered_at` and `actual_hours` if known."""
     ends = log.where(F.col("status").isin(CREATED, DELIVERED))
-    known = F.struct(
-        F.col("event_time").alias("created_at"), "log_id", "origin", "destination", "priority", "weight"
-    )
+    created_at = F.col("event_time").alias("created_at")
+    known = F.struct(created_at, "log_id", "origin", "destination", "priority", "weight")
     return (
         timed_events(having_values(ends, "shipment_id"))
         .groupBy("shipment_id")
@@ -41,7 +41,8 @@ def is_held_out() -> Column:
 
 def clamped(value: Column, low: float, high: float) -> Column:
     """`value` brought into the range; null stays null, and NaN becomes null."""
-    return F.when(value.isNotNull() & ~F.isnan(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    in_range = F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(~F.isnan(value), in_range)
 
 
 def relative_weight() -> Column:
@@ -53,3 +54,9 @@ def priority_class() -> Column:
     """The priority that the sender most likely meant, or `other`."""
     tidied = F.initcap(F.trim("priority"))
     return F.when(tidied.isin(*PRIORITIES), tidied).otherwise("other")
+
+
+def with_hashed_features(rows: DataFrame, features: dict[str, Column], slots: int) -> DataFrame:
+    """Add the vector `features`. Numbers enter as they are, texts and booleans as categories."""
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
+    return hasher.transform(rows.withColumns(features))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
-from waybill.models.features import creations, is_held_out, priority_class, relative_weight
+from waybill.models.features import (
+    creations,
+    is_held_out,
+    priority_class,
+    relative_weight,
+    with_hashed_features,
+)
 from waybill.operators.events import newest_event_time
 from waybill.session import materialize
 
@@ -33,7 +38,8 @@ def with_stall_risk(shipments: DataFrame, outcomes: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         family="binomial", regParam=_RIDGE_STRENGTH / examples, standardization=False, tol=1e-4
     )
-    model = regression.fit(_with_features(outcomes).withColumn("label", F.col("stalled").cast("int")))
+    labelled = outcomes.withColumn("label", F.col("stalled").cast("int"))
+    model = regression.fit(_with_features(labelled))
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
     return model.transform(_with_features(shipments)).select(*shipments.columns, risk)
 
@@ -51,5 +57,4 @@ def _with_features(shipments: DataFrame) -> DataFrame:
         "_priority": priority_class(),
         "_origin": F.col("origin"),
     }
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(shipments.withColumns(features))
+    return with_hashed_features(shipments, features, _FEATURE_SLOTS)

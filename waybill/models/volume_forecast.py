@@ -46,7 +46,8 @@ def forecast_week(hourly: DataFrame, cities: DataFrame, first_hour: int | None)
     week = destinations.withColumn("hour", F.explode(F.sequence(start, start + WEEK_HOURS - 1)))
     week = week.withColumns(calendar)
     for key in ("destination", *calendar):
-        week = week.join(history.groupBy(key).agg(F.sum("volume").alias(f"{key}_volume")), key, "left")
+        volumes = history.groupBy(key).agg(F.sum("volume").alias(f"{key}_volume"))
+        week = week.join(volumes, key, "left")
     total = history.agg(F.sum("volume")).scalar()
     share = F.col("weekday_volume") * F.col("clock_hour_volume") / F.pow(total, 2)
     forecast = or_zero(F.col("destination_volume") * share).alias("forecast")

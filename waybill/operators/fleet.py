@@ -51,14 +51,16 @@ def top_vehicles_per_city(log: DataFrame, count: int = 10) -> DataFrame:
 def vehicle_utilization(log: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The hours, and the share of the log's time span, in which each vehicle carried anything."""
     intervals = materialize(
-        loads(log).groupBy("vehicle_id", "start").agg(F.max("end").alias("end"), F.count("*").alias("loads"))
+        loads(log)
+        .groupBy("vehicle_id", "start")
+        .agg(F.max("end").alias("end"), F.count("*").alias("loads"))
     )
     # A load adds only the time by which it outlasts all loads that started before it.
-    newly_covered = clock.hours_between(F.greatest("start", "covered_until"), "end")
+    start, end = (F.greatest(bound, "covered_until") for bound in ("start", "end"))
     busy = (
         with_running(intervals, ["vehicle_id"], ["start"], covered_until=max_before("end"))
         .groupBy("vehicle_id")
-        .agg(*measures.sums("loads"), F.sum(F.greatest(newly_covered, F.lit(0.0))).alias("busy_hours"))
+        .agg(*measures.sums("loads"), F.sum(clock.hours_between(start, end)).alias("busy_hours"))
     )
 
     log_hours = clock.hours_between(F.min("event_time"), F.max("event_time"))

@@ -12,8 +12,6 @@ materialize an input that is costly to compute.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,13 +19,17 @@ from pyspark.sql import functions as F
 
 from waybill.functions.measures import or_zero
 from waybill.operators.joins import join_null_safe
+from waybill.session import shuffle_partitions
 
-SLICE_ROWS_SETTING = "spark.waybill.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS_SETTING = "spark.waybill.minSliceRows"
+DEFAULT_MIN_SLICE_ROWS = 10_000
 
 # Beyond this many cuts the slices grow instead, which bounds the summaries at twice that number.
 MAX_CUTS = 16_384
-DRAWS_PER_SLICE = 8
+
+# Slices are hashed to partitions, so several to a partition even the load out.
+_SLICES_PER_PARTITION = 4
+_MIN_DRAWS_PER_SLICE = 8
 _DRAW_TASKS = 64
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -153,23 +155,32 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
-    """Up to `MAX_CUTS` evenly spaced places inside the keys that exceed a slice."""
+    """Up to `MAX_CUTS` evenly spaced places inside the keys that would fill a partition alone."""
     spark, names = rows.sparkSession, [*keys, *order]
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     draws = (
         rows.select(*names)
-        .sample(fraction=min(1.0, DRAWS_PER_SLICE / slice_rows), seed=0)
+        .sample(fraction=min(1.0, _MIN_DRAWS_PER_SLICE / min_slice_rows), seed=0)
         .repartition(min(_DRAW_TASKS, spark.sparkContext.defaultParallelism))
         .orderBy(F.xxhash64(*names))
-        .limit(MAX_CUTS * DRAWS_PER_SLICE)
+        .limit(MAX_CUTS * _MIN_DRAWS_PER_SLICE)
+    )
+
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    per_slice = F.floor(F.count("*").over(Window.partitionBy()) / slices)
+    numbered = draws.withColumns(
+        {
+            "_per_slice": F.greatest(per_slice, F.lit(_MIN_DRAWS_PER_SLICE)),
+            "_in_key": F.count("*").over(_all_rows(in_key)),
+            "_nth": F.row_number().over(in_key),
+        }
     )
+    fills_a_partition = F.col("_in_key") >= _SLICES_PER_PARTITION * F.col("_per_slice")
+    ends_a_slice = F.pmod("_nth", "_per_slice") == 0
     place = F.to_json(F.struct(*names), _JSON_OPTIONS)
-    in_order = draws.orderBy(*names).select(_key_hash(keys), place).collect()
-    return [
-        _Cut(*draw)
-        for _, of_one_key in groupby(in_order, key=itemgetter(0))
-        for draw in islice(of_one_key, DRAWS_PER_SLICE - 1, None, DRAWS_PER_SLICE)
-    ]
+    cuts = numbered.where(fills_a_partition & ends_a_slice).select(_key_hash(keys), place)
+    return [_Cut(*cut) for cut in cuts.collect()]
 
 
 def _slice_number(rows: DataFrame, names: Sequence[str], cuts: Sequence[_Cut]) -> Column:

@@ -90,8 +90,10 @@ def feed_quality_daily(events: DataFrame) -> DataFrame:
     is_null = F.isnull("text") & F.isnull("number")
     return (
         with_event_time(events)
-        .withColumn("event_date", clock.utc_date("event_time"))
-        .select("event_date", F.stack(F.lit(len(EVENT)), *cells).alias("field_name", "text", "number"))
+        .select(
+            clock.utc_date("event_time").alias("event_date"),
+            F.stack(F.lit(len(EVENT)), *cells).alias("field_name", "text", "number"),
+        )
         .groupBy("event_date", "field_name", "text", "number")
         .count()
         .groupBy("event_date", "field_name")

@@ -66,7 +66,8 @@ def status_transition_matrix(log: DataFrame) -> DataFrame:
     """How often each status follows each other within a shipment, and after how long."""
     order = ["event_time", "stage", "log_id"]
     events = having_values(shipment_events(log), "status", "event_time")
-    steps = with_running(events, ["shipment_id"], order, before=previous_row("status", "event_time"))
+    before = previous_row("status", "event_time")
+    steps = with_running(events, ["shipment_id"], order, before=before)
     matrix = materialize(
         having_values(steps, "before")
         .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))

@@ -13,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._storage = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,7 +26,12 @@ class Folder:
         """Entry names in order, without those that Spark treats as hidden."""
         if not self._storage.exists(self._root):
             return []
-        names = (entry.getPath().getName() for entry in self._storage.listStatus(self._root))
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._storage.listStatus(self._root))
+        if not paths:
+            return []
+        # Fetched as one text, "{path,path}": a call for each entry would dominate a long listing.
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        names = f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def file_size(self, name: str) -> int | None:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.joins import join_null_safe
 from waybill.schema import RESULT_TABLES
-from waybill.session import new_folder
+from waybill.session import new_folder, no_rows
 from waybill.sources.files import Folder
 
 # Upserts are folded into a new version at this many parts, which bounds the work of a read.
@@ -87,8 +87,7 @@ class Table:
         """The rows stored now; later writes do not show. An absent table reads as empty."""
         parts = self._current_parts()
         if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls)
+            return no_rows(self.spark, self.schema)
         if self._key:
             return self._newest_per_key([self._scan(part) for part in parts])
         if self._partition_by:

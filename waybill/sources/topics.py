@@ -17,8 +17,8 @@ DEFAULT_TOPIC = "shipment-events"
 
 Start = Literal["earliest", "latest"]
 
-_MIN_SPREAD_BYTES = 1 << 20
-_MIN_SPLIT_BYTES = 4 << 20
+# Sizes of a file that Spark hardly splits, although one core takes seconds to decode it.
+_BYTES_WORTH_SPREADING = range(1 << 20, 8 << 20)
 
 
 class Topic(Protocol):
@@ -83,14 +83,12 @@ class MessageDump:
         """The messages as a stream, read where they lie."""
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         pattern = self._folder.child("{" + self._name + "}")
-        return self._spread(self.spark.readStream.schema(MESSAGE).options(**options).parquet(pattern))
+        return self._spread(self.spark.readStream.load(pattern, "parquet", MESSAGE, **options))
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out a file that is too small to be split but too large for one core to decode."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = self._folder.file_size(self._name) or 0
-        worth_a_shuffle = _MIN_SPREAD_BYTES <= size < cores * _MIN_SPLIT_BYTES
-        return messages.repartition(cores, "msg_offset") if worth_a_shuffle else messages
+        if (self._folder.file_size(self._name) or 0) in _BYTES_WORTH_SPREADING:
+            return messages.repartition(self.spark.sparkContext.defaultParallelism, "msg_offset")
+        return messages
 
 
 class FolderTopic:

@@ -11,9 +11,10 @@ from waybill import schema
 from waybill.operators.events import decode_events, is_blank, timed_events
 from waybill.operators.lateness import ALLOWED_LATENESS_SECONDS, late_events
 from waybill.operators.quality import with_broken_rules
+from waybill.session import cached
 from waybill.sources.tables import Table, Target
 from waybill.streaming.runtime import Output, State, start
-from waybill.streaming.sinks import cached, table_sink
+from waybill.streaming.sinks import table_sink
 
 _CLEAN_EVENT = StructType([schema.MESSAGE["msg_offset"], *schema.EVENT])
 _QUARANTINED = StructType(

@@ -6,6 +6,9 @@ only its own columns, and can be rebuilt from it long after the topic has droppe
 
 from __future__ import annotations
 
+import math
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -81,8 +84,9 @@ def run_live(
 
     When the time is up the summaries catch up with the log, so the tables agree with each other.
     """
-    queries = [start_log(decode_events(messages), target, settings).query]
-    _follow_log(target, settings, queries, timeout)
+    deadline = math.inf if timeout is None else time.monotonic() + timeout
+    log = start_log(decode_events(messages), target, settings)
+    _follow_log(target, settings, alongside=[log.query], deadline=deadline)
     _catch_up(target, settings)
 
 
@@ -95,7 +99,7 @@ def run_until_drained(messages: DataFrame, target: Target, settings: LiveSetting
 def _catch_up(target: Target, settings: LiveSettings) -> None:
     log = target.table("shipments")
     if log.exists():
-        _follow_log(target, settings.until_drained(), [])
+        _follow_log(target, settings.until_drained())
         return
     # Without input no batch runs, yet the totals of no events are a result too.
     for name in ("kpis", "vehicle_metrics"):
@@ -105,8 +109,8 @@ def _catch_up(target: Target, settings: LiveSettings) -> None:
 def _follow_log(
     target: Target,
     settings: LiveSettings,
-    alongside: list[StreamingQuery],
-    timeout: float | None = None,
+    alongside: Sequence[StreamingQuery] = (),
+    deadline: float = math.inf,
 ) -> None:
     queries = list(alongside)
     try:
@@ -116,6 +120,6 @@ def _follow_log(
             # A rebuilt log has a new version, and the summaries then count it from its start.
             progress = f"{name}.of_log_{log.version()}"
             queries.append(start_summary(name, events, target, settings, progress).query)
-        wait_for(queries, timeout)
+        wait_for(queries, deadline)
     finally:
         stop(queries)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -12,12 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from waybill.sources.files import Folder
 from waybill.sources.tables import Table, Target
 
 # Takes the rows of a micro-batch and a name for it that stays the same if it is run again.
 Sink = Callable[[DataFrame, str], None]
 
+STOP_GRACE_SECONDS = 30
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -33,8 +37,7 @@ _MOUNTED_STORAGE_SETTINGS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
 
 _settings_lock = threading.Lock()
 
@@ -82,16 +85,15 @@ def start(
         .option("checkpointLocation", target.progress(name))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _settings(spark, _query_settings(spark, target, state)):
+    with _settings_lock, _settings(spark, _query_settings(spark, target, state)):
         return writer.start()
 
 
-def wait_for(queries: Sequence[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait until all queries have ended, one has failed, or `timeout` seconds have passed.
+def wait_for(queries: Sequence[StreamingQuery], deadline: float = math.inf) -> None:
+    """Wait until all queries have ended, one has failed, or `time.monotonic` reaches `deadline`.
 
     All of them are stopped afterwards, and a failure is raised.
     """
-    deadline = float("inf") if timeout is None else time.monotonic() + timeout
     try:
         while time.monotonic() < deadline and any(query.isActive for query in queries):
             _raise_failure(queries)
@@ -101,12 +103,26 @@ def wait_for(queries: Sequence[StreamingQuery], timeout: float | None = None) ->
         stop(queries)
 
 
-def stop(queries: Sequence[StreamingQuery]) -> None:
-    """Stop the queries. A batch that is cut short runs again at the next start."""
+def stop(queries: Sequence[StreamingQuery], grace_seconds: float = STOP_GRACE_SECONDS) -> None:
+    """Stop each query between two batches, or in the middle of one once the grace is used up.
+
+    A batch that is cut short runs again at the next start.
+    """
+    deadline = time.monotonic() + grace_seconds
     for query in queries:
+        finished = _last_report(query)
+        while query.status["isTriggerActive"] and _last_report(query) == finished:
+            if time.monotonic() >= deadline:
+                break
+            time.sleep(_POLL_SECONDS)
         query.stop()
 
 
+def _last_report(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress and progress.timestamp
+
+
 def _raise_failure(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         if failure := query.exception():
@@ -116,7 +132,7 @@ def _raise_failure(queries: Sequence[StreamingQuery]) -> None:
 def _query_settings(spark: SparkSession, target: Target, state: State) -> dict[str, str]:
     settings = dict(_MOUNTED_STORAGE_SETTINGS) if Folder(spark, target.path).is_local() else {}
     if state is State.SMALL:
-        settings[_SHUFFLE_PARTITIONS] = str(max(1, int(spark.conf.get(_SHUFFLE_PARTITIONS)) // 8))
+        settings[SHUFFLE_PARTITIONS] = str(max(1, shuffle_partitions(spark) // 8))
     elif state is State.LARGE:
         settings.update(_ROCKSDB_SETTINGS)
     return settings
@@ -125,15 +141,14 @@ def _query_settings(spark: SparkSession, target: Target, state: State) -> dict[s
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are put back right after."""
-    with _settings_lock:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

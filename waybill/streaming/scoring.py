@@ -14,7 +14,11 @@ from waybill.streaming.sinks import keep_appended
 
 
 def start_eta_scoring(
-    messages: DataFrame, model_path: str, cities: DataFrame, target: Target, every: str | None = None
+    messages: DataFrame,
+    model_path: str,
+    cities: DataFrame,
+    target: Target,
+    every: str | None = None,
 ) -> Output:
     """Keep `predictions`: the saved model's delivery hours for every creation message."""
     events = having_values(decode_events(messages, keep=["msg_offset"]), "shipment_id")

@@ -5,8 +5,7 @@ A batch that runs again after a failure is recognised by its name and written on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -33,7 +32,11 @@ def table_sink(table: Table, write: Sink) -> Sink:
 
 
 def keep_appended(
-    stream: DataFrame, target: Target, name: str, state: State = State.NONE, every: str | None = None
+    stream: DataFrame,
+    target: Target,
+    name: str,
+    state: State = State.NONE,
+    every: str | None = None,
 ) -> Output:
     """Append each new row of `stream` to the named table."""
     table = target.table(name, stream.schema)
@@ -72,13 +75,3 @@ def keep_upserted(
     table = target.table(name, totals.schema, key)
     sink = table_sink(table, table.upsert)
     return Output(start(totals, sink, target, name, "update", state, every), table)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for a sink that reads it several times. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

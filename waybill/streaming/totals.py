@@ -70,6 +70,11 @@ def start_city_metrics_from_history(
             .select("*", measures.avg_weight_of_amounts())
         )
 
+    before_any_message = opening_totals.select("*", measures.avg_weight_of_amounts())
+    table = target.table("city_metrics", _CITY_TOTALS)
+    if not table.exists():
+        table.replace(before_any_message)
+
     totals = addable(decode_events(messages))
     return keep_replaced(
         totals, target, "city_metrics", every=every, finish=with_history, schema=_CITY_TOTALS

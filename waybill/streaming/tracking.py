@@ -68,7 +68,8 @@ def start_overdue_alerts(
         return (
             having_values(stored, "shipment_id", "created_at")
             .withColumn("deadline", clock.plus_seconds("created_at", allowed_hours * clock.HOUR))
-            .where((deadline < now) & (F.isnull("delivered_at") | (F.col("delivered_at") > deadline)))
+            .where(deadline < now)
+            .where(F.isnull("delivered_at") | (F.col("delivered_at") > deadline))
             .select("shipment_id", "created_at", "deadline", "delivered_at")
         )
 
