@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
@@ -18,7 +18,7 @@ from waybill.models.features import (
     with_hashed_features,
 )
 from waybill.operators.events import having_values
-from waybill.operators.registers import with_city_details
+from waybill.operators.registers import with_distance
 from waybill.session import materialize
 
 # What the model answers before it has seen any delivery.
@@ -81,10 +81,7 @@ def evaluate_delivery_times(log: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _with_features(shipments: DataFrame, cities: DataFrame) -> DataFrame:
-    def apart(axis: str) -> Column:
-        return F.col(f"origin_{axis}") - F.col(f"destination_{axis}")
-
-    km = clamped(F.hypot(apart("east_km"), apart("north_km")), 0.0, _LONGEST_KM)
+    km = clamped(F.col("km"), 0.0, _LONGEST_KM)
     distance = F.coalesce(km / 1000, F.lit(0.0))
     created = clock.utc_wall_clock("created_at")
     features = {
@@ -99,5 +96,4 @@ def _with_features(shipments: DataFrame, cities: DataFrame) -> DataFrame:
         # Urgent freight does not wait out the night as the rest does.
         "_priority_by_shift": F.concat_ws("/", priority_class(), F.floor(F.hour(created) / 3)),
     }
-    located = with_city_details(shipments, cities, "east_km", "north_km")
-    return with_hashed_features(located, features, _FEATURE_SLOTS)
+    return with_hashed_features(with_distance(shipments, cities), features, _FEATURE_SLOTS)

@@ -16,6 +16,7 @@ from waybill.operators.events import having_values, with_event_time
 from waybill.operators.graphs import connected_components
 from waybill.operators.joins import with_group_aggregates
 from waybill.operators.ordered import max_before, min_before, sum_before, with_running
+from waybill.operators.registers import LANE, with_distance
 from waybill.session import materialize
 
 
@@ -125,6 +126,29 @@ def vehicle_double_booking(log: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_empty_runs(log: DataFrame, cities: DataFrame) -> DataFrame:
+    """How often, and how far, each vehicle went empty from its last delivery to its next load.
+
+    Runs to or from a place that is not on the map count, but add no distance.
+    """
+    ends = [F.min("origin").alias("pickup"), F.min("destination").alias("drop_off")]
+    last_delivery = max_before(F.struct("end", "drop_off"))
+    in_turn = with_running(
+        materialize(loads(log, *ends)), ["vehicle_id"], ["start", "shipment_id"], last=last_delivery
+    )
+    runs = (
+        in_turn.where(F.col("last.end") <= F.col("start"))
+        .select("vehicle_id", "last.drop_off", "pickup")
+        .where(F.col("drop_off") != F.col("pickup"))
+        .toDF("vehicle_id", *LANE)
+    )
+    return (
+        with_distance(runs, cities)
+        .groupBy("vehicle_id")
+        .agg(F.count("*").alias("empty_runs"), measures.or_zero(F.sum("km")).alias("empty_km"))
+    )
+
+
 def vehicle_handover_groups(log: DataFrame) -> DataFrame:
     """Every vehicle with the group that handovers of freight connect it to, and the group's size.
 

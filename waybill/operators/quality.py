@@ -18,6 +18,7 @@ from waybill.functions.tariff import (
     Tariff,
 )
 from waybill.operators.events import having_values, shipment_events, with_event_time
+from waybill.operators.lifecycle import shipments
 from waybill.operators.ordered import previous_row, with_running
 from waybill.operators.registers import with_city_details
 from waybill.schema import EVENT, EVENT_FIELDS, SHIPMENT_ATTRIBUTES, TEXT
@@ -142,6 +143,43 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def broken_message_causes(messages: DataFrame) -> DataFrame:
+    """Why messages could not be decoded, per date of arrival, with an offset to look at."""
+    text = F.col("value").cast("string")
+    cause = (
+        F.when(text.isNull(), "missing")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(text.rlike(r"^\s*\z"), "empty")
+        .when(text.rlike(r"^\s*\{"), "damaged_object")
+        .when(F.try_parse_json(text).isNull(), "not_json")
+        .otherwise("not_an_object")
+    )
+    return (
+        messages.where(F.json_object_keys(text).isNull())
+        .groupBy(clock.utc_date("arrived_at").alias("arrival_date"), cause.alias("cause"))
+        .agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
+    )
+
+
+def lost_stage_events(log: DataFrame) -> DataFrame:
+    """Per origin and stage, the shipments that got past it, and those whose event never came.
+
+    A high share points to a scanner or sender that drops events.
+    """
+    stages_seen = F.bit_or(F.pow(2, "stage").cast("int")).alias("stages_seen")
+    passed = (
+        shipments(log, ["origin"], stages_seen, F.max("stage").alias("top_stage"))
+        .where(F.col("top_stage") > 0)
+        .withColumn("stage", F.explode(F.sequence(F.lit(0), F.col("top_stage") - 1)))
+    )
+    lost = F.count_if(F.bit_get("stages_seen", "stage") == 0)
+    return passed.groupBy("origin", "stage").agg(
+        F.count("*").alias("passed"),
+        lost.alias("lost"),
+        (100.0 * lost / F.count("*")).alias("lost_pct"),
+    )
+
+
 def _names_of_true(conditions: Mapping[str, Column]) -> Column:
     names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
     return F.array_remove(F.array(*names), "")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock, measures
 from waybill.functions.stages import CREATED, DELIVERED, STAGES, reached_at
-from waybill.operators.events import having_values, shipment_events
+from waybill.functions.tariff import HIGH
+from waybill.operators.events import having_values, newest_event_time, shipment_events
 from waybill.operators.joins import with_group_aggregates
 from waybill.operators.lifecycle import first_time, shipments
 from waybill.operators.ordered import previous_row, with_running
@@ -122,3 +123,25 @@ def lane_delivery_times(log: DataFrame) -> DataFrame:
             percentile("hours", 0.95).alias("p95_hours"),
         )
     )
+
+
+def on_time_delivery(log: DataFrame, high_hours: int = 24, other_hours: int = 48) -> DataFrame:
+    """Per destination and priority, how many shipments that fell due were delivered in time.
+
+    Shipments not yet due are left out even if delivered, or fast ones would flatter the share.
+    """
+    reached = [reached_at(CREATED).alias("created_at"), reached_at(DELIVERED).alias("delivered_at")]
+    allowed = F.when(F.col("priority") == HIGH, high_hours).otherwise(other_hours)
+    took = clock.hours_between("created_at", "delivered_at")
+    return (
+        shipments(log, ["destination", "priority"], *reached)
+        .where(clock.hours_between("created_at", newest_event_time(log)) >= allowed)
+        .groupBy("destination", "priority")
+        .agg(
+            F.count("*").alias("due"),
+            F.count_if(took <= allowed).alias("on_time"),
+            F.count_if(took > allowed).alias("late"),
+            F.count_if(took.isNull()).alias("undelivered"),
+        )
+        .withColumn("on_time_pct", 100.0 * F.col("on_time") / F.col("due"))
+    )

@@ -30,6 +30,11 @@ def vehicle_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_double_booking(datasets.log(spark, data_dir))
 
 
+def vehicle_empty_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs and kilometres that each vehicle drives empty between loads."""
+    return fleet.vehicle_empty_runs(datasets.log(spark, data_dir), datasets.cities(spark, data_dir))
+
+
 def vehicle_handover_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vehicles connected by handovers, as for a recall or a loss inquiry."""
     return fleet.vehicle_handover_groups(datasets.log(spark, data_dir))

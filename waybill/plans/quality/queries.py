@@ -29,6 +29,16 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.payload_schema_drift(datasets.messages(spark, data_dir))
 
 
+def broken_message_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages could not be decoded, per day, to tell a failing link from a faulty sender."""
+    return quality.broken_message_causes(datasets.messages(spark, data_dir))
+
+
+def lost_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shipments get past a stage without its event ever arriving."""
+    return quality.lost_stage_events(datasets.log(spark, data_dir))
+
+
 def ingest_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events take to reach the topic, per hour."""
     return lateness.ingest_lag_hourly(datasets.messages(spark, data_dir))

@@ -66,3 +66,8 @@ def stage_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue and delivery times of every origin and destination pair."""
     return transit.lane_delivery_times(datasets.log(spark, data_dir))
+
+
+def on_time_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of shipments delivered within 24 hours if high priority, and 48 otherwise."""
+    return transit.on_time_delivery(datasets.log(spark, data_dir))

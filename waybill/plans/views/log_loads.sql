@@ -3,6 +3,7 @@ SELECT vehicle_id, shipment_id,
        min(event_time) FILTER (stage = 2) AS starts,
        min(event_time) FILTER (stage = 4) AS ends,
        greatest(coalesce(max(weight), 0), 0) AS kg,
+       min(origin) AS origin,
        min(destination) AS destination
 FROM log_events
 WHERE vehicle_id IS NOT NULL AND shipment_id IS NOT NULL
