@@ -108,12 +108,12 @@ def test_group_aggregates_reach_every_row_once(spark):
 
 
 def test_only_a_register_within_the_bound_is_broadcast(wide_spark):
-    def plan(max_rows: int) -> str:
-        register = broadcast_if_small(wide_spark.range(10), max_rows)
+    def plan(max_bytes: int) -> str:
+        register = broadcast_if_small(wide_spark.range(10), max_bytes)
         return physical_plan(wide_spark.range(100).join(register, "id"))
 
-    assert "Broadcast" in plan(max_rows=10)
-    assert "Broadcast" not in plan(max_rows=9)
+    assert "Broadcast" in plan(max_bytes=10 * len('{"id":0}'))
+    assert "Broadcast" not in plan(max_bytes=10 * len('{"id":0}') - 1)
 
 
 def test_percentiles_equal_those_of_numpy(strained_spark):

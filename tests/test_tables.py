@@ -71,10 +71,11 @@ def test_a_write_that_fails_halfway_leaves_no_trace(spark, target, table, pairs)
 
 
 def test_the_draft_of_a_killed_writer_is_ignored_and_left_alone(target, table, pairs):
-    pairs(("half", 0)).write.parquet(f"{target.path}/pairs/_draft-of-another-run")
+    abandoned = Path(target.path, "pairs", "_drafts", "of-another-run")
+    pairs(("half", 0)).write.parquet(str(abandoned))
     table.append(pairs(("a", 1)))
     assert rows_of(table.read()) == [("a", 1)]
-    assert "_draft-of-another-run" in entries(target)
+    assert abandoned.is_dir()
 
 
 def test_upserts_keep_the_newest_rows_of_each_key_across_a_fold(target, pairs, monkeypatch):
@@ -96,7 +97,7 @@ def test_only_own_versions_expire_and_only_after_their_grace(target, pairs):
     for number in (1, 2, 3):
         table.replace(pairs(("a", number)), f"own-{number}")
     table.expire_versions(grace_seconds=3600)
-    assert len(entries(target)) == 4
+    assert len(table.commits()) == 4
     table.expire_versions(grace_seconds=0)
     assert [commit.batch for commit in table.commits()] == ["earlier-run", "own-3"]
 

@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    rows = args.run(spark or build_session(args.master), args)
+    rows = args.run(spark or build_session(args.master, {"spark.log.level": args.log_level}), args)
     if rows is None:
         return
     if args.output:
@@ -119,8 +119,9 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     common, topic, target, mirror, bookings = (ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    common.add_argument("--log-level", default="ERROR", help="for Spark's own log")
     common.add_argument("--output", help="write the result to this new Parquet folder")
-    common.add_argument("--show", type=int, default=100, help="rows to print without --output")
+    common.add_argument("--show", type=int, default=500, help="rows to print without --output")
     topic.add_argument("--brokers", default=DEFAULT_BROKERS, help="Kafka bootstrap servers")
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help="Kafka topic")
     topic.add_argument("--topic-folder", help="use a topic kept in this folder instead of Kafka")

@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 1024
 
 
-def broadcast_if_small(register: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark `register` for broadcast if it has at most `max_rows` rows.
+def broadcast_if_small(register: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark `register` for broadcast if its rows, written as text, take at most `max_bytes`.
 
     A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(register) if register.count() <= max_rows else register
+    size = register.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(register) if (size or 0) <= max_bytes else register
 
 
 def join_null_safe(

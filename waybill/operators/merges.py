@@ -55,11 +55,12 @@ def merge_outcomes(history: DataFrame, events: DataFrame) -> DataFrame:
     `matched_log_id` is the least `log_id` of an equal event in `history`, which may leave it null.
     Equal events are lined up, history first, so even a flood of copies is never joined to itself.
     """
-    known = _on_dates_of(events, history.where(~is_blank()))
+    candidates = _on_dates_of(events, history)
+    known = materialize(candidates.groupBy(*EVENT_FIELDS).agg(F.min("log_id").alias("log_id")))
     lined_up = with_running(
         known.unionByName(events, allowMissingColumns=True),
         EVENT_FIELDS,
-        ["msg_offset", "log_id"],
+        ["msg_offset"],
         known_copies=sum_before(F.isnull("msg_offset").cast("long")),
         first_offset=min_before("msg_offset"),
         matched_log_id=min_before("log_id"),
@@ -103,5 +104,4 @@ def _on_dates_of(events: DataFrame, history: DataFrame) -> DataFrame:
         return with_event_time(rows).withColumn("event_date", clock.utc_date("event_time"))
 
     dates = broadcast_if_small(materialize(dated(events).select("event_date").distinct()))
-    candidates = join_null_safe(dated(history), dates, ["event_date"], "left_semi")
-    return materialize(candidates.select(history.columns))
+    return join_null_safe(dated(history), dates, ["event_date"], "left_semi")

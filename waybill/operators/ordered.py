@@ -12,11 +12,14 @@ materialize an input that is costly to compute.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from waybill.functions.evaluation import once
 from waybill.functions.measures import or_zero
 from waybill.operators.joins import join_null_safe
 from waybill.session import shuffle_partitions
@@ -29,7 +32,7 @@ MAX_CUTS = 16_384
 
 # Slices are hashed to partitions, so several to a partition even the load out.
 _SLICES_PER_PARTITION = 4
-_MIN_DRAWS_PER_SLICE = 8
+_DRAWS_PER_SLICE = 16
 _DRAW_TASKS = 64
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -43,9 +46,9 @@ class Running(NamedTuple):
     stitch: Callable[[Column, Column], Column]
 
 
-class _Cut(NamedTuple):
+class _Place(NamedTuple):
     key_hash: int
-    place_json: str
+    json: str
 
 
 def sum_before(value: Column | str) -> Running:
@@ -111,8 +114,7 @@ def with_running(
         return _over_window(rows, keys, order, aggregates)
 
     is_cut = _key_hash(keys).isin({cut.key_hash for cut in cuts})
-    slice_number = _slice_number(rows, [*keys, *order], cuts)
-    sliced = rows.withColumn("_slice", F.when(is_cut, slice_number))
+    sliced = _with_slice(rows, is_cut, F.struct(*keys, *order), cuts)
     within_slices = _over_window(sliced, [*keys, "_slice"], order, aggregates)
 
     carried = {f"_carried_{name}": running for name, running in aggregates.items()}
@@ -154,44 +156,48 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Place]:
     """Up to `MAX_CUTS` evenly spaced places inside the keys that would fill a partition alone."""
+    slices = min(MAX_CUTS, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    places = _draw_places(rows, keys, order, at_most=slices * _DRAWS_PER_SLICE)
+    cuts = []
+    for _, of_one_key in groupby(places, key=attrgetter("key_hash")):
+        slice_ends = list(of_one_key)[_DRAWS_PER_SLICE - 1 :: _DRAWS_PER_SLICE]
+        if len(slice_ends) >= min(slices, _SLICES_PER_PARTITION):
+            cuts += slice_ends
+    return cuts
+
+
+def _draw_places(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int
+) -> list[_Place]:
+    """The places of some random rows, in order. The rate keeps small tables from being cut."""
     spark, names = rows.sparkSession, [*keys, *order]
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    draws = (
+    drawn = (
         rows.select(*names)
-        .sample(fraction=min(1.0, _MIN_DRAWS_PER_SLICE / min_slice_rows), seed=0)
+        .sample(fraction=min(1.0, _DRAWS_PER_SLICE / min_slice_rows), seed=0)
         .repartition(min(_DRAW_TASKS, spark.sparkContext.defaultParallelism))
         .orderBy(F.xxhash64(*names))
-        .limit(MAX_CUTS * _MIN_DRAWS_PER_SLICE)
+        .limit(at_most)
+        .orderBy(*names)
+        .select(_key_hash(keys), F.to_json(F.struct(*names), _JSON_OPTIONS))
     )
+    return [_Place(*row) for row in drawn.collect()]
 
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    per_slice = F.floor(F.count("*").over(Window.partitionBy()) / slices)
-    numbered = draws.withColumns(
-        {
-            "_per_slice": F.greatest(per_slice, F.lit(_MIN_DRAWS_PER_SLICE)),
-            "_in_key": F.count("*").over(_all_rows(in_key)),
-            "_nth": F.row_number().over(in_key),
-        }
-    )
-    fills_a_partition = F.col("_in_key") >= _SLICES_PER_PARTITION * F.col("_per_slice")
-    ends_a_slice = F.pmod("_nth", "_per_slice") == 0
-    place = F.to_json(F.struct(*names), _JSON_OPTIONS)
-    cuts = numbered.where(fills_a_partition & ends_a_slice).select(_key_hash(keys), place)
-    return [_Cut(*cut) for cut in cuts.collect()]
 
+def _with_slice(
+    rows: DataFrame, is_cut: Column, place: Column, cuts: Sequence[_Place]
+) -> DataFrame:
+    """Add `_slice`: how many cuts lie before the row, or null if its key is not cut.
 
-def _slice_number(rows: DataFrame, names: Sequence[str], cuts: Sequence[_Cut]) -> Column:
-    """How many cuts lie before the row, by binary search."""
-    place = F.struct(*names)
+    It is a binary search, written out as one step per bit so that it runs in generated code.
+    """
     places_type = rows.select(F.array(place)).schema[0].dataType
-    places_json = "[" + ",".join(cut.place_json for cut in cuts) + "]"
-    places = F.sort_array(F.from_json(F.lit(places_json), places_type, _JSON_OPTIONS))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(places, passed + stride - 1) < place, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    number = F.when(is_cut, 0)
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cut.json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{level}]"), places_type, _JSON_OPTIONS), number)
+        rows = rows.withColumn("_slice", once(2 * number + F.when(pivot < place, 1).otherwise(0)))
+        number = F.col("_slice")
+    return rows

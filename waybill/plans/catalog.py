@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-_PLANS = Path(__file__).parent
+from waybill import plans
 
 # Shared definitions in `views/`, each of which may use those before it.
 _VIEWS = ("decoded_messages", "message_events", "log_events", "log_shipments", "log_loads")
@@ -19,8 +20,8 @@ _VIEWS = ("decoded_messages", "message_events", "log_events", "log_shipments", "
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every subject's `queries` module."""
     found = {}
-    for path in sorted(_PLANS.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
+    for subject in _subjects():
+        module = importlib.import_module(f"{subject}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
@@ -29,17 +30,26 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def all_statements() -> dict[str, str]:
     """Self-contained DuckDB statements over the input tables, by the name of their query."""
-    paths = sorted(path for path in _PLANS.glob("*/*.sql") if path.parent.name != "views")
-    return {path.stem: with_views(path.read_text(encoding="utf-8")) for path in paths}
+    return {
+        file.name.removesuffix(".sql"): with_views(file.read_text(encoding="utf-8"))
+        for subject in _subjects()
+        for file in sorted(files(subject).iterdir(), key=str)
+        if file.name.endswith(".sql")
+    }
 
 
 def with_views(statement: str) -> str:
     """`statement` preceded by the shared definitions that it names."""
     definitions: list[str] = []
     for view in reversed(_VIEWS):
-        if re.search(rf"\b{view}\b", "".join([statement, *definitions])):
-            body = (_PLANS / "views" / f"{view}.sql").read_text(encoding="utf-8")
+        if re.search(rf"\b{view}\b", " ".join([statement, *definitions])):
+            body = (files(plans) / "views" / f"{view}.sql").read_text(encoding="utf-8")
             definitions.insert(0, f"{view} AS (\n{body})")
     if not definitions:
         return statement
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"
+
+
+def _subjects() -> list[str]:
+    modules = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    return [module.name for module in modules if module.ispkg]

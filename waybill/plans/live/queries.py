@@ -80,7 +80,8 @@ def stream_windows_append(
 ) -> DataFrame:
     """Append each 10-second destination window once it has closed, and then forget it."""
     settings = replace(live.UNTIL_DRAINED, lateness=live.DEFAULT_LATENESS)
-    return _summary("windowed_metrics", spark, data_dir, target, settings)
+    events = decode_events(datasets.message_stream(spark, data_dir, order_matters=True))
+    return live.start_summary("windowed_metrics", events, Target(spark, target), settings).drained()
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +108,5 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_events(datasets.message_stream(spark, data_dir))
 
 
-def _summary(
-    name: str,
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None,
-    settings: live.LiveSettings = live.UNTIL_DRAINED,
-) -> DataFrame:
-    events = _events(spark, data_dir)
-    return live.start_summary(name, events, Target(spark, target), settings).drained()
+def _summary(name: str, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+    return live.start_summary(name, _events(spark, data_dir), Target(spark, target)).drained()

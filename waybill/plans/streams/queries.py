@@ -35,7 +35,7 @@ def stream_validated_ingest(
 
 def stream_late_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Divert events more than 10 seconds behind the stream's clock to a side table."""
-    messages = datasets.message_stream(spark, data_dir)
+    messages = datasets.message_stream(spark, data_dir, order_matters=True)
     return ingest.start_late_events(messages, Target(spark, target)).drained()
 
 

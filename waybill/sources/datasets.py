@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from waybill import schema
 from waybill.sources.topics import MessageDump
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history: one decoded, uncleaned row per status event."""
@@ -28,9 +30,14 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_dump(spark, data_dir).read()
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages as a stream."""
-    return message_dump(spark, data_dir).read_stream()
+def message_stream(spark: SparkSession, data_dir: str, order_matters: bool = False) -> DataFrame:
+    """The raw messages as a stream, in batches sized to the cluster.
+
+    The files may hold any offsets, so a job for which `order_matters` gets them in one batch.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {} if order_matters else {"maxBytesPerTrigger": str(batch_bytes)}
+    return message_dump(spark, data_dir).read_stream(**options)
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,12 +134,12 @@ class Table:
             self._folder.remove(commit.name)
             del self._written_at[commit]
 
-    def _current_parts(self) -> list[Commit]:
+    def _current_parts(self) -> list[str]:
         commits = self.commits()
-        return [commit for commit in commits if commit.version == commits[-1].version]
+        return [commit.name for commit in commits if commit.version == commits[-1].version]
 
-    def _scan(self, *parts: Commit) -> DataFrame:
-        paths = [self._folder.child(part.name) for part in parts]
+    def _scan(self, *folders: str) -> DataFrame:
+        paths = map(self._folder.child, folders)
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
 
     def _newest_per_key(self, parts: list[DataFrame]) -> DataFrame:
@@ -174,11 +174,12 @@ class Table:
         if not _COMMIT_NAME.fullmatch(commit.name):
             raise ValueError(f"Batch name {batch!r} may hold only letters, digits, '_', '.', '-'")
 
-        draft = f"_draft-{uuid.uuid4().hex}"
-        draft_path = self._folder.child(draft)
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        writer = rows.select(self.schema.names).write.partitionBy(self._partition_by)
         try:
-            rows.select(self.schema.names).write.partitionBy(self._partition_by).parquet(draft_path)
-            if store_empty or not self.spark.read.schema(self.schema).parquet(draft_path).isEmpty():
+            writer.parquet(self._folder.child(draft))
+            # `take` stops at the first file with a row, where `isEmpty` opens them all.
+            if store_empty or self._scan(draft).select().take(1):
                 self._folder.rename(draft, commit.name)
                 self._written_at[commit] = time.monotonic()
         finally:

@@ -116,7 +116,8 @@ def _follow_log(
     try:
         log = target.table("shipments")
         events = log.read_stream()
-        for name in metrics.SUMMARY_TABLES:
+        # The windows take longest, so they go first.
+        for name in reversed(metrics.SUMMARY_TABLES):
             # A rebuilt log has a new version, and the summaries then count it from its start.
             progress = f"{name}.of_log_{log.version()}"
             queries.append(start_summary(name, events, target, settings, progress).query)
