@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -21,7 +22,7 @@ from waybill.sources import datasets
 from waybill.sources.tables import Table
 from waybill.sources.topics import FolderTopic
 from waybill.streaming import ingest, live, totals, tracking
-from waybill.streaming.runtime import wait_for
+from waybill.streaming.runtime import start, wait_for
 
 
 class Feed:
@@ -125,6 +126,30 @@ def test_the_live_job_continues_from_a_rebuilt_log(spark, feed, target):
     assert totals_of(target).items() >= {("shipments", 7), ("kpis", 7), ("windowed_metrics", 7)}
 
 
+def test_closed_windows_are_not_doubled_by_a_rebuild(feed, target):
+    closing = live.LiveSettings(lateness="10 seconds")
+    live.run_until_drained(feed.send(event(second=0), event(second=60)), target, closing)
+    results.rebuild_results(target.table("shipments").read(), target)
+    live.run_until_drained(feed.send(event(second=61), event(second=120)), target, closing)
+    windows = target.table("windowed_metrics").read()
+    counts = windows.selectExpr("right(window_start, 8)", "shipment_count")
+    assert rows_of(counts) == [("09:00:00", 1), ("09:01:00", 2)]
+
+
+def test_a_write_that_fails_while_the_job_is_stopping_still_fails_it(feed, target):
+    writing = threading.Event()
+
+    def slow_failure(rows, batch):
+        writing.set()
+        time.sleep(1)
+        raise OSError("disk full")
+
+    query = start(feed.send(event()), slow_failure, target, "doomed", every="1 second")
+    assert writing.wait(60)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        wait_for([query], deadline=time.monotonic())
+
+
 def test_tables_refresh_while_the_live_job_runs(spark, feed, target):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(live.run_live, feed.send(), target, timeout=300)

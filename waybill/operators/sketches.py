@@ -15,6 +15,8 @@ from waybill.operators.events import having_values, timed_events
 # 2^14 registers: at most about 8 KB stored per sketch, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+_SKETCHES_PER_MERGE = 512
+
 
 def daily_sketches(events: DataFrame) -> DataFrame:
     """Per destination and event date: the event count and sketches of vehicles and shipments."""
@@ -84,11 +86,19 @@ def heavy_hitter_vehicles(events: DataFrame, share: float = 0.01) -> DataFrame:
     One pass fills a frequent-items sketch. Tracking k items, it is off by under 3 / k of the rows
     in any row order; k is chosen to make that less than a quarter of `share`.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    frequent = F.call_function("approx_top_k", "vehicle_id", F.lit(candidates), F.lit(tracked))
+    candidates, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "vehicle_id", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, candidates)
+    # Sketches are merged in two levels, so that no task receives one from every other.
     return (
         having_values(events, "vehicle_id")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_events"))
+        .withColumn("task_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("task_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        # With a grouping key, no input gives no row instead of a sketch without a type.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("events").alias("total_events"))
         .select(F.inline("frequent").alias("vehicle_id", "approx_events"), "total_events")
         .where(F.col("approx_events") >= 0.75 * share * F.col("total_events"))
     )

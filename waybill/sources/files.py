@@ -5,6 +5,9 @@ They go through Hadoop's file system API, so they reach every storage that Spark
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +15,7 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._apache = spark._jvm.org.apache
         self._hadoop_path = self._apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
@@ -48,6 +51,12 @@ class Folder:
         if not self._storage.mkdirs(self._entry(name)):
             raise OSError(f"Could not create {self.child(name)}")
 
+    def remember(self, first_value: Callable[[], str]) -> str:
+        """The short text that this folder keeps, which the first call sets to `first_value()`."""
+        if not self.names():
+            self.make(first_value())
+        return self.names()[0]
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry."""
         if not self._storage.rename(self._entry(name), self._entry(new_name)):
@@ -57,5 +66,5 @@ class Folder:
         """Remove an entry that the caller made, if it is there."""
         self._storage.delete(self._entry(name), True)
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)

@@ -127,9 +127,7 @@ class FolderTopic:
         messages that came while the job was down.
         """
         bookmark = Folder(self.spark, target.progress("first_offset"))
-        if not bookmark.names():
-            bookmark.make(str(self._next_offset()) if start == "latest" else "earliest")
-        first = bookmark.names()[0]
+        first = bookmark.remember(lambda: str(self._next_offset()) if start == "latest" else start)
 
         messages = self._table.read_stream(**self._options)
         if self._backlog:

@@ -28,7 +28,8 @@ class LiveSettings:
     """Refresh intervals and windows of the live job.
 
     Without `lateness`, events are merged into their windows however late they come. With it,
-    windows are appended as they close and then forgotten, and later events are dropped.
+    windows are appended as they close and then forgotten, and later events are dropped. Change
+    `window` or `lateness` for a target only together with a rebuild.
     """
 
     log_every: str | None = "1 second"
@@ -63,7 +64,9 @@ def start_summary(
         windows = metrics.windowed_metrics(events, settings.window, settings.lateness)
         every = settings.windows_every
         if settings.lateness:
-            return keep_appended(windows, target, name, State.SMALL, every)
+            return keep_appended(
+                windows, target, name, State.SMALL, every, afresh=True, progress=progress
+            )
         return keep_replaced(windows, target, name, State.LARGE, every, progress=progress)
 
     every = settings.totals_every

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import threading
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from enum import Enum
+from enum import Enum, auto
 from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,9 +47,11 @@ _settings_lock = threading.Lock()
 class State(Enum):
     """How much a query remembers, which decides where it is kept. The first run fixes this."""
 
-    NONE = "nothing"
-    SMALL = "a row per city, status or open window: in memory, on an eighth of the partitions"
-    LARGE = "rows that pile up with the data: on disk in RocksDB, on all partitions"
+    NONE = auto()
+    # A row per city, status or open window: in memory, on an eighth of the partitions.
+    SMALL = auto()
+    # Rows that pile up with the data: on disk in RocksDB, on all partitions.
+    LARGE = auto()
 
 
 class Output(NamedTuple):
@@ -73,15 +77,11 @@ def start(
 ) -> StreamingQuery:
     """Start writing `stream` to `sink`, with progress saved in the target under `name`."""
     spark = stream.sparkSession
-
-    def write_batch(rows: DataFrame, number: int) -> None:
-        # Batch numbers begin again with new progress; the query id tells those runs apart.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink(rows, f"{query_id}.{number}")
-
+    # Batch numbers begin again with new progress, so each progress folder has its own series.
+    series = Folder(spark, f"{target.progress(name)}/series").remember(lambda: uuid.uuid4().hex)
     writer = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda rows, number: sink(rows, f"{series}.{number}"))
         .option("checkpointLocation", target.progress(name))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -89,33 +89,50 @@ def start(
         return writer.start()
 
 
+def is_first_batch(batch: str) -> bool:
+    """Whether a sink's batch is the first since its query's progress began."""
+    return batch.endswith(".0")
+
+
 def wait_for(queries: Sequence[StreamingQuery], deadline: float = math.inf) -> None:
     """Wait until all queries have ended, one has failed, or `time.monotonic` reaches `deadline`.
 
     All of them are stopped afterwards, and a failure is raised.
     """
     try:
-        while time.monotonic() < deadline and any(query.isActive for query in queries):
-            _raise_failure(queries)
+        while (
+            time.monotonic() < deadline
+            and any(query.isActive for query in queries)
+            and not any(query.exception() for query in queries)
+        ):
             time.sleep(_POLL_SECONDS)
-        _raise_failure(queries)
     finally:
-        stop(queries)
+        failures = stop(queries)
+    if failures:
+        raise failures[0]
 
 
-def stop(queries: Sequence[StreamingQuery], grace_seconds: float = STOP_GRACE_SECONDS) -> None:
-    """Stop each query between two batches, or in the middle of one once the grace is used up.
+def stop(
+    queries: Sequence[StreamingQuery], grace_seconds: float = STOP_GRACE_SECONDS
+) -> list[StreamingQueryException]:
+    """Stop each query between two batches, and return the failures that came before that.
 
-    A batch that is cut short runs again at the next start.
+    Once the grace is used up, a batch is cut short instead. It runs again at the next start.
     """
     deadline = time.monotonic() + grace_seconds
+    failures = []
     for query in queries:
         finished = _last_report(query)
-        while query.status["isTriggerActive"] and _last_report(query) == finished:
-            if time.monotonic() >= deadline:
-                break
+        while (
+            time.monotonic() < deadline
+            and query.status["isTriggerActive"]
+            and _last_report(query) == finished
+        ):
             time.sleep(_POLL_SECONDS)
+        if failure := query.exception():
+            failures.append(failure)
         query.stop()
+    return failures
 
 
 def _last_report(query: StreamingQuery) -> str | None:
@@ -123,12 +140,6 @@ def _last_report(query: StreamingQuery) -> str | None:
     return progress and progress.timestamp
 
 
-def _raise_failure(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        if failure := query.exception():
-            raise failure
-
-
 def _query_settings(spark: SparkSession, target: Target, state: State) -> dict[str, str]:
     settings = dict(_MOUNTED_STORAGE_SETTINGS) if Folder(spark, target.path).is_local() else {}
     if state is State.SMALL:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from waybill.sources.tables import Table, Target
-from waybill.streaming.runtime import Output, Sink, State, start
+from waybill.streaming.runtime import Output, Sink, State, is_first_batch, start
 
 # How long a replaced version stays for the readers that have opened it.
 READER_GRACE_SECONDS = 600
@@ -37,11 +37,23 @@ def keep_appended(
     name: str,
     state: State = State.NONE,
     every: str | None = None,
+    afresh: bool = False,
+    progress: str | None = None,
 ) -> Output:
-    """Append each new row of `stream` to the named table."""
+    """Append each new row of `stream` to the named table.
+
+    With `afresh`, a query that has no progress yet drops the table's earlier contents.
+    """
     table = target.table(name, stream.schema)
-    sink = table_sink(table, table.append)
-    return Output(start(stream, sink, target, name, "append", state, every), table)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        if afresh and is_first_batch(batch):
+            table.replace(rows, batch, store_empty=table.exists())
+        else:
+            table.append(rows, batch)
+
+    sink = table_sink(table, write)
+    return Output(start(stream, sink, target, progress or name, "append", state, every), table)
 
 
 def keep_replaced(
