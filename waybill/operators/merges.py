@@ -55,7 +55,7 @@ def merge_outcomes(history: DataFrame, events: DataFrame) -> DataFrame:
     `matched_log_id` is the least `log_id` of an equal event in `history`, which may leave it null.
     Equal events are lined up, history first, so even a flood of copies is never joined to itself.
     """
-    candidates = _on_dates_of(events, history)
+    candidates = _on_dates_of(events, history.where(~is_blank()))
     known = materialize(candidates.groupBy(*EVENT_FIELDS).agg(F.min("log_id").alias("log_id")))
     lined_up = with_running(
         known.unionByName(events, allowMissingColumns=True),

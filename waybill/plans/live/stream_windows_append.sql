@@ -1,7 +1,9 @@
 -- Saved messages are taken in one batch, so none of them comes after its window has closed.
+-- Only times before 1970 are always late, because that is where a watermark starts.
 SELECT strftime(starts, '%Y-%m-%d %H:%M:%S') AS window_start,
        strftime(starts + INTERVAL 10 SECONDS, '%Y-%m-%d %H:%M:%S') AS window_end,
        destination, count(shipment_id) AS shipment_count, avg(weight) AS avg_weight
 FROM (SELECT *, time_bucket(INTERVAL 10 SECONDS, event_time) AS starts FROM message_events)
 WHERE starts + INTERVAL 20 SECONDS <= (SELECT max(event_time) FROM message_events)
+  AND starts >= TIMESTAMP '1970-01-01'
 GROUP BY starts, destination
