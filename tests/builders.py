@@ -29,11 +29,13 @@ SCHEMAS = {
     "rate_cards": schema.RATE_CARD,
 }
 
+# Corrupted messages, made up for the tests.
+JUNK = b"link down"
 BROKEN_VALUES = (
     None,
     b"",
     b"   ",
-    b"link down",
+    JUNK,
     b"null",
     b"42",
     b'"text"',
@@ -184,8 +186,9 @@ def awkward_tables(seed: int, finite: bool = False) -> dict[str, list[dict]]:
 
 
 # The last two differ only in Unicode form; the two before them sort differently in UTF-16.
-_CITIES = ("Alder", "Birch", "Cedar", "D'Elm", "\U0001f69a", "Ａsh", "Café", "Café")
+_CITIES = ("Alder", "Birch", "Cedar", "D'Elm", "\U0001f69a", "\uff21sh", "Caf\xe9", "Cafe\u0301")
 
+# Garbled field values, made up for the tests.
 _ODD_VALUES = {
     "shipment_id": [None, ""],
     "origin": [None, "", "alder", 'Quote " and \\ and \n', "Far " * 10_000],

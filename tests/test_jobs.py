@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import START, event, frame, log_frame, message_rows
+from tests.builders import JUNK, START, event, frame, log_frame, message_rows
 from tests.compare import assert_rows, rows_of
 from waybill import schema
 from waybill.functions.clock import DAY
@@ -122,7 +122,7 @@ def test_restating_writes_only_the_touched_dates_and_applies_once(spark, target,
     logged = [event(), event(second=DAY), event(second=DAY, destination="Cedar")]
     maintenance.build_daily(log_frame(spark, logged), target)
     for _ in range(2):
-        maintenance.restate_daily(arriving(event(second=DAY), b"junk"), target, "batch-1")
+        maintenance.restate_daily(arriving(event(second=DAY), JUNK), target, "batch-1")
     assert date_folders(target, "daily_metrics") == [
         ["event_date=2024-01-01", "event_date=2024-01-02"],
         ["event_date=2024-01-02"],

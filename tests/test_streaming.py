@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import city_frame, event, frame, log_frame, message_rows
+from tests.builders import JUNK, city_frame, event, frame, log_frame, message_rows
 from tests.compare import assert_rows, rows_of
 from waybill import schema
 from waybill.functions.clock import HOUR, MINUTE
@@ -79,7 +79,7 @@ def totals_of(target) -> dict[str, int]:
 def test_late_events_are_merged_unless_windows_close(feed, target, lateness, expected):
     settings = replace(live.UNTIL_DRAINED, lateness=lateness)
     for seconds in ([1, 5], [45, 46], [2, 38], [90]):
-        events = decode_events(feed.send(*[event(second=second) for second in seconds], b"junk"))
+        events = decode_events(feed.send(*[event(second=second) for second in seconds], JUNK))
         output = live.start_summary("windowed_metrics", events, target, settings)
         windows = output.drained()
     assert_rows(windows.selectExpr("right(window_start, 8)", "shipment_count"), [*expected.items()])
@@ -95,7 +95,7 @@ def test_an_empty_result_leaves_the_old_table(spark, feed, target):
 
 
 def test_a_failed_write_fails_the_job_and_a_restart_repairs_it(spark, feed, target, crash_after):
-    messages = feed.send(event("SH-1"), event("SH-2"), b"junk")
+    messages = feed.send(event("SH-1"), event("SH-2"), JUNK)
     crash_after("replace", lambda: live.run_until_drained(messages, target))
     assert spark.streams.active == []
     assert totals_of(target).items() >= {("shipments", 3), ("kpis", 2), ("vehicle_metrics", 2)}
@@ -219,11 +219,11 @@ def test_deduplication_survives_a_crash_after_its_write(feed, target, crash_afte
 
 
 def test_validation_survives_a_crash_between_its_two_writes(spark, feed, target, crash_after):
-    messages, cities = feed.send(event(), b"junk"), city_frame(spark)
+    messages, cities = feed.send(event(), JUNK), city_frame(spark)
     crash_after("append", lambda: wait_for([ingest.start_validation(messages, cities, target)]))
     assert rows_of(ingest.clean_table(target).read().select("msg_offset")) == [(0,)]
     quarantined = ingest.quarantine_table(target).read().select("value", "reasons")
-    assert rows_of(quarantined) == [(b"junk", "missing_field")]
+    assert rows_of(quarantined) == [(JUNK, "missing_field")]
 
 
 @pytest.mark.parametrize("method", ["append", "replace"])

@@ -103,9 +103,10 @@ def _target(spark: SparkSession, args: Namespace) -> Target:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    options = dict(args.option)
     if args.topic_folder:
-        return FolderTopic(spark, args.topic_folder)
-    return KafkaTopic(spark, args.brokers, args.topic)
+        return FolderTopic(spark, args.topic_folder, options=options)
+    return KafkaTopic(spark, args.brokers, args.topic, options)
 
 
 def _bookings(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,6 +126,14 @@ def _parser() -> ArgumentParser:
     topic.add_argument("--brokers", default=DEFAULT_BROKERS, help="Kafka bootstrap servers")
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help="Kafka topic")
     topic.add_argument("--topic-folder", help="use a topic kept in this folder instead of Kafka")
+    topic.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="for Spark's Kafka or file source, such as maxOffsetsPerTrigger",
+    )
     target.add_argument("--target", required=True, help="folder for result tables and progress")
     mirror.add_argument("--mirror", help="JDBC URL of a database to keep the tables in as well")
     bookings.add_argument("--bookings", required=True, help="Parquet table of bookings")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ class DeliveryTimeModel:
     the fit. Features are hashed, so unseen or missing values need no vocabulary.
     """
 
-    def __init__(self, regression: LinearRegressionModel):
-        self._regression = regression
+    def __init__(self, fitted: PipelineModel):
+        self._fitted = fitted
 
     @classmethod
     def train(cls, shipments: DataFrame, cities: DataFrame) -> DeliveryTimeModel:
@@ -46,28 +48,28 @@ class DeliveryTimeModel:
         delivered = having_values(shipments, "actual_hours")
         examples = delivered.count()
         if examples == 0:
-            usual = shipments.sparkSession.range(1).select(F.lit(USUAL_HOURS).alias("actual_hours"))
-            delivered, examples = delivered.unionByName(usual, allowMissingColumns=True), 1
+            as_usual = SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
+            return cls(PipelineModel([as_usual]))
         training = _with_features(delivered, cities).withColumn(
             "label", F.log(F.col("actual_hours") / USUAL_HOURS)
         )
         regression = LinearRegression(
             solver="normal", regParam=_RIDGE_STRENGTH / examples, standardization=False
         )
-        return cls(regression.fit(training))
+        return cls(PipelineModel([regression.fit(training)]))
 
     @classmethod
     def load(cls, path: str) -> DeliveryTimeModel:
         """Read a saved model."""
-        return cls(LinearRegressionModel.load(path))
+        return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
         """Write the model to a path that is not in use."""
-        self._regression.save(path)
+        self._fitted.save(path)
 
     def predict(self, shipments: DataFrame, cities: DataFrame) -> DataFrame:
         """Add `predicted_hours`, to a table or a stream."""
-        scored = self._regression.transform(_with_features(shipments, cities))
+        scored = self._fitted.transform(_with_features(shipments, cities))
         hours = USUAL_HOURS * F.exp(clamped(F.col("prediction"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO))
         return scored.select(*shipments.columns, hours.alias("predicted_hours"))
 

@@ -5,8 +5,6 @@ Every step is written to shared storage, so plans stay short and a lost executor
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -52,7 +50,7 @@ def page_rank(
 
     `edges` has `source`, `target` and a positive `weight`. A score is proportional to the damped
     sum of all walks that end at the node, also when dead ends pass theirs to all nodes equally.
-    Each step doubles the length of the walks, so eight steps do the work of 256 plain iterations.
+    Each step makes the walks four times as long, so four steps do the work of 256 plain ones.
     That takes a row per pair of connected nodes, which suits a register such as the cities.
     """
     outgoing = F.sum("weight").alias("outgoing")
@@ -62,9 +60,12 @@ def page_rank(
     # Walks wait at a null node and may set out from it at any step, which sums all their lengths.
     departures = nodes.select(F.lit(None), F.explode(F.array("node", F.lit(None))), F.lit(1.0))
     walks = materialize(moves.union(departures.distinct()))
-    for _ in range(math.ceil(math.log2(math.log(tolerance, damping)))):
-        flow = F.sum(F.col("first.flow") * F.col("then.flow"))
-        walks = materialize(_chained(walks).agg(flow.alias("flow")))
+    flow = F.sum(F.col("first.flow") * F.col("then.flow")).alias("flow")
+    length = 1
+    while damping**length > tolerance:
+        doubled = _chained(walks).agg(flow)
+        walks = materialize(_chained(doubled).agg(flow))
+        length *= 4
 
     visits = walks.where(F.isnull("source") & F.isnotnull("target"))
     score = F.col("flow") / visits.agg(F.sum("flow")).scalar()
