@@ -44,8 +44,12 @@ class FlakyTopic(FolderTopic):
             raise ConnectionError("no acknowledgement")
 
 
+def finished_writes(target, table: str) -> list[Path]:
+    return sorted(Path(target.path, table).glob("[0-9]*"))
+
+
 def date_folders(target, table: str) -> list[list[str]]:
-    writes = sorted(Path(target.path, table).iterdir())
+    writes = finished_writes(target, table)
     return [sorted(path.name for path in write.glob("event_date=*")) for write in writes]
 
 
@@ -63,7 +67,7 @@ def test_a_rebuild_replaces_earlier_contents_and_can_be_repeated(spark, target):
 
 def test_an_unreadable_table_is_an_error_not_an_empty_table(spark, target):
     results.rebuild_results(log_frame(spark, [event()]), target)
-    (version,) = Path(target.path, "city_metrics").iterdir()
+    (version,) = finished_writes(target, "city_metrics")
     # Made-up damage.
     (version / "part-damaged.parquet").write_bytes(b"not a Parquet file")
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
