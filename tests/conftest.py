@@ -24,7 +24,6 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": QUICK_COMPILATION,

@@ -80,11 +80,10 @@ def test_late_events_are_merged_unless_windows_close(feed, target, lateness, exp
     settings = replace(live.UNTIL_DRAINED, lateness=lateness)
     for seconds in ([1, 5], [45, 46], [2, 38], [90]):
         events = decode_events(feed.send(*[event(second=second) for second in seconds], JUNK))
-        output = live.start_summary("windowed_metrics", events, target, settings)
-        windows = output.drained()
+        windows = live.start_summary("windowed_metrics", events, target, settings).drained()
     assert_rows(windows.selectExpr("right(window_start, 8)", "shipment_count"), [*expected.items()])
-    if lateness:
-        assert output.query.lastProgress.stateOperators[0].numRowsTotal == 1
+    remembered = target.spark.read.format("statestore").load(target.progress("windowed_metrics"))
+    assert remembered.count() == (1 if lateness else 4)
 
 
 def test_an_empty_result_leaves_the_old_table(spark, feed, target):

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     # A streamed table is many small folders: pack their files, and do not list each in own task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # The live job's seven queries together generate more classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -65,7 +65,7 @@ def start_summary(
         every = settings.windows_every
         if settings.lateness:
             return keep_appended(
-                windows, target, name, State.SMALL, every, afresh=True, progress=progress
+                windows, target, name, State.LARGE, every, afresh=True, progress=progress
             )
         return keep_replaced(windows, target, name, State.LARGE, every, progress=progress)
 

@@ -48,7 +48,7 @@ class State(Enum):
     """How much a query remembers, which decides where it is kept. The first run fixes this."""
 
     NONE = auto()
-    # A row per city, status or open window: in memory, on an eighth of the partitions.
+    # A row per city, status or hour: in memory, on an eighth of the partitions.
     SMALL = auto()
     # Rows that pile up with the data: on disk in RocksDB, on all partitions.
     LARGE = auto()
@@ -143,7 +143,7 @@ def _last_report(query: StreamingQuery) -> str | None:
 def _query_settings(spark: SparkSession, target: Target, state: State) -> dict[str, str]:
     settings = dict(_MOUNTED_STORAGE_SETTINGS) if Folder(spark, target.path).is_local() else {}
     if state is State.SMALL:
-        settings[SHUFFLE_PARTITIONS] = str(max(1, shuffle_partitions(spark) // 8))
+        settings[SHUFFLE_PARTITIONS] = str(max(2, shuffle_partitions(spark) // 8))
     elif state is State.LARGE:
         settings.update(_ROCKSDB_SETTINGS)
     return settings
