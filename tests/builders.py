@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -120,6 +120,21 @@ def write_data_folder(folder: Path, files: int = 1, **tables: Sequence[Mapping])
     return str(folder)
 
 
+def run_with_restarts(spark: SparkSession, query: Callable, folder: Path) -> tuple[pa.Table, str]:
+    """Run a streaming query after each third of the awkward messages, and then with nothing new.
+
+    Returns its last result and the data folder.
+    """
+    tables = awkward_tables(seed=2)
+    messages = sorted(tables.pop("shipment_messages"), key=lambda row: row["msg_offset"])
+    data_dir, target = write_data_folder(folder / "data", **tables), str(folder / "target")
+    third = len(messages) // 3 + 1
+    for first in range(0, len(messages), third):
+        write_table_file(data_dir, "shipment_messages", messages[first : first + third])
+        query(spark, data_dir, target)
+    return query(spark, data_dir, target).toArrow(), data_dir
+
+
 def awkward_tables(seed: int, finite: bool = False) -> dict[str, list[dict]]:
     """Tables in which ties, boundaries, nulls, copies and dominant keys are the rule.
 

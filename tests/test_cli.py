@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from tests.builders import event, frame, message_rows
 from tests.compare import rows_of
+from waybill import schema
 from waybill.cli import main
 from waybill.plans.catalog import all_queries
 from waybill.sources import datasets
 from waybill.sources.database import Database
+from waybill.sources.topics import FolderTopic
 
 
 def test_list_describes_every_query(capsys):
@@ -28,6 +31,15 @@ def test_from_bookings_to_the_dashboard(spark, small_data, tmp_path, capsys):
     assert headline.first().amount == 2 * datasets.bookings(spark, small_data).count()
 
 
+def test_a_further_stream_keeps_the_table_that_it_is_named_for(spark, target, capsys):
+    topic = FolderTopic.inside(target)
+    topic.publish(frame(spark, message_rows([event(), event()]), schema.MESSAGE))
+    folders = ["--topic-folder", f"{target.path}/topic", "--target", target.path]
+    main(["stream", "unique_events", *folders, "--option", "maxFilesPerTrigger", "1"], spark)
+    assert capsys.readouterr().out.count("SH-1") == 1
+    assert target.table("unique_events", schema.EVENT).read().count() == 1
+
+
 def test_rebuild_deliver_and_query_agree(spark, small_data, target, tmp_path):
     source = ["--events", f"{small_data}/shipment_log.parquet", "--target", target.path]
     database, output = Database.embedded(spark), str(tmp_path / "vehicles")

@@ -20,7 +20,19 @@ from waybill.sources.database import Database
 from waybill.sources.mirror import MirroredTarget
 from waybill.sources.tables import Target
 from waybill.sources.topics import DEFAULT_BROKERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from waybill.streaming import live
+from waybill.streaming import ingest, live, totals, tracking
+
+# The streaming jobs that need nothing but a topic, by the table that each keeps.
+STREAMS = {
+    "unique_events": ingest.start_deduplication,
+    "late_events": ingest.start_late_events,
+    "shipment_state": tracking.start_shipment_state,
+    "current_status": tracking.start_current_status,
+    "overdue_shipments": tracking.start_overdue_alerts,
+    "vehicle_activity": tracking.start_vehicle_activity,
+    "sliding_metrics": totals.start_sliding_metrics,
+    "hourly_distinct": totals.start_hourly_distinct,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -55,6 +67,13 @@ def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     return results.audit_results(target)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep one further table current from a topic, from its earliest message on."""
+    target = Target(spark, args.target)
+    messages = _topic(spark, args).subscribe(target)
+    return STREAMS[args.table](messages, target, every=args.every).drained()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Price bookings and publish them to a topic."""
     daily.publish_bookings(_bookings(spark, args), _topic(spark, args))
@@ -154,6 +173,10 @@ def _parser() -> ArgumentParser:
     ending.add_argument("--timeout", type=float, help="stop after this many seconds")
     ending.add_argument("--drain", action="store_true", help="stop when the topic is drained")
 
+    stream = command("stream", _stream, topic, target)
+    stream.add_argument("table", choices=list(STREAMS))
+    stream.add_argument("--every", help='keep running at this interval, such as "10 seconds"')
+
     command("publish", _publish, bookings, topic)
     today = datetime.now(UTC).date().isoformat()
     daily_job = command("daily", _daily, bookings, topic, target, mirror)

@@ -38,7 +38,11 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class Running(NamedTuple):
-    """An aggregate that can be computed per slice and stitched together."""
+    """An aggregate that can be computed per slice and stitched together.
+
+    `over` runs it in a window, first on rows and then on slice summaries. `summarize` reduces a
+    slice, given each row's place in the order. `stitch` joins a row's result with its slice's.
+    """
 
     value: Column | str
     over: Callable[[Column | str, WindowSpec], Column]
