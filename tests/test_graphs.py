@@ -11,6 +11,7 @@ import pytest
 from tests.builders import city_frame, event, frame, log_frame
 from tests.compare import assert_rows, rows_of, run_sql
 from waybill.operators import graphs, network
+from waybill.plans.catalog import statement
 from waybill.plans.network import queries
 
 
@@ -84,12 +85,7 @@ def test_hub_rank_with_dead_ends_repeats_and_unlisted_cities(spark):
 
 
 def test_hub_rank_of_the_sample_tables(spark, small_data):
-    lanes = """
-        SELECT origin, destination, count(DISTINCT shipment_id) FROM shipment_log
-        WHERE origin <> destination
-          AND origin IN (SELECT city FROM cities) AND destination IN (SELECT city FROM cities)
-        GROUP BY ALL
-    """
+    lanes = statement("lane_weights")
     cities = [city for (city,) in rows_of(run_sql("SELECT city FROM cities", small_data))]
     expected = ranks_by_solving(cities, rows_of(run_sql(lanes, small_data)))
     scores = dict(rows_of(queries.hub_rank(spark, small_data).select("city", "score")))

@@ -18,7 +18,7 @@ from waybill.models.features import is_held_out
 from waybill.models.lane_segments import segment_lanes
 from waybill.models.stall_risk import evaluate_stall_risk
 from waybill.models.volume_forecast import evaluate_volume_forecast
-from waybill.plans.catalog import with_views
+from waybill.plans.catalog import statement
 from waybill.plans.predictions import queries
 from waybill.plans.streams.queries import stream_eta_scoring
 from waybill.sources import datasets
@@ -26,63 +26,34 @@ from waybill.sources import datasets
 # The part of each result that is fact rather than prediction, and the bounds of the rest.
 FACTS = {
     queries.delivery_time_model: (
-        """
-        SELECT shipment_id, right(shipment_id, 1) IN ('0', '5') AS held_out,
-               CASE WHEN delivered_at > created_at
-                    THEN epoch(delivered_at - created_at) / 3600 END AS actual_hours
-        FROM log_shipments WHERE created_at IS NOT NULL
-        """,
+        statement("actual_delivery_hours"),
         "predicted_hours > 0 AND predicted_hours < 1e6",
     ),
     queries.stall_risk_model: (
-        """
-        SELECT shipment_id, right(shipment_id, 1) IN ('0', '5') AS held_out,
-               coalesce(delivered_at > created_at + INTERVAL 168 HOURS, true) AS stalled
-        FROM log_shipments
-        WHERE created_at + INTERVAL 168 HOURS <= (SELECT max(event_time) FROM log_events)
-        """,
+        statement("stall_outcomes"),
         "risk BETWEEN 0 AND 1",
     ),
     queries.volume_forecast: (
-        """
-        SELECT city AS destination, hour_start, count(log_id) AS actual
-        FROM (
-          SELECT city, (SELECT date_trunc('hour', max(event_time)) FROM log_events)
-                         - to_hours(unnest(range(1, 169))) AS hour_start
-          FROM cities
-        )
-        LEFT JOIN log_events ON destination = city AND date_trunc('hour', event_time) = hour_start
-        WHERE hour_start IS NOT NULL GROUP BY city, hour_start
-        """,
+        statement("last_week_volume"),
         "forecast >= 0 AND forecast < 1e6",
     ),
     queries.lane_segments: (
-        """
-        SELECT origin, destination, count(*) AS events, avg(weight) AS avg_weight,
-               count(*) FILTER (priority = 'High') / count(*) AS high_share
-        FROM shipment_log
-        WHERE weight BETWEEN 10 AND 1500
-          AND origin IN (SELECT city FROM cities) AND destination IN (SELECT city FROM cities)
-        GROUP BY ALL
-        """,
+        statement("lane_profiles"),
         "segment BETWEEN 0 AND 3",
     ),
     queries.shipment_anomaly_scores: (
-        "SELECT shipment_id, origin, destination FROM log_shipments",
+        statement("shipment_lanes"),
         "anomaly_score BETWEEN 0 AND 100 AND main_cause IS NOT NULL",
     ),
     stream_eta_scoring: (
-        """
-        SELECT msg_offset, shipment_id, event_time AS created_at FROM message_events
-        WHERE stage = 0 AND shipment_id IS NOT NULL AND event_time IS NOT NULL
-        """,
+        statement("announced_shipments"),
         "predicted_hours > 0 AND predicted_hours < 1e6",
     ),
 }
 
 
-def query_sql(statement: str, data_dir: str):
-    return run_sql(with_views(statement), data_dir).to_pandas()
+def query_sql(sql: str, data_dir: str):
+    return run_sql(sql, data_dir).to_pandas()
 
 
 def error_ratio(actual, predicted, baseline: float) -> float:
@@ -92,8 +63,8 @@ def error_ratio(actual, predicted, baseline: float) -> float:
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 @pytest.mark.parametrize("query", FACTS, ids=lambda query: query.__name__)
 def test_every_row_gets_a_usable_prediction(strained_spark, request, query, data):
-    data_dir, (statement, bounds) = request.getfixturevalue(data), FACTS[query]
-    facts = run_sql(with_views(f"SELECT *, true AS usable FROM ({statement})"), data_dir)
+    data_dir, (sql, bounds) = request.getfixturevalue(data), FACTS[query]
+    facts = run_sql(f"SELECT *, true AS usable FROM ({sql})", data_dir)
     result = query(strained_spark, data_dir).withColumn("usable", F.expr(bounds))
     assert_same(result.select(facts.column_names), facts)
 
@@ -107,18 +78,11 @@ def test_delivery_times_beat_the_median_on_held_out_shipments(spark, medium_data
 
 
 def test_streamed_predictions_beat_the_median_of_the_log(spark, medium_data):
-    truth = """
-        SELECT msg_offset,
-               epoch(min(event_time) FILTER (stage = 4) OVER id - event_time) / 3600 AS took
-        FROM message_events WINDOW id AS (PARTITION BY shipment_id) QUALIFY took > 0
-    """
-    usual = """
-        SELECT median(epoch(delivered_at - created_at) / 3600) AS took
-        FROM log_shipments WHERE delivered_at > created_at
-    """
+    truth = statement("hours_until_delivery")
+    usual = statement("actual_delivery_hours")
     rows = stream_eta_scoring(spark, medium_data).toPandas().merge(query_sql(truth, medium_data))
     assert len(rows) >= 500
-    median = query_sql(usual, medium_data).took[0]
+    median = query_sql(usual, medium_data).actual_hours.median()
     assert error_ratio(rows.took, rows.predicted_hours, median) <= 0.7
 
 
@@ -148,12 +112,7 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, small_data, prediction)
 def test_the_forecast_beats_each_citys_mean(spark, data_root, scale, error_share):
     """At one or two events per hour, chance makes most of the error; the rhythm shows with more."""
     data_dir = str(data_root / scale)
-    means = """
-        SELECT destination, count(*) / 336 AS baseline FROM log_events
-        WHERE date_diff('hour', event_time, (SELECT max(event_time) FROM log_events))
-              BETWEEN 169 AND 504
-        GROUP BY destination
-    """
+    means = statement("mean_hourly_volume")
     rows = queries.volume_forecast(spark, data_dir).toPandas()
     rows = rows.merge(query_sql(means, data_dir), how="left").fillna(0)
     squared_error = ((rows.actual - rows.forecast) ** 2).sum()

@@ -3,6 +3,7 @@
 Each query takes `(spark, data_dir)` and returns a DataFrame. Those that store tables also take an
 optional `target` folder, and otherwise use a new one under `spark.checkpoint.dir`.
 
-Where plain SQL can state a query's result, a `.sql` file of the same name lies beside it. The tests
-run those files in DuckDB and compare.
+Where plain SQL can state a query's result, a `.sql` file of the same name lies beside it. Other
+`.sql` files give the facts that an estimate or a model is measured against. The tests run them all
+in DuckDB and compare.
 """

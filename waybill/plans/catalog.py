@@ -7,7 +7,9 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -29,25 +31,32 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def all_statements() -> dict[str, str]:
-    """Self-contained DuckDB statements over the input tables, by the name of their query."""
-    return {
-        file.name.removesuffix(".sql"): with_views(file.read_text(encoding="utf-8"))
-        for subject in _subjects()
-        for file in sorted(files(subject).iterdir(), key=str)
-        if file.name.endswith(".sql")
-    }
+    """The statements that return exactly what the query of the same name does."""
+    available = _sql_files()
+    return {name: statement(name) for name in all_queries() if name in available}
 
 
-def with_views(statement: str) -> str:
-    """`statement` preceded by the shared definitions that it names."""
+def statement(name: str) -> str:
+    """The named `.sql` file as a DuckDB statement, preceded by the shared definitions it uses."""
+    text = _sql_files()[name].read_text(encoding="utf-8")
     definitions: list[str] = []
     for view in reversed(_VIEWS):
-        if re.search(rf"\b{view}\b", " ".join([statement, *definitions])):
+        if re.search(rf"\b{view}\b", " ".join([text, *definitions])):
             body = (files(plans) / "views" / f"{view}.sql").read_text(encoding="utf-8")
             definitions.insert(0, f"{view} AS (\n{body})")
     if not definitions:
-        return statement
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"
+        return text
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{text})"
+
+
+@cache
+def _sql_files() -> dict[str, Traversable]:
+    return {
+        file.name.removesuffix(".sql"): file
+        for subject in _subjects()
+        for file in files(subject).iterdir()
+        if file.name.endswith(".sql")
+    }
 
 
 def _subjects() -> list[str]:
