@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from waybill.session import SHUFFLE_PARTITIONS, runs_in_one_process, shuffle_partitions
 from waybill.sources.files import Folder
 from waybill.sources.tables import Table, Target
 
@@ -142,10 +142,14 @@ def _last_report(query: StreamingQuery) -> str | None:
 
 def _query_settings(spark: SparkSession, target: Target, state: State) -> dict[str, str]:
     settings = dict(_MOUNTED_STORAGE_SETTINGS) if Folder(spark, target.path).is_local() else {}
+    partitions = shuffle_partitions(spark)
+    if runs_in_one_process(spark):
+        # Every state partition is committed in every batch, and this session cannot gain cores.
+        partitions = min(partitions, 2 * spark.sparkContext.defaultParallelism)
     if state is State.SMALL:
-        settings[SHUFFLE_PARTITIONS] = str(max(2, shuffle_partitions(spark) // 8))
+        settings[SHUFFLE_PARTITIONS] = str(max(2, partitions // 8))
     elif state is State.LARGE:
-        settings.update(_ROCKSDB_SETTINGS)
+        settings |= {SHUFFLE_PARTITIONS: str(partitions), **_ROCKSDB_SETTINGS}
     return settings
 
 
