@@ -1,6 +1,7 @@
 """Graph algorithms as joins and aggregates, each in a logarithmic number of steps.
 
 Every step is written to shared storage, so plans stay short and a lost executor costs one step.
+It is removed again as soon as the next one is written.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import with_group_aggregates
-from waybill.session import materialize
+from waybill.session import materialize, release
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
     edges = materialize(links.where(F.col(one_end) != F.col(other_end)).select(ends).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _next_step(edges, _small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
@@ -33,12 +34,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     # Staying put is a free move, so one join both extends the known paths and keeps them.
     stays = edges.select("target").distinct().select("target", "target", F.lit(0), F.lit(0))
-    paths = edges.select("source", "target", "cost", F.lit(1).alias("legs")).union(stays)
+    single_legs = edges.select("source", "target", "cost", F.lit(1).alias("legs"))
+    paths = materialize(single_legs.union(stays))
     added = [(F.col(f"first.{n}") + F.col(f"then.{n}")).alias(n) for n in ("cost", "legs")]
     legs_allowed = 1
     while not paths.where(F.col("legs") == legs_allowed).isEmpty():
         longer = _chained(paths).agg(F.min(F.struct(*added)).alias("best"))
-        paths = materialize(longer.select("source", "target", "best.*"))
+        paths = _next_step(paths, longer.select("source", "target", "best.*"))
         legs_allowed *= 2
     return paths.where(F.col("source") != F.col("target"))
 
@@ -64,7 +66,7 @@ def page_rank(
     length = 1
     while damping**length > tolerance:
         doubled = _chained(walks).agg(flow)
-        walks = materialize(_chained(doubled).agg(flow))
+        walks = _next_step(walks, _chained(doubled).agg(flow))
         length *= 4
 
     visits = walks.where(F.isnull("source") & F.isnotnull("target"))
@@ -72,6 +74,12 @@ def page_rank(
     return visits.select(F.col("target").alias("node"), score.alias("score"))
 
 
+def _next_step(finished: DataFrame, rows: DataFrame) -> DataFrame:
+    step = materialize(rows)
+    release(finished)
+    return step
+
+
 def _chained(walks: DataFrame) -> GroupedData:
     """Each walk (`first`) with those that continue it (`then`), grouped by the outer ends."""
     continues = F.col("first.target").eqNullSafe(F.col("then.source"))
