@@ -43,3 +43,9 @@ def corpus(spark: SparkSession, rows: Sequence[tuple], clashing: Iterable[str] =
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, also if they hold nulls."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def labels(spark: SparkSession, column: str, rows: Sequence[tuple]) -> DataFrame:
+    """A table of (doc_id, `column`)."""
+    columns = [pa.array([row[n] for row in rows], pa.int64()) for n in (0, 1)]
+    return spark.createDataFrame(pa.table(columns, ["doc_id", column]))

@@ -8,20 +8,12 @@ columns are never read, and one that has the name of a result column is replaced
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc long, variant int"
 
-# Arrays derived from a slice of this size stay within some tens of megabytes.
-SLICE_BYTES = 2 << 20
-
 
 def text_bytes(text: str = "text") -> Column:
     """The text as UTF-8 bytes."""
@@ -41,27 +33,27 @@ def key_columns(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
     ]
 
 
+def join_by_key(documents: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """Join on `KEY` without adding it to `documents`. The sides are `document` and `result`."""
+    own_key = key_columns("document.doc_id", "document.text")
+    same = [own == F.col(f"result.{name}") for own, name in zip(own_key, KEY, strict=True)]
+    return documents.alias("document").join(results.alias("result"), same, how)
+
+
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of `results`, which has at most one row per `KEY`; null where it has none."""
     added = [name for name in results.columns if name not in KEY]
-    own_key = key_columns("document.doc_id", "document.text")
-    same = [own == F.col(f"result.{name}") for own, name in zip(own_key, KEY, strict=True)]
-    return (
-        documents.drop(*added)
-        .alias("document")
-        .join(results.alias("result"), same, "left")
-        .select("document.*", *[f"result.{name}" for name in added])
-    )
+    joined = join_by_key(documents.drop(*added), results, "left")
+    return joined.select("document.*", *[f"result.{name}" for name in added])
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `max_bytes` of `column`, plus one value."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        _, firsts, counts = np.unique(
-            (np.cumsum(sizes) - sizes) // max_bytes, return_index=True, return_counts=True
-        )
-        for first, count in zip(firsts, counts, strict=True):
-            yield batch.slice(first, count)
+def binary_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One `label`, 0 or 1, per `doc_id`: that of most of its rows. Nulls and ties give none."""
+    return (
+        labels.select("doc_id", F.col(column).cast("boolean").cast("int").alias("label"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.avg("label").alias("share"))
+        .where(F.col("share") != 0.5)
+        .select("doc_id", (F.col("share") > 0.5).cast("int").alias("label"))
+    )

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import KEY, KEY_SCHEMA, key_columns, slices, text_bytes, with_results
+from waybill.llm.documents import KEY, KEY_SCHEMA, key_columns, text_bytes, with_results
+from waybill.llm.tasks import slices
 from waybill.session import materialize, new_folder, release, shuffle_partitions
 from waybill.sources.files import Folder
 

@@ -7,11 +7,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm import line_dedup, simhash, suffix_dedup, token_counts
+from waybill.llm import (
+    decontamination,
+    line_dedup,
+    packing,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from waybill.llm.documents import text_bytes
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEPARATOR_ID = 1
+SEQUENCE_TOKENS = 2048
+TOXIC_SCORE = 0.3
+URL_RULES = (
+    url_filter.Rule(url_filter.BLOCK, "net", "/"),
+    url_filter.Rule(url_filter.ALLOW, "example.net", "/en/"),
+    url_filter.Rule(url_filter.BLOCK, "example.com", "/de/"),
+    url_filter.Rule(url_filter.ALLOW, "org", "/fr/"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to passages of 200 bytes that occur twice, and a digest of the rest."""
+    """What each document loses to 200-byte passages that occur twice, and a digest of the rest."""
     cut = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"), min_bytes=200)
     n_bytes = F.length(text_bytes()).cast("long")
     return cut.select(
@@ -62,3 +82,47 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds 13 words of a benchmark item, of which two may be replaced."""
+    documents, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(documents, benchmark)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never sees the labels of a held-out quarter."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    scored = toxicity.fit_toxicity(documents, labels.where(~held_out)).score(documents)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, whether it is kept, and the learned rule that rejects it."""
+    documents = table(spark, data_dir, "documents")
+    rules = quality_rules.learn_quality_rules(documents, table(spark, data_dir, "labels"))
+    counts = [f"statistics.{name}" for name in quality_rules.BASE_COUNTS]
+    judged = quality_rules.judge_quality(documents.select("doc_id", "text"), rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by `URL_RULES` or by the reputation of its host."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences."""
+    return packed_pieces(table(spark, data_dir, "documents"))
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Where each piece of a document lies in sequences of 2048 tokens, and a checksum of its ids."""
+    vocabulary = tokenizer_file(PACKING_TOKENIZER)
+    pieces = packing.pack_documents(documents, vocabulary, SEPARATOR_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import KEY, KEY_SCHEMA, key_columns, slices, text_bytes, with_results
+from waybill.llm.documents import KEY, KEY_SCHEMA, key_columns, text_bytes, with_results
 from waybill.llm.ranking import rank_ties
+from waybill.llm.tasks import slices
 from waybill.llm.words import ranges
 from waybill.session import SHUFFLE_CLEANUP, materialize, release, session_settings
 

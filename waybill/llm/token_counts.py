@@ -8,6 +8,7 @@ leaves the array, and the symbols that survive in it are its tokens. Nothing is
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,8 +18,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
-from waybill.llm.documents import slices, valid_text
+from waybill.llm.documents import valid_text
+from waybill.llm.tasks import Shared, slices
 
 # The split pattern of byte-level BPE: contractions, letters, digits, other signs, white space.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,8 +38,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     that one token. Null and empty texts have 0 tokens. Every row is counted on its own, whatever
     its id, and an empty table gives an empty result.
     """
-    context = documents.sparkSession.sparkContext
-    vocabulary = context.broadcast(BytePairs.from_file(tokenizer_file))
+    vocabulary = Shared(documents.sparkSession, BytePairs.from_file(tokenizer_file))
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
@@ -79,11 +81,10 @@ class BytePairs:
     def count(self, texts: Sequence[str]) -> np.ndarray:
         """The number of tokens in each text."""
         special = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
-        pre_token = regex.compile(PRE_TOKEN)
         pre_tokens, n_special = [], []
         for text in texts:
             stretches = special.split(text)
-            found = [piece for stretch in stretches for piece in pre_token.findall(stretch)]
+            found = [piece for stretch in stretches for piece in _pre_tokens(stretch)]
             pre_tokens.append(pa.array(found, pa.large_string()))
             n_special.append(len(stretches) - 1)
         encoded = pa.concat_arrays(pre_tokens).dictionary_encode()
@@ -123,6 +124,14 @@ class BytePairs:
         return np.where(self.pairs[places] == wanted, self.ranks[places], _NO_MERGE)
 
 
+def _pre_tokens(text: str) -> list[str]:
+    # Regex engines disagree on the newest letters of Unicode. There the tokenizer's own decides.
+    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+        return regex.findall(PRE_TOKEN, text)
+    pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    return [text[start:end] for _, (start, end) in pieces]
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Every other place of each run of neighbours: "aaa" merges its first two symbols."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))

@@ -48,12 +48,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        return hash_strings(self.vocabulary)[self.codes]
 
-    def places_in(self, known: pa.Array) -> np.ndarray:
-        """The index of each word in `known`, or -1."""
-        return pc.index_in(self.vocabulary, known).fill_null(-1).to_numpy()[self.codes]
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """The unsigned 64-bit hash of each string."""
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64)
 
 
 def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
