@@ -63,7 +63,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
         .agg(F.sum(F.col("toxic") * F.col("predicted")), F.sum("toxic"), F.sum("predicted"))
         .first()
     )
-    assert hits / toxic > 0.95 and hits / predicted > 0.95
+    # One in twenty of these documents is marked toxic without holding a word of abuse.
+    assert hits / toxic >= 0.95 and hits / predicted > 0.98
 
 
 def test_empty_tables(spark):

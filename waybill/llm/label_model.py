@@ -17,6 +17,7 @@ UNLABELLED = -1
 # Made-up counts of (abstaining, flagging) in clean and in positive documents. They settle which
 # class is which when there are no labels.
 _PSEUDO_COUNTS = np.array([[2.0, 0.01], [1.0, 0.5]])[:, None, None, :]
+_FIRST_PRICE, _PRICE_DECAY = 0.2, 0.85
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,14 @@ class LabelModel:
         """Fit to the `counts` of documents with some `votes` and a label of 0, 1 or UNLABELLED."""
         bits = _bits(votes, n_voters)
         belief = np.where(labels == UNLABELLED, 1 - 0.99 * 0.4 ** bits.sum(axis=1), labels)
+        # While the classes are still blurred all voters seem dependent, so the price of a
+        # dependency starts high and falls to that of the Bayesian information criterion.
+        price, least_price = _FIRST_PRICE * counts.sum(), np.log(2 + counts.sum())
         for _ in range(max_steps):
-            model = cls._most_likely(bits, np.array([1 - belief, belief]) * counts)
+            price = max(least_price, price * _PRICE_DECAY)
+            model = cls._most_likely(bits, np.array([1 - belief, belief]) * counts, price)
             before, belief = belief, np.where(labels == UNLABELLED, model.posterior(votes), labels)
-            if np.allclose(before, belief, rtol=0, atol=1e-4):
+            if price == least_price and np.allclose(before, belief, rtol=0, atol=1e-4):
                 break
         return model
 
@@ -66,13 +71,13 @@ class LabelModel:
         return likelihood * [[1 - self.prior], [self.prior]]
 
     @classmethod
-    def _most_likely(cls, bits: np.ndarray, weights: np.ndarray) -> LabelModel:
+    def _most_likely(cls, bits: np.ndarray, weights: np.ndarray, price: float) -> LabelModel:
         n_voters = bits.shape[1]
         states = np.stack([1 - bits, bits], axis=2).reshape(len(bits), 2 * n_voters)
         # together[label, one voter, another, vote of the one, vote of the other]
         together = (states.T * weights[:, None, :]) @ states
         together = together.reshape(2, n_voters, 2, n_voters, 2).transpose(0, 1, 3, 2, 4)
-        parents = _strongest_forest(_information(together), least=np.log(2 + weights.sum()))
+        parents = _strongest_forest(_information(together), least=price)
         counts = together[:, parents, np.arange(n_voters)]
         counts = np.where(parents[:, None, None] < 0, counts.sum(axis=2, keepdims=True), counts)
         counts = counts + _PSEUDO_COUNTS

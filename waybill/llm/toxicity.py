@@ -4,7 +4,7 @@ Sixteen voters flag documents: four fixed lexicons, four patterns, and eight lex
 mined from the corpus and so reach its other languages. A label model learns from the votes on all
 documents how far to trust each voter, and a logistic regression is trained on its posteriors.
 
-Texts are read once for fitting and reduced to hashes of their distinct words.
+Texts are read once for fitting and reduced to bags of word hashes.
 """
 
 from __future__ import annotations
@@ -43,11 +43,13 @@ VOTERS = [*LEXICONS, *PATTERNS, *(f"mined_{n}" for n in range(MINED_LEXICONS))]
 
 _FIXED_VOTERS = len(LEXICONS) + len(PATTERNS)
 _BAG_SCHEMA = "words array<int>, votes int"
-# A word is mined if its share of toxic documents, after adding a few average documents, has come
-# this far on the way from the corpus average to certainty.
-_SMOOTHING_DOCUMENTS = 3
-_LIFT = 0.45
-_L1_PENALTY = 0.3
+# Abuse tends to recur within a text, so a word counts up to this often.
+_MAX_REPEATS = 3
+# A word is mined if the share of its uses that stand in toxic documents, after adding a few average
+# uses, has come this far on the way from the corpus average to certainty.
+_SMOOTHING_USES = 3
+_LIFT = 0.55
+_L1_PENALTY = 0.1
 _GRADIENT_STEPS = 1000
 
 
@@ -83,7 +85,7 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    mining_passes: int = 3,
+    mining_passes: int = 2,
     max_mined_words: int = 2000,
     max_training_rows: int = 100_000,
 ) -> ToxicityModel:
@@ -109,7 +111,7 @@ def fit_toxicity(
 
 
 class _Bags:
-    """A batch of bags: each document's distinct word hashes and the votes of the fixed voters."""
+    """A batch of bags: each document's word hashes and the votes of the fixed voters."""
 
     def __init__(self, bags: pa.StructArray):
         words, votes = bags.flatten()
@@ -146,7 +148,8 @@ def _bag(text: Column) -> Column:
 def _bags_of(texts: pa.Array) -> pa.StructArray:
     words = Words.normalized(texts)
     hashes = (hash_strings(words.vocabulary) >> 33).astype(np.int32)
-    rows, codes, _ = count_pairs(words.rows, words.codes)
+    *pairs, uses = count_pairs(words.rows, words.codes)
+    rows, codes = np.repeat(pairs, np.minimum(uses, _MAX_REPEATS), axis=1)
     votes = np.zeros(len(texts), np.int32)
     for voter, terms in enumerate(LEXICONS.values()):
         listed = pc.is_in(words.vocabulary, pa.array(terms.split())).to_numpy(zero_copy_only=False)
@@ -184,16 +187,16 @@ def _mine(
         words = pa.array(found.words[known]).dictionary_encode()
         codes = words.indices.to_numpy()
         toxic = np.bincount(codes, belief[known]).astype(float)
-        return {"word": words.dictionary, "toxic": toxic, "documents": np.bincount(codes)}
+        return {"word": words.dictionary, "toxic": toxic, "uses": np.bincount(codes)}
 
     if label_model:
         prior = label_model.prior
     else:
         prior = bags.where(F.col("label") != UNLABELLED).agg(F.avg("label")).first()[0] or 0.0
-    toxic, documents = F.sum("toxic"), F.sum("documents")
-    share = (toxic + _SMOOTHING_DOCUMENTS * prior) / (documents + _SMOOTHING_DOCUMENTS)
+    toxic = F.sum("toxic")
+    share = (toxic + _SMOOTHING_USES * prior) / (F.sum("uses") + _SMOOTHING_USES)
     best = (
-        _per_batch(bags, word_counts, "word int, toxic double, documents long")
+        _per_batch(bags, word_counts, "word int, toxic double, uses long")
         .groupBy("word")
         .agg(F.round(share, 6).alias("share"), F.round(toxic, 6).alias("support"))
         .where(F.col("share") > prior + _LIFT * (1 - prior))
