@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
+from waybill.llm import queries
 from waybill.llm.line_dedup import LineRuns, Run, remove_common_lines
 from waybill.session import materialize
 
@@ -36,6 +38,13 @@ def test_keys_in_enough_documents_lose_all_their_lines(scattered_spark):
     )
 
 
+def test_the_sample_corpus_matches_the_plain_statement(spark, medium_data):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.COMMON_LINES_SQL).fetchall()
+    assert in_order(queries.common_lines(spark, medium_data).collect()) == in_order(expected)
+
+
 def test_short_keys_are_measured_in_code_points(spark):
     documents = corpus(spark, [(1, "éé\nabc"), (2, "éé\nabc")])
     cleaned = remove_common_lines(documents, min_documents=2, min_chars=3, batches=1)

@@ -1,8 +1,8 @@
 """Remove boilerplate lines, remembering what earlier batches held in levelled sorted runs.
 
 A run is a Parquet table of line hashes with the number of documents that hold each, bucketed and
-sorted by hash. All runs share their bucketing, so joining and merging them shuffles only the new
-batch and never the history.
+sorted by hash. All runs share their bucketing, so a batch meets them in merge joins that shuffle
+only the batch. A hash is shuffled again only when its run is compacted into the next level.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from waybill.llm.documents import KEY, KEY_SCHEMA, key_columns, text_bytes, with_results
 from waybill.llm.tasks import slices
-from waybill.session import materialize, new_folder, release, shuffle_partitions
+from waybill.session import materialize, new_folder, release, session_settings, shuffle_partitions
 from waybill.sources.files import Folder
 
 _RUN_NAME = re.compile(r"level(\d+)-batches(\d+)-(\d+)")
+# Spark 4.1 takes a union of bucketed scans for bucketed, but does not line up their buckets.
+_SHUFFLE_UNIONS = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 def remove_common_lines(
@@ -135,22 +137,20 @@ class LineRuns:
             self._write(Run(0, batch, batch), self.without_common(counts))
             release(counts)
         while full := self._full_level():
-            self._write(Run(full[0].level + 1, full[0].first, full[-1].last), self._merged(full))
-            for run in self._written.intersection(full):
-                self._forget(run.name)
-                self._folder.remove(run.name)
+            self._compact(full)
 
     def without_common(self, counts: DataFrame) -> DataFrame:
         """A batch's row for each hash, less those that a run already shows to be common."""
         counts = counts.repartition(self._buckets, "hash")
         for run in self.runs():
-            counts = counts.join(self._common([run]).hint("merge"), "hash", "left_anti")
+            common = self._read(run).where(F.col("documents") >= self._min_documents)
+            counts = counts.join(common.hint("merge"), "hash", "left_anti")
         return counts
 
     def clean_lines(self, documents: DataFrame, lines: DataFrame) -> DataFrame:
         """Rebuild `documents` from those of their hashed `lines` that the runs leave standing."""
         # Written apart from the buckets, so that adaptive execution can split a dominant line.
-        common = materialize(self._common(self.runs()))
+        common = materialize(self._common_among(lines))
         standing = materialize(
             lines.join(common.hint("merge"), "hash", "left_anti")
             .groupBy(*KEY)
@@ -169,15 +169,27 @@ class LineRuns:
         levels = ([run for run in runs if run.level == newest.level] for newest in reversed(runs))
         return next((level for level in levels if len(level) >= self._fan_in), [])
 
-    def _common(self, runs: Sequence[Run]) -> DataFrame:
-        return self._merged(runs).where(F.col("documents") >= self._min_documents).select("hash")
-
-    def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        tables = [self._spark.table(self._table(run.name)) for run in runs]
-        if len(tables) == 1:
-            return tables[0]
-        together = reduce(DataFrame.union, tables)
-        return together.groupBy("hash").agg(F.sum("documents").alias("documents"))
+    def _common_among(self, lines: DataFrame) -> DataFrame:
+        hashes = lines.select("hash").distinct().repartition(self._buckets, "hash")
+        totals = hashes.withColumn("total", F.lit(0))
+        for run in self.runs():
+            total = (F.col("total") + F.coalesce("documents", F.lit(0))).alias("total")
+            joined = totals.join(self._read(run).hint("merge"), "hash", "left")
+            totals = joined.select("hash", total)
+        return totals.where(F.col("total") >= self._min_documents).select("hash")
+
+    def _compact(self, runs: Sequence[Run]) -> None:
+        together = reduce(DataFrame.union, map(self._read, runs))
+        counts = together.groupBy("hash").agg(F.sum("documents").alias("documents"))
+        merged = Run(runs[0].level + 1, runs[0].first, runs[-1].last)
+        with session_settings(self._spark, _SHUFFLE_UNIONS):
+            self._write(merged, counts.repartition(self._buckets, "hash"))
+        for run in self._written.intersection(runs):
+            self._forget(run.name)
+            self._folder.remove(run.name)
+
+    def _read(self, run: Run) -> DataFrame:
+        return self._spark.table(self._table(run.name))
 
     def _write(self, run: Run, counts: DataFrame) -> None:
         draft = f"draft-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ URL_RULES = (
     url_filter.Rule(url_filter.ALLOW, "org", "/fr/"),
 )
 
+# The result of `common_lines` in plain SQL, for DuckDB.
+COMMON_LINES_SQL = (files(__package__) / "common_lines.sql").read_text(encoding="utf-8")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark` and `pages`."""
