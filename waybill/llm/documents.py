@@ -57,3 +57,13 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
         .where(F.col("share") != 0.5)
         .select("doc_id", (F.col("share") > 0.5).cast("int").alias("label"))
     )
+
+
+def bounded_sample(rows: DataFrame, max_rows: int, n_rows: int) -> DataFrame:
+    """At most `max_rows` of about `n_rows` rows, drawn by a hash of `doc_id`.
+
+    Most rows are left out where they lie, so the one task that applies the limit gets few more.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    drawn = rows.where(draw < 1.2 * max_rows / max(n_rows, 1))
+    return drawn.orderBy(draw, *rows.columns).limit(max_rows)

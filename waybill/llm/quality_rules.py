@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.decision_list import DecisionList, learn_decision_list
-from waybill.llm.documents import binary_labels, valid_text
+from waybill.llm.documents import binary_labels, bounded_sample, valid_text
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -33,19 +33,14 @@ def learn_quality_rules(
     less those that the base rules reject anyway. Null labels and evenly contradictory ones are
     ignored. Without both good and bad examples there are no rules.
     """
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = (
-        binary_labels(labels, "quality")
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(*draw)
-        .limit(max_training_rows)
-    )
+    known = binary_labels(labels, "quality").join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = bounded_sample(known, max_training_rows, known.count())
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = (
         with_statistics(labelled)
         .where(~_base_failed(F.col("statistics")))
         .select("doc_id", "label", "statistics")
-        .orderBy(*draw, "statistics")
+        .orderBy(F.xxhash64("doc_id"), "statistics")
         .limit(max_training_rows)
         .select("label", "statistics.*")
     )

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import binary_labels, valid_text
+from waybill.llm.documents import binary_labels, bounded_sample, valid_text
 from waybill.llm.label_model import UNLABELLED, LabelModel
 from waybill.llm.tasks import slices
 from waybill.llm.words import Words, count_pairs, hash_strings
@@ -234,11 +234,8 @@ def _examples(
             "target": np.where(labels == UNLABELLED, posterior, labels),
         }
 
-    sample = (
-        _per_batch(bags, examples, "doc_id long, features array<int>, target double")
-        .orderBy(F.xxhash64("doc_id"), "features", "target")
-        .limit(max_rows)
-    )
+    described = _per_batch(bags, examples, "doc_id long, features array<int>, target double")
+    sample = bounded_sample(described, max_rows, bags.count())
     return sorted(sample.groupBy("features").agg(F.sum("target"), F.count("*")).collect())
 
 
