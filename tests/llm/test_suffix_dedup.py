@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
-from waybill.llm.ranking import rank_ties
+from waybill.llm import ranking
 from waybill.llm.suffix_dedup import remove_repeats
 
 
@@ -55,11 +56,30 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 
 
-def test_a_dominant_key_is_spread_over_tasks_and_gets_one_rank(scattered_spark):
+class RankNumbers:
+    record_type = np.dtype(">i8")
+
+    def keys(self, shard):
+        return [shard.records], True
+
+    def apply(self, shard, ranks):
+        return shard.with_records(ranks, shard.owners)
+
+
+def test_a_dominant_key_reaches_its_bucket_once_per_shard(scattered_spark, monkeypatch):
+    rank_bucket = ranking._rank_bucket
+
+    def rank_small_bucket(blocks):
+        assert sum(map(len, blocks["marks"].to_pylist())) < 100
+        return rank_bucket(blocks)
+
+    monkeypatch.setattr(ranking, "_rank_bucket", rank_small_bucket)
     number = F.col("id")
     key = F.when(number < 700, 800).when(number < 900, number).otherwise(number - number % 2)
-    rows = scattered_spark.range(1000).withColumn("key", key)
-    ranked = rank_ties(rows, ["key"], ["id"])
-    sizes = ranked.rows.groupBy("rank").count().orderBy("rank").collect()
-    assert [row["count"] for row in sizes] == [701] + [2] * 50
-    assert ranked.step.groupBy("rank").count().agg(F.max("count")).first()[0] < 300
+    rows = scattered_spark.range(1000).select(
+        number.alias("doc"), F.lit(0).alias("variant"), F.unhex(F.lpad(F.hex(key), 16, "0"))
+    )
+    ranked = ranking.rerank(rows.toDF("doc", "variant", "records"), RankNumbers(), n_shards=8)
+    sizes = Counter(int(np.frombuffer(row.records, np.int64)[0]) for row in ranked.collect())
+    assert sizes.pop(ranking.UNTIED) == 199
+    assert sorted(sizes.values()) == [2] * 50 + [701]

@@ -1,98 +1,164 @@
-"""Ranks from a distributed sort, in which a run of equal keys may span any number of tasks."""
+"""One step of reranking: sort the keys of all documents' records, and hand the ranks back.
+
+A document's records are one packed array in the binary column `records`, and documents are dealt
+to shards of a few megabytes. Each shard sends its distinct keys, in blocks, to the buckets that
+their hashes select. Spark shuffles the blocks, every bucket is sorted and ranked in a task, and
+the ranks return the same way. A key that fills most of the corpus still arrives only once per
+shard, and a row per key would cost several times the processor time of these blocks.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.session import materialize
+from waybill.llm.documents import KEY, KEY_SCHEMA
+
+UNTIED = -1
+RECORDS_SCHEMA = f"{KEY_SCHEMA}, records binary, unfinished boolean"
 
-_RANK_BITS_PER_PARTITION = 40
+_RANK_BITS_PER_BUCKET = 36
+_TWICE, _WANTED = 1, 2
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
-class Ranked:
-    """Ranked `rows`, and the written `step` that they are read from."""
-
-    rows: DataFrame
-    step: DataFrame
-
-
-def rank_ties(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Ranked:
-    """Replace the whole-number `keys` by one `rank` in their order; drop rows that tie with none.
-
-    Rows with equal keys and `identity` count as one. The identity is part of the range
-    partitioning, so a key that holds most rows is spread evenly. Each task numbers its own runs;
-    only its first and last row reach the driver, to mend the runs that cross a border.
-    """
-    order = [*keys, *identity]
-    schema = rows.schema.toNullable().add("rank", "long").add("tied", "boolean")
-    step = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(_number_runs, keys=keys, identity=identity), schema)
-    )
-    borders = step.where(F.isnotnull(keys[0])).select(*keys, "rank", "tied").collect()
-    mended = rows.sparkSession.createDataFrame(_mend(borders))
-    ranked = (
-        step.join(F.broadcast(mended), "rank", "left")
-        .where(F.col("tied") | F.isnotnull("shared_rank"))
-        .withColumn("rank", F.coalesce("shared_rank", "rank"))
-        .drop(*keys, "tied", "shared_rank")
+class Shard:
+    """Distinct `documents` in a fixed order. Record `i` belongs to document `owners[i]`."""
+
+    documents: pa.Table
+    records: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, record_type: np.dtype) -> Shard:
+        """Unpack the rows of a shard, which may come in any order."""
+        rows = rows.sort_by([(name, "ascending") for name in KEY])
+        identities = np.column_stack([rows[name].to_numpy() for name in KEY])
+        rows = rows.take(_run_starts(identities))
+        records, sizes = unpack(rows["records"], record_type)
+        return cls(rows, records, np.repeat(np.arange(len(rows)), sizes))
+
+    def with_records(
+        self, records: np.ndarray, owners: np.ndarray, unfinished: np.ndarray | bool = False
+    ) -> pa.Table:
+        """Rows of `RECORDS_SCHEMA` for the documents that own some of the new `records`."""
+        firsts = _run_starts(owners[:, None])
+        flags = np.isin(owners[firsts], owners[np.broadcast_to(unfinished, len(owners))])
+        rows = self.documents.select(KEY).take(owners[firsts])
+        rows = rows.append_column("records", _pack(records, firsts))
+        return rows.append_column("unfinished", pa.array(flags))
+
+
+class Step(Protocol):
+    """What is ranked in a step, and what becomes of the ranks."""
+
+    record_type: np.dtype
+
+    def keys(self, shard: Shard) -> tuple[list[np.ndarray], np.ndarray | bool]:
+        """The columns of the keys, and which keys are wanted."""
+
+    def apply(self, shard: Shard, ranks: np.ndarray) -> pa.Table:
+        """The shard's next rows, given a rank for each of its keys."""
+
+
+def rerank(documents: DataFrame, step: Step, n_shards: int) -> DataFrame:
+    """Apply `step`. Equal keys get equal ranks, or UNTIED if they are alone or none is wanted."""
+
+    def send(rows: pa.Table) -> pa.Table:
+        outbox = _Outbox(Shard.of(rows, step.record_type), step, n_shards)
+        return outbox.blocks(sender=rows["shard"][0].as_py())
+
+    def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        shard = Shard.of(rows, step.record_type)
+        return step.apply(shard, _Outbox(shard, step, n_shards).ranks(replies))
+
+    shards = documents.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(n_shards))).groupBy("shard")
+    replies = (
+        shards.applyInArrow(send, "sender long, bucket long, keys binary, marks binary")
+        .groupBy("bucket")
+        .applyInArrow(_rank_bucket, "sender long, bucket long, ranks binary")
     )
-    return Ranked(ranked, step)
-
-
-def _mend(borders: Iterable[tuple]) -> pa.Table:
-    """For each run that continues in another partition, the rank of its first part."""
-    parts = defaultdict(set)
-    for *key, rank, _ in borders:
-        parts[tuple(key)].add(rank)
-    shared = {}
-    for ranks in parts.values():
-        if len(ranks) > 1:
-            shared.update(dict.fromkeys(ranks, min(ranks)))
-    columns = [pa.array(list(values), pa.int64()) for values in (shared, shared.values())]
-    return pa.table(columns, ["rank", "shared_rank"])
-
-
-def _number_runs(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], identity: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """The tied rows of a sorted partition and its two border rows, which alone keep their keys."""
-
-    def numbered(rows, ranks, tied, border):
-        columns = {name: rows[name] for name in rows.column_names}
-        columns |= {key: pc.if_else(border, rows[key], None) for key in keys}
-        return pa.record_batch(columns | {"rank": ranks, "tied": tied}).filter(tied | border)
-
-    # The last row of a batch is held back until the next batch shows whether it is tied.
-    held = []
-    ranks = np.array([TaskContext.get().partitionId() << _RANK_BITS_PER_PARTITION])
-    tied, border = np.array([False]), np.array([True])
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*held, batch])
-        same_key = _equals_next(rows, keys)
-        repeated = same_key & _equals_next(rows, identity)
-        rows, same_key = rows.filter(np.r_[True, ~repeated]), same_key[~repeated]
-        ranks = ranks[-1] + np.r_[0, np.cumsum(~same_key)]
-        tied = np.r_[tied[-1], same_key] | np.r_[same_key, False]
-        border = np.r_[border[-1], np.zeros_like(same_key)]
-        yield numbered(rows[:-1], ranks[:-1], tied[:-1], border[:-1])
-        held = [rows[-1:]]
-    for rows in held:
-        yield numbered(rows, ranks[-1:], tied[-1:], np.array([True]))
-
-
-def _equals_next(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    columns = [rows[name].to_numpy() for name in names]
-    return np.logical_and.reduce([values[1:] == values[:-1] for values in columns])
+    return shards.cogroup(replies.groupBy("sender")).applyInArrow(receive, RECORDS_SCHEMA)
+
+
+def unpack(blocks: pa.ChunkedArray, item_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The items of a binary column, end to end, and how many each value holds."""
+    items = np.frombuffer(bytearray().join(blocks.to_numpy()), item_type)
+    return items, pc.binary_length(blocks).to_numpy() // items.itemsize
+
+
+class _Outbox:
+    """The distinct keys of a shard by bucket. It is built again, alike, to read the replies."""
+
+    def __init__(self, shard: Shard, step: Step, n_buckets: int):
+        columns, wanted = step.keys(shard)
+        keys = np.column_stack(columns).astype(np.int64, copy=False)
+        buffers = [None, pa.py_buffer(keys.tobytes())]
+        whole_keys = pa.Array.from_buffers(pa.binary(8 * len(columns)), len(keys), buffers)
+        self._codes = whole_keys.dictionary_encode().indices.to_numpy()
+        counts = np.bincount(self._codes)
+        self._keys = np.empty((len(counts), len(columns)), np.int64)
+        self._keys[self._codes] = keys
+        self._marks = np.where(counts > 1, _TWICE, 0).astype(np.uint8)
+        self._marks[self._codes[np.broadcast_to(wanted, len(keys))]] |= _WANTED
+
+        mixed = np.zeros(len(counts), np.uint64)
+        for column in self._keys.view(np.uint64).T:
+            mixed = (mixed ^ mixed >> 29 ^ column) * _MIXER
+        self._buckets = ((mixed >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+        self._order = np.argsort(self._buckets, kind="stable")
+
+    def blocks(self, sender: int) -> pa.Table:
+        buckets = self._buckets[self._order].astype(np.int64)
+        firsts = _run_starts(buckets[:, None])
+        return pa.table(
+            {
+                "sender": np.full(len(firsts), sender),
+                "bucket": buckets[firsts],
+                "keys": _pack(self._keys[self._order], firsts),
+                "marks": _pack(self._marks[self._order], firsts),
+            }
+        )
+
+    def ranks(self, replies: pa.Table) -> np.ndarray:
+        ranks = np.empty(len(self._order), np.int64)
+        ranks[self._order], _ = unpack(replies.sort_by("bucket")["ranks"], np.int64)
+        return ranks[self._codes]
+
+
+def _rank_bucket(blocks: pa.Table) -> pa.Table:
+    marks, sizes = unpack(blocks["marks"], np.uint8)
+    keys = unpack(blocks["keys"], np.int64)[0].reshape(len(marks), -1)
+    order = np.lexsort(keys.T[::-1])
+    firsts = _run_starts(keys[order])
+    senders = np.diff(firsts, append=len(keys))
+    run_marks = np.bitwise_or.reduceat(marks[order], firsts) | np.where(senders > 1, _TWICE, 0)
+    numbers = (blocks["bucket"][0].as_py() << _RANK_BITS_PER_BUCKET) + np.arange(len(firsts))
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.repeat(np.where(run_marks == _TWICE | _WANTED, numbers, UNTIED), senders)
+    replies = _pack(ranks, np.cumsum(sizes) - sizes)
+    return blocks.select(["sender", "bucket"]).append_column("ranks", replies)
+
+
+def _pack(items: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of `items`, given where each begins."""
+    data = items.tobytes()
+    offsets = np.append(firsts * (len(data) // max(1, len(items))), len(data))
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
+
+
+def _run_starts(rows: np.ndarray) -> np.ndarray:
+    """The indexes of the rows of a matrix that differ from the row before."""
+    differs = np.zeros(len(rows), bool)
+    differs[:1] = True
+    for column in rows.T:
+        differs[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(differs)

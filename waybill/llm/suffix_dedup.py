@@ -6,7 +6,7 @@ so all occurrences of a passage are cut alike, and only the suffixes at cuts nee
 
 1. Suffixes are ranked by their first phrase.
 2. Prefix doubling (Manber and Myers, 1993): each suffix pairs its rank with the rank 1, 2, 4, ...
-   phrases further on, and Spark sorts the pairs into new ranks. A suffix leaves once it is unique,
+   phrases further on, and the pairs are sorted into new ranks. A suffix leaves once it is unique,
    or once it is still tied past the threshold, which proves a repeat.
 3. A repeat seldom begins and ends at a cut. The strings that start between the cuts near its two
    ends are compared one by one, which makes the result exact to the byte.
@@ -17,183 +17,234 @@ between two strings that already agree on another whole phrase.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import KEY, KEY_SCHEMA, key_columns, text_bytes, with_results
-from waybill.llm.ranking import rank_ties
-from waybill.llm.tasks import slices
+from waybill.llm.documents import KEY, key_columns, text_bytes, with_results
+from waybill.llm.ranking import UNTIED, Shard, rerank
 from waybill.llm.words import ranges
 from waybill.session import SHUFFLE_CLEANUP, materialize, release, session_settings
 
-_POSITION = [*KEY, "phrase"]
-# A suffix begins with phrase number `phrase`, at byte `start`, and passes the threshold after
-# `goal` phrases. It answers for the `n_strings` strings from byte `start - lead` on, whose first
-# cut it is. `context` is a checksum of the bytes from `start` that all of those strings contain.
-_SUFFIX_FIELDS = ["phrase", "start", "goal", "lead", "n_strings", "context"]
-_SUFFIX_SCHEMA = ", ".join([KEY_SCHEMA, "name long", *[f"{name} int" for name in _SUFFIX_FIELDS]])
-_NEVER = np.iinfo(np.int32).max
+# A suffix begins at byte `start` and passes the threshold after `goal` phrases. It answers for the
+# `n_strings` strings from byte `start - lead` on, whose first cut it is. `context` is a checksum of
+# the bytes from `start` that all of those strings contain.
+_PLACE = [("start", "i4"), ("goal", "u2"), ("lead", "u2"), ("n_strings", "u2"), ("context", "u4")]
+_NEW_SUFFIX = np.dtype([("phrase_hash", "u8"), *_PLACE])
+_SUFFIX = np.dtype([("rank", "i8"), ("first_rank", "i8"), ("number", "i4"), ("proven", "?"), *_PLACE])
+# Bytes that are known to repeat, or whose strings are yet to be compared within a `group`.
+_SPAN = np.dtype([("start", "i4"), ("end", "i4"), ("group", "i8")])
+
+_NEVER = np.iinfo(np.uint16).max
 _SCAN_BYTES = 1 << 18
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 8 << 20
+) -> DataFrame:
     """Add `repeats`, a struct of what is `removed` from each text and the bytes that are `kept`.
 
     A byte is removed if a string of `min_bytes` UTF-8 bytes that covers it also starts anywhere
     else in the input, in the same document or another. All occurrences go, overlapping ones too,
     and no match crosses the end of a document. `removed` lists the maximal runs as (`start`,
-    `length`). `kept` is binary, because a run may end inside a character.
+    `length`). `kept` is binary, because a run may end inside a character. A task works on the
+    suffixes of about `shard_bytes` of text at a time.
 
     Null, empty and short texts have no runs; an empty table gives an empty result. Rows that
     repeat both id and text are one document, so they do not remove each other.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2")
+    if not 2 <= min_bytes < _NEVER // 2:
+        raise ValueError(f"min_bytes must be at least 2 and below {_NEVER // 2}")
+    spark = documents.sparkSession
     texts = documents.select(*key_columns(), text_bytes().alias("text"))
-    suffixes = texts.mapInArrow(partial(_suffixes, min_bytes=min_bytes), _SUFFIX_SCHEMA)
-    with session_settings(documents.sparkSession, {SHUFFLE_CLEANUP: "true"}):
-        tied = rank_ties(suffixes, ["name"], _POSITION)
-        proven = _double_prefixes(tied.rows)
-        marked = materialize(_mark_ends(tied.rows, proven, min_bytes))
-        release(tied.step, proven)
-        ends = materialize(_texts_at_ends(marked, texts, min_bytes))
-        findings = materialize(_findings(marked, ends, min_bytes))
-        release(marked, ends)
-
-    @F.arrow_udf("removed array<struct<start: long, length: long>>, kept binary")
-    def cut(text: pa.Array, found: pa.Array) -> pa.Array:
-        return _cut(text, found, min_bytes)
-
-    return with_results(documents, findings).withColumn("repeats", cut(text_bytes(), "repeats"))
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_shards = max(n_bytes // shard_bytes, 3 * spark.sparkContext.defaultParallelism)
 
+    @F.arrow_udf("binary")
+    def suffixes(text: pa.Array) -> pa.Array:
+        return pa.array([_suffixes(each.as_py(), min_bytes) for each in text], pa.binary())
 
-def _double_prefixes(suffixes: DataFrame) -> DataFrame:
-    """The positions of the suffixes that are still tied when their prefix passes the threshold."""
-    tied, length = suffixes.select(*_POSITION, "goal", "rank"), 1
-    proven, steps = [tied.where(F.col("goal") <= length)], []
-    while not (growing := tied.where(F.col("goal") > length)).isEmpty():
+    @F.arrow_udf("removed array<struct<start: long, length: long>>, kept binary")
+    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+        return _cut(text, spans)
+
+    def advance(state: DataFrame, rows: DataFrame) -> DataFrame:
+        written = materialize(rows)
+        release(state)
+        return written
+
+    with session_settings(spark, {SHUFFLE_CLEANUP: "true"}):
+        parsed = texts.select(*KEY, suffixes("text").alias("records"))
+        state, length = materialize(rerank(parsed, _FirstPhrase(), n_shards)), 1
+        while not (growing := state.where("unfinished")).isEmpty():
+            doubled = rerank(growing, _Doubling(length), n_shards)
+            state, length = advance(state, doubled.union(state.where("NOT unfinished"))), 2 * length
+        state = advance(state, rerank(state, _OpenEnds(min_bytes), n_shards))
+        state = advance(state, rerank(state.join(texts, KEY), _ExactEnds(min_bytes), n_shards))
+
+    found = with_results(documents, state.select(*KEY, F.col("records").alias("repeats")))
+    return found.withColumn("repeats", cut(text_bytes(), "repeats"))
+
+
+class _FirstPhrase:
+    """Rank all suffixes by their first phrase, and keep those that are tied."""
+
+    record_type = _NEW_SUFFIX
+
+    def keys(self, shard: Shard) -> tuple[list[np.ndarray], bool]:
+        return [shard.records["phrase_hash"].astype(np.int64)], True
+
+    def apply(self, shard: Shard, ranks: np.ndarray) -> pa.Table:
+        tied = np.flatnonzero(ranks != UNTIED)
+        suffixes = np.empty(len(tied), _SUFFIX)
+        for name, _ in _PLACE:
+            suffixes[name] = shard.records[name][tied]
+        suffixes["rank"] = suffixes["first_rank"] = ranks[tied]
+        suffixes["number"] = tied
+        suffixes["proven"] = suffixes["goal"] == 1
+        return shard.with_records(suffixes, shard.owners[tied], ~suffixes["proven"])
+
+
+@dataclass(frozen=True)
+class _Doubling:
+    """From the ranks of prefixes of `length` phrases to those of twice as many."""
+
+    length: int
+    record_type = _SUFFIX
+
+    def keys(self, shard: Shard) -> tuple[list[np.ndarray], bool]:
+        own, further = self._pairs(shard)
+        ranks = shard.records["rank"]
+        return [ranks[own], ranks[further], further - own], True
+
+    def apply(self, shard: Shard, ranks: np.ndarray) -> pa.Table:
+        suffixes, (own, _) = shard.records, self._pairs(shard)
+        suffixes["rank"] = UNTIED
+        suffixes["rank"][own] = ranks
+        tied = suffixes["rank"] != UNTIED
+        suffixes["proven"] |= tied & (suffixes["goal"] <= 2 * self.length)
+        return shard.with_records(suffixes, shard.owners, tied & ~suffixes["proven"])
+
+    def _pairs(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The growing suffixes whose second half is tied too, and the suffixes of those halves."""
+        ranks, goals, numbers = (shard.records[name] for name in ("rank", "goal", "number"))
+        own = np.flatnonzero((ranks != UNTIED) & (goals > self.length))
         # The last pair of a suffix overlaps, so that its prefix ends exactly at the goal.
-        offset = F.least(F.lit(length), F.col("goal") - length)
-        further = tied.select(*KEY, F.col("phrase").alias("at"), F.col("rank").alias("second"))
-        pairs = (
-            growing.withColumns({"offset": offset, "at": F.col("phrase") + offset})
-            .join(further, [*KEY, "at"])
-            .select(*_POSITION, "goal", F.col("rank").alias("first"), "second", "offset")
-        )
-        ranked = rank_ties(pairs, ["first", "second", "offset"], _POSITION)
-        tied, length = ranked.rows, 2 * length
-        proven.append(tied.where(F.col("goal") <= length))
-        steps.append(ranked.step)
-    positions = materialize(reduce(DataFrame.unionByName, proven).select(_POSITION))
-    release(*steps)
-    return positions
-
-
-def _mark_ends(suffixes: DataFrame, proven: DataFrame, min_bytes: int) -> DataFrame:
-    """Add `proven`, and `at_end` unless proven repeats cover all the strings of a suffix."""
-    reaching = Window.partitionBy(*KEY).orderBy("start").rangeBetween(-min_bytes, 0)
-    covered_from = F.min(F.when(F.col("proven"), F.col("start"))).over(reaching)
-    covered = F.col("proven") & (covered_from <= F.col("start") - F.col("lead"))
-    return (
-        suffixes.where(F.col("n_strings") > 0)
-        .join(proven.withColumn("proven", F.lit(True)), _POSITION, "left")
-        .fillna({"proven": False})
-        .withColumn("at_end", ~covered)
-        .drop("phrase", "goal")
-    )
-
-
-def _texts_at_ends(marked: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes of the strings that doubling left open, and of those that could equal them."""
-    open_groups = (
-        marked.groupBy("rank", "context")
-        .agg((F.bool_or("at_end") & (F.count("*") > 1)).alias("open"))
-        .where(F.col("open"))
-        .select(F.xxhash64("rank", "context").alias("group"))
-    )
-    stretch = F.struct("group", (F.col("start") - F.col("lead")).alias("first"), "n_strings")
-    wanted = (
-        marked.withColumn("group", F.xxhash64("rank", "context"))
-        .join(open_groups, "group", "left_semi")
-        .groupBy(*KEY)
-        .agg(F.collect_list(stretch).alias("stretches"))
-    )
-
-    def with_bytes(each):
-        length = each["n_strings"] + (min_bytes - 1)
-        return each.withField("bytes", F.substring("text", each["first"] + 1, length))
-
-    stretches = F.inline(F.transform("stretches", with_bytes))
-    return texts.join(wanted, KEY).select(*KEY, stretches).distinct()
-
-
-def _findings(marked: DataFrame, ends: DataFrame, min_bytes: int) -> DataFrame:
-    """Per document, ranges of starts whose strings repeat, except for those listed as `single`."""
-    string = F.substring("bytes", F.col("shift") + 1, min_bytes)
-    single = (
-        ends.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_strings") - 1)))
-        .groupBy("group", F.xxhash64(string))
-        .agg(
-            F.count("*").alias("occurrences"),
-            *[F.min(name).alias(name) for name in KEY],
-            F.min(F.col("first") + F.col("shift")).alias("single"),
-        )
-        .where(F.col("occurrences") == 1)
-        .select(*KEY, "single")
-    )
-    proven = marked.where(F.col("proven")).select(*KEY, "start", F.lit(1))
-    stretch = F.when(F.isnotnull("first"), F.struct("first", "n_strings"))
-    lists = [F.collect_list(stretch).alias("stretches"), F.collect_list("single").alias("single")]
-    return (
-        ends.select(*KEY, "first", "n_strings")
-        .union(proven)
-        .unionByName(single, allowMissingColumns=True)
-        .groupBy(*KEY)
-        .agg(F.struct(*lists).alias("repeats"))
-    )
-
-
-def _suffixes(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        parts = [_suffixes_of(text, min_bytes) for text in batch["text"].to_pylist()]
-        owners = np.repeat(np.arange(len(parts)), [part.shape[1] for part in parts])
-        name, *fields = np.concatenate(parts, axis=1)
-        columns = [*batch.select(KEY).take(owners).columns, name, *np.int32(fields)]
-        yield pa.record_batch(columns, [*KEY, "name", *_SUFFIX_FIELDS])
-
-
-def _suffixes_of(text: bytes, min_bytes: int) -> np.ndarray:
-    """A row of phrase hashes and one for each of `_SUFFIX_FIELDS`.
+        further = own + np.minimum(self.length, goals[own] - self.length)
+        own, further = own[further < len(ranks)], further[further < len(ranks)]
+        unbroken = numbers[further] - numbers[own] == further - own
+        paired = unbroken & (shard.owners[further] == shard.owners[own]) & (ranks[further] != UNTIED)
+        return own[paired], further[paired]
+
+
+@dataclass(frozen=True)
+class _OpenEnds:
+    """Join proven suffixes into spans. Group the strings left open with all that could equal them."""
+
+    min_bytes: int
+    record_type = _SUFFIX
+
+    def keys(self, shard: Shard) -> tuple[list[np.ndarray], np.ndarray]:
+        suffixes = shard.records
+        places = _places(shard.owners, suffixes["start"])
+        proven = np.r_[-2 * self.min_bytes, places[suffixes["proven"]]]
+        before = proven[np.searchsorted(proven, places - suffixes["lead"], "right") - 1]
+        covered = suffixes["proven"] & (before + self.min_bytes >= places)
+        return [suffixes["first_rank"], suffixes["context"]], ~covered & (suffixes["n_strings"] > 0)
+
+    def apply(self, shard: Shard, ranks: np.ndarray) -> pa.Table:
+        suffixes = shard.records
+        places = _places(shard.owners, suffixes["start"])
+        proven = places[suffixes["proven"]]
+        starts, ends = _merged(proven, proven + self.min_bytes)
+        is_open = (ranks != UNTIED) & (suffixes["n_strings"] > 0)
+        firsts = (places - suffixes["lead"])[is_open]
+        lasts = firsts + suffixes["n_strings"][is_open] - 1
+        groups = np.r_[np.full(len(starts), UNTIED), ranks[is_open]]
+        return _spans(shard, np.r_[starts, firsts], np.r_[ends, lasts + self.min_bytes], groups)
+
+
+@dataclass(frozen=True)
+class _ExactEnds:
+    """Compare the open strings one by one, and join those that repeat with the proven spans."""
+
+    min_bytes: int
+    record_type = _SPAN
+
+    def keys(self, shard: Shard) -> tuple[list[np.ndarray], bool]:
+        spans, starts = self._strings(shard)
+        texts, size = shard.documents["text"].to_pylist(), self.min_bytes
+        places = zip(shard.owners[spans].tolist(), starts.tolist(), strict=True)
+        strings = (texts[owner][start : start + size] for owner, start in places)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64)
+        return [shard.records["group"][spans], hashes.view(np.int64)], True
+
+    def apply(self, shard: Shard, ranks: np.ndarray) -> pa.Table:
+        spans, starts = self._strings(shard)
+        repeated = _places(shard.owners[spans], starts)[ranks != UNTIED]
+        proven = shard.records["group"] == UNTIED
+        starts, ends = (_places(shard.owners, shard.records[at])[proven] for at in ("start", "end"))
+        starts, ends = _merged(np.r_[starts, repeated], np.r_[ends, repeated + self.min_bytes])
+        return _spans(shard, starts, ends, np.full(len(starts), UNTIED))
+
+    def _strings(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """For each string of an open span: the index of that span, and where the string starts."""
+        spans = np.flatnonzero(shard.records["group"] != UNTIED)
+        starts, ends = (shard.records[at][spans].astype(np.int64) for at in ("start", "end"))
+        counts = ends - starts - self.min_bytes + 1
+        return np.repeat(spans, counts), ranges(starts, counts)
+
+
+def _places(owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte offsets on one axis for a whole shard, on which its documents lie far apart."""
+    return owners << 32 | offsets
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of intervals, as maximal intervals."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = np.ones(len(starts) + 1, bool)
+    gaps[1:-1] = starts[1:] > ends[:-1]
+    return starts[gaps[:-1]], ends[gaps[1:]]
+
+
+def _spans(shard: Shard, starts: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> pa.Table:
+    order = np.argsort(starts, kind="stable")
+    spans = np.rec.fromarrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, groups], _SPAN)
+    return shard.with_records(spans[order], starts[order] >> 32)
+
+
+def _suffixes(text: bytes, min_bytes: int) -> bytes:
+    """The packed suffixes of a text.
 
     With these proportions, any `min_bytes` bytes contain their first phrase and all that decides
     where it is cut. Phrases overlap the next, so that a short one is rarely tied by chance.
     """
     if len(text) < min_bytes:
-        return np.empty((1 + len(_SUFFIX_FIELDS), 0), np.int64)
+        return b""
     window, overlap = max(1, min_bytes // 3), max(1, min_bytes // 6)
     cuts, firsts = _minimizers(text, window, gram=min(8, overlap))
-    ends = cuts[1 : np.searchsorted(cuts, len(text) - overlap, "right")] + overlap
-    phrases = np.arange(len(ends))
-    starts = cuts[phrases]
-    last_needed = np.searchsorted(ends, starts + min_bytes)
-    goals = np.where(last_needed < len(ends), np.maximum(last_needed - phrases, 0) + 1, _NEVER)
-    n_strings = np.minimum(firsts[phrases + 1], len(text) - min_bytes + 1) - firsts[phrases]
-
-    begins, shared = starts.tolist(), min_bytes - window + 1
-    names = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(begins, ends.tolist())]
-    contexts = [zlib.crc32(text[a : a + shared]) >> 1 for a in begins]
-    signed_names = np.array(names, np.uint64).view(np.int64)
-    leads = starts - firsts[phrases]
-    return np.array([signed_names, phrases, starts, goals, leads, n_strings, contexts], np.int64)
+    ends = cuts[1 : cuts.searchsorted(len(text) - overlap, "right")] + overlap
+    count, shared = len(ends), min_bytes - window + 1
+    starts = cuts[:count]
+    last_needed = ends.searchsorted(starts + min_bytes)
+    string_bounds = np.minimum(firsts[: count + 1], len(text) - min_bytes + 1)
+
+    suffixes = np.empty(count, _NEW_SUFFIX)
+    phrases = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    suffixes["phrase_hash"] = np.fromiter(map(xxhash.xxh3_64_intdigest, phrases), np.uint64, count)
+    suffixes["context"] = [xxhash.xxh32_intdigest(text[at : at + shared]) for at in starts.tolist()]
+    suffixes["start"] = starts
+    suffixes["goal"] = np.where(last_needed < count, last_needed - np.arange(count) + 1, _NEVER)
+    suffixes["lead"] = starts - firsts[:count]
+    suffixes["n_strings"] = string_bounds[1:] - string_bounds[:-1]
+    return suffixes.tobytes()
 
 
 def _minimizers(text: bytes, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,27 +267,12 @@ def _minimizers(text: bytes, window: int, gram: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(cuts), np.concatenate(firsts)
 
 
-def _cut(texts: pa.Array, findings: pa.Array, min_bytes: int) -> pa.Array:
+def _cut(texts: pa.Array, packed_spans: pa.Array) -> pa.Array:
     results = []
-    for text, found in zip(texts, findings, strict=True):
-        text = text.as_py()
-        runs = _runs(found, len(text), min_bytes) if found.is_valid else []
+    for text, packed in zip(texts.to_pylist(), packed_spans.to_pylist(), strict=True):
+        runs = [span[:2] for span in np.frombuffer(packed or b"", _SPAN).tolist()]
         bounds = [0, *(bound for run in runs for bound in run), len(text)]
         kept = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
         results.append(([(start, end - start) for start, end in runs], kept))
     run = pa.struct({"start": pa.int64(), "length": pa.int64()})
     return pa.array(results, pa.struct({"removed": pa.list_(run), "kept": pa.binary()}))
-
-
-def _runs(found: pa.StructScalar, n_bytes: int, min_bytes: int) -> list[tuple[int, int]]:
-    """The maximal runs of bytes under repeated strings, as (start, end)."""
-    repeats = np.zeros(n_bytes, bool)
-    firsts, counts = (field.to_numpy() for field in found["stretches"].values.flatten())
-    repeats[ranges(firsts, counts)] = True
-    repeats[found["single"].values.to_numpy()] = False
-    starts = np.flatnonzero(repeats)
-    if not len(starts):
-        return []
-    gaps = np.flatnonzero(np.diff(starts) > min_bytes)
-    ends = starts[np.append(gaps, -1)] + min_bytes
-    return list(zip(starts[np.append(0, gaps + 1)].tolist(), ends.tolist(), strict=True))
