@@ -43,7 +43,7 @@ FACTS = {
     ),
     queries.shipment_anomaly_scores: (
         statement("shipment_lanes"),
-        "anomaly_score BETWEEN 0 AND 100 AND main_cause IS NOT NULL",
+        "anomaly_score >= 0 AND NOT isnan(anomaly_score) AND main_cause IS NOT NULL",
     ),
     stream_eta_scoring: (
         statement("announced_shipments"),
@@ -165,3 +165,12 @@ def test_planted_anomalies_are_flagged_with_their_cause(spark):
     scores = anomaly_scores(log_frame(spark, [each for events in journeys for each in events]))
     flagged = scores.where("needs_review").select("shipment_id", "main_cause")
     assert dict(rows_of(flagged)) == {cause: cause for cause in planted}
+
+
+def test_the_worst_anomalies_can_still_be_ranked(spark):
+    odd = {"bad": 1e6, "worse": 1e9, "unmeasurable": math.nan}
+    events = [event(name, revenue=revenue) for name, revenue in odd.items()]
+    events += [event(f"SH-{number}") for number in range(300)]
+    scores = anomaly_scores(log_frame(spark, events)).select("shipment_id", "anomaly_score")
+    found = dict(rows_of(scores))
+    assert 100 < found["bad"] < found["worse"] < found["unmeasurable"] == math.inf
