@@ -27,6 +27,7 @@ SCHEMAS = {
     "vehicles": schema.VEHICLE,
     "cities": schema.CITY,
     "rate_cards": schema.RATE_CARD,
+    "delivery_promises": schema.PROMISE,
 }
 
 # Corrupted messages, made up for the tests.
@@ -113,7 +114,7 @@ def write_table_file(data_dir: str | Path, name: str, rows: Sequence[Mapping]) -
 
 
 def write_data_folder(folder: Path, files: int = 1, **tables: Sequence[Mapping]) -> str:
-    """Write all six input tables, those not given empty, each dealt out over `files` files."""
+    """Write all input tables, those not given empty, each dealt out over `files` files."""
     for name in SCHEMAS:
         for number in range(files):
             write_table_file(folder, name, tables.get(name, ())[number::files])
@@ -197,6 +198,16 @@ def awkward_tables(seed: int, finite: bool = False) -> dict[str, list[dict]]:
             for number, name in enumerate([*_CITIES, "Unvisited"])
         ],
         "rate_cards": cards,
+        "delivery_promises": [
+            {
+                "promise_id": promise_id,
+                "origin": rng.choice([None, *_CITIES[:2]]),
+                "destination": rng.choice([None, "Birch"]),
+                "priority": rng.choice(["High", "Low", "low", None]),
+                "promised_hours": rng.choice([None, -1, 0, 6, 24, 48]),
+            }
+            for promise_id in range(90)
+        ],
     }
 
 

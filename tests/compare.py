@@ -18,6 +18,7 @@ TABLES = (
     "vehicles",
     "cities",
     "rate_cards",
+    "delivery_promises",
 )
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
-from tests.builders import event, frame, message_rows
-from tests.compare import rows_of
+from tests.builders import event, frame, log_frame, message_rows
+from tests.compare import assert_same, rows_of
 from waybill import schema
 from waybill.cli import main
 from waybill.plans.catalog import all_queries
@@ -49,3 +49,17 @@ def test_rebuild_deliver_and_query_agree(spark, small_data, target, tmp_path):
     queried = rows_of(spark.read.parquet(output))
     assert rows_of(target.table("vehicle_metrics").read()) == queried
     assert rows_of(database.read("vehicle_metrics")) == queried
+
+
+def test_audit_and_dashboard_read_the_same_from_a_database(spark, target, tmp_path):
+    log_frame(spark, [event(priority="High"), event("SH-2", 4, 30), {}]).write.parquet(
+        str(tmp_path / "log")
+    )
+    url = Database.embedded(spark).url
+    folder, database = ["--target", target.path], ["--url", url, "--jdbc-property", "user", "APP"]
+    main(["rebuild", "--events", str(tmp_path / "log"), *folder, "--mirror", url], spark)
+    for command in ("audit", "dashboard"):
+        outputs = [str(tmp_path / f"{command}-{number}") for number in range(2)]
+        for source, output in zip((folder, database), outputs):
+            main([command, *source, "--output", output], spark)
+        assert_same(*map(spark.read.parquet, outputs))

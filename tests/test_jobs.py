@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import JUNK, START, event, frame, log_frame, message_rows
+from tests.builders import JUNK, START, at, event, frame, log_frame, message_rows
 from tests.compare import assert_rows, rows_of
 from waybill import schema
 from waybill.functions.clock import DAY
-from waybill.jobs import daily, maintenance, results
+from waybill.jobs import archive, daily, history, maintenance, results
 from waybill.operators.events import decode_events
 from waybill.operators.reports import dashboard_panels, stack_tables
+from waybill.sources.tables import Table
 from waybill.sources.topics import FolderTopic
 
 
@@ -159,3 +160,48 @@ def test_the_compacted_log_has_a_folder_per_date_and_one_for_none(spark, target)
     assert date_folders(target, "compacted_log") == [
         ["event_date=2024-01-01", "event_date=__HIVE_DEFAULT_PARTITION__"]
     ]
+
+
+def test_a_batch_is_merged_again_after_a_rebuild(spark, target, arriving):
+    log, batch = log_frame(spark, [event("old")]), arriving(event("new"))
+    for _ in range(2):
+        maintenance.build_state(log, target)
+        maintenance.merge_state(batch, target, "batch-1")
+        maintenance.build_daily(log, target)
+        maintenance.restate_daily(batch, target, "batch-1")
+    assert maintenance.state_table(target).read().count() == 2
+    assert rows_of(maintenance.daily_table(target).read().select("shipment_count")) == [(2,)]
+
+
+def test_late_messages_split_and_remove_versions_once(spark, target, arriving):
+    logged = [event("split", 2, 0), event("split", 2, 20), event("quiet")]
+    logged += [event("joined", 2, 0), event("joined", 2, 10, vehicle_id="V-2")]
+    history.build_history(log_frame(spark, logged), target)
+    for batch in ("batch-1", "batch-1", "resent"):
+        late = arriving(event("split", 2, 10, vehicle_id=None), event("joined", 2, 10))
+        history.update_history(late, target, batch)
+    assert_rows(
+        history.history_table(target).read().drop("status", "destination"),
+        [
+            ("split", 1, "V-1", at(0), at(10)),
+            ("split", 2, None, at(10), at(20)),
+            ("split", 3, "V-1", at(20), None),
+            ("joined", 1, "V-1", at(0), None),
+            ("quiet", 1, "V-1", at(0), None),
+        ],
+    )
+
+
+def test_archiving_that_fails_midway_is_completed_by_the_next_run(spark, target, monkeypatch):
+    logged = [event("old", 0, timestamp=None), event("old", 4, -1), event("at the cutoff", 4, 0)]
+    logged += [event("reused", 4, -9), event("reused", 0, -5), event(None, 4, DAY)]
+    live, archived = archive.live_table(target), archive.archive_table(target)
+    live.replace(log_frame(spark, logged))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Table, "replace")
+        archive.archive_delivered(target, retention_hours=24)
+    for _ in range(2):
+        archive.archive_delivered(target, retention_hours=24)
+        assert rows_of(archived.read().select("log_id")) == [(10,), (20,)]
+        assert rows_of(live.read().select("log_id")) == [(30,), (40,), (50,), (60,)]
+        assert (len(live.commits()), len(archived.commits())) == (2, 1)

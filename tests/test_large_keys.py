@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame
 from tests.compare import assert_rows, physical_plan
 from waybill.operators import ordered
-from waybill.operators.joins import broadcast_if_small, with_group_aggregates
+from waybill.operators.joins import broadcast_if_small, join_spread, with_group_aggregates
 from waybill.operators.percentiles import percentile, rank_values, row_count, value_count
 
 ROW_TYPE = "key string, at timestamp, id long, value long"
@@ -139,3 +139,23 @@ def test_percentiles_equal_those_of_numpy(strained_spark):
         quantiles = np.quantile(known, fractions).tolist() if known else [None] * len(fractions)
         expected.append((key, len(values), len(known), *quantiles))
     assert_rows(result, expected)
+
+
+def test_long_keys_and_texts_stay_off_the_driver(strained_spark):
+    long = {"key": F.repeat(F.lit("k"), 9000), "text": F.rpad(F.lpad("id", 3, "0"), 9000, "t")}
+    rows = strained_spark.range(300).withColumns(long)
+    cuts = ordered._find_cuts(rows, ["key"], ["text"])
+    assert cuts and max(len(cut.json) for cut in cuts) < 100
+    numbered = ordered.with_running(rows, ["key"], ["text"], ahead=ordered.sum_before(F.lit(1)))
+    assert_rows(numbered.select("id", "ahead"), [(number, number) for number in range(300)])
+
+
+def test_a_key_that_is_large_on_both_sides_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    side = session.range(200).selectExpr("greatest(id, 149) AS key", "id")
+    pairs = join_spread(side, side.toDF("key", "other"), ["key"], "id", salt_rows=5)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 150 * 150 + 50
+    assert max(sizes) < sum(sizes) / 3

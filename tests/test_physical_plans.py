@@ -86,3 +86,8 @@ def test_number_of_shuffles(plan_of, name, shuffles):
 def test_totals_ranges_and_overlaps_need_no_product_or_python(strained_spark, small_data, name):
     plan = physical_plan(QUERIES[name](strained_spark, small_data))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_decoding_needs_no_shuffle_at_any_size(spark, data_root, size):
+    assert "Exchange" not in physical_plan(QUERIES["decode_events"](spark, str(data_root / size)))

@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
+import signal
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import JUNK, city_frame, event, frame, log_frame, message_rows
-from tests.compare import assert_rows, rows_of
+from tests.builders import (
+    JUNK,
+    city_frame,
+    event,
+    frame,
+    log_frame,
+    message_rows,
+    write_data_folder,
+)
+from tests.compare import assert_rows, assert_same, rows_of, run_sql
 from waybill import schema
-from waybill.functions.clock import HOUR, MINUTE
+from waybill.functions.clock import DAY, HOUR, MINUTE
 from waybill.jobs import drills, results
 from waybill.jobs.daily import verify_results
 from waybill.operators.events import decode_events
-from waybill.plans.live.queries import live_tail_timed_run
+from waybill.plans.catalog import statement
+from waybill.plans.live import queries
+from waybill.session import BATCH_BYTES_PER_CORE, session_settings
 from waybill.sources import datasets
+from waybill.sources.files import Folder
 from waybill.sources.tables import Table
 from waybill.sources.topics import FolderTopic
 from waybill.streaming import ingest, live, totals, tracking
@@ -165,16 +180,143 @@ def test_tables_refresh_while_the_live_job_runs(spark, feed, target):
     assert totals_of(target)["windowed_metrics"] == 2
 
 
-def test_a_timed_run_takes_only_what_arrives_and_stops_cleanly(spark, small_data, target):
-    report = live_tail_timed_run(spark, small_data, target.path, seconds=15)
+def test_a_timed_run_reports_what_is_unread_and_a_restart_logs_it(spark, awkward_data, target):
+    source = decode_events(datasets.messages(spark, awkward_data))
+    with session_settings(spark, {BATCH_BYTES_PER_CORE: "1"}):
+        report = queries.live_tail_timed_run(spark, awkward_data, target.path, seconds=0)
     assert spark.streams.active == []
-    assert all(row.present for row in report.collect())
-    verify_results(target)
-
-    backlog = drills.instalments(datasets.messages(spark, small_data), "msg_offset", 20)[0]
-    arrived = decode_events(FolderTopic.inside(target).read().exceptAll(backlog))
-    assert not backlog.isEmpty()
-    assert target.table("shipments").read().exceptAll(arrived).isEmpty()
+    assert totals_of(target)["shipments"] + report.first().unread_messages == source.count()
+
+    live.run_until_drained(FolderTopic.inside(target).subscribe(target), target)
+    assert_same(target.table("shipments").read(), source)
+
+
+def test_ctrl_c_leaves_tables_that_agree_and_a_job_that_carries_on(spark, awkward_data):
+    handler = signal.getsignal(signal.SIGINT)
+    report = queries.stream_clean_interrupt(spark, awkward_data)
+    assert spark.streams.active == [] and signal.getsignal(signal.SIGINT) is handler
+    assert rows_of(report.select("behind_at_stop")) == [(0,)] * 7
+    log = report.where("table_name = 'shipments'").first()
+    assert 0 < log.total_at_stop < log.final_total == log.final_rows
+    expected = results.totals_of_log(decode_events(datasets.messages(spark, awkward_data)))
+    assert_rows(report.select("table_name", "final_total"), rows_of(expected))
+
+
+def test_log_batches_list_nothing_and_are_followed_in_bounded_ones(spark, feed, target, monkeypatch):
+    names, listings = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda own: listings.append(own.path) or names(own))
+
+    def listings_for(batches: int) -> int:
+        for _ in range(batches):
+            feed.send(event())
+        topic = FolderTopic(spark, f"{target.path}/topic", options={"maxFilesPerTrigger": "1"})
+        events = decode_events(topic.subscribe(target))
+        listings.clear()
+        wait_for([live.start_log(events, target).query])
+        return len(listings)
+
+    assert listings_for(1) >= listings_for(3)
+    with session_settings(spark, {BATCH_BYTES_PER_CORE: "1"}):
+        live.run_until_drained(feed.send(), target)
+    assert len(target.table("kpis").commits()) == totals_of(target)["kpis"] == 4
+
+
+def test_a_log_batch_that_runs_again_adds_no_rows(feed, target):
+    live.start_log(decode_events(feed.send(event(), JUNK)), target).drained()
+    # As if the job had died between its write and the record of its progress.
+    for record in Path(target.progress("shipments"), "commits").iterdir():
+        record.unlink()
+    assert live.start_log(decode_events(feed.send(event())), target).drained().count() == 3
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+def test_closed_windows_count_every_event_that_is_not_late(request, strained_spark, target, data):
+    data_dir = request.getfixturevalue(data)
+    stored = rows_of(queries.stream_windows_append(strained_spark, data_dir, target.path))
+    found = {row[:3]: row[3:] for row in stored}
+    bounds = rows_of(run_sql(statement("closed_window_bounds"), data_dir))
+    assert len(found) == len(stored) and found.keys() <= {row[:3] for row in bounds}
+    for *group, least, greatest, mean, any_late, all_late in bounds:
+        if tuple(group) in found or not all_late:
+            count, weight = found[tuple(group)]
+            assert least <= count <= greatest
+            assert any_late or weight == pytest.approx(mean)
+
+
+def test_closing_windows_keep_little_state_and_reach_back_before_1970(spark, target, tmp_path):
+    times = [datetime(1969, 12, 31, 23) + timedelta(seconds=10 * n) for n in range(800)]
+    messages = message_rows(event(timestamp=str(time)) for time in times)
+    data_dir = write_data_folder(tmp_path / "data", files=5, shipment_messages=messages[::-1])
+    closed = queries.stream_windows_append(spark, data_dir, target.path)
+    assert_rows(closed.select("window_start", "shipment_count"), [(str(t), 1) for t in times[:-2]])
+    state = spark.read.format("statestore").option("path", target.progress("windowed_metrics"))
+    assert max(state.option("batchId", batch).load().count() for batch in range(4)) < 220
+
+
+def test_each_partition_of_a_topic_has_its_own_clock(feed, target):
+    for seconds in ([100, 0, 95, 5], [80, 1]):
+        messages = feed.send(*[event(second=second) for second in seconds])
+        dealt = messages.selectExpr(
+            "int(msg_offset % 2) AS msg_partition", "msg_offset div 2 AS msg_offset", "value"
+        )
+        late = ingest.start_late_events(dealt, target).drained()
+    assert rows_of(late.select("msg_partition", "msg_offset", "seconds_behind")) == [(0, 2, 20.0)]
+
+
+def test_the_vehicle_count_emits_only_the_vehicles_of_a_batch(feed, target):
+    for numbers in (range(2000), range(1995, 2005)):
+        events = decode_events(feed.send(*[event(vehicle_id=f"V-{n}") for n in numbers]))
+        output = live.start_summary("vehicle_metrics", events, target)
+        counted = output.drained()
+    assert rows_of(counted) == [(2005,)]
+    assert output.query.lastProgress.stateOperators[0].numRowsUpdated == 10
+    assert "Update" in output.query._jsq.explainInternal(False)
+
+
+@contextmanager
+def unreadable(folder: Path, pattern: str):
+    """Make some stored files fail any read, with damage made up for the test."""
+    contents = {file: file.read_bytes() for file in folder.glob(pattern)}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not a Parquet file")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_status_counts_are_refreshed_without_reading_untouched_days(feed, target):
+    history = feed.send(*[event(f"SH-{n}") for n in range(2000)])
+    tracking.start_current_status(history, target).drained()
+    feed.sent += 3 * DAY
+    with unreadable(Path(target.path, "status_by_shipment"), "*/bucket=*/*.parquet"):
+        for stage in (1, 2):
+            messages = feed.send(*[event(f"new-{n}", stage) for n in range(10)])
+            counts = tracking.start_current_status(messages, target).drained()
+    assert_rows(counts["status", "shipments"], [("Shipment Created", 2000), ("In Transit", 10)])
+    counts = tracking.start_current_status(feed.send(event("SH-7", 2)), target).drained()
+    assert_rows(counts["status", "shipments"], [("Shipment Created", 1999), ("In Transit", 11)])
+
+
+def test_alerts_are_refreshed_without_reading_settled_shipments(feed, target):
+    history = [event(f"SH-{n}", priority="High") for n in range(2000)] + [event(None, 2, 2 * DAY)]
+    tracking.start_overdue_alerts(feed.send(*history), target).drained()
+    with unreadable(Path(target.path, "overdue_shipments"), "*/*.parquet"):
+        messages = feed.send(*[event(f"SH-{n}", 4, HOUR) for n in range(10)])
+        alerts = tracking.start_overdue_alerts(messages, target)
+        wait_for([alerts.query])
+    assert alerts.drained().count() == 1990
+    assert target.table("awaited_shipments", schema.EVENT).read().count() == 1
+
+
+def test_a_dominant_freight_is_matched_completely_across_batches(feed, target, crash_after):
+    early = [*(event(second=n) for n in range(2500)), event(stage=4, second=999)]
+    tracking.start_delivery_matching(feed.send(*early), target).drained()
+    messages = feed.send(event(second=-1), event(stage=4, second=7 * DAY + 100), *early[-2:])
+    pairs = crash_after(
+        "upsert", lambda: tracking.start_delivery_matching(messages, target).drained()
+    )
+    assert rows_of(pairs.groupBy("delivered_at").count().select("count")) == [(1001,), (2400,)]
 
 
 def test_starting_a_query_leaves_the_session_settings_alone(spark, feed, target):

@@ -86,11 +86,30 @@ def test_upserts_keep_the_newest_rows_of_each_key_across_a_fold(target, pairs, m
         table.upsert(pairs(*changes.items()), f"step-{step}")
         expected |= changes
         assert_rows(table.read(), list(expected.items()))
-    assert table.version() == 1
+    assert [commit.first_part for commit in table.commits()] == [0, 1, 2, 0, 4]
     table.upsert(pairs(("a", -1)), "step-1")
     assert_rows(table.read(), list(expected.items()))
 
 
+def test_small_upserts_fold_without_rewriting_a_large_part(spark, target, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 3)
+    table = target.table("pairs", PAIRS, key=["key"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"), "history")
+    for step in range(5):
+        table.upsert(pairs((str(step), -1)), f"step-{step}")
+    table.expire_versions(grace_seconds=0)
+    assert [commit.batch for commit in table.commits()] == ["history", "step-4"]
+    assert (table.read().count(), table.read().where("value < 0").count()) == (20_000, 5)
+
+
+def test_a_held_table_lists_its_folder_only_once(table, pairs, monkeypatch):
+    table.hold()
+    monkeypatch.delattr(tables.Table, "commits")
+    for batch in ("first", "second", "second"):
+        table.append(pairs(("a", 1)), batch)
+    assert table.read().count() == 2
+
+
 def test_only_own_versions_expire_and_only_after_their_grace(target, pairs):
     target.table("pairs", PAIRS).replace(pairs(("a", 0)), "earlier-run")
     table = target.table("pairs", PAIRS)

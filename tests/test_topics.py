@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
@@ -8,9 +10,16 @@ from tests.builders import frame, message_rows, write_data_folder
 from tests.compare import rows_of
 from waybill import schema
 from waybill.sources import datasets
+from waybill.sources.ordering import stream_in_order
 from waybill.sources.topics import FolderTopic, KafkaTopic
+from waybill.streaming.runtime import start, wait_for
 from waybill.streaming.sinks import keep_appended
 
+KAFKA_RECORD = (
+    "key binary, value binary, partition int, offset long, timestamp timestamp, "
+    "headers array<struct<key: string, value: binary>>"
+)
+
 
 @pytest.fixture
 def values(spark):
@@ -41,21 +50,40 @@ def test_a_late_start_skips_the_backlog_but_not_the_downtime(target, values):
     assert consume(topic, target, "latest") == [b"while down"]
 
 
+def test_saved_messages_stream_in_bounded_batches_of_rising_offsets(spark, target):
+    def batches_of(count):
+        rows = random.Random(0).sample(message_rows([b""] * count), count)
+        stream = stream_in_order(frame(spark, rows, schema.MESSAGE), target, 2, per_core)
+        batches = []
+
+        def note(batch, _):
+            batches.append(sorted(row.msg_offset for row in batch.collect()))
+
+        wait_for([start(stream, note, target, "ordered")])
+        return batches
+
+    per_core, cores = 10, spark.sparkContext.defaultParallelism
+    batches = batches_of(30 * cores) + batches_of(35 * cores)
+    assert [offset for batch in batches for offset in batch] == list(range(35 * cores))
+    assert max(map(len, batches)) <= per_core * cores
+
+
 def test_kafka_subscription_asks_for_the_topic_and_renames_its_columns(spark, target, monkeypatch):
     asked = {}
 
     def load(reader, **options):
         asked.update(options)
-        return frame(spark, [], "key binary, value binary, offset long, timestamp timestamp")
+        return frame(spark, [], KAFKA_RECORD)
 
     monkeypatch.setattr(DataStreamReader, "load", load)
     topic = KafkaTopic(spark, options={"maxOffsetsPerTrigger": "1000"})
-    assert topic.subscribe(target, "latest").schema == schema.MESSAGE
+    assert topic.subscribe(target, "latest").columns == [*schema.MESSAGE.names, "msg_partition"]
     assert asked.items() >= {
         ("format", "kafka"),
         ("kafka.bootstrap.servers", "localhost:9092"),
         ("subscribe", "shipment-events"),
         ("startingOffsets", "latest"),
+        ("includeHeaders", "true"),
         ("maxOffsetsPerTrigger", "1000"),
     }
 
@@ -70,3 +98,19 @@ def test_kafka_messages_are_sent_unkeyed(spark, values, monkeypatch):
     KafkaTopic(spark, name="replay").publish(values("a").selectExpr("value", "value AS key"))
     assert (sent["format"], sent["topic"]) == ("kafka", "replay")
     assert sent["columns"] == [("value", "binary")]
+
+
+def test_a_batch_sent_to_kafka_again_counts_once(spark, target, values, tmp_path, monkeypatch):
+    # A folder of records in Kafka's shape stands in for the broker.
+    folder = str(tmp_path / "records")
+    monkeypatch.setattr(DataFrameWriter, "save", lambda own, **_: own.parquet(folder, "append"))
+    monkeypatch.setattr(
+        DataStreamReader, "load", lambda own, **_: own.schema(KAFKA_RECORD).parquet(folder)
+    )
+    topic = KafkaTopic(spark)
+    topic.publish(values("a", "a", "b"), "monday")
+    assert sorted(consume(topic, target)) == [b"a", b"a", b"b"]
+    topic.publish(values("b", "a", "a"), "monday")
+    topic.publish(values("b"), "tuesday")
+    topic.publish(values("c", "c"))
+    assert sorted(consume(topic, target)) == [b"a", b"a", b"b", b"b", b"c", b"c"]

@@ -29,11 +29,14 @@ STREAMS = {
     "shipment_state": tracking.start_shipment_state,
     "current_status": tracking.start_current_status,
     "overdue_shipments": tracking.start_overdue_alerts,
+    "deliveries": tracking.start_delivery_matching,
     "vehicle_activity": tracking.start_vehicle_activity,
     "sliding_metrics": totals.start_sliding_metrics,
     "hourly_distinct": totals.start_hourly_distinct,
 }
 
+_NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A failure is raised, so the process ends with a non-zero status."""
@@ -95,18 +98,18 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report which result tables exist and what they hold."""
-    return results.audit_results(Target(spark, args.target))
+    return results.audit_results(_stored(spark, args))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute every panel of the operations page from the stored tables."""
-    panels = dashboard_panels(results.read_results(Target(spark, args.target)))
+    panels = dashboard_panels(results.read_results(_stored(spark, args)))
     return panels.orderBy("panel", "position")
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Deliver one load of events, and the totals so far, to a SQL database."""
-    database, target = Database(spark, args.url), Target(spark, args.target)
+    database, target = _database(spark, args.url, args), Target(spark, args.target)
     delivery.deliver_load(_events(spark, args), args.load, database, target)
 
 
@@ -117,10 +120,18 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _target(spark: SparkSession, args: Namespace) -> Target:
     if args.mirror:
-        return MirroredTarget(spark, args.target, Database(spark, args.mirror))
+        return MirroredTarget(spark, args.target, _database(spark, args.mirror, args))
     return Target(spark, args.target)
 
 
+def _stored(spark: SparkSession, args: Namespace) -> Target | Database:
+    return _database(spark, args.url, args) if args.url else Target(spark, args.target)
+
+
+def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
+    return Database(spark, url, dict(args.jdbc_property), args.connections)
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     options = dict(args.option)
     if args.topic_folder:
@@ -137,7 +148,13 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _parser() -> ArgumentParser:
-    common, topic, target, mirror, bookings = (ArgumentParser(add_help=False) for _ in range(5))
+    common, topic, target, jdbc, bookings = (ArgumentParser(add_help=False) for _ in range(5))
+    jdbc.add_argument("--connections", type=int, default=4, help="to the database at a time")
+    jdbc.add_argument("--jdbc-property", **_NAMED_VALUES, help="such as driver or user")
+    mirror, stored = (ArgumentParser(add_help=False, parents=[jdbc]) for _ in range(2))
+    either = stored.add_mutually_exclusive_group(required=True)
+    either.add_argument("--target", help="folder that holds the result tables")
+    either.add_argument("--url", help="JDBC URL of a database that holds them")
     common.add_argument("--master", help="Spark master, if spark-submit does not set it")
     common.add_argument("--log-level", default="ERROR", help="for Spark's own log")
     common.add_argument("--output", help="write the result to this new Parquet folder")
@@ -147,10 +164,7 @@ def _parser() -> ArgumentParser:
     topic.add_argument("--topic-folder", help="use a topic kept in this folder instead of Kafka")
     topic.add_argument(
         "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
+        **_NAMED_VALUES,
         help="for Spark's Kafka or file source, such as maxOffsetsPerTrigger",
     )
     target.add_argument("--target", required=True, help="folder for result tables and progress")
@@ -183,10 +197,10 @@ def _parser() -> ArgumentParser:
     daily_job.add_argument("--run-id", default=today, help="names the bookings; default: today")
     rebuild = command("rebuild", _rebuild, target, mirror)
     rebuild.add_argument("--events", help="Parquet table of events")
-    command("audit", _audit, target)
-    command("dashboard", _dashboard, target)
+    command("audit", _audit, stored)
+    command("dashboard", _dashboard, stored)
 
-    deliver = command("deliver", _deliver, target)
+    deliver = command("deliver", _deliver, target, jdbc)
     deliver.add_argument("--events", required=True, help="Parquet table of events")
     deliver.add_argument("--url", required=True, help="JDBC URL of the database")
     deliver.add_argument("--load", required=True, help="names the load, so it is taken only once")

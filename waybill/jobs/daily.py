@@ -62,8 +62,8 @@ def run_daily(
 ) -> DataFrame:
     """Publish, process and verify in that order, and return the audit of the tables.
 
-    A step that fails is tried once more, and a second failure ends the run. A folder topic takes
-    the bookings of one `run_id` only once, and processing resumes from its saved progress.
+    A step that fails is tried once more, and a second failure ends the run. The bookings of one
+    `run_id` count only once, and processing resumes from its saved progress.
     """
     _step("publish", lambda: publish_bookings(bookings, topic, f"bookings-{run_id}"), retry_delay)
     _step("process", lambda: run_until_drained(topic.subscribe(target), target), retry_delay)

@@ -1,6 +1,7 @@
 """Keeping stored tables up to date from batches of messages.
 
-Each merge can be repeated: a batch that a table already holds changes nothing.
+Each merge can be repeated: a batch that a table already holds changes nothing. Building a table
+anew forgets those batches.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, StructType
 
 from waybill.operators import merges
 from waybill.operators.lifecycle import shipment_state
+from waybill.operators.repair import repair_events
 from waybill.schema import DOUBLE, EVENT, INSTANT, LONG, TEXT, columns
 from waybill.session import materialize
 from waybill.sources.tables import Table, Target
@@ -47,7 +49,8 @@ def state_table(target: Target) -> Table:
 
 def build_state(log: DataFrame, target: Target) -> None:
     """Store the state of every shipment in the log."""
-    state_table(target).replace(shipment_state(log).withColumn("merge_action", F.lit("unchanged")))
+    state = shipment_state(log).withColumn("merge_action", F.lit("unchanged"))
+    state_table(target).replace(state, store_empty=True)
 
 
 def merge_state(events: DataFrame, target: Target, batch: str) -> None:
@@ -64,7 +67,7 @@ def daily_table(target: Target) -> Table:
 
 def build_daily(log: DataFrame, target: Target) -> None:
     """Store the daily totals of the log."""
-    daily_table(target).replace(_by_date(merges.daily_totals(log)))
+    daily_table(target).replace(_by_date(merges.daily_totals(log)), store_empty=True)
 
 
 def restate_daily(events: DataFrame, target: Target, batch: str) -> None:
@@ -100,6 +103,14 @@ def compact_log(log: DataFrame, target: Target) -> Table:
     return table
 
 
+def repair_log(log: DataFrame, cities: DataFrame, target: Target) -> Table:
+    """Store a repaired copy of the log as `repaired_log`."""
+    repaired = repair_events(log, cities)
+    table = target.table("repaired_log", repaired.schema)
+    table.replace(repaired, store_empty=True)
+    return table
+
+
 def _by_date(rows: DataFrame) -> DataFrame:
     """Gather each date into files of a good size; unlike a repartition, it splits a heavy one."""
     return rows.hint("rebalance", "event_date")

@@ -129,9 +129,19 @@ def vehicle_double_booking(log: DataFrame) -> DataFrame:
 def vehicle_empty_runs(log: DataFrame, cities: DataFrame) -> DataFrame:
     """How often, and how far, each vehicle went empty from its last delivery to its next load.
 
-    Runs to or from a place that is not on the map count, but add no distance.
+    A load is picked up at the origin of its earliest event in transit and dropped off at the
+    destination of its earliest delivery, among the events that name one. Runs to or from a place
+    that is not on the map count, but add no distance.
     """
-    ends = [F.min("origin").alias("pickup"), F.min("destination").alias("drop_off")]
+
+    def place_at(status: str, end: str) -> Column:
+        named = (F.col("status") == status) & F.isnotnull("event_time") & F.isnotnull(end)
+        return F.min(F.when(named, F.struct("event_time", end)))[end]
+
+    ends = [
+        place_at(IN_TRANSIT, "origin").alias("pickup"),
+        place_at(DELIVERED, "destination").alias("drop_off"),
+    ]
     last_delivery = max_before(F.struct("end", "drop_off"))
     in_turn = with_running(
         materialize(loads(log, *ends)), ["vehicle_id"], ["start", "shipment_id"], last=last_delivery

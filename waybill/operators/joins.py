@@ -36,6 +36,26 @@ def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return both.withColumn(key, F.coalesce(key, "_key")).drop("_key")
 
 
+def join_spread(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, salt_rows: int = 1000
+) -> DataFrame:
+    """An inner join for keys that are large on both sides.
+
+    The left rows of a large key are salted by `spread_by`, into about `salt_rows` for each
+    salt, and its right rows are copied to every salt.
+    """
+    salts = F.ceil(F.count("*") / salt_rows).alias("_salts")
+    large = broadcast_if_small(left.groupBy(*keys).agg(salts).where(F.col("_salts") > 1))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(large, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(left, F.pmod(F.xxhash64(spread_by), count))
+    copied = salted(right, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return spread.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], spread_by: str
 ) -> DataFrame:

@@ -41,18 +41,25 @@ def ingest_lag_hourly(
     )
 
 
-def with_stream_clock(timed: DataFrame) -> DataFrame:
-    """Add `clock`: the greatest `event_time` among the rows with a smaller `msg_offset`."""
-    return with_running(timed, [], ["msg_offset"], clock=max_before("event_time"))
+def with_stream_clock(timed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add `clock`: the greatest `event_time` among the key's rows with a smaller `msg_offset`."""
+    return with_running(timed, keys, ["msg_offset"], clock=max_before("event_time"))
 
 
 def late_events(
-    timed: DataFrame, earlier_clock: Column, allowed: float = ALLOWED_LATENESS_SECONDS
+    timed: DataFrame,
+    earlier_clocks: DataFrame,
+    keys: Sequence[str],
+    allowed: float = ALLOWED_LATENESS_SECONDS,
 ) -> DataFrame:
-    """The rows more than `allowed` seconds behind the clock, which starts at `earlier_clock`."""
-    behind = clock.seconds_between("event_time", F.greatest("clock", earlier_clock))
+    """The rows more than `allowed` seconds behind the clock of their key.
+
+    A clock starts at the key's `event_time` in `earlier_clocks`, if it has one.
+    """
+    behind = clock.seconds_between("event_time", F.greatest("clock", "earlier_clock"))
     return (
-        with_stream_clock(timed)
+        with_stream_clock(timed, keys)
+        .join(earlier_clocks.withColumnRenamed("event_time", "earlier_clock"), list(keys), "left")
         .select(*timed.columns, behind.alias("seconds_behind"))
         .where(F.col("seconds_behind") > allowed)
     )

@@ -80,9 +80,9 @@ def backlog_aging(log: DataFrame) -> DataFrame:
     )
 
 
-def current_status_counts(state: DataFrame) -> DataFrame:
-    """Shipments and their revenue per destination and current status."""
-    return state.groupBy("destination", "status").agg(
+def current_status_counts(state: DataFrame, *within: str) -> DataFrame:
+    """Shipments and their revenue per destination and current status, `within` further columns."""
+    return state.groupBy(*within, "destination", "status").agg(
         F.count("*").alias("shipments"), measures.or_zero(F.sum("revenue")).alias("revenue")
     )
 
@@ -125,11 +125,14 @@ def open_shipments_hourly(log: DataFrame) -> DataFrame:
 def status_as_of_daily(log: DataFrame, cut_hour: int = 9) -> DataFrame:
     """Shipments and revenue per status as they stood at `cut_hour` UTC on each date with events.
 
-    A shipment's standing holds for a span of days. Shipments with the same status and span are
-    added up before the spans are spread over their days, so the work is not shipments times days.
+    A shipment's standing holds for a range of the numbered dates. Equal ranges are added up before
+    they are spread over their dates, so the work is not shipments times dates.
     """
     events = having_values(shipment_events(log), "event_time")
-    dates = events.agg(F.collect_set(clock.utc_date("event_time"))).scalar()
+    dated = materialize(events.select(clock.utc_date("event_time").alias("day")).distinct())
+    dates = materialize(with_running(dated, [], ["day"], number=sum_before(F.lit(1))))
+    # A standing begins on the date of its event or the day after; this is the next number then.
+    numbers = dates.union(dates.select(F.date_add("day", 1), F.col("number") + 1)).distinct()
 
     just_before = F.timestamp_micros(F.unix_micros("event_time") - 1)
     next_cut = clock.utc_date(clock.plus_seconds(just_before, clock.DAY - cut_hour * clock.HOUR))
@@ -144,13 +147,25 @@ def status_as_of_daily(log: DataFrame, cut_hour: int = 9) -> DataFrame:
         .agg(F.count("*").alias("shipments"), measures.revenue())
     )
 
-    date = F.col("snapshot_date")
+    first, last = F.col("first"), F.col("last")
+    # Cut at their roundest number, all ranges fall into few distinct halves.
+    unit = F.pow(2, F.length(F.bin(first.bitwiseXOR(last))) - 1).cast("long")
+    middle = last - last % unit
+    totals = measures.sums("shipments", "revenue")
     return (
-        spans.withColumn("dates", dates)
-        .withColumn("snapshot_date", F.explode("dates"))
-        .where((date >= F.col("since")) & (F.isnull("until") | (date < F.col("until"))))
-        .groupBy("snapshot_date", "status")
-        .agg(*measures.sums("shipments", "revenue"))
+        spans.join(numbers.toDF("since", "first"), "since")
+        .join(numbers.toDF("until", "end"), "until", "left")
+        .withColumn("last", F.coalesce("end", dates.groupBy().count().scalar()) - 1)
+        .where(first <= last)
+        .withColumn("half", F.explode(F.array(F.array(first, middle - 1), F.array(middle, last))))
+        .groupBy("status", F.col("half")[0].alias("first"), F.col("half")[1].alias("last"))
+        .agg(*totals)
+        .where(first <= last)
+        .withColumn("number", F.explode(F.sequence(first, last)))
+        .groupBy("number", "status")
+        .agg(*totals)
+        .join(dates, "number")
+        .select(F.col("day").alias("snapshot_date"), "status", "shipments", "revenue")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import clock, measures
@@ -15,6 +15,8 @@ from waybill.operators.events import only_priority, timed_events
 DEFAULT_WINDOW = "10 seconds"
 ROLLUP_SECONDS = (10, clock.MINUTE, clock.HOUR, clock.DAY)
 
+_YEAR_ZERO_TO_EPOCH = 1970 * 366 * clock.DAY * clock.MICROS
+
 
 def kpis(events: DataFrame) -> DataFrame:
     """One row: events with a shipment id, total revenue and mean weight."""
@@ -68,15 +70,23 @@ def windowed_metrics(
 
     With `lateness`, a stream in append mode closes each window that long after its end.
     """
-    timed = timed_events(events)
+    timed, shift = timed_events(events), 0
     if lateness:
-        timed = timed.withWatermark("event_time", lateness)
+        # A watermark starts at 1970 and would take all earlier events for late ones.
+        shift = _whole_windows(duration, at_least=_YEAR_ZERO_TO_EPOCH)
+        shifted = F.timestamp_micros(F.unix_micros("event_time") + shift)
+        timed = timed.withColumn("event_time", shifted).withWatermark("event_time", lateness)
+
+    def bound(name: str) -> Column:
+        instant = F.timestamp_micros(F.unix_micros(f"window.{name}") - shift)
+        return clock.utc_text(instant).alias(f"window_{name}")
+
     return (
         timed.groupBy(F.window("event_time", duration), "destination")
         .agg(measures.shipment_count(), measures.avg_weight())
         .select(
-            clock.utc_text("window.start").alias("window_start"),
-            clock.utc_text("window.end").alias("window_end"),
+            bound("start"),
+            bound("end"),
             "destination",
             "shipment_count",
             "avg_weight",
@@ -138,3 +148,10 @@ def window_rollup(events: DataFrame, lengths: Sequence[int] = ROLLUP_SECONDS) ->
         .agg(*measures.sums("shipment_count", *measures.AMOUNTS))
         .select(*grain, "shipment_count", measures.avg_weight_of_amounts())
     )
+
+
+def _whole_windows(duration: str, at_least: int) -> Column:
+    """The microseconds in enough whole windows, a shift that keeps them aligned."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    length = F.timestamp_diff("MICROSECOND", epoch, epoch + F.lit(duration).cast("interval"))
+    return at_least + length - F.lit(at_least) % length

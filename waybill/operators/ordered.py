@@ -11,6 +11,7 @@ materialize an input that is costly to compute.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from itertools import groupby
 from operator import attrgetter
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions.evaluation import once
 from waybill.functions.measures import or_zero
-from waybill.operators.joins import join_null_safe
-from waybill.session import shuffle_partitions
+from waybill.operators.joins import broadcast_if_small, join_null_safe
+from waybill.session import materialize, shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.waybill.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -34,6 +35,8 @@ MAX_CUTS = 16_384
 _SLICES_PER_PARTITION = 4
 _DRAWS_PER_SLICE = 16
 _DRAW_TASKS = 64
+# A cut need not lie exactly on a row, so only this much of a text is drawn.
+_DRAWN_CHARS = 32
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -118,7 +121,7 @@ def with_running(
         return _over_window(rows, keys, order, aggregates)
 
     is_cut = _key_hash(keys).isin({cut.key_hash for cut in cuts})
-    sliced = _with_slice(rows, is_cut, F.struct(*keys, *order), cuts)
+    sliced = _with_slice(rows, is_cut, F.struct(_key_hash(keys), *order), cuts)
     within_slices = _over_window(sliced, [*keys, "_slice"], order, aggregates)
 
     carried = {f"_carried_{name}": running for name, running in aggregates.items()}
@@ -135,10 +138,17 @@ def with_running(
         name: running.stitch(F.col(name), F.col(f"_carried_{name}"))
         for name, running in aggregates.items()
     }
-    joined = join_null_safe(within_slices, F.broadcast(across_slices), [*keys, "_slice"], "left")
+    joined = join_null_safe(within_slices, _for_lookup(across_slices), [*keys, "_slice"], "left")
     return joined.withColumns(stitched).drop("_slice", *carried)
 
 
+def _for_lookup(summaries: DataFrame) -> DataFrame:
+    """The number of summaries is bounded, so only those with values of any length are measured."""
+    if re.search("string|binary|array|map", " ".join(kind for _, kind in summaries.dtypes)):
+        return broadcast_if_small(materialize(summaries))
+    return F.broadcast(summaries)
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -157,7 +167,7 @@ def _over_window(
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(F.lit(0), *keys).alias("_key_hash")
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Place]:
@@ -176,16 +186,20 @@ def _draw_places(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int
 ) -> list[_Place]:
     """The places of some random rows, in order. The rate keeps small tables from being cut."""
-    spark, names = rows.sparkSession, [*keys, *order]
+    spark, names, kinds = rows.sparkSession, ["_key_hash", *order], dict(rows.dtypes)
+    short = [
+        F.substring(name, 1, _DRAWN_CHARS).alias(name) if kinds[name] == "string" else name
+        for name in order
+    ]
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     drawn = (
-        rows.select(*names)
+        rows.select(_key_hash(keys), *short, F.xxhash64(*keys, *order).alias("_draw"))
         .sample(fraction=min(1.0, _DRAWS_PER_SLICE / min_slice_rows), seed=0)
         .repartition(min(_DRAW_TASKS, spark.sparkContext.defaultParallelism))
-        .orderBy(F.xxhash64(*names))
+        .orderBy("_draw")
         .limit(at_most)
         .orderBy(*names)
-        .select(_key_hash(keys), F.to_json(F.struct(*names), _JSON_OPTIONS))
+        .select("_key_hash", F.to_json(F.struct(*names), _JSON_OPTIONS))
     )
     return [_Place(*row) for row in drawn.collect()]
 

@@ -12,7 +12,7 @@ from waybill.functions import display
 from waybill.functions.measures import or_zero
 from waybill.functions.stages import stage
 from waybill.operators.ordered import sum_before, with_running
-from waybill.schema import COUNT_COLUMNS
+from waybill.schema import COUNT_COLUMNS, RESULT_TABLES
 
 HEADLINES = ("total_shipments", "total_revenue", "avg_weight", "unique_vehicles")
 
@@ -63,7 +63,8 @@ def high_priority_ranking(high_priority_metrics: DataFrame) -> DataFrame:
 
 def latest_windows(windowed_metrics: DataFrame, rows: int = 10) -> DataFrame:
     """The newest rows of the windowed metrics. A window has one row per destination."""
-    newest = _top(windowed_metrics, rows, F.desc("window_end"), F.asc_nulls_last("destination"))
+    # Unlike its end, the start of a window always has a year of four digits and sorts as text.
+    newest = _top(windowed_metrics, rows, F.desc("window_start"), F.asc_nulls_last("destination"))
     return newest.select(
         "position",
         display.window_text("window_start", "window_end").alias("window_time"),
@@ -113,6 +114,12 @@ def dashboard_panels(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, panels)
 
 
+def audit_panel(audit: DataFrame) -> DataFrame:
+    """An audit of the seven tables as one more panel: the rows of each, by table name."""
+    numbered = _top(audit, len(RESULT_TABLES), F.col("table_name"))
+    return _panel("audit", numbered, "table_name", "row_count")
+
+
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The seven result tables in one frame, the event log reduced to its row count."""
     common_names = dict.fromkeys(COUNT_COLUMNS, "n")

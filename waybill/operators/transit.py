@@ -11,10 +11,11 @@ from waybill.functions import clock, measures
 from waybill.functions.stages import CREATED, DELIVERED, STAGES, reached_at
 from waybill.functions.tariff import HIGH
 from waybill.operators.events import having_values, newest_event_time, shipment_events
-from waybill.operators.joins import with_group_aggregates
+from waybill.operators.joins import broadcast_if_small, with_group_aggregates
 from waybill.operators.lifecycle import first_time, shipments
 from waybill.operators.ordered import previous_row, with_running
 from waybill.operators.percentiles import percentile, rank_values, row_count, value_count
+from waybill.operators.registers import LANE
 from waybill.session import materialize
 
 # Names for the times at which stages 0 to 4 are reached.
@@ -129,19 +130,50 @@ def on_time_delivery(log: DataFrame, high_hours: int = 24, other_hours: int = 48
     """Per destination and priority, how many shipments that fell due were delivered in time.
 
     Shipments not yet due are left out even if delivered, or fast ones would flatter the share.
+    A delivery stamped before the creation proves nothing and is counted as `misdated`.
     """
-    reached = [reached_at(CREATED).alias("created_at"), reached_at(DELIVERED).alias("delivered_at")]
     allowed = F.when(F.col("priority") == HIGH, high_hours).otherwise(other_hours)
+    return _punctuality(log, _journey_ends(log), allowed, ["destination", "priority"])
+
+
+def promise_keeping(log: DataFrame, promises: DataFrame) -> DataFrame:
+    """The figures of `on_time_delivery` for each promise under which a shipment fell due.
+
+    A shipment falls under the promise for its lane and priority, or else under the general one
+    for its priority. The last one entered counts, among those that promise a positive time.
+    """
+    in_force = broadcast_if_small(
+        promises.where(F.col("promised_hours") > 0)
+        .groupBy(*LANE, "priority")
+        .agg(F.max(F.struct("promise_id", *LANE, "priority", "promised_hours")).alias("promise"))
+    )
+    general = in_force.where(F.isnull("origin") & F.isnull("destination"))
+    promised = (
+        _journey_ends(log, "origin")
+        .join(in_force, [*LANE, "priority"], "left")
+        .join(general.select("priority", F.col("promise").alias("general")), "priority", "left")
+        .select("created_at", "delivered_at", F.coalesce("promise", "general").alias("promise"))
+    )
+    kept = _punctuality(log, promised, F.col("promise.promised_hours"), ["promise"])
+    return kept.select("promise.*", *kept.columns[1:])
+
+
+def _journey_ends(log: DataFrame, *fields: str) -> DataFrame:
+    reached = [reached_at(CREATED).alias("created_at"), reached_at(DELIVERED).alias("delivered_at")]
+    return shipments(log, [*fields, "destination", "priority"], *reached)
+
+
+def _punctuality(log: DataFrame, ends: DataFrame, allowed: Column, group: list[str]) -> DataFrame:
     took = clock.hours_between("created_at", "delivered_at")
     return (
-        shipments(log, ["destination", "priority"], *reached)
-        .where(clock.hours_between("created_at", newest_event_time(log)) >= allowed)
-        .groupBy("destination", "priority")
+        ends.where(clock.hours_between("created_at", newest_event_time(log)) >= allowed)
+        .groupBy(*group)
         .agg(
             F.count("*").alias("due"),
-            F.count_if(took <= allowed).alias("on_time"),
+            F.count_if(took.between(0, allowed)).alias("on_time"),
             F.count_if(took > allowed).alias("late"),
             F.count_if(took.isNull()).alias("undelivered"),
+            F.count_if(took < 0).alias("misdated"),
         )
         .withColumn("on_time_pct", 100.0 * F.col("on_time") / F.col("due"))
     )

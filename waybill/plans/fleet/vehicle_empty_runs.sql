@@ -1,10 +1,10 @@
 WITH following AS (
-  SELECT vehicle_id, own.starts, own.origin AS pickup, earlier.ends, earlier.destination AS drop_off
+  SELECT vehicle_id, own.starts, own.pickup, earlier.ends, earlier.drop_off
   FROM log_loads AS own JOIN log_loads AS earlier USING (vehicle_id)
   WHERE (earlier.starts, earlier.shipment_id) < (own.starts, own.shipment_id)
   QUALIFY row_number() OVER (
     PARTITION BY vehicle_id, own.shipment_id
-    ORDER BY earlier.ends DESC, earlier.destination DESC NULLS LAST
+    ORDER BY earlier.ends DESC, earlier.drop_off DESC NULLS LAST
   ) = 1
 ), runs AS (
   SELECT vehicle_id, sqrt((a.east_km - b.east_km) ^ 2 + (a.north_km - b.north_km) ^ 2) AS km

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from waybill.jobs import drills, results
 from waybill.operators.events import decode_events
 from waybill.operators.joins import side_by_side
-from waybill.operators.reports import stack_tables
+from waybill.operators.reports import audit_panel, dashboard_panels, stack_tables
 from waybill.sources import datasets
+from waybill.sources.database import Database
+from waybill.sources.mirror import MirroredTarget
+from waybill.sources.ordering import stream_in_order
 from waybill.sources.tables import Target
 from waybill.streaming import live
 
@@ -26,10 +29,30 @@ def live_analytics_job(spark: SparkSession, data_dir: str, target: str | None =
 def live_tail_timed_run(
     spark: SparkSession, data_dir: str, target: str | None = None, seconds: float = 45
 ) -> DataFrame:
-    """Attach to a topic at its newest message, run for a set time, and audit the seven tables."""
+    """Attach to a topic at its newest message, run for a set time, and audit the seven tables.
+
+    All saved messages arrive after that. `unread_messages` tells how many the time did not allow.
+    """
     folder = Target(spark, target)
-    drills.tail_while_replaying(datasets.messages(spark, data_dir), folder, seconds)
-    return results.audit_results(folder)
+    unread = drills.tail(datasets.messages(spark, data_dir), folder, seconds)
+    return results.audit_results(folder).withColumn("unread_messages", F.lit(unread).cast("long"))
+
+
+def stream_clean_interrupt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End the live job with Ctrl-C and restart it; report each table's totals at both ends."""
+    return drills.interrupt_and_resume(datasets.messages(spark, data_dir), Target(spark))
+
+
+def sql_serving_job(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Stream the seven tables into a SQL database, and read their audit and all panels from it.
+
+    Without a JDBC `url` an embedded database is used, which only a local session can reach.
+    """
+    database = Database(spark, url) if url else Database.embedded(spark)
+    folder = MirroredTarget(spark, None, database)
+    live.run_until_drained(datasets.message_stream(spark, data_dir), folder)
+    panels = dashboard_panels(results.read_results(database))
+    return audit_panel(results.audit_results(database)).union(panels)
 
 
 def stream_raw_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -80,8 +103,9 @@ def stream_windows_append(
 ) -> DataFrame:
     """Append each 10-second destination window once it has closed, and then forget it."""
     settings = replace(live.UNTIL_DRAINED, lateness=live.DEFAULT_LATENESS)
-    events = decode_events(datasets.message_stream(spark, data_dir, order_matters=True))
-    return live.start_summary("windowed_metrics", events, Target(spark, target), settings).drained()
+    folder = Target(spark, target)
+    events = decode_events(stream_in_order(datasets.messages(spark, data_dir), folder))
+    return live.start_summary("windowed_metrics", events, folder, settings).drained()
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import avg_weight_of_amounts
-from waybill.functions.tariff import MAX_WEIGHT, MIN_WEIGHT
-from waybill.jobs import daily, delivery, drills, maintenance, results
+from waybill.jobs import archive, daily, delivery, drills, history, maintenance, results
 from waybill.operators.events import decode_events
 from waybill.operators.joins import side_by_side
 from waybill.operators.reports import stack_tables
@@ -60,7 +59,7 @@ def sql_table_delivery(spark: SparkSession, data_dir: str, url: str | None = Non
     for number, load in enumerate(drills.instalments(datasets.log(spark, data_dir), "log_id", 2)):
         delivery.deliver_load(load, f"log-{number}", database, totals)
 
-    log = database.read("shipments", split_by=("weight", int(MIN_WEIGHT), int(MAX_WEIGHT)))
+    log = database.table("shipments").read()
     logged = log.groupBy("destination").agg(F.count("*").alias("logged_rows"))
     per_city = side_by_side(logged, database.read("city_metrics"), "destination")
     return per_city.withColumn("unique_vehicles", database.read("vehicle_metrics").scalar())
@@ -97,5 +96,38 @@ def compact_log(spark: SparkSession, data_dir: str, target: str | None = None) -
     return maintenance.compact_log(datasets.log(spark, data_dir), Target(spark, target)).read()
 
 
+def repair_event_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a copy of the log with standard spellings and times and its gaps filled; return it."""
+    log, cities = datasets.log(spark, data_dir), datasets.cities(spark, data_dir)
+    return maintenance.repair_log(log, cities, Target(spark, target)).read()
+
+
+def shipment_version_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the tracking history from the log, correct it by the messages, and return it."""
+    folder = Target(spark, target)
+    history.build_history(datasets.log(spark, data_dir), folder)
+    history.update_history(_new_events(spark, data_dir), folder, _SAVED_MESSAGES)
+    return history.history_table(folder).read()
+
+
+def archive_delivered_shipments(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    retention_hours: int = archive.RETENTION_HOURS,
+) -> DataFrame:
+    """Move long-delivered shipments from a copy of the log to an archive; return both, stacked."""
+    folder = Target(spark, target)
+    live = archive.live_table(folder)
+    if not live.exists():
+        live.replace(datasets.log(spark, data_dir))
+    archive.archive_delivered(folder, retention_hours)
+    staying = live.read().withColumn("archived", F.lit(False))
+    moved = archive.archive_table(folder).read().withColumn("archived", F.lit(True))
+    return staying.unionByName(moved, allowMissingColumns=True)
+
+
 def _new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_events(datasets.messages(spark, data_dir), keep=["msg_offset"])

@@ -71,3 +71,9 @@ def lane_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def on_time_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of shipments delivered within 24 hours if high priority, and 48 otherwise."""
     return transit.on_time_delivery(datasets.log(spark, data_dir))
+
+
+def promise_keeping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each promised delivery time, for a lane or in general, is kept."""
+    log, promises = datasets.log(spark, data_dir), datasets.delivery_promises(spark, data_dir)
+    return transit.promise_keeping(log, promises)

@@ -9,6 +9,7 @@ from waybill.models.delivery_time import DeliveryTimeModel
 from waybill.models.features import creations
 from waybill.session import materialize, new_folder
 from waybill.sources import datasets
+from waybill.sources.ordering import stream_in_order
 from waybill.sources.tables import Target
 from waybill.streaming import ingest, scoring, totals, tracking
 from waybill.streaming.runtime import wait_for
@@ -35,8 +36,9 @@ def stream_validated_ingest(
 
 def stream_late_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Divert events more than 10 seconds behind the stream's clock to a side table."""
-    messages = datasets.message_stream(spark, data_dir, order_matters=True)
-    return ingest.start_late_events(messages, Target(spark, target)).drained()
+    folder = Target(spark, target)
+    messages = stream_in_order(datasets.messages(spark, data_dir), folder)
+    return ingest.start_late_events(messages, folder).drained().drop("msg_partition")
 
 
 def stream_shipment_state(
@@ -67,10 +69,8 @@ def stream_delivery_matching(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Match deliveries to their creations, whichever arrives first, and store the hours between."""
-    folder = Target(spark, target)
-    ends = tracking.start_journey_ends(datasets.message_stream(spark, data_dir), folder)
-    wait_for([ends.query])
-    return tracking.start_delivery_matching(ends.table, folder).drained()
+    messages = datasets.message_stream(spark, data_dir)
+    return tracking.start_delivery_matching(messages, Target(spark, target)).drained()
 
 
 def stream_vehicle_sessions(

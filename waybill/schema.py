@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -56,6 +57,9 @@ CITY = columns(city=TEXT, zone_name=TEXT, east_km=DOUBLE, north_km=DOUBLE)
 RATE_CARD = columns(
     rate_id=LONG, destination=TEXT, priority=TEXT, valid_from=INSTANT, rate_per_kg=DOUBLE
 )
+PROMISE = columns(
+    promise_id=LONG, origin=TEXT, destination=TEXT, priority=TEXT, promised_hours=IntegerType()
+)
 
 RESULT_TABLES = {
     "shipments": EVENT,

@@ -20,7 +20,9 @@ from waybill.sources.files import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_PER_CORE = "spark.waybill.batchBytesPerCore"
 
+DEFAULT_BATCH_BYTES_PER_CORE = 256 << 20
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -56,6 +58,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The option that sizes the batches of a file stream to the cluster."""
+    per_core = int(spark.conf.get(BATCH_BYTES_PER_CORE, str(DEFAULT_BATCH_BYTES_PER_CORE)))
+    return {"maxBytesPerTrigger": str(per_core * spark.sparkContext.defaultParallelism)}
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks run as threads of its own Java process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waybill import schema
+from waybill.session import batch_limit
 from waybill.sources.topics import MessageDump
 
-_BATCH_BYTES_PER_CORE = 1 << 30
-
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history: one decoded, uncleaned row per status event."""
@@ -30,14 +29,9 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_dump(spark, data_dir).read()
 
 
-def message_stream(spark: SparkSession, data_dir: str, order_matters: bool = False) -> DataFrame:
-    """The raw messages as a stream, in batches sized to the cluster.
-
-    The files may hold any offsets, so a job for which `order_matters` gets them in one batch.
-    """
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    options = {} if order_matters else {"maxBytesPerTrigger": str(batch_bytes)}
-    return message_dump(spark, data_dir).read_stream(**options)
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages as a stream, in batches sized to the cluster but in no fixed order."""
+    return message_dump(spark, data_dir).read_stream(**batch_limit(spark))
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +54,10 @@ def rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "rate_cards", schema.RATE_CARD)
 
 
+def delivery_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promised hours from creation to delivery, in general and for some lanes."""
+    return _read(spark, data_dir, "delivery_promises", schema.PROMISE)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
     return spark.read.schema(declared).parquet(f"{data_dir}/{name}.parquet")

@@ -37,10 +37,23 @@ class Folder:
         names = f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def file_size(self, name: str) -> int | None:
-        """The bytes in an entry; None if it is a folder or is missing."""
-        entry = self._entry(name)
-        return self._storage.getFileStatus(entry).getLen() if self._storage.isFile(entry) else None
+    def size(self, name: str) -> int:
+        """The bytes in an entry and in all that lies under it."""
+        return self._storage.getContentSummary(self._entry(name)).getLength()
+
+    def age_in_name_order(self) -> None:
+        """Date the entries a millisecond apart, in the order of their names."""
+        entries = [self._entry(name) for name in self.names()]
+
+        def times() -> list[int]:
+            return [self._storage.getFileStatus(entry).getModificationTime() for entry in entries]
+
+        newest = max(times(), default=0)
+        wanted = list(range(newest - len(entries) + 1, newest + 1))
+        for entry, millis in zip(entries, wanted, strict=True):
+            self._storage.setTimes(entry, millis, -1)
+        if times() != wanted:
+            raise OSError(f"The storage of {self.path} does not let file times be set")
 
     def is_local(self) -> bool:
         """Whether the folder is reached through the operating system's own file system."""

@@ -3,7 +3,10 @@
 Spark's `overwrite` mode deletes before it writes, and its `append` mode doubles a repeated batch.
 So each write goes to a hidden folder that is then renamed to `<version>-<part>-<batch>`. Replacing
 starts a new version, appending adds a part to the current one, and a batch whose name is already
-there is skipped. Readers take the parts of the highest version.
+in that version is skipped. Readers take the parts of the highest version.
+
+A stream that only appends needs none of this. Spark's own Parquet sink writes its rows to
+`_streamed`, marked with the version that they add to.
 
 Like a streaming checkpoint, a table needs storage with atomic renames and one writer at a time.
 """
@@ -17,31 +20,62 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from waybill.operators.joins import join_null_safe
-from waybill.schema import RESULT_TABLES
+from waybill.schema import LONG, RESULT_TABLES, columns
 from waybill.session import new_folder, no_rows
 from waybill.sources.files import Folder
 
-# Upserts are folded into a new version at this many parts, which bounds the work of a read.
+# At this many parts the newer ones are folded into one, which bounds the work of a read.
 MAX_UPSERT_PARTS = 16
+# A part joins a fold only if it is at most this many times as large as all that came after it.
+_FOLD_RATIO = 2
 
-_COMMIT_NAME = re.compile(r"(\d+)-(\d+)-([\w.-]+)")
+_COMMIT_NAME = re.compile(r"(\d+)-(\d+)(?:from(\d+))?-([\w.-]+)")
+_VERSION = "table_version"
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write. It stands for the parts from `first_part` up to its own."""
 
     version: int
     part: int
+    first_part: int
     batch: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:09d}-{self.part:09d}-{self.batch}"
+        folded = f"from{self.first_part}" if self.first_part < self.part else ""
+        return f"{self.version:09d}-{self.part:09d}{folded}-{self.batch}"
+
+    def hides(self, other: Commit) -> bool:
+        """Whether readers that see this write have no use for `other`."""
+        folded = self.version == other.version and self.first_part <= other.part < self.part
+        return folded or self.version > other.version
+
+
+class _Version:
+    """The `parts` that a reader needs now, and the names of the `batches` that are in them."""
+
+    def __init__(self, commits: Sequence[Commit]):
+        self.number, self.parts, self.batches = 0, [], set()
+        for commit in commits:
+            self.add(commit)
+
+    def add(self, commit: Commit) -> list[Commit]:
+        """Take in the next write, and return the parts that it hides."""
+        if commit.version > self.number:
+            self.number, self.batches = commit.version, set()
+        hidden = []
+        while self.parts and commit.hides(self.parts[-1]):
+            hidden.append(self.parts.pop())
+        self.parts.append(commit)
+        self.batches.add(commit.batch)
+        return hidden
 
 
 class Table:
@@ -63,7 +97,10 @@ class Table:
         self._key = list(key)
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, path)
-        self._written_at: dict[Commit, float] = {}
+        self._streamed = Folder(spark, self._folder.child("_streamed"))
+        self._held: _Version | None = None
+        self._written: set[Commit] = set()
+        self._hidden_at: dict[Commit, float] = {}
 
     def commits(self) -> list[Commit]:
         """Finished writes, oldest first. Anything else in the folder is an error."""
@@ -72,107 +109,141 @@ class Table:
             match = _COMMIT_NAME.fullmatch(name)
             if not match:
                 raise OSError(f"{self._folder.path} is not a result table: it holds {name!r}")
-            commits.append(Commit(int(match[1]), int(match[2]), match[3]))
+            version, part, first_part, batch = match.groups()
+            commits.append(Commit(int(version), int(part), int(first_part or part), batch))
         return commits
 
+    def hold(self) -> None:
+        """Declare this object the only writer from now on, so that it need not list again."""
+        self._held = _Version(self.commits())
+
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self.commits())
+        return bool(self._current().parts or self.read().inputFiles())
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a write under that name has finished."""
-        return any(commit.batch == batch for commit in self.commits())
-
-    def read(self) -> DataFrame:
-        """The rows stored now; later writes do not show. An absent table reads as empty."""
-        parts = self._current_parts()
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        if self._key:
-            return self._newest_per_key([self._scan(part) for part in parts])
-        if self._partition_by:
-            return reduce(DataFrame.union, [self._scan(part) for part in parts])
-        return self._scan(*parts)
+        """Whether the table's contents include a write under that name."""
+        return batch in self._current().batches
 
     def version(self) -> int:
-        """The number of the current version, which appends leave as it is."""
-        commits = self.commits()
-        return commits[-1].version if commits else 0
+        """The number of the current version, which only replacing raises."""
+        return self._current().number
+
+    def edition(self) -> str:
+        """A name that changes when the table's followers must start over, as after a rebuild."""
+        return f"{self.version()}.{len(self._streamed.names())}"
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows stored now; later writes do not show. An absent table reads as empty.
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """The rows of the current version and then those appended to it, as a stream."""
-        parts = self._folder.child(f"{self.version():09d}-*")
-        return self.spark.readStream.schema(self.schema).options(**options).parquet(parts)
+        A condition on key columns can be given as `where`, so that it prunes every part.
+        """
+        current = self._current()
+        parts = [commit.name for commit in current.parts]
+        if self._key or self._partition_by:
+            scans = [self._scan(part) for part in parts]
+        else:
+            scans = [self._scan(*parts)] if parts else []
+            scans += self._streamed_rows(self.spark.read, current.number)
+        if not scans:
+            return no_rows(self.spark, self.schema)
+        return self._combined([scan if where is None else scan.where(where) for scan in scans])
+
+    def read_stream(self, only_streamed: bool = False, **options: str) -> DataFrame:
+        """The rows of the current version and then those added to it, as a stream."""
+        version, reader = self.version(), self.spark.readStream.options(**options)
+        sources = self._streamed_rows(reader, version)
+        if not only_streamed:
+            parts = self._folder.child(f"{version:09d}-*")
+            sources.append(reader.schema(self.schema).parquet(parts))
+        return reduce(DataFrame.union, sources)
+
+    def write_stream(self, stream: DataFrame, series: str) -> DataStreamWriter:
+        """A writer that appends `stream` exactly once. Each checkpoint needs its own `series`."""
+        marked = stream.select(*self.schema.names, F.lit(self.version()).alias(_VERSION))
+        writer = marked.writeStream.format("parquet").partitionBy(_VERSION)
+        return writer.option("path", self._streamed.child(series))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows`, unless `batch` was written before."""
-        self._commit(rows, batch, new_version=False)
+        current = self._current()
+        part = current.parts[-1].part + 1 if current.parts else 0
+        self._commit(rows, current, Commit(current.number, part, part, batch or uuid.uuid4().hex))
 
     def replace(self, rows: DataFrame, batch: str | None = None, store_empty: bool = False) -> None:
         """Make `rows` the whole table. By default an empty result leaves the old contents."""
-        self._commit(rows, batch, new_version=True, store_empty=store_empty)
+        current = self._current()
+        version = current.number + bool(current.parts or self._streamed.names())
+        self._commit(rows, current, Commit(version, 0, 0, batch or uuid.uuid4().hex), store_empty)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Put `rows` in the place of those with the same key, writing only the changes."""
-        if not self._key:
-            raise ValueError(f"{self._folder.path} has no key to upsert by")
-        parts = self._current_parts()
-        if len(parts) < MAX_UPSERT_PARTS:
+        """Put `rows` in the place of those with the same key; without a key, add them.
+
+        Only the changes are written, and now and then the small parts before them. A large part
+        is rewritten when the changes since have grown to half its size.
+        """
+        current = self._current()
+        if len(current.parts) < MAX_UPSERT_PARTS:
             self.append(rows, batch)
-        else:
-            self.replace(self._newest_per_key([*map(self._scan, parts), rows]), batch)
+            return
+        sizes = [self._folder.size(commit.name) for commit in current.parts]
+        small = [n for n, size in enumerate(sizes) if size <= _FOLD_RATIO * sum(sizes[n + 1 :])]
+        folded = current.parts[min([*small, len(sizes) - 2]) :]
+        first, last = folded[0].first_part, folded[-1].part
+        commit = Commit(current.number, last + 1, first, batch or uuid.uuid4().hex)
+        parts = [*(self._scan(each.name) for each in folded), rows.select(self.schema.names)]
+        self._commit(self._combined(parts), current, commit)
 
     def expire_versions(self, grace_seconds: float) -> None:
-        """Remove versions that this object wrote and replaced at least `grace_seconds` ago.
+        """Remove the parts that this object wrote and then hid at least `grace_seconds` ago.
 
-        The grace lets readers finish. Versions from earlier runs are never touched.
+        The grace lets readers finish. Parts from earlier runs are never touched.
         """
         cutoff = time.monotonic() - grace_seconds
-        settled = [commit.version for commit, at in self._written_at.items() if at <= cutoff]
-        oldest_needed = max(settled, default=0)
-        for commit in [commit for commit in self._written_at if commit.version < oldest_needed]:
+        for commit in [commit for commit, at in self._hidden_at.items() if at <= cutoff]:
             self._folder.remove(commit.name)
-            del self._written_at[commit]
+            self._written.remove(commit)
+            del self._hidden_at[commit]
 
-    def _current_parts(self) -> list[str]:
-        commits = self.commits()
-        return [commit.name for commit in commits if commit.version == commits[-1].version]
+    def _current(self) -> _Version:
+        return self._held or _Version(self.commits())
 
     def _scan(self, *folders: str) -> DataFrame:
         paths = map(self._folder.child, folders)
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
 
-    def _newest_per_key(self, parts: list[DataFrame]) -> DataFrame:
-        """Only the later parts are ranked; the large first one is just filtered against them."""
-        base, *later = parts
-        if not later:
-            return base
-        numbered = [
-            part.select(*self.schema.names, F.lit(number).alias("_part"))
-            for number, part in enumerate(later)
+    def _streamed_rows(
+        self, reader: DataFrameReader | DataStreamReader, version: int
+    ) -> list[DataFrame]:
+        marked = StructType([*self.schema, *columns(**{_VERSION: LONG})])
+        return [
+            reader.schema(marked)
+            .parquet(self._streamed.child(series))
+            .where(F.col(_VERSION) == version)
+            .select(self.schema.names)
+            for series in self._streamed.names()
         ]
+
+    def _combined(self, parts: list[DataFrame]) -> DataFrame:
+        """Only the later parts are compared; the large first one is just filtered against them."""
+        base, *later = parts
+        if not (self._key and later):
+            return reduce(DataFrame.union, parts)
+        numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(later)]
         changes = reduce(DataFrame.union, numbered)
-        untouched = join_null_safe(base, changes.select(self._key), self._key, "left_anti")
+        newest = changes.groupBy(self._key).agg(F.max("_part").alias("_part"))
+        untouched = join_null_safe(base, newest.drop("_part"), self._key, "left_anti")
         if len(later) > 1:
-            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("_part")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.union(changes.select(self.schema.names))
+            changes = join_null_safe(changes, newest, [*self._key, "_part"], "left_semi")
+        return untouched.union(changes.drop("_part"))
 
     def _commit(
-        self, rows: DataFrame, batch: str | None, new_version: bool, store_empty: bool = False
+        self, rows: DataFrame, current: _Version, commit: Commit, store_empty: bool = False
     ) -> None:
-        batch = batch or uuid.uuid4().hex
-        commits = self.commits()
-        if any(commit.batch == batch for commit in commits):
+        if commit.batch in current.batches:
             return
-        if not commits:
-            commit = Commit(0, 0, batch)
-        elif new_version:
-            commit = Commit(commits[-1].version + 1, 0, batch)
-        else:
-            commit = Commit(commits[-1].version, commits[-1].part + 1, batch)
         if not _COMMIT_NAME.fullmatch(commit.name):
-            raise ValueError(f"Batch name {batch!r} may hold only letters, digits, '_', '.', '-'")
+            raise ValueError(f"Batch name {commit.batch!r} may hold only letters, digits and _.-")
 
         draft = f"_drafts/{uuid.uuid4().hex}"
         writer = rows.select(self.schema.names).write.partitionBy(self._partition_by)
@@ -181,7 +252,9 @@ class Table:
             # `take` stops at the first file with a row, where `isEmpty` opens them all.
             if store_empty or self._scan(draft).select().take(1):
                 self._folder.rename(draft, commit.name)
-                self._written_at[commit] = time.monotonic()
+                self._written.add(commit)
+                for hidden in self._written.intersection(current.add(commit)):
+                    self._hidden_at[hidden] = time.monotonic()
         finally:
             self._folder.remove(draft)
 

@@ -1,4 +1,7 @@
-"""Message topics. Each gives rows of `msg_offset`, `arrived_at` and `value`."""
+"""Message topics. Each gives rows of `msg_offset`, `arrived_at` and `value`.
+
+Kafka adds `msg_partition`, because its offsets count within a partition.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.schema import MESSAGE
+from waybill.session import batch_limit
 from waybill.sources.files import Folder
 from waybill.sources.tables import Table, Target
 
@@ -17,8 +21,10 @@ DEFAULT_TOPIC = "shipment-events"
 
 Start = Literal["earliest", "latest"]
 
-# Sizes of a file that Spark hardly splits, although one core takes seconds to decode it.
-_BYTES_WORTH_SPREADING = range(1 << 20, 8 << 20)
+# The Kafka header that is the same for a message however often its batch is published.
+IDENTITY_HEADER = "waybill-message"
+
+_COPIES_AT_ONCE = 10_000
 
 
 class Topic(Protocol):
@@ -34,7 +40,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A topic on a Kafka cluster. The session needs Spark's Kafka connector.
 
-    Kafka delivers at least once: publishing a batch again sends its messages again.
+    Kafka delivers at least once, so the messages of a named batch carry an identity. A subscriber
+    remembers these in its saved progress and takes each only once.
     """
 
     def __init__(
@@ -53,18 +60,43 @@ class KafkaTopic:
         options = {
             "subscribe": self.name,
             "startingOffsets": start,
+            "includeHeaders": "true",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
         records = self.spark.readStream.load(format="kafka", **options)
-        return records.select(
-            F.col("offset").alias("msg_offset"), F.col("timestamp").alias("arrived_at"), "value"
+        own = F.filter("headers", lambda header: header["key"] == IDENTITY_HEADER)
+        messages = records.select(
+            F.col("offset").alias("msg_offset"),
+            F.col("timestamp").alias("arrived_at"),
+            "value",
+            F.col("partition").alias("msg_partition"),
+            F.get(own, 0)["value"].alias("identity"),
         )
+        first_copies = messages.where(F.isnotnull("identity")).dropDuplicates(["identity"])
+        return messages.where(F.isnull("identity")).union(first_copies).drop("identity")
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Send the `value` of each row from the executors."""
         values = messages.select(F.col("value").cast("binary"))
-        values.write.save(format="kafka", mode="append", topic=self.name, **self.options)
+        records = _with_identity(values, batch) if batch else values
+        records.write.save(format="kafka", mode="append", topic=self.name, **self.options)
+
+
+def _with_identity(values: DataFrame, batch: str) -> DataFrame:
+    """Add `headers` that name the batch, the value and which of its equal copies this is."""
+    last = F.col("count") - 1
+    firsts = F.sequence(F.lit(0).cast("long"), last, F.lit(_COPIES_AT_ONCE))
+    copies = F.sequence("first", F.least(last, F.col("first") + _COPIES_AT_ONCE - 1))
+    identity = F.concat_ws("/", F.lit(batch), F.md5("value"), "copy").cast("binary")
+    header = F.struct(F.lit(IDENTITY_HEADER).alias("key"), identity.alias("value"))
+    return (
+        values.groupBy("value")
+        .count()
+        .withColumn("first", F.explode(firsts))
+        .withColumn("copy", F.explode(copies))
+        .select("value", F.array(header).alias("headers"))
+    )
 
 
 class MessageDump:
@@ -77,18 +109,13 @@ class MessageDump:
 
     def read(self) -> DataFrame:
         """All messages."""
-        return self._spread(self.spark.read.schema(MESSAGE).parquet(self._folder.child(self._name)))
+        return self.spark.read.schema(MESSAGE).parquet(self._folder.child(self._name))
 
     def read_stream(self, **options: str) -> DataFrame:
         """The messages as a stream, read where they lie."""
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         pattern = self._folder.child("{" + self._name + "}")
-        return self._spread(self.spark.readStream.load(pattern, "parquet", MESSAGE, **options))
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        if (self._folder.file_size(self._name) or 0) in _BYTES_WORTH_SPREADING:
-            return messages.repartition(self.spark.sparkContext.defaultParallelism, "msg_offset")
-        return messages
+        return self.spark.readStream.load(pattern, "parquet", MESSAGE, **options)
 
 
 class FolderTopic:
@@ -108,7 +135,8 @@ class FolderTopic:
         self.spark = spark
         self._table = Table(spark, path, MESSAGE)
         self._backlog = backlog
-        self._options = dict(options or {})
+        limited = {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(options or {})
+        self._options = {**({} if limited else batch_limit(spark)), **(options or {})}
 
     @classmethod
     def inside(cls, target: Target, backlog: MessageDump | None = None) -> FolderTopic:
@@ -126,9 +154,12 @@ class FolderTopic:
         The starting point is noted in the target, so that a restart does not jump over the
         messages that came while the job was down.
         """
-        bookmark = Folder(self.spark, target.progress("first_offset"))
-        first = bookmark.remember(lambda: str(self._next_offset()) if start == "latest" else start)
 
+        def starting_point() -> str:
+            has_backlog = start == "latest" and not self.read().isEmpty()
+            return str(self._next_offset()) if has_backlog else "earliest"
+
+        first = Folder(self.spark, target.progress("first_offset")).remember(starting_point)
         messages = self._table.read_stream(**self._options)
         if self._backlog:
             messages = self._backlog.read_stream(**self._options).union(messages)

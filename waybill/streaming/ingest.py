@@ -14,8 +14,9 @@ from waybill.operators.quality import with_broken_rules
 from waybill.session import cached
 from waybill.sources.tables import Table, Target
 from waybill.streaming.runtime import Output, State, start
-from waybill.streaming.sinks import table_sink
+from waybill.streaming.sinks import IS_NEW, table_sink, with_first_sight
 
+_PARTITION = "msg_partition"
 _CLEAN_EVENT = StructType([schema.MESSAGE["msg_offset"], *schema.EVENT])
 _QUARANTINED = StructType(
     [*schema.MESSAGE, *schema.columns(shipment_id=schema.TEXT, reasons=schema.TEXT)]
@@ -25,19 +26,9 @@ _QUARANTINED = StructType(
 def keep_first_copies(
     stream: DataFrame, target: Target, name: str, every: str | None = None
 ) -> Output:
-    """Append each distinct row of `stream` to the named table when it is first seen.
-
-    `dropDuplicates` would send every copy of a row to one task. An aggregate reduces them before
-    the shuffle, and a row is new if the first and the latest batch that held it are the same one.
-    """
-    batch_time = F.current_timestamp()
-    seen = (
-        stream.withColumn("_batch_time", batch_time)
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
-    table = target.table(name, stream.schema)
-    sink = table_sink(table, lambda rows, batch: table.append(rows.where("_is_new"), batch))
+    """Append each distinct row of `stream` to the named table when it is first seen."""
+    seen, table = with_first_sight(stream), target.table(name, stream.schema)
+    sink = table_sink(table, lambda rows, batch: table.upsert(rows.where(IS_NEW), batch))
     return Output(start(seen, sink, target, name, "update", State.LARGE, every), table)
 
 
@@ -66,12 +57,14 @@ def start_validation(
     judged = checked.withColumn("reasons", F.array_join("broken_rules", ",")).withColumn(
         "value", F.when(~accepted, F.col("value"))
     )
-    clean, quarantine = clean_table(target), quarantine_table(target)
+    keep_clean, keep_apart = (
+        table_sink(table, table.upsert) for table in (clean_table(target), quarantine_table(target))
+    )
 
     def sort_out(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            clean.append(rows.where(accepted), batch)
-            quarantine.append(rows.where(~accepted), batch)
+            keep_clean(rows.where(accepted), batch)
+            keep_apart(rows.where(~accepted), batch)
 
     return start(judged.drop("broken_rules"), sort_out, target, "validation", every=every)
 
@@ -85,21 +78,25 @@ def start_late_events(
     """Keep `late_events`: those too far behind the newest event time at any smaller offset.
 
     A watermark moves only between batches and does not say what it drops. This clock moves with
-    every message, so the result is the same however the offsets are cut into batches.
+    every message, so the result is the same however the offsets are cut into batches. If the
+    messages have a `msg_partition`, each partition has a clock of its own.
     """
-    timed = timed_events(decode_events(messages, keep=["msg_offset"])).select(
-        "msg_offset", "shipment_id", "destination", "event_time"
+    if _PARTITION not in messages.columns:
+        messages = messages.withColumn(_PARTITION, F.lit(0))
+    timed = timed_events(decode_events(messages, keep=[_PARTITION, "msg_offset"])).select(
+        _PARTITION, "msg_offset", "shipment_id", "destination", "event_time"
     )
     late = target.table("late_events", timed.withColumn("seconds_behind", F.lit(0.0)).schema)
-    clock = target.table("stream_clock", schema.columns(event_time=schema.INSTANT))
+    clocks = target.table("stream_clock", timed.select(_PARTITION, "event_time").schema)
+    keep_late = table_sink(late, late.upsert)
 
     def divert(rows: DataFrame, batch: str) -> None:
-        earlier = clock.read()
+        earlier = clocks.read()
         with cached(rows):
-            earlier_clock = earlier.agg(F.max("event_time")).scalar()
-            late.append(late_events(rows, earlier_clock, allowed_seconds), batch)
-            # The clock is written last, so a batch that runs again is judged by the same one.
-            times = rows.select("event_time").union(earlier)
-            clock.replace(times.agg(F.max("event_time").alias("event_time")), batch)
+            keep_late(late_events(rows, earlier, [_PARTITION], allowed_seconds), batch)
+            # The clocks are written last, so a batch that runs again is judged by the same ones.
+            times = rows.select(earlier.columns).union(earlier).groupBy(_PARTITION)
+            clocks.replace(times.agg(F.max("event_time").alias("event_time")), batch)
 
-    return Output(start(timed, table_sink(clock, divert), target, "late_events", every=every), late)
+    sink = table_sink(clocks, divert)
+    return Output(start(timed, sink, target, "late_events", every=every), late)

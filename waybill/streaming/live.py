@@ -8,17 +8,28 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.operators import metrics
 from waybill.operators.events import decode_events
+from waybill.session import batch_limit
+from waybill.sources.mirror import MirroredTarget
 from waybill.sources.tables import Target
-from waybill.streaming.runtime import Output, State, stop, wait_for
-from waybill.streaming.sinks import keep_appended, keep_replaced
+from waybill.streaming.interrupt import Interrupt
+from waybill.streaming.runtime import Output, State, is_first_batch, start, stop, wait_for
+from waybill.streaming.sinks import (
+    IS_NEW,
+    keep_appended,
+    keep_replaced,
+    table_sink,
+    with_first_sight,
+)
 
 DEFAULT_LATENESS = "10 seconds"
 
@@ -71,59 +82,99 @@ def start_summary(
 
     every = settings.totals_every
     if name == "vehicle_metrics":
-        # Counting per vehicle reduces a pooled number before the shuffle; deduplicating does not.
-        counts = metrics.vehicle_counts(events)
-        return keep_replaced(
-            counts, target, name, State.LARGE, every, finish=metrics.fleet_size, progress=progress
-        )
+        return _keep_vehicle_count(events, target, every, progress or name)
     totals = metrics.SUMMARY_TABLES[name](events)
     return keep_replaced(totals, target, name, State.SMALL, every, progress=progress)
 
 
 def run_live(
-    messages: DataFrame, target: Target, timeout: float | None = None, settings: LiveSettings = LIVE
+    messages: DataFrame,
+    target: Target,
+    timeout: float | None = None,
+    settings: LiveSettings = LIVE,
+    interrupt: Interrupt | None = None,
 ) -> None:
-    """Keep all seven tables current, for `timeout` seconds or until a query fails.
+    """Keep all seven tables current: for `timeout` seconds, until Ctrl-C or until a query fails.
 
-    When the time is up the summaries catch up with the log, so the tables agree with each other.
+    Unless one failed, the summaries then catch up with the log, so that the tables agree.
     """
     deadline = math.inf if timeout is None else time.monotonic() + timeout
-    log = start_log(decode_events(messages), target, settings)
-    _follow_log(target, settings, alongside=[log.query], deadline=deadline)
-    _catch_up(target, settings)
+    with interrupt or Interrupt() as interrupt:
+        log = start_log(decode_events(messages), target, settings)
+        followers = chain(_start_summaries(target, settings), _start_mirrors(target, settings))
+        _run(chain([log.query], followers), deadline, interrupt)
+        _catch_up(target, settings.until_drained())
 
 
 def run_until_drained(messages: DataFrame, target: Target, settings: LiveSettings = LIVE) -> None:
     """Bring all seven tables up to date with the messages that are there now, and return."""
     wait_for([start_log(decode_events(messages), target, settings.until_drained()).query])
-    _catch_up(target, settings)
+    _catch_up(target, settings.until_drained())
+
+
+def _keep_vehicle_count(
+    events: DataFrame, target: Target, every: str | None, progress: str
+) -> Output:
+    """Add the vehicles that a batch is the first to name, so that the others cost it nothing."""
+    table = target.table("vehicle_metrics")
+
+    def add_new(seen: DataFrame, batch: str) -> None:
+        counts = metrics.fleet_size(seen.where(IS_NEW))
+        if not is_first_batch(batch):
+            counts = counts.union(table.read())
+        table.replace(counts.agg(F.sum("unique_vehicles").alias("unique_vehicles")), batch)
+
+    vehicles, sink = with_first_sight(events.select("vehicle_id")), table_sink(table, add_new)
+    return Output(start(vehicles, sink, target, progress, "update", State.LARGE, every), table)
 
 
 def _catch_up(target: Target, settings: LiveSettings) -> None:
     log = target.table("shipments")
     if log.exists():
-        _follow_log(target, settings.until_drained())
+        _run(_start_summaries(target, settings))
+        _run(_start_mirrors(target, settings))
         return
     # Without input no batch runs, yet the totals of no events are a result too.
     for name in ("kpis", "vehicle_metrics"):
         target.table(name).replace(metrics.SUMMARY_TABLES[name](log.read()), "no-events")
 
 
-def _follow_log(
-    target: Target,
-    settings: LiveSettings,
-    alongside: Sequence[StreamingQuery] = (),
+def _start_summaries(target: Target, settings: LiveSettings) -> Iterator[StreamingQuery]:
+    log = target.table("shipments")
+    events, edition = log.read_stream(**batch_limit(target.spark)), log.edition()
+    # The windows take longest, so they go first.
+    for name in reversed(metrics.SUMMARY_TABLES):
+        # A rebuilt log is a new edition, and the summaries then count it from its start.
+        yield start_summary(name, events, target, settings, f"{name}.of_log_{edition}").query
+
+
+def _start_mirrors(target: Target, settings: LiveSettings) -> Iterator[StreamingQuery]:
+    """Pass on to the target's database, if it has one, the rows that the Parquet sinks append."""
+
+    def mirror(name: str) -> StreamingQuery:
+        table = target.table(name)
+        return start(
+            table.read_stream(only_streamed=True, **batch_limit(target.spark)),
+            lambda rows, batch: target.database.append(rows, name, batch),
+            target,
+            f"{name}.mirror_{table.edition()}",
+            every=settings.log_every,
+        )
+
+    if isinstance(target, MirroredTarget):
+        yield mirror("shipments")
+        if settings.lateness:
+            yield mirror("windowed_metrics")
+
+
+def _run(
+    starting: Iterable[StreamingQuery],
     deadline: float = math.inf,
+    interrupt: Interrupt | None = None,
 ) -> None:
-    queries = list(alongside)
+    queries = []
     try:
-        log = target.table("shipments")
-        events = log.read_stream()
-        # The windows take longest, so they go first.
-        for name in reversed(metrics.SUMMARY_TABLES):
-            # A rebuilt log has a new version, and the summaries then count it from its start.
-            progress = f"{name}.of_log_{log.version()}"
-            queries.append(start_summary(name, events, target, settings, progress).query)
-        wait_for(queries, deadline)
+        queries.extend(starting)
+        wait_for(queries, deadline, interrupt)
     finally:
         stop(queries)

@@ -6,18 +6,23 @@ import math
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from waybill.session import SHUFFLE_PARTITIONS, runs_in_one_process, shuffle_partitions
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from waybill.session import (
+    SHUFFLE_PARTITIONS,
+    runs_in_one_process,
+    session_settings,
+    shuffle_partitions,
+)
 from waybill.sources.files import Folder
 from waybill.sources.tables import Table, Target
+from waybill.streaming.interrupt import Interrupt
 
 # Takes the rows of a micro-batch and a name for it that stays the same if it is run again.
 Sink = Callable[[DataFrame, str], None]
@@ -47,6 +52,7 @@ _settings_lock = threading.Lock()
 class State(Enum):
     """How much a query remembers, which decides where it is kept. The first run fixes this."""
 
+    # Nothing but what its topic remembers, which goes to RocksDB.
     NONE = auto()
     # A row per city, status or hour: in memory, on an eighth of the partitions.
     SMALL = auto()
@@ -55,15 +61,16 @@ class State(Enum):
 
 
 class Output(NamedTuple):
-    """A running query and the table that it keeps."""
+    """A running query, the table that it keeps, and the `view` of it that is its result."""
 
     query: StreamingQuery
     table: Table
+    view: Callable[[DataFrame], DataFrame] | None = None
 
     def drained(self) -> DataFrame:
-        """Wait for the query to end, and read the table."""
+        """Wait for the query to end, and read its result."""
         wait_for([self.query])
-        return self.table.read()
+        return self.view(self.table.read()) if self.view else self.table.read()
 
 
 def start(
@@ -76,32 +83,52 @@ def start(
     every: str | None = None,
 ) -> StreamingQuery:
     """Start writing `stream` to `sink`, with progress saved in the target under `name`."""
-    spark = stream.sparkSession
-    # Batch numbers begin again with new progress, so each progress folder has its own series.
-    series = Folder(spark, f"{target.progress(name)}/series").remember(lambda: uuid.uuid4().hex)
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: sink(rows, f"{series}.{number}"))
-        .option("checkpointLocation", target.progress(name))
+    series = series_of(target, name)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(
+        lambda rows, number: sink(rows, f"{series}.{number}")
     )
+    return launch(writer, target, name, state, every)
+
+
+def launch(
+    writer: DataStreamWriter, target: Target, name: str, state: State, every: str | None
+) -> StreamingQuery:
+    """Start a writer that has its sink, with progress saved in the target under `name`."""
+    writer = writer.option("checkpointLocation", target.progress(name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _settings_lock, _settings(spark, _query_settings(spark, target, state)):
+    # A query copies the session's settings as it starts, so they are put back right after.
+    with _settings_lock, session_settings(target.spark, _query_settings(target, state)):
         return writer.start()
 
 
+def series_of(target: Target, name: str, before_first: Callable[[], None] = lambda: None) -> str:
+    """A name for the batches of one progress folder, whose numbers begin again in a new one."""
+
+    def begin() -> str:
+        before_first()
+        return uuid.uuid4().hex
+
+    return Folder(target.spark, f"{target.progress(name)}/series").remember(begin)
+
+
 def is_first_batch(batch: str) -> bool:
     """Whether a sink's batch is the first since its query's progress began."""
     return batch.endswith(".0")
 
 
-def wait_for(queries: Sequence[StreamingQuery], deadline: float = math.inf) -> None:
+def wait_for(
+    queries: Sequence[StreamingQuery],
+    deadline: float = math.inf,
+    interrupt: Interrupt | None = None,
+) -> None:
     """Wait until all queries have ended, one has failed, or `time.monotonic` reaches `deadline`.
 
-    All of them are stopped afterwards, and a failure is raised.
+    An `interrupt` ends the wait too. All queries are stopped afterwards, and a failure is raised.
     """
     try:
         while (
             time.monotonic() < deadline
+            and not (interrupt and interrupt.requested)
             and any(query.isActive for query in queries)
             and not any(query.exception() for query in queries)
         ):
@@ -140,7 +167,8 @@ def _last_report(query: StreamingQuery) -> str | None:
     return progress and progress.timestamp
 
 
-def _query_settings(spark: SparkSession, target: Target, state: State) -> dict[str, str]:
+def _query_settings(target: Target, state: State) -> dict[str, str]:
+    spark = target.spark
     settings = dict(_MOUNTED_STORAGE_SETTINGS) if Folder(spark, target.path).is_local() else {}
     partitions = shuffle_partitions(spark)
     if runs_in_one_process(spark):
@@ -148,22 +176,6 @@ def _query_settings(spark: SparkSession, target: Target, state: State) -> dict[s
         partitions = min(partitions, 2 * spark.sparkContext.defaultParallelism)
     if state is State.SMALL:
         settings[SHUFFLE_PARTITIONS] = str(max(2, partitions // 8))
-    elif state is State.LARGE:
+    else:
         settings |= {SHUFFLE_PARTITIONS: str(partitions), **_ROCKSDB_SETTINGS}
     return settings
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are put back right after."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

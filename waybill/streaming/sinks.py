@@ -1,6 +1,7 @@
 """The three ways to keep a table from a stream, each paired with the output mode that it needs.
 
-A batch that runs again after a failure is recognised by its name and written only once.
+A batch that runs again after a failure is written only once: Spark's Parquet sink sees to that
+when appending, and otherwise the table knows the batch by its name.
 """
 
 from __future__ import annotations
@@ -8,17 +9,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.session import no_rows
 from waybill.sources.tables import Table, Target
-from waybill.streaming.runtime import Output, Sink, State, is_first_batch, start
+from waybill.streaming.runtime import Output, Sink, State, launch, series_of, start
 
 # How long a replaced version stays for the readers that have opened it.
 READER_GRACE_SECONDS = 600
 
+IS_NEW = "_is_new"
+
 
 def table_sink(table: Table, write: Sink) -> Sink:
     """A sink that calls `write` unless `table` has the batch, and clears out old versions."""
+    table.hold()
 
     def sink(rows: DataFrame, batch: str) -> None:
         if table.has_batch(batch):
@@ -31,6 +37,19 @@ def table_sink(table: Table, write: Sink) -> Sink:
     return sink
 
 
+def with_first_sight(stream: DataFrame) -> DataFrame:
+    """For update mode: the distinct rows of each batch, `IS_NEW` if no earlier batch had them.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate reduces them before
+    the shuffle, and a row is new if the first and the latest batch that held it are the same one.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias(IS_NEW))
+    )
+
+
 def keep_appended(
     stream: DataFrame,
     target: Target,
@@ -44,16 +63,14 @@ def keep_appended(
 
     With `afresh`, a query that has no progress yet drops the table's earlier contents.
     """
-    table = target.table(name, stream.schema)
+    table, progress = target.table(name, stream.schema), progress or name
 
-    def write(rows: DataFrame, batch: str) -> None:
-        if afresh and is_first_batch(batch):
-            table.replace(rows, batch, store_empty=table.exists())
-        else:
-            table.append(rows, batch)
+    def clear() -> None:
+        if afresh and table.exists():
+            table.replace(no_rows(target.spark, table.schema), store_empty=True)
 
-    sink = table_sink(table, write)
-    return Output(start(stream, sink, target, progress or name, "append", state, every), table)
+    writer = table.write_stream(stream, series_of(target, progress, before_first=clear))
+    return Output(launch(writer, target, progress, state, every), table)
 
 
 def keep_replaced(

@@ -6,36 +6,93 @@ order in which events arrive makes no difference.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from waybill.functions import clock, measures
 from waybill.functions.stages import CREATED, DELIVERED, reached_at
 from waybill.functions.tariff import HIGH
 from waybill.operators.events import decode_events, having_values, timed_events
-from waybill.operators.lifecycle import current_status_counts, shipment_state
-from waybill.sources.tables import Table, Target
-from waybill.streaming.ingest import keep_first_copies
+from waybill.operators.joins import join_spread
+from waybill.operators.lifecycle import current_status_counts, shipment_state, shipments
+from waybill.schema import DOUBLE, INSTANT, TEXT, columns
+from waybill.session import cached, shuffle_partitions
+from waybill.sources.files import Folder
+from waybill.sources.tables import Target
 from waybill.streaming.runtime import Output, State, start
-from waybill.streaming.sinks import READER_GRACE_SECONDS, keep_appended, keep_upserted, table_sink
+from waybill.streaming.sinks import IS_NEW, keep_upserted, table_sink, with_first_sight
 
 # Ids get reused, so a piece of freight is known by these fields together.
 FREIGHT = ("shipment_id", "origin", "weight")
 
 SESSION_GAP_SECONDS = 30 * clock.MINUTE
 
+_ALERT = columns(
+    shipment_id=TEXT,
+    created_at=INSTANT,
+    deadline=INSTANT,
+    delivered_at=INSTANT,
+    withdrawn=BooleanType(),
+)
+_DELIVERY = columns(
+    shipment_id=TEXT,
+    origin=TEXT,
+    weight=DOUBLE,
+    created_at=INSTANT,
+    delivered_at=INSTANT,
+    hours=DOUBLE,
+)
+_PARTITIONS_PER_BUCKET = 16
+
 
 def start_shipment_state(messages: DataFrame, target: Target, every: str | None = None) -> Output:
     """Keep `shipment_state`: one current row per shipment, rewritten only when it changes."""
-    return keep_upserted(_state(messages), target, "shipment_state", ["shipment_id"], every=every)
+    state = shipment_state(decode_events(messages, keep=["msg_offset"]), arrival="msg_offset")
+    return keep_upserted(state, target, "shipment_state", ["shipment_id"], every=every)
 
 
 def start_current_status(messages: DataFrame, target: Target, every: str | None = None) -> Output:
-    """Keep `current_status`: shipments per destination and the status that they have now."""
-    standing = _state(messages).select("shipment_id", "destination", "status", "revenue")
-    return _keep_view(standing, current_status_counts, target, "current_status", every)
+    """Keep `current_status`: shipments per destination and the status that they have now.
+
+    Shipments are stored in buckets by the day on which their first message arrived, and by hash
+    within it. Each bucket has its own counts, and a batch recounts only the buckets that it
+    touches, so the days whose shipments have fallen silent cost nothing.
+    """
+    layout = Folder(target.spark, target.progress("current_status_buckets"))
+    per_day = int(
+        layout.remember(lambda: str(shuffle_partitions(target.spark) // _PARTITIONS_PER_BUCKET + 1))
+    )
+    events = decode_events(messages, keep=["msg_offset", "arrived_at"]).withColumns(
+        {
+            "batch_time": F.current_timestamp(),
+            "day": measures.or_zero(clock.period_number("arrived_at", clock.DAY)),
+        }
+    )
+    # No later batch can change the least batch time, so a shipment never leaves its bucket.
+    first_day = F.min(F.struct("batch_time", "day"))["day"]
+    bucket = (first_day * per_day + F.pmod(F.hash("shipment_id"), F.lit(per_day))).alias("bucket")
+    fields = ["destination", "status", "revenue"]
+    standing = shipments(events, fields, bucket, arrival="msg_offset").drop("last_time")
+
+    key = ["bucket", "shipment_id"]
+    base = target.table("status_by_shipment", standing.schema, key, partition_by=["bucket"])
+    counted = current_status_counts(base.read(), "bucket")
+    counts = target.table("status_by_bucket", counted.schema, key=["bucket"])
+    table = target.table("current_status", counted.drop("bucket").schema)
+    keep_base, keep_counts = table_sink(base, base.upsert), table_sink(counts, counts.upsert)
+
+    def refresh(changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            touched = _among("bucket", changed)
+            keep_base(changed.repartition("bucket"), batch)
+        keep_counts(current_status_counts(base.read(where=touched), "bucket"), batch)
+        groups = counts.read().groupBy("destination", "status")
+        table.replace(groups.agg(*measures.sums("shipments", "revenue")), batch, store_empty=True)
+
+    sink = table_sink(table, refresh)
+    query = start(standing, sink, target, "current_status", "update", State.LARGE, every)
+    return Output(query, table)
 
 
 def start_overdue_alerts(
@@ -48,7 +105,9 @@ def start_overdue_alerts(
     """Keep `overdue_shipments`: those of that priority not delivered within `allowed_hours`.
 
     Deadlines are checked against the newest event time of any message, so a shipment that falls
-    silent is reported too. A timely delivery that arrives late withdraws the alert.
+    silent is reported too. A timely delivery that arrives late marks the alert as `withdrawn`,
+    which takes it off the result. A batch looks only at the shipments that it changes and at those
+    whose deadline is still ahead.
     """
     starts = (F.col("status") == CREATED) & (F.col("priority") == priority)
     # All other events fall into one group without an id, where they only move the clock.
@@ -63,51 +122,61 @@ def start_overdue_alerts(
         )
     )
 
-    def overdue(stored: DataFrame) -> DataFrame:
-        now, deadline = stored.agg(F.max("last_time")).scalar(), F.col("deadline")
-        return (
-            having_values(stored, "shipment_id", "created_at")
-            .withColumn("deadline", clock.plus_seconds("created_at", allowed_hours * clock.HOUR))
-            .where(deadline < now)
-            .where(F.isnull("delivered_at") | (F.col("delivered_at") > deadline))
-            .select("shipment_id", "created_at", "deadline", "delivered_at")
-        )
-
-    return _keep_view(watched, overdue, target, "overdue_shipments", every)
-
+    alerts = target.table("overdue_shipments", _ALERT, key=["shipment_id"])
+    # Besides the shipments that may yet fall due, it has one row without id that holds the clock.
+    waiting = target.table("awaited_shipments", watched.schema)
+    keep_alerts = table_sink(alerts, alerts.upsert)
+    deadline = clock.plus_seconds("created_at", allowed_hours * clock.HOUR)
+    in_time = F.coalesce(F.col("delivered_at") <= deadline, F.lit(False))
 
-def start_journey_ends(messages: DataFrame, target: Target, every: str | None = None) -> Output:
-    """Keep `journey_ends`: each distinct creation and delivery, for `start_delivery_matching`."""
-    events = decode_events(messages).where(F.col("status").isin(CREATED, DELIVERED))
-    ends = timed_events(having_values(events, *FREIGHT)).select(*FREIGHT, "status", "event_time")
-    return keep_first_copies(ends, target, "journey_ends", every)
+    def refresh(changed: DataFrame, batch: str) -> None:
+        earlier = waiting.read()
+        with cached(changed):
+            newest = changed.union(earlier).agg(F.max("last_time").alias("last_time"))
+            before, now = _newest_time(earlier), _newest_time(newest)
+            known = changed.union(earlier.join(changed, "shipment_id", "left_anti"))
+            current = having_values(known, "shipment_id", "created_at")
+            # Only a shipment that was due before this batch can have an alert to withdraw.
+            due = current.where(deadline < F.when(in_time, before).otherwise(now))
+            keep_alerts(due.withColumns({"deadline": deadline, "withdrawn": in_time}), batch)
+            awaited = current.where((deadline >= now) & ~in_time)
+            waiting.replace(awaited.unionByName(newest, allowMissingColumns=True), batch)
+
+    sink = table_sink(waiting, refresh)
+    query = start(watched, sink, target, "overdue_shipments", "update", State.LARGE, every)
+    return Output(query, alerts, lambda stored: stored.where("NOT withdrawn").drop("withdrawn"))
 
 
 def start_delivery_matching(
-    journey_ends: Table, target: Target, max_hours: int = 168, every: str | None = None
+    messages: DataFrame, target: Target, max_hours: int = 168, every: str | None = None
 ) -> Output:
     """Keep `deliveries`: each delivery with every creation of its freight up to `max_hours` before.
 
-    Either event may come first, however late, so the join has no watermark. It joins on periods
-    of `max_hours` as well, which keeps a long-lived key from comparing its whole history.
+    Either event may come first, however late, so every distinct one is kept in `journey_ends`, in
+    periods of `max_hours`. A batch joins its new ends with each other and with the neighbouring
+    periods there. Unlike a join of two streams, this can spread a dominant freight over tasks.
     """
-    ends, reach = journey_ends.read_stream(), max_hours * clock.HOUR
-    period = clock.period_number("event_time", reach)
-    created = ends.where(F.col("status") == CREATED).select(
-        *FREIGHT,
-        F.explode(F.array(period, period + 1)).alias("period"),
-        F.col("event_time").alias("created_at"),
-    )
-    delivered = ends.where(F.col("status") == DELIVERED).select(
-        *FREIGHT, period.alias("period"), F.col("event_time").alias("delivered_at")
-    )
-    matches = (
-        created.join(delivered, [*FREIGHT, "period"])
-        .where(clock.micros_between("created_at", "delivered_at").between(0, reach * clock.MICROS))
-        .withColumn("hours", clock.hours_between("created_at", "delivered_at"))
-        .drop("period")
+    reach = max_hours * clock.HOUR
+    events = decode_events(messages).where(F.col("status").isin(CREATED, DELIVERED))
+    ends = timed_events(having_values(events, *FREIGHT)).select(
+        *FREIGHT, "status", "event_time", clock.period_number("event_time", reach).alias("period")
     )
-    return keep_appended(matches, target, "deliveries", State.LARGE, every)
+    stored = target.table("journey_ends", ends.schema, partition_by=["period"])
+    table = target.table("deliveries", _DELIVERY)
+    keep_matches = table_sink(table, table.upsert)
+
+    def match(seen: DataFrame, batch: str) -> None:
+        with cached(seen.where(IS_NEW).drop(IS_NEW)) as new:
+            period = F.col("period")
+            nearby = new.select(F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+            old = stored.read(where=_among("period", nearby))
+            pairs = _matches(new, new.union(old), reach).union(_matches(old, new, reach))
+            keep_matches(pairs, batch)
+            stored.upsert(new, batch)
+
+    sink = table_sink(stored, match)
+    query = start(with_first_sight(ends), sink, target, "deliveries", "update", State.LARGE, every)
+    return Output(query, table)
 
 
 def start_vehicle_activity(
@@ -152,25 +221,28 @@ def vehicle_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     )
 
 
-def _state(messages: DataFrame) -> DataFrame:
-    return shipment_state(decode_events(messages, keep=["msg_offset"]), arrival="msg_offset")
+def _matches(creations: DataFrame, deliveries: DataFrame, reach: int) -> DataFrame:
+    period = F.col("period")
+    created = creations.where(F.col("status") == CREATED).select(
+        *FREIGHT,
+        F.explode(F.array(period, period + 1)).alias("period"),
+        F.col("event_time").alias("created_at"),
+    )
+    delivered = deliveries.where(F.col("status") == DELIVERED).select(
+        *FREIGHT, period, F.col("event_time").alias("delivered_at")
+    )
+    return (
+        join_spread(created, delivered, [*FREIGHT, "period"], spread_by="created_at")
+        .where(clock.micros_between("created_at", "delivered_at").between(0, reach * clock.MICROS))
+        .withColumn("hours", clock.hours_between("created_at", "delivered_at"))
+    )
 
 
-def _keep_view(
-    per_shipment: DataFrame,
-    view: Callable[[DataFrame], DataFrame],
-    target: Target,
-    name: str,
-    every: str | None,
-) -> Output:
-    """Upsert changed shipments into a base table, then replace table `name` with `view` of it."""
-    base = target.table(f"{name}_base", per_shipment.schema, key=["shipment_id"])
-    table = target.table(name, view(base.read()).schema)
-    upsert = table_sink(base, base.upsert)
+def _among(name: str, rows: DataFrame) -> Column:
+    """Whether a partition column has a value that occurs in `rows`. The calendar bounds these."""
+    return F.col(name).isin([value for (value,) in rows.select(name).distinct().collect()])
 
-    def refresh(changed: DataFrame, batch: str) -> None:
-        upsert(changed, batch)
-        table.replace(view(base.read()), batch, store_empty=True)
-        table.expire_versions(READER_GRACE_SECONDS)
 
-    return Output(start(per_shipment, refresh, target, name, "update", State.LARGE, every), table)
+def _newest_time(rows: DataFrame) -> Column:
+    micros = rows.agg(F.unix_micros(F.max("last_time"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
