@@ -72,10 +72,13 @@ def with_statistics(documents: DataFrame) -> DataFrame:
     lines with a word that equal an earlier line, and `n_repeat_words` the words in 3-word windows
     that occur more than once.
     """
-    text = valid_text()
+    # Under their positions, the caller's columns cannot clash with the working ones.
+    names = documents.drop("statistics").columns
+    own = [f"_{position}" for position in range(len(names))]
+    text = valid_text(own[names.index("text")])
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     parts = _once(
-        documents.select(F.struct("*").alias("row"), "text"),
+        documents.drop("statistics").toDF(*own),
         {"words": F.regexp_extract_all(text, F.lit(_WORD), 0), "lines": lines},
     )
     parts = _once(
@@ -111,8 +114,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         (F.col(part) / F.greatest(whole, F.lit(1))).alias(name)
         for name, (part, whole) in ratios.items()
     ]
-    row = F.col("row").withField("statistics", F.struct(*statistics))
-    return counts.select(row.alias("row")).select("row.*")
+    return counts.select(*own, F.struct(*statistics)).toDF(*names, "statistics")
 
 
 def _base_failed(statistics: Column) -> Column:
