@@ -29,7 +29,8 @@ def test_base_counts_match_plain_python_among_odd_rows(spark):
     chance = random.Random(0)
     pieces = ["a ", "b ", "A ", "\n", "a b\n", "#|", "\x0b", "\xa0", "\U0001f600 ", " \r\n"]
     rows = [(n, "".join(chance.choices(pieces, k=n))) for n in range(150)]
-    rows += [(200, prose(1, 49)), (201, prose(1, 50)), (202, prose(2, 100_000)), (203, "x " * 90_000)]
+    rows += [(200, prose(1, 49)), (201, prose(1, 50))]
+    rows += [(202, prose(2, 100_000)), (203, "x " * 90_000)]
     rows += [(204 + n, f"{prose(3, 15)} {prose(4, 30 - n)} {prose(3, 15)}") for n in range(2)]
     documents = corpus(spark, rows + ODD_ROWS, ["words", "row", "kept", "statistics"])
     judged = judge_quality(documents, DecisionList())

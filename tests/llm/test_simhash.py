@@ -76,7 +76,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 def test_the_trie_connects_what_all_pairs_do(scattered_spark, distance, max_pair_size):
     chance = random.Random(distance)
     centres = [chance.getrandbits(64) for _ in range(40)] + [ALL_BITS] * 40
-    flips = [sum(1 << b for b in chance.sample(range(64), chance.randint(0, 6))) for _ in range(600)]
+    flips = [sum(1 << bit for bit in chance.sample(range(64), n % 7)) for n in range(600)]
     prints = {(chance.choice(centres) ^ flip) - 2**63 for flip in flips}
     points = scattered_spark.createDataFrame([(p, p) for p in prints], "id long, fingerprint long")
     links = hamming_links(points.coalesce(2).cache(), distance, max_pair_size).collect()

@@ -26,8 +26,8 @@ def byte_pairs(vocabulary_file):
 
 @pytest.fixture(scope="module")
 def library_counts(vocabulary_file):
-    encode = Tokenizer.from_file(vocabulary_file).encode_batch_fast
-    return lambda texts: [len(e) for e in encode([t or "" for t in texts], add_special_tokens=False)]
+    encode = Tokenizer.from_file(vocabulary_file).encode
+    return lambda texts: [len(encode(text or "", add_special_tokens=False)) for text in texts]
 
 
 @settings(deadline=None, database=None)

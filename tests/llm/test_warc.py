@@ -58,7 +58,8 @@ def test_derivatives_are_linked_and_carry_the_source_headers(spark):
         assert int(record.get("Content-Length")) == len(record.body)
     facts = json.loads(metadata.body)
     assert conversion.body.decode() == TEXT
-    assert facts["conversion_id"] == conversion.get("WARC-Record-ID") != metadata.get("WARC-Record-ID")
+    assert facts["conversion_id"] == conversion.get("WARC-Record-ID")
+    assert facts["conversion_id"] != metadata.get("WARC-Record-ID")
     assert list(map(tuple, facts["warc_headers"])) == Message.parse(source).fields
     assert facts["http_headers"] == [["Set-Cookie", "a"], ["Set-Cookie", "b, c"]]
     assert (facts["title"], facts["links"]) == ("A & B", ["/x?a&b"])
@@ -68,20 +69,22 @@ def test_derivatives_are_linked_and_carry_the_source_headers(spark):
 def test_odd_records_have_defined_results(spark):
     packed = gzip.compress(b"<p>packed")
     chunked = b"3\r\n%s\r\n%x;x\r\n%s\r\n0\r\n\r\n" % (packed[:3], len(packed) - 3, packed[3:])
+    all_wrong = "wrong length, wrong block digest, wrong payload digest"
     cases = [
         (response(b""), "", None),
         (response(b""), "", None),
         (response(b"<p>long</p>" * 200_000), "\n".join(["long"] * 200_000), None),
         (response(b"caf\xe9 <b>", "Content-Type: text/plain; charset=latin-1"), "café <b>", None),
-        (response(b"<meta charset=nonsense>\xff"), "�", None),
+        (response(b"<meta charset=nonsense>\xff"), "\ufffd", None),
         (response(chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"), "packed", None),
         (response(b"junk", "Content-Encoding: gzip"), None, "body cannot be unpacked"),
         (response(b"\x89PNG", "Content-Type: image/png"), None, None),
-        (response(b"cut off")[:-4], "cut", "wrong length, wrong block digest, wrong payload digest"),
+        (response(b"cut off")[:-4], "cut", all_wrong),
         *[(value, None, "not a WARC record") for value in (None, b"", b"\xff\xfe")],
     ]
     rows = derived(spark, [case[0] for case in cases] + [response(b"", kind="request")]).collect()
-    texts = {r.n: Message.parse(r.record).body.decode() for r in rows if r.warc_type == "conversion"}
+    conversions = [row for row in rows if row.warc_type == "conversion"]
+    texts = {row.n: Message.parse(row.record).body.decode() for row in conversions}
     firsts = [row for row in rows if row.warc_type != "conversion"]
     assert [(texts.get(row.n), row.problem) for row in firsts] == [case[1:] for case in cases]
     assert rows[0].record == rows[2].record
@@ -94,7 +97,8 @@ def test_written_archives_read_back_exactly(spark, tmp_path, compression):
     records = derived(spark, [response(PAGE.encode()), inner, None, response(b"")])
     write_warc(records, str(tmp_path / "out"), compression)
     written = sorted(row.record for row in records.collect() if row.record)
-    assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == written
+    read = read_warc(spark, str(tmp_path / "out"))
+    assert sorted(row.record for row in read.collect()) == written
 
 
 def test_a_damaged_archive_keeps_its_whole_records(spark, tmp_path):

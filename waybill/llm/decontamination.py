@@ -33,7 +33,7 @@ _SEED_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """An overlap is `window` consecutive words of an item, at most `substitutions` of them replaced.
+    """An overlap is a run of `window` words of an item, at most `substitutions` replaced.
 
     A shorter item must occur whole and unchanged. One with fewer than `min_words` cannot be told
     from chance and is ignored. Case, punctuation and spacing never matter.

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 # A comment, an element whose content is not markup, or any other tag. Unclosed ones run to the end.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|template|noscript)\b[^>]*+>?(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)
+      | <(?P<raw>script|style|title|template|noscript)\b[^>]*+>?
+        (?P<content>.*?)(?:</(?P=raw)\s*>|\Z)
       | <(?P<name>[!?/]?[a-z][^\s/>]*+)(?P<attributes>(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+)>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
@@ -53,4 +54,4 @@ def _plain(parts: list[str]) -> str:
 
 def _unescape(text: str) -> str:
     # Python refuses to read numbers of thousands of digits, none of which is a character.
-    return html.unescape(re.sub(r"&#[0-9]{99,};?", "�", text)) if "&" in text else text
+    return html.unescape(re.sub(r"&#[0-9]{99,};?", "\ufffd", text)) if "&" in text else text

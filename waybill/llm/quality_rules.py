@@ -50,7 +50,7 @@ def learn_quality_rules(
 
 
 def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add `statistics`, `base_failed`, the learned `rule` that rejects the text, if any, and `kept`.
+    """Add `statistics`, `base_failed`, the learned `rule` that rejects a text, and `kept`.
 
     The base rules reject texts of fewer than 50 words, so also null and empty ones, and texts
     with more than half of their words in repeated 3-word windows. Every row is judged on its own,

@@ -123,7 +123,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Where each piece of a document lies in sequences of 2048 tokens, and a checksum of its ids."""
+    """Where each piece lies in sequences of 2048 tokens, and a checksum of its ids."""
     vocabulary = tokenizer_file(PACKING_TOKENIZER)
     pieces = packing.pack_documents(documents, vocabulary, SEPARATOR_ID, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -4,7 +4,7 @@ A document's records are one packed array in the binary column `records`, and do
 to shards of a few megabytes. Each shard sends its distinct keys, in blocks, to the buckets that
 their hashes select. Spark shuffles the blocks, every bucket is sorted and ranked in a task, and
 the ranks return the same way. A key that fills most of the corpus still arrives only once per
-shard, and a row per key would cost several times the processor time of these blocks.
+shard, and a row per key would cost far more processor time than these blocks.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ def rerank(documents: DataFrame, step: Step, n_shards: int) -> DataFrame:
         shard = Shard.of(rows, step.record_type)
         return step.apply(shard, _Outbox(shard, step, n_shards).ranks(replies))
 
-    shards = documents.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(n_shards))).groupBy("shard")
+    number = F.pmod(F.xxhash64(*KEY), F.lit(n_shards))
+    shards = documents.withColumn("shard", number).groupBy("shard")
     replies = (
         shards.applyInArrow(send, "sender long, bucket long, keys binary, marks binary")
         .groupBy("bucket")

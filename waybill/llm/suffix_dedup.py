@@ -35,7 +35,10 @@ from waybill.session import SHUFFLE_CLEANUP, materialize, release, session_setti
 # the bytes from `start` that all of those strings contain.
 _PLACE = [("start", "i4"), ("goal", "u2"), ("lead", "u2"), ("n_strings", "u2"), ("context", "u4")]
 _NEW_SUFFIX = np.dtype([("phrase_hash", "u8"), *_PLACE])
-_SUFFIX = np.dtype([("rank", "i8"), ("first_rank", "i8"), ("number", "i4"), ("proven", "?"), *_PLACE])
+# Suffixes at consecutive cuts have consecutive numbers.
+_SUFFIX = np.dtype(
+    [("rank", "i8"), ("first_rank", "i8"), ("number", "i4"), ("proven", "?"), *_PLACE]
+)
 # Bytes that are known to repeat, or whose strings are yet to be compared within a `group`.
 _SPAN = np.dtype([("start", "i4"), ("end", "i4"), ("group", "i8")])
 
@@ -139,13 +142,14 @@ class _Doubling:
         further = own + np.minimum(self.length, goals[own] - self.length)
         own, further = own[further < len(ranks)], further[further < len(ranks)]
         unbroken = numbers[further] - numbers[own] == further - own
-        paired = unbroken & (shard.owners[further] == shard.owners[own]) & (ranks[further] != UNTIED)
+        same_text = shard.owners[further] == shard.owners[own]
+        paired = unbroken & same_text & (ranks[further] != UNTIED)
         return own[paired], further[paired]
 
 
 @dataclass(frozen=True)
 class _OpenEnds:
-    """Join proven suffixes into spans. Group the strings left open with all that could equal them."""
+    """Join proven suffixes into spans, and group open strings with all that could equal them."""
 
     min_bytes: int
     record_type = _SUFFIX

@@ -20,7 +20,7 @@ from waybill.session import materialize, release
 ALLOW, BLOCK = "allow", "block"
 
 # Words that, as part of a host name, mark gambling, adult, pharmacy and advertising spam.
-BLOCKED_TERMS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+BLOCKED_TERMS = tuple("ads adult bets casino pills poker porn spam viagra xxx".split())
 
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -113,7 +113,8 @@ def host_reputation(
     state = materialize(seeds.select(*node, F.lit(1.0).alias("total"), F.lit(1.0).alias("gained")))
     while not state.where(F.col("gained") >= propagation.tolerance).isEmpty():
         passed = (F.col("gained") * F.col("share")).alias("passed")
-        sent = materialize(state.where(F.col("gained") > 0).join(shares, node).select(*node, passed))
+        senders = state.where(F.col("gained") > 0).join(shares, node)
+        sent = materialize(senders.select(*node, passed))
         arrived = links.join(sent, node).select("trusted", "next", "passed", "passed")
         both = state.withColumn("gained", F.lit(0.0)).union(arrived)
         sums = [F.sum(name).alias(name) for name in ("total", "gained")]
@@ -145,7 +146,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _seeds(ruled: DataFrame, blocked_terms: Sequence[str]) -> DataFrame:
     terms = "|".join(map(re.escape, blocked_terms)) or "(?!)"
     allowed, blocked = (F.count_if(F.col("verdict") == each) for each in (ALLOW, BLOCK))
-    distrusted = F.col("host").rlike(f"(^|[^a-z])({terms})($|[^a-z])") | (2 * blocked > F.count("*"))
+    has_term = F.col("host").rlike(f"(^|[^a-z])({terms})($|[^a-z])")
+    distrusted = has_term | (2 * blocked > F.count("*"))
     return (
         ruled.where(F.col("host") != "")
         .groupBy("host")

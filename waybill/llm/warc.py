@@ -231,7 +231,7 @@ def _page(response: Message) -> Page | None:
         text = body.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return read_page(text) if media_type in _HTML_TYPES else Page(None, text, [])
 
 
