@@ -202,7 +202,7 @@ def test_ctrl_c_leaves_tables_that_agree_and_a_job_that_carries_on(spark, awkwar
     assert_rows(report.select("table_name", "final_total"), rows_of(expected))
 
 
-def test_log_batches_list_nothing_and_are_followed_in_bounded_ones(spark, feed, target, monkeypatch):
+def test_log_batches_list_nothing_and_are_followed_in_steps(spark, feed, target, monkeypatch):
     names, listings = Folder.names, []
     monkeypatch.setattr(Folder, "names", lambda own: listings.append(own.path) or names(own))
 

@@ -4,7 +4,9 @@ WITH promised AS (
   WHERE promised_hours > 0
     AND (p.origin = s.origin AND p.destination = s.destination
          OR p.origin IS NULL AND p.destination IS NULL)
-  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY p.origin IS NULL, promise_id DESC) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY shipment_id ORDER BY p.origin IS NULL, promise_id DESC
+  ) = 1
 )
 SELECT promise_id, origin, destination, priority, promised_hours, count(*) AS due,
        count(*) FILTER (delivered_at BETWEEN created_at AND deadline) AS on_time,

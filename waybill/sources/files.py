@@ -42,8 +42,8 @@ class Folder:
         return self._storage.getContentSummary(self._entry(name)).getLength()
 
     def age_in_name_order(self) -> None:
-        """Date the entries a millisecond apart, in the order of their names."""
-        entries = [self._entry(name) for name in self.names()]
+        """Date the entries a millisecond apart, in the order of their numbered names."""
+        entries = [self._entry(name) for name in sorted(self.names(), key=len)]
 
         def times() -> list[int]:
             return [self._storage.getFileStatus(entry).getModificationTime() for entry in entries]
