@@ -3,14 +3,19 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
 from waybill.llm import queries
+from waybill.llm.encoding import Encoder
 from waybill.llm.packing import pack_documents, sequences
 
-AWKWARD = "ΟΔΟΣ e ́ İ\xa0x y<|endoftext|>z <|startoftext|> IT'S 12,5\x1fq " + "w" * 3000
+AWKWARD = "ΟΔΟΣ e \u0301 İ\xa0x y<|endoftext|>z <|startoftext|> IT'S 12,5\x1fq " + "w" * 3000
+AWKWARD += " <|ENDOFTEXT|> J\u030c, ÉTÉ!?. Straße, a×b. it's, A$$$"
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +52,21 @@ def test_every_id_lies_in_exactly_one_piece(scattered_spark, name):
     assert len({p.sequence_id >> 32 for p in pieces if 300 <= (p.doc_id or 0) < 450}) > 1
 
 
+def test_ids_from_the_cache_equal_those_of_the_library(vocabulary_file):
+    tokenizer = Tokenizer.from_file(vocabulary_file)
+    encoder = Encoder(tokenizer.to_str())
+    fragments = [*"Ja .,!'<é\n\u030c\u0307I", "'s", "<|endoftext|>", "Endoftext|>", "<|"]
+
+    @settings(deadline=None, database=None, max_examples=500)
+    @given(st.lists(st.lists(st.sampled_from(fragments) | st.text()).map("".join), min_size=1))
+    def check(texts):
+        ids, lengths = encoder.encode(pa.array(texts).cast(pa.binary()))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+    check()
+
+
 def test_windows_are_filled_with_documents_of_the_seeds_topic(spark, vocabulary_file):
     topics = ["apple pear plum", "river lake sea", "iron gold tin", "red green blue", "cat dog fox"]
     documents = corpus(spark, [(n, f"the {topics[n % 5]} of a kind") for n in range(20)])

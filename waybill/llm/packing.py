@@ -13,7 +13,6 @@ many documents share is spread over as many shards as it needs.
 from __future__ import annotations
 
 import string
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,11 +22,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from waybill.llm.documents import valid_text
+from waybill.llm.documents import text_bytes
+from waybill.llm.encoding import Encoder
+from waybill.llm.spans import Spans
 from waybill.llm.tasks import Shared, slices
-from waybill.llm.words import Words, count_pairs, hash_strings, ranges
+from waybill.llm.words import count_pairs, hash_strings, ranges
 
 _PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -40,8 +40,12 @@ _SEQUENCE_BITS = 32
 _MIN_DOCUMENT_BYTES = 512
 # The usual BM25 constants: how fast term frequency saturates, and how much length is discounted.
 _K1, _B = 1.2, 0.75
-_CACHED_WORDS = 600_000
-_SPACING_PROBE = " It's  4 2\tcafés ,\n\x0b\x0c\r done . "
+# A term in at least this share of a shard's texts gets a dense row instead of a list of postings.
+_DENSE_SHARE = 1 / 16
+_TERM_FORM = bytes.maketrans(
+    (string.ascii_uppercase + string.punctuation).encode(),
+    (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
+)
 
 
 def pack_documents(
@@ -64,17 +68,19 @@ def pack_documents(
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be positive")
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     corpus = Shared(spark, _measure_corpus(texts))
     encoder = Shared(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     @F.arrow_udf("long")
     def shard_of(text: pa.Array, draw: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": text})])
-        topics = np.concatenate([_Terms.of(Words.between_spaces(p["text"])).topics for p in parts])
-        return pa.array(corpus.value.places(topics, draw.to_numpy()) // shard_bytes)
+        topics = [_Terms(part["text"]).topics() for part in parts]
+        return pa.array(corpus.value.places(np.concatenate(topics), draw.to_numpy()) // shard_bytes)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
+        # A worker outlives the job, so it hands back what earlier batches made Arrow reserve.
+        pa.default_memory_pool().release_unused()
         return _pack_shard(shard, corpus.value, encoder.value, separator_id, window)
 
     sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
@@ -99,67 +105,24 @@ def sequences(pieces: DataFrame, window: int = 2048, padding_id: int = 0) -> Dat
     )
 
 
-class Encoder:
-    """Encodes with a `tokenizer.json`; word by word, from a cache, if it ignores white space."""
-
-    def __init__(self, config: str):
-        self._config = config
-        self._tokenizer = None
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts`, end to end, and how many each has."""
-        self._tokenizer = self._tokenizer or self._load()
-        whole, *apart = self._library_ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        if whole != b"".join(apart):
-            return _unpacked(self._library_ids(texts.to_pylist()))
-
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words were seen early, so the newest entries are the least useful.
-            while len(self._known) > _CACHED_WORDS * 3 // 4:
-                self._known.popitem()
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._library_ids(new), strict=True))
-        ids, lengths = _unpacked([self._known[word] for word in distinct])
-        starts, lengths = (np.cumsum(lengths) - lengths)[words.codes], lengths[words.codes]
-        per_text = np.bincount(words.rows, lengths, words.n_texts).astype(np.int64)
-        return ids[ranges(starts, lengths)], per_text
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._config)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [array("I", each.ids).tobytes() for each in encoded]
-
-
-def _unpacked(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64) // 4
-    return np.frombuffer(b"".join(encoded), np.uint32), lengths
-
-
-@dataclass(frozen=True)
 class _Terms:
-    """Text `rows[i]` has the hashed term `terms[i]` `counts[i]` times; each text has a topic."""
+    """The hashed terms of some texts: what lies between spaces and punctuation, A-Z lowered."""
+
+    def __init__(self, texts: pa.Array):
+        spans = Spans.between_spaces(texts, _TERM_FORM)
+        self._hashes, self._firsts = spans.hashes(), spans.bounds[:-1]
+        self.lengths = np.diff(spans.bounds)
 
-    rows: np.ndarray
-    terms: np.ndarray
-    counts: np.ndarray
-    topics: np.ndarray
+    def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Texts, their distinct terms, and how often each has each."""
+        texts = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return count_pairs(texts, self._hashes.view(np.int64) & _TERM_BUCKETS - 1)
 
-    @classmethod
-    def of(cls, words: Words) -> _Terms:
-        """Terms are words in lower case without the punctuation at their ends."""
-        hashes = hash_strings(pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation))
-        buckets = (hashes % _TERM_BUCKETS).astype(np.int64)
-        least = np.full(words.n_texts, np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, words.rows, hashes[words.codes])
-        topics = (least % _TOPICS).astype(np.int64)
-        return cls(*count_pairs(words.rows, buckets[words.codes]), topics)
+    def topics(self) -> np.ndarray:
+        """A bucket for each text, chosen by its least hash."""
+        topics, worded = np.zeros(len(self.lengths), np.int64), self.lengths > 0
+        topics[worded] = np.minimum.reduceat(self._hashes, self._firsts[worded]) % _TOPICS
+        return topics
 
 
 @dataclass(frozen=True)
@@ -176,33 +139,39 @@ class _Corpus:
         sizes = self.topic_bytes[topics]
         return np.cumsum(self.topic_bytes)[topics] - sizes + draws % np.maximum(sizes, 1)
 
-    def weights(self, found: _Terms, lengths: np.ndarray) -> np.ndarray:
-        """What each term of each text adds to the text's BM25 score for a query that has it."""
-        holders = self.holders[found.terms]
-        rarity = np.log1p((self.n_documents - holders + 0.5) / (holders + 0.5))
-        relative_length = lengths[found.rows] * (self.n_documents / max(self.n_words, 1))
-        saturation = found.counts + _K1 * (1 - _B + _B * relative_length)
-        return rarity * found.counts * (_K1 + 1) / saturation
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What each term adds to the BM25 score of a text of that length that has it so often."""
+        rarity = np.log1p((self.n_documents - self.holders + 0.5) / (self.holders + 0.5))
+        relative_length = lengths * (self.n_documents / max(self.n_words, 1))
+        return rarity[terms] * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * relative_length))
 
 
 class _Index:
     """The inverted index of one shard."""
 
-    def __init__(self, words: Words, corpus: _Corpus):
-        found = _Terms.of(words)
-        self._n_texts, self._terms = words.n_texts, found.terms
-        self._term_bounds = np.searchsorted(found.rows, range(words.n_texts + 1))
-        _, by_term, _ = count_pairs(found.terms, np.arange(len(found.terms)))
-        self._texts = found.rows[by_term]
-        self._weights = corpus.weights(found, words.lengths())[by_term]
-        self._sizes = np.bincount(found.terms)
+    def __init__(self, found: _Terms, corpus: _Corpus):
+        texts, terms, counts = found.counts()
+        weights, n_texts = corpus.weights(terms, counts, found.lengths[texts]), len(found.lengths)
+        self._terms, self._term_bounds = terms, np.searchsorted(texts, range(n_texts + 1))
+        self._sizes = np.bincount(terms)
+
+        is_dense = self._sizes >= _DENSE_SHARE * n_texts
+        self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        dense, listed = np.flatnonzero(is_dense[terms]), np.flatnonzero(~is_dense[terms])
+        self._dense = np.zeros((is_dense.sum(), n_texts), np.float32)
+        self._dense[self._rows[terms[dense]], texts[dense]] = weights[dense]
+
+        by_term = np.sort(terms[listed] << 32 | listed) & 0xFFFFFFFF
+        self._texts, self._weights = texts[by_term], weights[by_term]
+        self._sizes[is_dense] = 0
         self._starts = np.cumsum(self._sizes) - self._sizes
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """The `unused` texts, by falling score for the terms of `seed`."""
         query = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
-        postings = ranges(self._starts[query], self._sizes[query])
-        scores = np.bincount(self._texts[postings], self._weights[postings], self._n_texts)
+        postings, rows = ranges(self._starts[query], self._sizes[query]), self._rows[query]
+        scores = np.bincount(self._texts[postings], self._weights[postings], len(unused))
+        scores = scores + self._dense[rows[rows >= 0]].sum(axis=0)
         scores = np.where(unused, scores, -1)
         while scores[best := int(scores.argmax())] >= 0:
             scores[best] = -1
@@ -216,12 +185,11 @@ def _measure_corpus(texts: DataFrame) -> _Corpus:
         cells = np.zeros(bounds[-1], np.int64)
         totals, holders, topic_bytes = np.split(cells, bounds[:-1])
         for batch in slices(batches):
-            words = Words.between_spaces(batch["text"])
-            found = _Terms.of(words)
-            totals += [len(batch), len(words.codes)]
-            holders += np.bincount(found.terms, minlength=_TERM_BUCKETS)
+            found = _Terms(batch["text"])
+            totals += [len(batch), found.lengths.sum()]
+            holders += np.bincount(found.counts()[1], minlength=_TERM_BUCKETS)
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-            np.add.at(topic_bytes, found.topics, np.maximum(sizes, _MIN_DOCUMENT_BYTES))
+            np.add.at(topic_bytes, found.topics(), np.maximum(sizes, _MIN_DOCUMENT_BYTES))
         filled = np.flatnonzero(cells)
         yield pa.record_batch({"cell": filled, "value": cells[filled]})
 
@@ -238,11 +206,10 @@ def _pack_shard(
 ) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts = shard["text"].combine_chunks()
-    words = Words.between_spaces(texts)
-    ids, lengths = encoder.encode(texts, words)
+    ids, lengths = encoder.encode(texts)
     ids, lengths = np.insert(ids, np.cumsum(lengths), separator_id).astype("<u4"), lengths + 1
 
-    pieces = _fill_windows(_Index(words, corpus), lengths.tolist(), window)
+    pieces = _fill_windows(_Index(_Terms(texts), corpus), lengths.tolist(), window)
     rows, starts, sizes = np.array(list(pieces)).T
     firsts, places = (np.cumsum(lengths) - lengths)[rows] + starts, np.cumsum(sizes) - sizes
     return pa.table(

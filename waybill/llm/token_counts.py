@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from waybill.llm.documents import valid_text
+from waybill.llm.encoding import byte_alphabet
 from waybill.llm.tasks import Shared, slices
 
 # The split pattern of byte-level BPE: contractions, letters, digits, other signs, white space.
@@ -71,7 +72,7 @@ class BytePairs:
         order = np.argsort(pairs)
         special = [token["content"] for token in config["added_tokens"]]
         return cls(
-            byte_symbols=np.array([ids[letter] for letter in _byte_alphabet()]),
+            byte_symbols=np.array([ids[letter] for letter in byte_alphabet()]),
             pairs=pairs[order],
             ranks=order.astype(np.int32),
             merged=np.array([ids[a + b] for a, b in merges], np.int64),
@@ -138,13 +139,6 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
     return places[(places - run_starts) % 2 == 0]
 
 
-def _byte_alphabet() -> list[str]:
-    """The letter for each byte: itself if it is visible in Latin-1, else the next from U+0100."""
-    spare = map(chr, range(256, 512))
-    letters = map(chr, range(256))
-    return [each if each.isprintable() and each != " " else next(spare) for each in letters]
-
-
 def _require_plain_byte_level(config: dict) -> None:
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
     model_options = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]

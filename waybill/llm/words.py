@@ -24,15 +24,6 @@ class Words:
     rows: np.ndarray
     n_texts: int
 
-    @classmethod
-    def between_spaces(cls, texts: pa.Array) -> Words:
-        """Runs of anything but ASCII white space, as they are written."""
-        lists = pc.ascii_split_whitespace(texts)
-        words, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-        present = pc.binary_length(words).to_numpy() > 0
-        encoded = words.filter(present).dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), rows[present], len(texts))
-
     @classmethod
     def normalized(cls, texts: pa.Array) -> Words:
         """Runs of letters, marks and digits of any script, in lower case."""
@@ -40,7 +31,11 @@ class Words:
         validity, offsets, data = lower.buffers()
         spaced = pa.py_buffer(data.to_pybytes().translate(_NARROW_SEPARATORS_TO_SPACE))
         buffers = [validity, offsets, spaced]
-        return cls.between_spaces(pa.Array.from_buffers(lower.type, len(lower), buffers))
+        lists = pc.ascii_split_whitespace(pa.Array.from_buffers(lower.type, len(lower), buffers))
+        words, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        present = pc.binary_length(words).to_numpy() > 0
+        encoded = words.filter(present).dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), rows[present], len(texts))
 
     def lengths(self) -> np.ndarray:
         """The number of words in each text."""
