@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -84,5 +85,18 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary_file, n
     assert [unpacked(row.ids) for row in rows] == [[320] * 8, last]
 
 
+def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, medium_data, vocabulary_file):
+    encode = Tokenizer.from_file(vocabulary_file).encode
+    texts = queries.table(spark, medium_data, "documents")["doc_id", "text"].collect()
+    ids = {doc: [*encode(text, add_special_tokens=False).ids, 1] for doc, text in texts}
+    pieces, placed = sorted(queries.packed_documents(spark, medium_data).collect()), Counter()
+    for doc, start, length, checksum, doc_tokens, _, _ in pieces:
+        assert (start, doc_tokens) == (placed[doc], len(ids[doc]))
+        assert checksum == zlib.crc32(np.array(ids[doc][start : start + length], "<u4"))
+        placed[doc] += length
+    assert placed == {doc: len(tokens) for doc, tokens in ids.items()}
+    assert placed.total() > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
+
+
 def test_an_empty_table_stays_empty(spark, vocabulary_file):
     assert pack_documents(corpus(spark, []), vocabulary_file, 1).collect() == []

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
-from waybill.llm import ranking
+from waybill.llm import queries, ranking
 from waybill.llm.suffix_dedup import remove_repeats
 
 
@@ -52,6 +53,15 @@ def test_texts_of_few_letters_match_brute_force(scattered_spark, size):
     assert_exact(scattered_spark, rows, size)
 
 
+def test_the_sample_corpus(spark, medium_data):
+    rows = queries.table(spark, medium_data, "documents")["doc_id", "text"].collect()
+    expected = []
+    for doc, runs, kept in brute_force(rows, 200):
+        removed, digest = sum(length for _, length in runs), hashlib.sha256(kept).hexdigest()
+        expected.append((doc, len(kept) + removed, removed, len(runs), digest))
+    assert in_order(queries.repeated_passages(spark, medium_data).collect()) == in_order(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 

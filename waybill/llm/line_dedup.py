@@ -39,7 +39,8 @@ def remove_common_lines(
     `batches` parts before any is cleaned, so the result does not depend on that number.
 
     A null or empty text is one empty line, and a text that loses every line becomes empty. Rows
-    that repeat both id and text count as one document. An empty table gives an empty result.
+    that repeat both id and text count as one document. Bytes that are not UTF-8 become U+FFFD.
+    An empty table gives an empty result.
     """
     spark = documents.sparkSession
     lines = materialize(_hashed_lines(documents, min_chars))

@@ -1,7 +1,7 @@
 """Judge documents by readable rules that are learned from labelled ones.
 
 Statistics and verdicts are Spark expressions over single rows: judging needs no shuffle and no
-Python worker. Only the rule search runs on the driver, on a sample of bounded size.
+Python worker. Only the search for rules works on collected rows, a sample of bounded size.
 """
 
 from __future__ import annotations
