@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.compare import assert_rows, rows_of, run_sql
 from waybill.operators import graphs, network
 from waybill.plans.catalog import statement
 from waybill.plans.network import queries
+from waybill.session import new_folder
 
 
 def roots_by_flooding(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -94,3 +96,12 @@ def test_hub_rank_of_the_sample_tables(spark, small_data):
 
 def test_hub_rank_without_cities(spark, empty_data):
     assert rows_of(queries.hub_rank(spark, empty_data)) == []
+
+
+def test_only_the_last_step_of_an_iteration_stays_stored(spark):
+    steps = Path(new_folder(spark, "unused")).parent
+    before = set(steps.glob("step-*"))
+    chain = frame(spark, list(pairwise(range(20))), "one long, other long")
+    roots = graphs.connected_components(chain, "one", "other")
+    assert len(set(steps.glob("step-*")) - before) == 1
+    assert_rows(roots, [(node, 0) for node in range(1, 20)])

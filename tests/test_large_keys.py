@@ -141,7 +141,7 @@ def test_percentiles_equal_those_of_numpy(strained_spark):
     assert_rows(result, expected)
 
 
-def test_long_keys_and_texts_stay_off_the_driver(strained_spark):
+def test_long_keys_and_texts_are_not_collected(strained_spark):
     long = {"key": F.repeat(F.lit("k"), 9000), "text": F.rpad(F.lpad("id", 3, "0"), 9000, "t")}
     rows = strained_spark.range(300).withColumns(long)
     cuts = ordered._find_cuts(rows, ["key"], ["text"])

@@ -150,7 +150,7 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     common, topic, target, jdbc, bookings = (ArgumentParser(add_help=False) for _ in range(5))
     jdbc.add_argument("--connections", type=int, default=4, help="to the database at a time")
-    jdbc.add_argument("--jdbc-property", **_NAMED_VALUES, help="such as driver or user")
+    jdbc.add_argument("--jdbc-property", **_NAMED_VALUES, help="such as the JDBC driver class")
     mirror, stored = (ArgumentParser(add_help=False, parents=[jdbc]) for _ in range(2))
     either = stored.add_mutually_exclusive_group(required=True)
     either.add_argument("--target", help="folder that holds the result tables")

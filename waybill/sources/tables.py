@@ -150,7 +150,10 @@ class Table:
         return self._combined([scan if where is None else scan.where(where) for scan in scans])
 
     def read_stream(self, only_streamed: bool = False, **options: str) -> DataFrame:
-        """The rows of the current version and then those added to it, as a stream."""
+        """The rows of the current version and then those appended to it, as a stream.
+
+        A table that is upserted cannot be followed, because its folds would count as new rows.
+        """
         version, reader = self.version(), self.spark.readStream.options(**options)
         sources = self._streamed_rows(reader, version)
         if not only_streamed:
