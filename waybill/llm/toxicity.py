@@ -22,6 +22,7 @@ from waybill.llm.documents import binary_labels, bounded_sample, valid_text
 from waybill.llm.label_model import UNLABELLED, LabelModel
 from waybill.llm.tasks import slices
 from waybill.llm.words import Words, count_pairs, hash_strings
+from waybill.operators.joins import broadcast_if_small
 from waybill.session import materialize, release
 
 # Common English terms of abuse, by kind.
@@ -97,7 +98,7 @@ def fit_toxicity(
     """
     bags = materialize(
         documents.select("doc_id", _bag(valid_text()).alias("bag"))
-        .join(binary_labels(labels, "toxic"), "doc_id", "left")
+        .join(broadcast_if_small(binary_labels(labels, "toxic")), "doc_id", "left")
         .fillna({"label": UNLABELLED})
     )
     mined, label_model = np.empty(0, np.int32), None
