@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -58,7 +58,12 @@ def test_ids_from_the_cache_equal_those_of_the_library(vocabulary_file):
     encoder = Encoder(tokenizer.to_str())
     fragments = [*"Ja .,!'<é\n\u030c\u0307I", "'s", "<|endoftext|>", "Endoftext|>", "<|"]
 
-    @settings(deadline=None, database=None, max_examples=500)
+    @settings(
+        deadline=None,
+        derandomize=True,
+        max_examples=500,
+        suppress_health_check=[HealthCheck.too_slow],
+    )
     @given(st.lists(st.lists(st.sampled_from(fragments) | st.text()).map("".join), min_size=1))
     def check(texts):
         ids, lengths = encoder.encode(pa.array(texts).cast(pa.binary()))

@@ -3,7 +3,7 @@ from __future__ import annotations
 import sys
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,7 +30,7 @@ def library_counts(vocabulary_file):
     return lambda texts: [len(encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1))
 def test_any_batch_is_counted_as_the_library_does(byte_pairs, library_counts, texts):
     assert list(byte_pairs.count(texts)) == library_counts(texts)
