@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from waybill.llm.spans import Spans
+from waybill.llm.spans import SPAN_SLICE_BYTES, Spans
+from waybill.llm.tasks import slices
 from waybill.llm.words import ranges
 
 _SLOTS = 1 << 21
@@ -46,7 +46,10 @@ class Encoder:
         """The ids of all binary `texts`, end to end, and how many each has."""
         if self._tokenizer is None:
             self._load()
-        return self._by_word(texts) if self._words_suffice else self._by_library(texts.to_pylist())
+        parts = slices([pa.record_batch({"text": texts})], max_bytes=SPAN_SLICE_BYTES)
+        encode = self._by_word if self._words_suffice else self._by_text
+        ids, lengths = zip(*(encode(part["text"]) for part in parts), strict=True)
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._config)
@@ -54,13 +57,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._hashes, self._places = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.int64)
         self._model, self._alphabet = self._tokenizer.model, byte_alphabet()
-        self._ids, self._n_words = np.empty(0, np.uint32), 0
-        probe = [_PROBE.encode()]
-        (whole, _), (by_word, _) = self._by_library(probe), self._by_word(pa.array(probe))
+        self._ids, self._n_ids, self._n_words = np.empty(2 * _MAX_CACHED_IDS, np.uint32), 0, 0
+        probe = pa.array([_PROBE.encode()])
+        (whole, _), (by_word, _) = self._by_text(probe), self._by_word(probe)
         self._words_suffice = np.array_equal(whole, by_word)
 
-    def _by_library(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return _end_to_end([self._text_ids(text) for text in texts])
+    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _end_to_end([self._text_ids(text) for text in texts.to_pylist()])
 
     def _text_ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
@@ -82,12 +85,14 @@ class Encoder:
         new = missing[firsts]
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)
         new_ids, lengths = _end_to_end([self._word_ids(words.data[a:b]) for a, b in spans])
-        places[missing] = ((len(self._ids) + np.cumsum(lengths) - lengths) << 32 | lengths)[copies]
-        ids = np.concatenate([self._ids, new_ids])
-        if self._n_words + len(new) <= _MAX_CACHED_WORDS and len(ids) <= _MAX_CACHED_IDS:
+        places[missing] = ((self._n_ids + np.cumsum(lengths) - lengths) << 32 | lengths)[copies]
+        end = self._n_ids + len(new_ids)
+        ids = self._ids if end <= len(self._ids) else np.resize(self._ids, end)
+        ids[self._n_ids : end] = new_ids
+        if self._n_words + len(new) <= _MAX_CACHED_WORDS and end <= _MAX_CACHED_IDS:
             # Of new words that met at one free slot, the others are left for another time.
             self._hashes[slots[new]], self._places[slots[new]] = hashes[new], places[new]
-            self._ids, self._n_words = ids, self._n_words + len(new)
+            self._n_ids, self._n_words = end, self._n_words + len(new)
 
         lengths = places & 0xFFFFFFFF
         per_text = np.diff(np.r_[0, np.cumsum(lengths)][words.bounds])

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from waybill.llm.documents import text_bytes
 from waybill.llm.encoding import Encoder
-from waybill.llm.spans import Spans
+from waybill.llm.spans import SPAN_SLICE_BYTES, Spans
 from waybill.llm.tasks import Shared, slices
-from waybill.llm.words import count_pairs, hash_strings, ranges
+from waybill.llm.words import count_pairs, ranges
 
 _PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -109,9 +109,11 @@ class _Terms:
     """The hashed terms of some texts: what lies between spaces and punctuation, A-Z lowered."""
 
     def __init__(self, texts: pa.Array):
-        spans = Spans.between_spaces(texts, _TERM_FORM)
-        self._hashes, self._firsts = spans.hashes(), spans.bounds[:-1]
-        self.lengths = np.diff(spans.bounds)
+        parts = slices([pa.record_batch({"text": texts})], max_bytes=SPAN_SLICE_BYTES)
+        found = (Spans.between_spaces(part["text"], _TERM_FORM) for part in parts)
+        hashes, lengths = zip(*((spans.hashes(), np.diff(spans.bounds)) for spans in found))
+        self._hashes, self.lengths = np.concatenate(hashes), np.concatenate(lengths)
+        self._firsts = np.cumsum(self.lengths) - self.lengths
 
     def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts, their distinct terms, and how often each has each."""
@@ -206,10 +208,12 @@ def _pack_shard(
 ) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts = shard["text"].combine_chunks()
+    index = _Index(_Terms(texts), corpus)
     ids, lengths = encoder.encode(texts)
-    ids, lengths = np.insert(ids, np.cumsum(lengths), separator_id).astype("<u4"), lengths + 1
+    ids = np.insert(ids, np.cumsum(lengths), separator_id).astype("<u4", copy=False)
+    lengths += 1
 
-    pieces = _fill_windows(_Index(_Terms(texts), corpus), lengths.tolist(), window)
+    pieces = _fill_windows(index, lengths.tolist(), window)
     rows, starts, sizes = np.array(list(pieces)).T
     firsts, places = (np.cumsum(lengths) - lengths)[rows] + starts, np.cumsum(sizes) - sizes
     return pa.table(

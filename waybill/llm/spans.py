@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+# Spans take some twenty times the memory of their texts, so they are found this much at a time.
+SPAN_SLICE_BYTES = 1 << 19
+
 _MAX_VECTOR_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The multipliers of the SplitMix64 finalizer.
