@@ -11,6 +11,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.copies import numbered_copies
 from waybill.schema import MESSAGE
 from waybill.session import batch_limit
 from waybill.sources.files import Folder
@@ -24,8 +25,6 @@ Start = Literal["earliest", "latest"]
 # The Kafka header that is the same for a message however often its batch is published.
 IDENTITY_HEADER = "waybill-message"
 
-_COPIES_AT_ONCE = 10_000
-
 
 class Topic(Protocol):
     """What the jobs need from a topic."""
@@ -85,18 +84,9 @@ class KafkaTopic:
 
 def _with_identity(values: DataFrame, batch: str) -> DataFrame:
     """Add `headers` that name the batch, the value and which of its equal copies this is."""
-    last = F.col("count") - 1
-    firsts = F.sequence(F.lit(0).cast("long"), last, F.lit(_COPIES_AT_ONCE))
-    copies = F.sequence("first", F.least(last, F.col("first") + _COPIES_AT_ONCE - 1))
     identity = F.concat_ws("/", F.lit(batch), F.md5("value"), "copy").cast("binary")
     header = F.struct(F.lit(IDENTITY_HEADER).alias("key"), identity.alias("value"))
-    return (
-        values.groupBy("value")
-        .count()
-        .withColumn("first", F.explode(firsts))
-        .withColumn("copy", F.explode(copies))
-        .select("value", F.array(header).alias("headers"))
-    )
+    return numbered_copies(values).select("value", F.array(header).alias("headers"))
 
 
 class MessageDump:
