@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame
 from tests.compare import assert_rows, physical_plan
 from waybill.operators import ordered
+from waybill.operators.copies import numbered_copies
 from waybill.operators.joins import broadcast_if_small, join_spread, with_group_aggregates
 from waybill.operators.percentiles import percentile, rank_values, row_count, value_count
 
@@ -159,3 +160,14 @@ def test_a_key_that_is_large_on_both_sides_is_joined_in_many_tasks(spark):
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == pairs.distinct().count() == 150 * 150 + 50
     assert max(sizes) < sum(sizes) / 3
+
+
+def test_copies_of_a_dominant_row_are_numbered_in_several_tasks(spark):
+    number = F.col("id")
+    value = F.when(number < 80_001, "hot").when(number < 80_003, number.cast("string"))
+    numbered = numbered_copies(spark.range(80_006).select(value.alias("value")))
+    rows = numbered.select("value", "copy", F.spark_partition_id()).collect()
+    sizes = {"hot": 80_001, "80001": 1, "80002": 1, None: 3}
+    expected = Counter((value, copy) for value, size in sizes.items() for copy in range(size))
+    assert Counter(row[:2] for row in rows) == expected
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 2
