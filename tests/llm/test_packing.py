@@ -53,6 +53,14 @@ def test_every_id_lies_in_exactly_one_piece(scattered_spark, name):
     assert len({p.sequence_id >> 32 for p in pieces if 300 <= (p.doc_id or 0) < 450}) > 1
 
 
+@pytest.mark.parametrize("row", [(7, "the same row"), (None, None)])
+def test_a_dominant_repeated_row_is_spread_over_shards(scattered_spark, vocabulary_file, row):
+    documents = corpus(scattered_spark, [row] * 1000 + [(1, prose(1, 30))])
+    pieces = pack_documents(documents, vocabulary_file, 1, shard_bytes=40_000).where("start = 0")
+    shard_rows = Counter(piece.sequence_id >> 32 for piece in pieces.collect())
+    assert shard_rows.total() == 1001 and max(shard_rows.values()) < 120
+
+
 def test_ids_from_the_cache_equal_those_of_the_library(vocabulary_file):
     tokenizer = Tokenizer.from_file(vocabulary_file)
     encoder = Encoder(tokenizer.to_str())

@@ -33,6 +33,12 @@ def key_columns(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
     ]
 
 
+def has_repeated_ids(documents: DataFrame) -> bool:
+    """Whether two rows share an id or lack one. If not, no row repeats; no text is read to tell."""
+    ids = documents.select(F.col("doc_id").cast("long"))
+    return not ids.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+
+
 def join_by_key(documents: DataFrame, results: DataFrame, how: str) -> DataFrame:
     """Join on `KEY` without adding it to `documents`. The sides are `document` and `result`."""
     own_key = key_columns("document.doc_id", "document.text")

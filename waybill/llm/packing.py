@@ -7,7 +7,7 @@ overflows is cut there, and its rest seeds the next window. Only the last window
 short.
 
 Documents go to shards by a min-hash of their terms, so similar ones tend to meet. A min-hash that
-many documents share is spread over as many shards as it needs.
+many documents share is spread over as many shards as it needs, even if they are one repeated row.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import text_bytes
+from waybill.llm.documents import has_repeated_ids, text_bytes
 from waybill.llm.encoding import Encoder
 from waybill.llm.spans import SPAN_SLICE_BYTES, Spans
 from waybill.llm.tasks import Shared, slices
 from waybill.llm.words import count_pairs, ranges
+from waybill.operators.copies import numbered_copies
 
 _PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -83,7 +84,9 @@ def pack_documents(
         pa.default_memory_pool().release_unused()
         return _pack_shard(shard, corpus.value, encoder.value, separator_id, window)
 
-    sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
+    rows = numbered_copies(texts) if has_repeated_ids(texts) else texts
+    shard = shard_of("text", F.xxhash64(*rows.columns)).alias("shard")
+    sharded = rows.select("doc_id", "text", shard)
     return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECE_SCHEMA)
 
 
