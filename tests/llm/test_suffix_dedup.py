@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
-from waybill.llm import queries, ranking
+from waybill.llm import queries, ranking, suffix_dedup
 from waybill.llm.suffix_dedup import remove_repeats
 
 
@@ -53,6 +53,15 @@ def test_texts_of_few_letters_match_brute_force(scattered_spark, size):
     assert_exact(scattered_spark, rows, size)
 
 
+def test_a_dominant_repeated_row_reaches_its_shard_once(spark, monkeypatch):
+    def rerank_few(documents, step, n_shards):
+        assert documents.count() <= 2
+        return ranking.rerank(documents, step, n_shards)
+
+    monkeypatch.setattr(suffix_dedup, "rerank", rerank_few)
+    assert_exact(spark, [(None, "abcd")] * 500 + [(1, "xbcy")], 2)
+
+
 def test_the_sample_corpus(spark, medium_data):
     rows = queries.table(spark, medium_data, "documents")["doc_id", "text"].collect()
     expected = []

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import KEY, key_columns, text_bytes, with_results
+from waybill.llm.documents import KEY, has_repeated_ids, key_columns, text_bytes, with_results
 from waybill.llm.ranking import UNTIED, Shard, rerank
 from waybill.llm.words import ranges
 from waybill.session import SHUFFLE_CLEANUP, materialize, release, session_settings
@@ -66,6 +66,9 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be at least 2 and below {_NEVER // 2}")
     spark = documents.sparkSession
     texts = documents.select(*key_columns(), text_bytes().alias("text"))
+    if has_repeated_ids(documents):
+        # All copies of a row would go to one shard, so they are reduced where they lie.
+        texts = texts.distinct()
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_shards = max(n_bytes // shard_bytes, 3 * spark.sparkContext.defaultParallelism)
 
