@@ -59,6 +59,26 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
     ]
 
 
+def test_hosts_without_pages_are_seeds_and_known_links_join_the_graph(spark):
+    rows = [
+        (1, "http://shill.test/", '<a href="http://big-casino.test/win">'),
+        (2, "http://friend.test/", None),
+        (3, "http://relay.test/", None),
+        (4, "http://plain.test/", '<a href="http://unknown.test/">'),
+    ]
+    links = [("Friend.test", "SHILL.test"), ("friend.test", "shill.test"), ("relay.test", "a.net")]
+    links += [(None, "shill.test"), ("", "shill.test"), ("plain.test", None), ("a.net", "a.net")]
+    known = spark.createDataFrame(pa.table(list(zip(*links)), ["source", "target"]))
+    halving = Propagation(damping=0.5)
+    judged = judge_urls(pages(spark, rows), URL_RULES, propagation=halving, known_links=known)
+    assert in_order(judged.select("page_id", "verdict", "distrust").collect()) == [
+        (1, "block", 0.5),
+        (2, "block", 0.25),
+        (3, "block", 0.5),
+        (4, "allow", 0.0),
+    ]
+
+
 def test_scores_solve_the_page_rank_equations_on_a_graph_with_a_hub(spark):
     chance = random.Random(0)
     links = {(n, 0) for n in range(1, 30)} | {tuple(chance.sample(range(30), 2)) for _ in range(60)}

@@ -60,13 +60,18 @@ def judge_urls(
     rules: Sequence[Rule],
     blocked_terms: Sequence[str] = BLOCKED_TERMS,
     propagation: Propagation = Propagation(),
+    known_links: DataFrame | None = None,
 ) -> DataFrame:
     """For each row: `page_id`, `host`, `path`, `rule`, `verdict`, and the host's two scores.
 
     `pages` has `page_id`, `url` and `html`. The longest fitting rule decides, and the first listed
     of equally long ones; without any, the host's `trust` and `distrust` do. A host is a blocked
     seed if its name has one of `blocked_terms` or rules block most of its pages. Otherwise it is a
-    trusted seed if rules allow more of its pages than they block.
+    trusted seed if rules allow more of its pages than they block. A host without pages, which is
+    only linked, is judged as if it had the one page `/`.
+
+    The graph consists of the links in `html` and of `known_links`, a table of `source` and `target`
+    hosts such as that of an earlier crawl. A link counts once, and not if it lacks an end.
 
     A URL that is null or lacks `://` has an empty host and path. That host, like any that no seed
     reaches, scores 0 and is allowed. Null HTML has no links. Every row is judged, also a repeated
@@ -74,8 +79,13 @@ def judge_urls(
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, part), F.lit("")) for part in (1, 2))
     located = pages.select("page_id", _lower(host).alias("host"), path.alias("path"), "html")
-    ruled = located.select("page_id", "host", "path", F.inline(F.array(_longest_rule(rules))))
-    scores = host_reputation(host_edges(located), _seeds(ruled, blocked_terms), propagation)
+    edges = materialize(host_edges(located, known_links))
+    ruling = F.inline(F.array(_longest_rule(rules)))
+    ruled = located.select("page_id", "host", "path", ruling)
+    places = located.select("host", "path").union(_front_pages_not_crawled(edges, located))
+    seeds = _seeds(places.select("host", ruling), blocked_terms)
+    scores = host_reputation(edges, seeds, propagation)
+    release(edges)
     suspect = F.col("distrust") - F.col("trust") > propagation.margin
     return (
         ruled.join(scores, "host", "left")
@@ -85,13 +95,16 @@ def judge_urls(
     )
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """The distinct links from one host (`source`) to another (`target`) in the pages' `html`."""
+def host_edges(pages: DataFrame, known_links: DataFrame | None = None) -> DataFrame:
+    """The distinct links from one host (`source`) to another (`target`), known or in `html`."""
     targets = F.explode(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
+    links = pages.select(F.col("host").alias("source"), targets.alias("target"))
+    if known_links is not None:
+        links = links.union(known_links.select("source", "target"))
+    source, target = F.col("source"), F.col("target")
     return (
-        pages.select(F.col("host").alias("source"), targets.alias("target"))
-        .withColumn("target", _lower(F.col("target")))
-        .where((F.col("source") != "") & (F.col("source") != F.col("target")))
+        links.select(_lower(source).alias("source"), _lower(target).alias("target"))
+        .where((source != "") & (target != "") & (source != target))
         .distinct()
     )
 
@@ -143,6 +156,13 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return chain
 
 
+def _front_pages_not_crawled(edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """The `host` and `path` of the front page of each host that has links but no page."""
+    linked = edges.select(F.explode(F.array("source", "target")).alias("host")).distinct()
+    absent = linked.join(pages.select("host").distinct(), "host", "left_anti")
+    return absent.withColumn("path", F.lit("/"))
+
+
 def _seeds(ruled: DataFrame, blocked_terms: Sequence[str]) -> DataFrame:
     terms = "|".join(map(re.escape, blocked_terms)) or "(?!)"
     allowed, blocked = (F.count_if(F.col("verdict") == each) for each in (ALLOW, BLOCK))
