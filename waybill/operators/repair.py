@@ -40,21 +40,30 @@ def repair_events(log: DataFrame, cities: DataFrame) -> DataFrame:
             "timestamp": F.coalesce(readable_time, "timestamp"),
         }
     )
+    # Only these flags travel through the shuffle, not the source values.
+    flags = [(~F.col(n).eqNullSafe(F.col(f"source.{n}"))).alias(n) for n in EVENT_FIELDS]
+    rows = rows.select("log_id", *EVENT_FIELDS, F.struct(*flags).alias("respelled"))
     agreed = [
         F.when(F.isnotnull("shipment_id") & (F.min(name) == F.max(name)), F.min(name)).alias(name)
         for name in SHIPMENT_ATTRIBUTES
     ]
-    changed = [
-        F.when(~F.col(name).eqNullSafe(F.col(f"source.{name}")), name)
-        for name in sorted(EVENT_FIELDS)
-    ]
+    changed = [F.when(_is_changed(name), name) for name in sorted(EVENT_FIELDS)]
     return (
         with_group_aggregates(rows, ["shipment_id"], [F.struct(*agreed).alias("agreed")], "log_id")
+        .withColumn("changed_fields", F.concat_ws(",", *changed))
         .withColumns({name: F.coalesce(name, f"agreed.{name}") for name in SHIPMENT_ATTRIBUTES})
-        .select("log_id", *EVENT_FIELDS, F.concat_ws(",", *changed).alias("changed_fields"))
+        .select("log_id", *EVENT_FIELDS, "changed_fields")
     )
 
 
+def _is_changed(name: str) -> Column:
+    """Whether a field was respelled, or is about to be filled in."""
+    respelled = F.col(f"respelled.{name}")
+    if name not in SHIPMENT_ATTRIBUTES:
+        return respelled
+    return respelled | (F.isnull(name) & F.isnotnull(f"agreed.{name}"))
+
+
 def _capitals(name: str) -> Column:
     return F.translate(F.trim(name), string.ascii_lowercase, string.ascii_uppercase)
 
