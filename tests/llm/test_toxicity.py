@@ -48,6 +48,26 @@ def test_foreign_abuse_is_learned_from_few_labels_among_odd_rows(scattered_spark
     assert flagged(model, documents) == set(range(0, 801, 8))
 
 
+def test_every_qualifying_word_is_mined(spark):
+    terms = " ".join(f"term{n}" for n in range(2500))
+    rows = texts_with_abuse(FOREIGN_ABUSE, 400) + [(400 + 8 * n, f"{terms} {n}") for n in range(30)]
+    marks = labels(spark, "toxic", [(n, int(n % 8 == 0)) for n, _ in rows])
+    model = fit_toxicity(corpus(spark, rows), marks)
+    assert len(model.mined) >= 2500 + len(FOREIGN_ABUSE)
+    assert flagged(model, corpus(spark, rows)) == set(range(0, 640, 8))
+
+
+def test_copies_of_a_long_toxic_text_leave_foreign_recall_unchanged(spark):
+    long_text = " ".join(f"harmless{n}" for n in range(3000)) + " idiot vermin"
+    rows, models = texts_with_abuse(FOREIGN_ABUSE, 800), []
+    for n_copies in (1, 200):
+        copies = [(1000 + n, long_text) for n in range(n_copies)]
+        marks = [(n, int(n % 8 == 0)) for n in range(200)] + [(n, 1) for n, _ in copies]
+        models.append(fit_toxicity(corpus(spark, rows + copies), labels(spark, "toxic", marks)))
+        assert flagged(models[-1], corpus(spark, rows)) == set(range(0, 800, 8))
+    assert models[0].mined.tolist() == models[1].mined.tolist()
+
+
 def test_fixed_voters_suffice_without_any_label(spark):
     documents = corpus(spark, texts_with_abuse(["idiot", "vermin", "useless", "shut up"], 400))
     model = fit_toxicity(documents, labels(spark, "toxic", []))

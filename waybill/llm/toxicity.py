@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import binary_labels, bounded_sample, valid_text
+from waybill.llm.documents import binary_labels, bounded_sample, text_bytes, valid_text
 from waybill.llm.label_model import UNLABELLED, LabelModel
 from waybill.llm.tasks import slices
 from waybill.llm.words import Words, count_pairs, hash_strings
@@ -87,26 +87,30 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     mining_passes: int = 2,
-    max_mined_words: int = 2000,
     max_training_rows: int = 100_000,
 ) -> ToxicityModel:
     """Fit a model to `documents`, of which `labels` marks some, or none, as `toxic` or not.
 
-    The first mining pass goes by the labels and later ones by the posteriors. Mining and the label
-    model count all documents; the classifier sees at most `max_training_rows`, drawn by hash.
+    The first mining pass goes by the labels and later ones by the posteriors. Every word that
+    qualifies is kept. Copies of a text count as one document, with the label that most labelled
+    ones have. Mining and the label model count all texts; the classifier sees at most
+    `max_training_rows`, drawn by hash.
     Null labels and evenly contradictory ones are ignored. Without documents every score is 0.1.
     """
-    bags = materialize(
-        documents.select("doc_id", _bag(valid_text()).alias("bag"))
+    digest = F.unhex(F.md5(text_bytes())).alias("digest")
+    rows = materialize(
+        documents.select("doc_id", digest, _bag(valid_text()).alias("bag"))
         .join(broadcast_if_small(binary_labels(labels, "toxic")), "doc_id", "left")
-        .fillna({"label": UNLABELLED})
+        .withColumn("row", F.monotonically_increasing_id())
     )
+    repeated = materialize(_repeated_texts(rows))
+    bags = _one_per_text(rows, repeated).fillna({"label": UNLABELLED})
     mined, label_model = np.empty(0, np.int32), None
     for _ in range(max(1, mining_passes)):
-        mined = _mine(bags, mined, label_model, max_mined_words)
+        mined = _mine(bags, mined, label_model)
         label_model = _fit_label_model(bags, mined)
     examples = _examples(bags, mined, label_model, max_training_rows)
-    release(bags)
+    release(rows, repeated)
     weights = _logistic_regression(examples, _FIXED_VOTERS + len(mined), label_model.prior)
     return ToxicityModel(mined, weights[:-1], float(weights[-1]), label_model)
 
@@ -161,6 +165,30 @@ def _bags_of(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([lists, votes], ["words", "votes"])
 
 
+def _repeated_texts(rows: DataFrame) -> DataFrame:
+    """For each `digest` that several rows have: the row, id and label that stand for them all."""
+    share = F.avg("label")
+    label = F.when(share != 0.5, (share > 0.5).cast("int")).alias("label")
+    chosen = F.struct(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), label)
+    return (
+        rows.groupBy("digest")
+        .agg(chosen.alias("chosen"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .drop("copies")
+    )
+
+
+def _one_per_text(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The `doc_id`, `label` and `bag` of each distinct text."""
+    chosen = F.coalesce("chosen", F.struct("row", "doc_id", "label"))
+    return (
+        rows.join(broadcast_if_small(repeated), "digest", "left")
+        .withColumn("chosen", chosen)
+        .where(F.col("row") == F.col("chosen.row"))
+        .select("chosen.doc_id", "chosen.label", "bag")
+    )
+
+
 def _per_batch(
     bags: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
@@ -170,10 +198,8 @@ def _per_batch(
     return bags.mapInArrow(convert_all, schema)
 
 
-def _mine(
-    bags: DataFrame, mined: np.ndarray, label_model: LabelModel | None, max_words: int
-) -> np.ndarray:
-    """The hashes of the words that stand mostly in toxic documents, best supported first."""
+def _mine(bags: DataFrame, mined: np.ndarray, label_model: LabelModel | None) -> np.ndarray:
+    """The hashes of all words that stand mostly in toxic documents, in ascending order."""
 
     def word_counts(batch: pa.RecordBatch) -> dict:
         found, labels = _Bags(batch["bag"]), batch["label"].to_numpy()
@@ -194,17 +220,15 @@ def _mine(
         prior = label_model.prior
     else:
         prior = bags.where(F.col("label") != UNLABELLED).agg(F.avg("label")).first()[0] or 0.0
-    toxic = F.sum("toxic")
-    share = (toxic + _SMOOTHING_USES * prior) / (F.sum("uses") + _SMOOTHING_USES)
-    best = (
+    share = (F.sum("toxic") + _SMOOTHING_USES * prior) / (F.sum("uses") + _SMOOTHING_USES)
+    qualified = (
         _per_batch(bags, word_counts, "word int, toxic double, uses long")
         .groupBy("word")
-        .agg(F.round(share, 6).alias("share"), F.round(toxic, 6).alias("support"))
+        .agg(F.round(share, 6).alias("share"))
         .where(F.col("share") > prior + _LIFT * (1 - prior))
-        .orderBy(F.desc("support"), "word")
-        .limit(max_words)
+        .select("word")
     )
-    return np.array([row.word for row in best.collect()], np.int32)
+    return np.sort(qualified.toArrow()["word"].to_numpy())
 
 
 def _fit_label_model(bags: DataFrame, mined: np.ndarray) -> LabelModel:
