@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
-from waybill.llm import queries
+from waybill.llm import packing, queries
 from waybill.llm.encoding import Encoder
 from waybill.llm.packing import pack_documents, sequences
 
@@ -91,6 +92,41 @@ def test_windows_are_filled_with_documents_of_the_seeds_topic(spark, vocabulary_
     assert in_order(again.collect()) == in_order(pieces)
 
 
+@pytest.mark.parametrize("candidates_at_once", [1, 1 << 22])
+def test_seeds_find_their_topic_in_other_shards(
+    scattered_spark, vocabulary_file, monkeypatch, candidates_at_once
+):
+    monkeypatch.setattr(packing, "_WINDOWS_PER_RUN", 1, raising=False)
+    monkeypatch.setattr(packing, "_CANDIDATES_AT_ONCE", candidates_at_once, raising=False)
+    documents = corpus(scattered_spark, [(n, f"the {100 + n % 50} of a kind") for n in range(200)])
+    pieces = pack_documents(documents, vocabulary_file, 1, window=32, shard_bytes=4096).collect()
+    windows = defaultdict(list)
+    for piece in sorted(pieces, key=lambda each: each.offset):
+        windows[piece.sequence_id].append(piece.doc_id)
+    assert sorted(windows.values()) == [list(range(topic, 200, 50)) for topic in range(50)]
+
+
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(scattered_spark, vocabulary_file):
+    chance, words = random.Random(0), [f"w{n}" for n in range(80)]
+    shares = [1 / (n + 1) for n in range(80)]
+    texts = [chance.choices(words, shares, k=chance.randint(3, 20)) for _ in range(80)]
+    counts = np.array([[text.count(word) for word in words] for text in texts])
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    scores, unused = (counts > 0) @ weights.T, np.ones(len(texts), bool)
+
+    documents = corpus(scattered_spark, list(enumerate(map(" ".join, texts))))
+    pieces = pack_documents(documents, vocabulary_file, 1, window=512, shard_bytes=10_000).collect()
+    for piece in sorted(pieces, key=lambda each: (each.sequence_id, each.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert scores[seed, piece.doc_id] == pytest.approx(scores[seed, unused].max(), abs=1e-4)
+        unused[piece.doc_id] = False
+    assert not unused.any()
+
+
 @pytest.mark.parametrize(("n_words", "last"), [(10, [320, 320, 1, 9, 9, 9, 9, 9]), (9, [320, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary_file, n_words, last):
     pieces = pack_documents(corpus(spark, [(1, "a " * n_words)]), vocabulary_file, 1, window=8)

@@ -1,18 +1,20 @@
 """Pack documents into training sequences so that related ones share a context window.
 
-The corpus is cut into shards of a few megabytes, and each shard gets its own BM25 inverted index,
-weighted by document frequencies from the whole corpus. A seed document opens a window and queries
-the index with all its terms; its unused neighbours fill the window, best first. The one that
-overflows is cut there, and its rest seeds the next window. Only the last window of a shard can be
-short.
-
-Documents go to shards by a min-hash of their terms, so similar ones tend to meet. A min-hash that
-many documents share is spread over as many shards as it needs, even if they are one repeated row.
+A seed document opens a window and queries the whole corpus with all its terms; its unused BM25
+neighbours fill the window, best first. The one that overflows is cut there, and its rest seeds the
+next window of the same run of sequences. Only the last window of a run can be short.
+
+Many runs grow side by side, so that one pass over the shards answers the seeds of them all. The
+answers are merged as far as their order is certain, and a seed that needs more asks again in the
+next pass. The search is exact, so its cost grows with the number of seeds times that of documents.
+Texts, terms and tokens stay in tasks; a few numbers for each document and piece are collected.
 """
 
 from __future__ import annotations
 
+import itertools
 import string
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,26 +25,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import has_repeated_ids, text_bytes
+from waybill.llm.documents import text_bytes
 from waybill.llm.encoding import Encoder
 from waybill.llm.spans import SPAN_SLICE_BYTES, Spans
 from waybill.llm.tasks import Shared, slices
-from waybill.llm.words import count_pairs, ranges
-from waybill.operators.copies import numbered_copies
+from waybill.llm.words import count_pairs, hash_strings, ranges
+from waybill.operators.joins import broadcast_if_small
+from waybill.session import materialize, shuffle_partitions
 
-_PIECE_SCHEMA = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "ids binary"
+_ENCODED_SCHEMA = (
+    "doc_id long, variant long, n_bytes int, doc_tokens long, ids binary, terms binary, "
+    "weights binary"
 )
 _TERM_BUCKETS = 1 << 18
-_TOPICS = 1 << 16
 _SEQUENCE_BITS = 32
-# Shorter documents count as this long, which bounds the number of rows in a shard.
+# Shorter documents count as this long, which bounds the number of rows in a run.
 _MIN_DOCUMENT_BYTES = 512
 # The usual BM25 constants: how fast term frequency saturates, and how much length is discounted.
 _K1, _B = 1.2, 0.75
-# A term in at least this share of a shard's texts gets a dense row instead of a list of postings.
-_DENSE_SHARE = 1 / 16
+# Weights are whole multiples of this, so that a score does not depend on the order of its terms.
+_WEIGHT_UNIT = 2.0**-20
+# A term that this share of all pairs of seed and text have gets a dense row instead of postings.
+_DENSE_SHARE = 1 / 256
+# Runs grow side by side only if each gets about this many windows.
+_WINDOWS_PER_RUN = 16
+# How much is held in memory at a time. What does not fit comes in the next step.
+_SEEDS_AT_ONCE, _CANDIDATES_AT_ONCE, _POSTINGS_AT_ONCE = 512, 1 << 20, 1 << 17
+_LOW_BITS = 0xFFFFFFFF
 _TERM_FORM = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
@@ -62,6 +71,9 @@ def pack_documents(
     `length` ids from `start` on, as little-endian 32-bit `ids`, and lies at `offset` in the
     sequence `sequence_id`. Sequences have no gaps; their ids are distinct but not consecutive.
 
+    Neighbours come from all documents, whatever `shard_bytes` is. The search is spread over shards
+    of about that much text or more, and a run of consecutive sequences ends once it has as much.
+
     A null or empty text is its separator alone. Every row is packed, also one with a null or
     repeated id. Equal scores go to the smaller id, so the result does not depend on partitioning.
     Other columns are ignored, and an empty table gives an empty result.
@@ -73,21 +85,28 @@ def pack_documents(
     corpus = Shared(spark, _measure_corpus(texts))
     encoder = Shared(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
-    @F.arrow_udf("long")
-    def shard_of(text: pa.Array, draw: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": text})])
-        topics = [_Terms(part["text"]).topics() for part in parts]
-        return pa.array(corpus.value.places(np.concatenate(topics), draw.to_numpy()) // shard_bytes)
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker outlives the job, so it hands back what earlier batches made Arrow reserve.
         pa.default_memory_pool().release_unused()
-        return _pack_shard(shard, corpus.value, encoder.value, separator_id, window)
+        for batch in slices(batches):
+            yield _encode(batch, corpus.value, encoder.value, separator_id)
 
-    rows = numbered_copies(texts) if has_repeated_ids(texts) else texts
-    shard = shard_of("text", F.xxhash64(*rows.columns)).alias("shard")
-    sharded = rows.select("doc_id", "text", shard)
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECE_SCHEMA)
+    n_shards = min(corpus.value.n_bytes // shard_bytes + 1, shuffle_partitions(spark))
+    encoded = materialize(
+        texts.repartition(n_shards)
+        .mapInArrow(encode, _ENCODED_SCHEMA)
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    # From here on a text is known by its place in this order.
+    listed = encoded.select("doc_id", "variant", "row", "doc_tokens", "n_bytes").toArrow()
+    listed = listed.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
+    rows, lengths, sizes = (listed[name].to_numpy() for name in ("row", "doc_tokens", "n_bytes"))
+    search = _Search(encoded, n_shards, rows, corpus)
+    placed, *places = _fill_windows(search, lengths, sizes, window, shard_bytes).T
+    layout = pa.table([rows[placed], *places], ["row", "start", "length", "sequence_id", "offset"])
+    ids = F.col("ids").substr(4 * F.col("start") + 1, 4 * F.col("length")).alias("ids")
+    pieces = encoded.join(broadcast_if_small(spark.createDataFrame(layout)), "row")
+    return pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", ids)
 
 
 def sequences(pieces: DataFrame, window: int = 2048, padding_id: int = 0) -> DataFrame:
@@ -123,12 +142,6 @@ class _Terms:
         texts = np.repeat(np.arange(len(self.lengths)), self.lengths)
         return count_pairs(texts, self._hashes.view(np.int64) & _TERM_BUCKETS - 1)
 
-    def topics(self) -> np.ndarray:
-        """A bucket for each text, chosen by its least hash."""
-        topics, worded = np.zeros(len(self.lengths), np.int64), self.lengths > 0
-        topics[worded] = np.minimum.reduceat(self._hashes, self._firsts[worded]) % _TOPICS
-        return topics
-
 
 @dataclass(frozen=True)
 class _Corpus:
@@ -136,13 +149,8 @@ class _Corpus:
 
     n_documents: int
     n_words: int
+    n_bytes: int
     holders: np.ndarray
-    topic_bytes: np.ndarray
-
-    def places(self, topics: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """Where documents lie if topics follow each other and each is filled at random."""
-        sizes = self.topic_bytes[topics]
-        return np.cumsum(self.topic_bytes)[topics] - sizes + draws % np.maximum(sizes, 1)
 
     def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What each term adds to the BM25 score of a text of that length that has it so often."""
@@ -152,49 +160,169 @@ class _Corpus:
 
 
 class _Index:
-    """The inverted index of one shard."""
+    """The inverted index of some seeds, which scores a text for all of them at once."""
 
-    def __init__(self, found: _Terms, corpus: _Corpus):
-        texts, terms, counts = found.counts()
-        weights, n_texts = corpus.weights(terms, counts, found.lengths[texts]), len(found.lengths)
-        self._terms, self._term_bounds = terms, np.searchsorted(texts, range(n_texts + 1))
-        self._sizes = np.bincount(terms)
+    def __init__(self, queries: pa.Array, corpus: _Corpus):
+        seeds, terms = _unpacked(queries)
+        self._sizes = np.bincount(terms, minlength=_TERM_BUCKETS)
 
-        is_dense = self._sizes >= _DENSE_SHARE * n_texts
+        is_dense = self._sizes * corpus.holders >= _DENSE_SHARE * len(queries) * corpus.n_documents
         self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        dense, listed = np.flatnonzero(is_dense[terms]), np.flatnonzero(~is_dense[terms])
-        self._dense = np.zeros((is_dense.sum(), n_texts), np.float32)
-        self._dense[self._rows[terms[dense]], texts[dense]] = weights[dense]
+        dense = is_dense[terms]
+        self._dense = np.zeros((is_dense.sum(), len(queries)))
+        self._dense[self._rows[terms[dense]], seeds[dense]] = 1
 
-        by_term = np.sort(terms[listed] << 32 | listed) & 0xFFFFFFFF
-        self._texts, self._weights = texts[by_term], weights[by_term]
+        self._seeds = np.sort(terms[~dense] << 32 | seeds[~dense]) & _LOW_BITS
         self._sizes[is_dense] = 0
         self._starts = np.cumsum(self._sizes) - self._sizes
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
-        """The `unused` texts, by falling score for the terms of `seed`."""
-        query = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
-        postings, rows = ranges(self._starts[query], self._sizes[query]), self._rows[query]
-        scores = np.bincount(self._texts[postings], self._weights[postings], len(unused))
-        scores = scores + self._dense[rows[rows >= 0]].sum(axis=0)
-        scores = np.where(unused, scores, -1)
-        while scores[best := int(scores.argmax())] >= 0:
-            scores[best] = -1
-            yield best
+    def scores(self, batch: pa.RecordBatch) -> np.ndarray:
+        """A row for each encoded text, with its score for the terms of each seed."""
+        texts, terms = _unpacked(batch["terms"])
+        weights, rows = _unpacked(batch["weights"])[1].astype(float), self._rows[terms]
+        # The spare last column takes the terms that have no dense row.
+        dense = np.zeros((len(batch), len(self._dense) + 1))
+        dense[texts, rows] = weights
+        scores = dense[:, :-1] @ self._dense
+
+        sizes = self._sizes[terms]
+        listed = np.flatnonzero(sizes)
+        steps = range(_POSTINGS_AT_ONCE, sizes.sum(), _POSTINGS_AT_ONCE)
+        for part in np.split(listed, np.searchsorted(np.cumsum(sizes[listed]), steps)):
+            seeds = self._seeds[ranges(self._starts[terms[part]], sizes[part])]
+            cells = np.repeat(texts[part] * scores.shape[1], sizes[part]) + seeds
+            np.add.at(scores.ravel(), cells, np.repeat(weights[part], sizes[part]))
+        return scores
+
+
+class _Search:
+    """Exact BM25 search in all shards of `encoded`, in which text `n` is the row `rows[n]`."""
+
+    def __init__(self, encoded: DataFrame, n_shards: int, rows: np.ndarray, corpus: Shared):
+        self._encoded, self._n_shards, self._rows, self._corpus = encoded, n_shards, rows, corpus
+        self._numbering = Shared(encoded.sparkSession, (np.sort(rows), np.argsort(rows)))
+
+    def neighbours(self, seeds: list[int], unused: np.ndarray, wanted: int) -> list[np.ndarray]:
+        """For each seed its best `unused` texts by falling score: about `wanted`, at least one."""
+        wanted = min(wanted, _CANDIDATES_AT_ONCE // len(seeds))
+        answers = self._ask(seeds, unused, depth=wanted // self._n_shards + 1)
+        found = [np.frombuffer(each.keys, np.int64).reshape(len(seeds), -1) for each in answers]
+        # Below the last key of a shard that has more texts, one of those might come next.
+        floors = np.zeros(len(seeds), np.int64)
+        for answer, keys in zip(answers, found, strict=True):
+            if answer.has_more:
+                floors = np.maximum(floors, keys.min(axis=1))
+        merged = zip(np.hstack(found), floors, strict=True)
+        return [~np.sort(keys[keys >= floor])[::-1] & _LOW_BITS for keys, floor in merged]
+
+    def _ask(self, seeds: list[int], unused: np.ndarray, depth: int) -> list:
+        """Each shard's `depth` greatest keys for each seed: a score, then the inverted number."""
+        seed_rows, corpus, numbering = self._rows[seeds].tolist(), self._corpus, self._numbering
+        own = self._encoded.where(f"`row` IN ({', '.join(map(str, seed_rows))})")
+        terms = dict(own.select("row", "terms").collect())
+        queries = pa.array([terms[row] for row in seed_rows], pa.binary())
+        asked = Shared(self._encoded.sparkSession, (queries, unused))
+
+        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (queries, unused), (rows, numbers) = asked.value, numbering.value
+            index, best, has_more = None, np.empty((len(queries), 0), np.int64), False
+            for batch in slices(batches, "terms", 4 * _POSTINGS_AT_ONCE):
+                index = index or _Index(queries, corpus.value)
+                texts = numbers[np.searchsorted(rows, batch["row"].to_numpy())]
+                scores = index.scores(batch.filter(unused[texts])).T.astype(np.float32, order="C")
+                keys = scores.view(np.int32).astype(np.int64) << 32
+                best = np.hstack([best, keys | ~texts[unused[texts]] & _LOW_BITS])
+                if best.shape[1] > depth:
+                    best, has_more = np.partition(best, -depth)[:, -depth:], True
+            yield pa.record_batch({"keys": [best.tobytes()], "has_more": [has_more]})
+
+        shards = self._encoded.select("row", "terms", "weights")
+        answers = shards.mapInArrow(answer, "keys binary, has_more boolean").collect()
+        asked.release()
+        return answers
+
+
+class _Run:
+    """Consecutive sequences. `open` holds the (text, start, length) of the unfinished last one."""
+
+    def __init__(self, pieces: array, numbers: Iterator[int], window: int, max_bytes: int):
+        self._pieces, self._numbers = pieces, numbers
+        self._window, self._max_bytes = window, max_bytes
+        self.open, self.room = [], window
+        self._begin()
+
+    def add(self, text: int, start: int, length: int, n_bytes: int) -> bool:
+        """Append tokens of a text, and tell whether that ended a sequence."""
+        sequence, end = self._sequence, start + length
+        while start < end:
+            size = min(self.room, end - start)
+            self.open.append((text, start, size))
+            start, self.room = start + size, self.room - size
+            if not self.room:
+                self.end_sequence()
+        self._n_bytes += n_bytes
+        if self._n_bytes >= self._max_bytes:
+            self.end_sequence()
+            self._begin()
+        return self._sequence != sequence
+
+    def end_sequence(self) -> None:
+        """Hand over the open pieces, with their sequence and offset."""
+        offset = 0
+        for text, start, length in self.open:
+            self._pieces.extend((text, start, length, self._sequence, offset))
+            offset += length
+        self.open, self.room, self._sequence = [], self._window, self._sequence + 1
+
+    def _begin(self) -> None:
+        self._sequence, self._n_bytes = next(self._numbers) << _SEQUENCE_BITS, 0
+
+
+def _fill_windows(
+    search: _Search, lengths: np.ndarray, sizes: np.ndarray, window: int, run_bytes: int
+) -> np.ndarray:
+    """A row for each piece: text, start, length, sequence and offset."""
+    unused, pieces, numbers = np.ones(len(lengths), bool), array("q"), itertools.count()
+    n_runs = np.clip(lengths.sum() // (window * _WINDOWS_PER_RUN), 1, _SEEDS_AT_ONCE)
+    runs = [_Run(pieces, numbers, window, run_bytes) for _ in range(n_runs)]
+    fresh = (text for text in range(len(lengths)) if unused[text])
+
+    def take(run: _Run, text: int) -> bool:
+        unused[text] = False
+        return run.add(text, 0, int(lengths[text]), int(sizes[text]))
+
+    while True:
+        for run in runs:
+            while not run.open and (seed := next(fresh, None)) is not None:
+                take(run, seed)
+        if not unused.any():
+            break
+        # Seeds may all want the same texts, so each asks for more than would fill every window.
+        wanted = 4 * int(sum(run.room for run in runs) / lengths[unused].mean() + len(runs))
+        found = search.neighbours([run.open[0][0] for run in runs], unused, wanted)
+        for run, candidates in zip(runs, found, strict=True):
+            for text in candidates[unused[candidates]]:
+                if take(run, int(text)):
+                    break
+
+    # No text is left for the unfinished windows, so they fill each other.
+    for run in runs[1:]:
+        for text, start, length in run.open:
+            runs[0].add(text, start, length, int(sizes[text]) * length // int(lengths[text]))
+    runs[0].end_sequence()
+    return np.array(pieces, np.int64).reshape(-1, 5)
 
 
 def _measure_corpus(texts: DataFrame) -> _Corpus:
-    bounds = np.cumsum([2, _TERM_BUCKETS, _TOPICS])
+    bounds = np.cumsum([3, _TERM_BUCKETS])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(bounds[-1], np.int64)
-        totals, holders, topic_bytes = np.split(cells, bounds[:-1])
+        totals, holders = np.split(cells, bounds[:-1])
         for batch in slices(batches):
             found = _Terms(batch["text"])
-            totals += [len(batch), found.lengths.sum()]
+            totals += [len(batch), found.lengths.sum(), _counted_bytes(batch["text"]).sum()]
             holders += np.bincount(found.counts()[1], minlength=_TERM_BUCKETS)
-            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-            np.add.at(topic_bytes, found.topics(), np.maximum(sizes, _MIN_DOCUMENT_BYTES))
         filled = np.flatnonzero(cells)
         yield pa.record_batch({"cell": filled, "value": cells[filled]})
 
@@ -202,47 +330,42 @@ def _measure_corpus(texts: DataFrame) -> _Corpus:
     sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     cells = np.zeros(bounds[-1], np.int64)
     cells[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    totals, holders, topic_bytes = np.split(cells, bounds[:-1])
-    return _Corpus(*totals.tolist(), holders, topic_bytes)
-
-
-def _pack_shard(
-    shard: pa.Table, corpus: _Corpus, encoder: Encoder, separator_id: int, window: int
-) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = shard["text"].combine_chunks()
-    index = _Index(_Terms(texts), corpus)
-    ids, lengths = encoder.encode(texts)
-    ids = np.insert(ids, np.cumsum(lengths), separator_id).astype("<u4", copy=False)
-    lengths += 1
-
-    pieces = _fill_windows(index, lengths.tolist(), window)
-    rows, starts, sizes = np.array(list(pieces)).T
-    firsts, places = (np.cumsum(lengths) - lengths)[rows] + starts, np.cumsum(sizes) - sizes
-    return pa.table(
+    totals, holders = np.split(cells, bounds[:-1])
+    return _Corpus(*totals.tolist(), holders)
+
+
+def _encode(
+    batch: pa.RecordBatch, corpus: _Corpus, encoder: Encoder, separator_id: int
+) -> pa.RecordBatch:
+    ids, lengths = encoder.encode(batch["text"])
+    found = _Terms(batch["text"])
+    texts, terms, counts = found.counts()
+    weights = np.ceil(corpus.weights(terms, counts, found.lengths[texts]) / _WEIGHT_UNIT)
+    n_terms = np.bincount(texts, minlength=len(batch))
+    return pa.record_batch(
         {
-            "doc_id": shard["doc_id"].take(rows),
-            "start": starts,
-            "length": sizes,
-            "doc_tokens": lengths[rows],
-            "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + places // window,
-            "offset": places % window,
-            "ids": [ids[first : first + size].tobytes() for first, size in zip(firsts, sizes)],
+            "doc_id": batch["doc_id"],
+            "variant": hash_strings(batch["text"]).view(np.int64),
+            "n_bytes": _counted_bytes(batch["text"]),
+            "doc_tokens": lengths.astype(np.int64) + 1,
+            "ids": _packed(np.insert(ids, np.cumsum(lengths), separator_id), lengths + 1),
+            "terms": _packed(terms, n_terms),
+            "weights": _packed(weights, n_terms),
         }
     )
 
 
-def _fill_windows(index: _Index, lengths: list[int], window: int) -> Iterator[tuple[int, int, int]]:
-    """The pieces of a shard in the order of its windows, as (text, start, length)."""
-    unused, room = np.ones(len(lengths), bool), window
-    candidates = iter(())
-    for _ in lengths:
-        text = next(candidates, int(unused.argmax()))
-        unused[text], start, is_seed = False, 0, False
-        while start < lengths[text]:
-            is_seed = room == window
-            size = min(room, lengths[text] - start)
-            yield text, start, size
-            start, room = start + size, room - size or window
-        if is_seed:
-            candidates = index.neighbours(text, unused)
+def _counted_bytes(texts: pa.Array) -> np.ndarray:
+    return np.maximum(pc.binary_length(texts).to_numpy(), _MIN_DOCUMENT_BYTES).astype(np.int32)
+
+
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Rows of `lengths` values, each as the bytes of little-endian 32-bit numbers."""
+    rows = np.split(values.astype("<u4"), np.cumsum(lengths)[:-1])
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each number in packed `rows`, its row and its value."""
+    owners = np.repeat(np.arange(len(rows)), pc.binary_length(rows).to_numpy() // 4)
+    return owners, np.frombuffer(b"".join(rows.to_pylist()), "<u4").astype(np.int64)

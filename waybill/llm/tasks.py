@@ -31,6 +31,10 @@ class Shared(Generic[Value]):
             held["loaded"] = cloudpickle.loads(held["pickled"])
         return held["loaded"]
 
+    def release(self) -> None:
+        """Drop all copies of the object, which no task may read again."""
+        self._broadcast.destroy()
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
