@@ -95,5 +95,13 @@ def test_scores_solve_the_page_rank_equations_on_a_graph_with_a_hub(spark):
         assert scores == pytest.approx(exact, abs=1e-3)
 
 
+def test_distrust_crosses_a_wide_fan_that_joins_again(spark):
+    doorways = [f"http://door{n}.test/" for n in range(1000)]
+    rows = [(n, url, '<a href="http://bad.net/">') for n, url in enumerate(doorways)]
+    rows.append((1000, "http://hub.test/", "".join(f'<a href="{url}">' for url in doorways)))
+    hub = judge_urls(pages(spark, rows), URL_RULES).where("page_id = 1000").first()
+    assert (hub.verdict, hub.distrust) == ("block", pytest.approx(0.85**2))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_urls(pages(spark, []), rules=[], blocked_terms=[]).collect() == []

@@ -42,8 +42,8 @@ class Rule:
 class Propagation:
     """How far reputation spreads. A seed starts with 1, and each link passes on `damping` of it.
 
-    The iteration ends when no host gains `tolerance` in a step. A host is blocked if its distrust
-    exceeds its trust by more than `margin`.
+    The iteration ends when all further steps can add less than `tolerance` to all hosts together.
+    A host is blocked if its distrust exceeds its trust by more than `margin`.
     """
 
     damping: float = 0.85
@@ -124,7 +124,7 @@ def host_reputation(
     # Joins meet written tables on both sides, so adaptive execution can split a hub's links.
     shares = materialize(shares)
     state = materialize(seeds.select(*node, F.lit(1.0).alias("total"), F.lit(1.0).alias("gained")))
-    while not state.where(F.col("gained") >= propagation.tolerance).isEmpty():
+    while _still_to_come(state, propagation.damping) >= propagation.tolerance:
         passed = (F.col("gained") * F.col("share")).alias("passed")
         senders = state.where(F.col("gained") > 0).join(shares, node)
         sent = materialize(senders.select(*node, passed))
@@ -143,6 +143,12 @@ def host_reputation(
     return scores
 
 
+def _still_to_come(state: DataFrame, damping: float) -> float:
+    """The most that all scores together can yet gain: a step passes on `damping` of the last."""
+    gained = state.agg(F.sum("gained")).first()[0] or 0.0
+    return gained * damping / (1 - damping)
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
