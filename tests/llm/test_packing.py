@@ -127,6 +127,22 @@ def test_every_neighbour_is_the_best_unused_one_of_all_shards(scattered_spark, v
     assert not unused.any()
 
 
+def test_used_documents_leave_the_search(scattered_spark, vocabulary_file, monkeypatch):
+    documents = corpus(scattered_spark, [(n, f"the {100 + n % 8} of a kind") for n in range(32)])
+    scanned, map_in_arrow = [], type(documents).mapInArrow
+
+    def counting(rows, function, schema):
+        if "terms" in rows.columns:
+            scanned.append(rows.count())
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", counting)
+    pieces = pack_documents(documents, vocabulary_file, 1, window=32, shard_bytes=4096).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(32))
+    assert len({(piece.sequence_id, piece.doc_id % 8) for piece in pieces}) == 8
+    assert scanned[0] == 32 and scanned[-1] <= 8
+
+
 @pytest.mark.parametrize(("n_words", "last"), [(10, [320, 320, 1, 9, 9, 9, 9, 9]), (9, [320, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary_file, n_words, last):
     pieces = pack_documents(corpus(spark, [(1, "a " * n_words)]), vocabulary_file, 1, window=8)
