@@ -15,6 +15,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
 from waybill.llm import packing, queries
 from waybill.llm.encoding import Encoder
 from waybill.llm.packing import pack_documents, sequences
+from waybill.session import CHECKPOINT_DIR
 
 AWKWARD = "ΟΔΟΣ e \u0301 İ\xa0x y<|endoftext|>z <|startoftext|> IT'S 12,5\x1fq " + "w" * 3000
 AWKWARD += " <|ENDOFTEXT|> J\u030c, ÉTÉ!?. Straße, a×b. it's, A$$$"
@@ -163,5 +164,15 @@ def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, medium_dat
     assert placed.total() > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
+def test_encoded_documents_take_less_room_than_their_texts(spark, vocabulary_file, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    texts = [prose(n, 2000) for n in range(40)]
+    pack_documents(corpus(session, list(enumerate(texts))), vocabulary_file, 1, window=1 << 20)
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 0.8 * len("".join(texts).encode())
+
+
 def test_an_empty_table_stays_empty(spark, vocabulary_file):
     assert pack_documents(corpus(spark, []), vocabulary_file, 1).collect() == []
