@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+import re
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import JUNK, START, at, event, frame, log_frame, message_rows
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, physical_plan, rows_of
 from waybill import schema
 from waybill.functions.clock import DAY
 from waybill.jobs import archive, daily, history, maintenance, results
 from waybill.operators.events import decode_events
 from waybill.operators.reports import dashboard_panels, stack_tables
-from waybill.sources.tables import Table
+from waybill.sources.tables import Table, Target
 from waybill.sources.topics import FolderTopic
 
 
@@ -33,6 +35,28 @@ def bookings(spark):
     return frame(spark, [event(booked_at=START, priority="High")] * 2, schema.BOOKING)
 
 
+@pytest.fixture
+def large_target(spark, tmp_path):
+    """A target whose session joins small tables as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return Target(session, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """The column names of each shuffle in the writes that follow."""
+    found = []
+
+    def writer(rows):
+        inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", physical_plan(rows), re.MULTILINE)
+        found.extend(re.findall(r"(\w+)#", names) for names in inputs)
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(writer))
+    return found
+
+
 class FlakyTopic(FolderTopic):
     """Takes the messages, and then reports a failure for as long as it has some left."""
 
@@ -205,3 +229,14 @@ def test_archiving_that_fails_midway_is_completed_by_the_next_run(spark, target,
         assert rows_of(archived.read().select("log_id")) == [(10,), (20,)]
         assert rows_of(live.read().select("log_id")) == [(30,), (40,), (50,), (60,)]
         assert (len(live.commits()), len(archived.commits())) == (2, 1)
+
+
+def test_archiving_shuffles_whole_rows_once(large_target, shuffled):
+    live, archived = archive.live_table(large_target), archive.archive_table(large_target)
+    live.replace(log_frame(large_target.spark, [event("old", 4, -1), event("new", 4, DAY)]))
+    shuffled.clear()
+    for _ in range(2):
+        archive.archive_delivered(large_target, retention_hours=24)
+    assert sum("origin" in names for names in shuffled) == 1
+    assert rows_of(archived.read().select("shipment_id")) == [("old",)]
+    assert rows_of(live.read().select("shipment_id")) == [("new",)]

@@ -34,6 +34,9 @@ def archive_delivered(target: Target, retention_hours: int = RETENTION_HOURS) ->
 
     Rows are first added to the archive, unless it has them, and only rows that it has then leave
     the live log. A run that fails between the two is thus completed by the next.
+
+    One join marks the rows for both tables. Only a run that completes a failed one shuffles whole
+    rows a second time.
     """
     live, archive = live_table(target), archive_table(target)
     log = live.read()
@@ -47,13 +50,14 @@ def archive_delivered(target: Target, retention_hours: int = RETENTION_HOURS) ->
         .where((F.col("status") == DELIVERED) & (F.unix_micros("last_time") < cutoff))
         .select("shipment_id", clock.utc_date("last_time").alias("delivery_date"))
     )
-
-    def archived_ids() -> DataFrame:
-        return archive.read(where=F.col("log_id") >= oldest_id).select("log_id")
-
-    moving = log.join(finished, "shipment_id").join(archived_ids(), "log_id", "left_anti")
-    archive.upsert(moving.hint("rebalance", "delivery_date"))
-    release(finished)
-    moved = archived_ids()
-    if not log.select("log_id").join(moved, "log_id", "left_semi").isEmpty():
-        live.replace(log.join(moved, "log_id", "left_anti"), store_empty=True)
+    archived_ids = archive.read(where=F.col("log_id") >= oldest_id).select("log_id")
+    in_both = materialize(log.select("log_id").join(archived_ids, "log_id", "left_semi"))
+    interrupted = not in_both.isEmpty()
+    if interrupted or not finished.isEmpty():
+        pending = log.join(in_both, "log_id", "left_anti") if interrupted else log
+        # Hashing the narrow side spares sorting the whole rows, which would spill them.
+        marked = materialize(pending.join(finished.hint("shuffle_hash"), "shipment_id", "left"))
+        archive.upsert(marked.where(F.isnotnull("delivery_date")))
+        live.replace(marked.where(F.isnull("delivery_date")), store_empty=True)
+        release(marked)
+    release(finished, in_both)
