@@ -216,6 +216,31 @@ def test_late_messages_split_and_remove_versions_once(spark, target, arriving):
     )
 
 
+def test_building_and_updating_history_shuffle_the_sightings_once_each(large_target, shuffled):
+    logged = log_frame(large_target.spark, [event("late", 0, 0), event("quiet", 0, 0)])
+    late = log_frame(large_target.spark, [event("late", 1, 5)])
+    history.build_history(logged, large_target)
+    history.update_history(late.withColumnRenamed("log_id", "msg_offset"), large_target, "batch")
+    assert sum("vehicle_id" in names for names in shuffled) == 2
+    assert_rows(
+        history.history_table(large_target).read().select("shipment_id", "version_no", "valid_to"),
+        [("late", 1, at(5)), ("late", 2, None), ("quiet", 1, None)],
+    )
+
+
+def test_a_dominant_id_and_a_small_one_get_their_versions_alike(strained_spark, tmp_path):
+    counts, logged, expected = {"dominant": 100, "small": 2}, [], []
+    for name, count in counts.items():
+        for n in range(count):
+            stages = [(1 + n % 2, 2 * n), (0, 2 * n), (1 + n % 2, 2 * n + 1)]
+            logged += [event(name, stage, second) for stage, second in stages]
+            expected.append((name, n + 1, at(2 * n), at(2 * n + 2) if n + 1 < count else None))
+    target = Target(strained_spark, str(tmp_path))
+    history.build_history(log_frame(strained_spark, logged), target)
+    stored = history.history_table(target).read()
+    assert_rows(stored.select("shipment_id", "version_no", "valid_from", "valid_to"), expected)
+
+
 def test_archiving_that_fails_midway_is_completed_by_the_next_run(spark, target, monkeypatch):
     logged = [event("old", 0, timestamp=None), event("old", 4, -1), event("at the cutoff", 4, 0)]
     logged += [event("reused", 4, -9), event("reused", 0, -5), event(None, 4, DAY)]

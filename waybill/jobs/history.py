@@ -1,7 +1,7 @@
 """The stored tracking history of every shipment, corrected as late messages arrive.
 
 A late event can split a version, and what follows the split is known only from the events that
-the version absorbed. So the decisive sightings are stored beside the versions.
+the version absorbed. So the sightings are stored beside the versions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType
 
 from waybill.operators import history
+from waybill.operators.joins import broadcast_if_small
 from waybill.schema import INSTANT, LONG, TEXT, columns
 from waybill.session import materialize, release
 from waybill.sources.tables import Table, Target
@@ -37,7 +38,7 @@ def history_table(target: Target) -> Table:
 def build_history(log: DataFrame, target: Target) -> None:
     """Store the history of every shipment in the log."""
     seen = _sightings_table(target)
-    seen.replace(history.decisive(history.sightings(log, _FROM_LOG, "log_id")), store_empty=True)
+    seen.replace(history.sightings(log, _FROM_LOG, "log_id"), store_empty=True)
     history_table(target).replace(history.versions(seen.read()), store_empty=True)
 
 
@@ -47,11 +48,18 @@ def update_history(events: DataFrame, target: Target, batch: str) -> None:
     if seen.has_batch(batch):
         return
     new = materialize(history.sightings(events, _FROM_MESSAGES, "msg_offset"))
-    known = seen.read().join(new.select("shipment_id").distinct(), "shipment_id", "left_semi")
-    touched = materialize(history.decisive(known.union(new)))
+    stored = seen.read()
+    # Ids alone tell which shipments have a past. If those are few, no stored row is shuffled.
+    revisited = materialize(_ids(stored).join(_ids(new), "shipment_id", "left_semi"))
+    known = materialize(stored.join(broadcast_if_small(revisited), "shipment_id", "left_semi"))
+    touched = known.union(new)
     history_table(target).upsert(history.versions(touched), batch)
     seen.upsert(touched, batch)
-    release(new, touched)
+    release(new, revisited, known)
+
+
+def _ids(sightings: DataFrame) -> DataFrame:
+    return sightings.select("shipment_id").distinct()
 
 
 def _sightings_table(target: Target) -> Table:

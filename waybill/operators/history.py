@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.events import having_values, shipment_events
-from waybill.operators.ordered import key_total, min_before, previous_row, sum_before, with_running
+from waybill.operators.ordered import (
+    has_large_key,
+    key_total,
+    min_before,
+    previous_row,
+    sum_before,
+    with_running,
+)
 from waybill.session import materialize
 
 TRACKED = ("status", "vehicle_id", "destination")
 
+_RANK = ("stage", "source", "position")
+
 
 def sightings(events: DataFrame, source: int, position: str) -> DataFrame:
     """The timed events of shipments, with what ranks them within an instant.
@@ -29,13 +38,46 @@ def sightings(events: DataFrame, source: int, position: str) -> DataFrame:
 
 def decisive(found: DataFrame) -> DataFrame:
     """Of the `sightings` that share a shipment and an instant, the one that ranks highest."""
-    best = F.max(F.struct("stage", "source", "position", *TRACKED)).alias("best")
+    best = F.max(F.struct(*_RANK, *TRACKED)).alias("best")
     instant = ["shipment_id", "event_time"]
     return found.groupBy(instant).agg(best).select(*instant, "best.*")
 
 
 def versions(found: DataFrame) -> DataFrame:
-    """From `decisive` sightings, one numbered row for each stretch in which nothing changed."""
+    """From `sightings`, one numbered row for each stretch in which nothing changed.
+
+    Only the `decisive` ones count. Most shipments need a single shuffle; an id with too many
+    sightings for one task is worked through in slices.
+    """
+    is_large = has_large_key(found, ["shipment_id"], ["event_time", *_RANK])
+    if is_large is None:
+        return _whole_versions(found)
+    sliced = _sliced_versions(materialize(decisive(found.where(is_large))))
+    return _whole_versions(found.where(~is_large)).union(sliced)
+
+
+def _whole_versions(found: DataFrame) -> DataFrame:
+    """All the windows here share one shuffle and one sort."""
+    by_rank = Window.partitionBy("shipment_id").orderBy("event_time", *_RANK, *TRACKED)
+    by_time = Window.partitionBy("shipment_id").orderBy("event_time")
+    time, state = F.col("event_time"), F.struct(*TRACKED)
+    return (
+        found.withColumn("outranked", F.lead(time).over(by_rank).eqNullSafe(time))
+        .where(~F.col("outranked"))
+        .withColumn("unchanged", F.lag(state).over(by_time).eqNullSafe(state))
+        .where(~F.col("unchanged"))
+        .select(
+            "shipment_id",
+            F.row_number().over(by_time).alias("version_no"),
+            *TRACKED,
+            time.alias("valid_from"),
+            F.lead(time).over(by_time).alias("valid_to"),
+        )
+    )
+
+
+def _sliced_versions(found: DataFrame) -> DataFrame:
+    """The versions of `decisive` sightings, for ids of any size."""
     steps = with_running(found, ["shipment_id"], ["event_time"], before=previous_row(*TRACKED))
     starts = materialize(
         steps.where(~F.col("before").eqNullSafe(F.struct(*TRACKED))).select(
