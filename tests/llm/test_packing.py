@@ -144,6 +144,34 @@ def test_used_documents_leave_the_search(scattered_spark, vocabulary_file, monke
     assert scanned[0] == 32 and scanned[-1] <= 8
 
 
+def test_documents_and_pieces_reach_the_caller_only_in_bounded_parts(
+    scattered_spark, vocabulary_file, monkeypatch
+):
+    documents = corpus(scattered_spark, [(n, f"the {100 + n % 4} of a kind") for n in range(200)])
+    monkeypatch.setattr(packing, "_TEXTS_AT_ONCE", 3, raising=False)
+    monkeypatch.setattr(packing, "_PIECES_AT_ONCE", 64, raising=False)
+    sizes = []
+
+    def watch(owner, name):
+        method = getattr(owner, name)
+
+        def watched(self, *given):
+            result = method(self, *given)
+            sizes.append(len(given[0] if given else result))
+            return result
+
+        patch.setattr(owner, name, watched)
+
+    with monkeypatch.context() as patch:
+        watch(type(documents), "collect")
+        watch(type(documents), "toArrow")
+        watch(type(scattered_spark), "createDataFrame")
+        pieces = pack_documents(documents, vocabulary_file, 1, window=400, shard_bytes=51_200)
+    assert max(sizes) <= 64
+    placed = pieces.orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in placed] == sorted(range(200), key=lambda n: n % 4)
+
+
 @pytest.mark.parametrize(("n_words", "last"), [(10, [320, 320, 1, 9, 9, 9, 9, 9]), (9, [320, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary_file, n_words, last):
     pieces = pack_documents(corpus(spark, [(1, "a " * n_words)]), vocabulary_file, 1, window=8)
