@@ -172,6 +172,42 @@ def test_documents_and_pieces_reach_the_caller_only_in_bounded_parts(
     assert [piece.doc_id for piece in placed] == sorted(range(200), key=lambda n: n % 4)
 
 
+def test_a_pass_reads_four_bytes_a_term_in_one_task_a_core(spark, vocabulary_file, monkeypatch):
+    session, n_cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(4 * n_cores))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    documents = corpus(session, [(n, "one two three two") for n in range(40 * n_cores)])
+    passes, map_in_arrow = [], type(documents).mapInArrow
+
+    def measuring(rows, function, schema):
+        if "terms" in rows.columns and not passes:
+            sizes = {len(row.terms + row.counts) for row in rows.collect()}
+            passes.append((rows.rdd.getNumPartitions(), sizes))
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(packing, "_WINDOWS_PER_RUN", 1)
+    monkeypatch.setattr(type(documents), "mapInArrow", measuring)
+    pack_documents(documents, vocabulary_file, 1, window=20, shard_bytes=4096)
+    assert passes == [(n_cores, {12})]
+
+
+def test_a_very_frequent_term_counts_in_full(spark, vocabulary_file):
+    counts = {2: 16_382, 3: 16_383, 4: 20_000, 5: 30_000}
+    rows = [(doc, "a " * n + "b " * (60_000 - n)) for doc, n in counts.items()]
+    pieces = pack_documents(corpus(spark, [(1, "a"), *rows]), vocabulary_file, 1, window=1 << 20)
+    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()][:3] == [1, 5, 4]
+
+
+def test_the_best_keys_of_many_batches_are_those_of_a_full_sort():
+    chance = np.random.default_rng(0)
+    scores, numbers = chance.integers(0, 40, (500, 6)) * np.arange(6.0), chance.permutation(500)
+    best = packing._Best(n_seeds=6, depth=20)
+    for first in range(0, 500, 7):
+        best.add(scores[first : first + 7], numbers[first : first + 7])
+    expected = [numbers[np.lexsort((numbers, -column))[:20]].tolist() for column in scores.T]
+    assert (~np.sort(best.keys())[:, ::-1] & 0xFFFFFFFF).tolist() == expected
+
+
 @pytest.mark.parametrize(("n_words", "last"), [(10, [320, 320, 1, 9, 9, 9, 9, 9]), (9, [320, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary_file, n_words, last):
     pieces = pack_documents(corpus(spark, [(1, "a " * n_words)]), vocabulary_file, 1, window=8)
