@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -191,6 +193,55 @@ def test_a_pass_reads_four_bytes_a_term_in_one_task_a_core(spark, vocabulary_fil
     assert passes == [(n_cores, {12})]
 
 
+def test_a_large_shard_is_read_and_handed_to_python_in_small_parts(
+    spark, vocabulary_file, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    words = "sequence(id, id + if(id < 300, 0, 5000))"
+    documents = session.range(900).coalesce(1)
+    documents = documents.selectExpr("id AS doc_id", f"CAST({words} AS string) AS text")
+    large_batches, row_groups = spark.sparkContext.accumulator(0), []
+    map_in_arrow, before = type(documents).mapInArrow, session.conf.getAll
+
+    def measuring(rows, function, schema):
+        def watched(batches):
+            for batch in batches:
+                large_batches.add(batch.nbytes > 3 << 20)
+                yield batch
+
+        for file in map(pq.read_metadata, rows.inputFiles()):
+            row_groups.extend(file.row_group(n).total_byte_size for n in range(file.num_row_groups))
+        return map_in_arrow(rows, lambda batches: function(watched(batches)), schema)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", measuring)
+    pieces = pack_documents(documents, vocabulary_file, 1, window=1 << 25, shard_bytes=1 << 25)
+    assert sorted(piece.doc_id for piece in pieces.select("doc_id").collect()) == list(range(900))
+    assert sum(row_groups) > 10 << 20
+    assert (large_batches.value, [size for size in row_groups if size > 5 << 20]) == (0, [])
+    assert session.conf.getAll == before
+
+
+def test_many_short_texts_are_searched_in_little_memory(spark, vocabulary_file, monkeypatch):
+    documents = corpus(spark, [(n, "a copy") for n in range(8000)])
+    large_tasks, map_in_arrow = spark.sparkContext.accumulator(0), type(documents).mapInArrow
+
+    def measuring(rows, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            large_tasks.add(tracemalloc.get_traced_memory()[1] > 100 << 20)
+            tracemalloc.stop()
+
+        return map_in_arrow(rows, traced if "terms" in rows.columns else function, schema)
+
+    monkeypatch.setattr(packing, "_WINDOWS_PER_RUN", 1)
+    monkeypatch.setattr(type(documents), "mapInArrow", measuring)
+    pieces = pack_documents(documents, vocabulary_file, 1, window=45).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(8000))
+    assert large_tasks.value == 0
+
+
 def test_a_very_frequent_term_counts_in_full(spark, vocabulary_file):
     counts = {2: 16_382, 3: 16_383, 4: 20_000, 5: 30_000}
     rows = [(doc, "a " * n + "b " * (60_000 - n)) for doc, n in counts.items()]
