@@ -28,6 +28,18 @@ def vocabulary_file():
     return queries.tokenizer_file(queries.PACKING_TOKENIZER)
 
 
+@pytest.fixture
+def seeds_by_pass(monkeypatch):
+    counts, ask = [], packing._Search._ask
+
+    def counting(search, seeds, *rest):
+        counts.append(len(seeds))
+        return ask(search, seeds, *rest)
+
+    monkeypatch.setattr(packing._Search, "_ask", counting)
+    return counts
+
+
 def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
@@ -146,6 +158,53 @@ def test_used_documents_leave_the_search(scattered_spark, vocabulary_file, monke
     assert scanned[0] == 32 and scanned[-1] <= 8
 
 
+def test_a_large_corpus_gets_more_seeds_a_pass_instead_of_more_passes(
+    spark, vocabulary_file, seeds_by_pass
+):
+    texts = [f"{1000 + n} {5000 + n}" + " a" * more for more in (24, 22) for n in range(2048)]
+    pieces = pack_documents(corpus(spark, list(enumerate(texts))), vocabulary_file, 1, window=2)
+    assert len(seeds_by_pass) == 2
+    halves = pieces.where("length = 1").orderBy("sequence_id", "offset").collect()
+    pairs = np.reshape([piece.doc_id for piece in halves], (-1, 2)).tolist()
+    assert sorted(pairs) == [[n, n + 2048] for n in range(2048)]
+
+
+@pytest.mark.parametrize(
+    ("limit", "value", "expected"),
+    [("_CANDIDATES_AT_ONCE", 16, [8, 2, 4, 2]), ("_SEED_BYTES_AT_ONCE", 3 * 512, [3, 3])],
+)
+def test_fewer_seeds_ask_if_they_compete_or_are_long(
+    spark, vocabulary_file, seeds_by_pass, monkeypatch, limit, value, expected
+):
+    small = {"_USUAL_RUNS": 2, "_MANY_WINDOWS": 1, "_WINDOWS_PER_RUN": 1, limit: value}
+    for name, size in small.items():
+        monkeypatch.setattr(packing, name, size)
+    documents = corpus(spark, [(n, "a copy") for n in range(32)])
+    pieces = pack_documents(documents, vocabulary_file, 1, window=12).collect()
+    assert seeds_by_pass == expected
+    assert sorted(piece.doc_id for piece in pieces) == list(range(32))
+    assert list(Counter(piece.sequence_id for piece in pieces).values()) == [4] * 8
+
+
+@pytest.mark.parametrize(("n_seeds", "share"), [(1, 1), (3, 0), (4096, 1)])
+def test_scores_are_exact_whichever_terms_are_dense(monkeypatch, n_seeds, share):
+    def packed(counts):
+        rows = [row[row > 0] << packing._TERM_BITS | np.flatnonzero(row) for row in counts]
+        return pa.array([row.astype("<u4").tobytes() for row in rows])
+
+    monkeypatch.setattr(packing, "_DENSE_AT_ONCE", 1 << 15)
+    chance, shares = np.random.default_rng(0), 1 / np.arange(1, 301)
+    seeds = chance.poisson(share * (shares + shares[::-1]), (n_seeds, 300))
+    statistics = packing._Corpus(100, 900, 0, chance.integers(1, 100, packing._TERM_BUCKETS))
+    index, rarity = packing._Index(packed(seeds), statistics), statistics.rarity(np.arange(300))
+    for means in [shares, shares, shares[::-1], 0 * shares]:
+        counts = chance.poisson(3 * means, (70, 300))
+        lengths = counts.sum(axis=1)
+        batch = pa.record_batch({"terms": packed(counts), "counts": [b""] * 70, "n_words": lengths})
+        weights = rarity * counts * 2.2 / (counts + statistics.saturation(lengths)[:, None])
+        assert np.array_equal(index.scores(batch), np.ceil(weights * 2**20) @ (seeds > 0).T)
+
+
 def test_documents_and_pieces_reach_the_caller_only_in_bounded_parts(
     scattered_spark, vocabulary_file, monkeypatch
 ):
