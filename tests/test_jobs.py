@@ -17,6 +17,7 @@ from waybill.functions.clock import DAY
 from waybill.jobs import archive, daily, history, maintenance, results
 from waybill.operators.events import decode_events
 from waybill.operators.reports import dashboard_panels, stack_tables
+from waybill.sources import tables
 from waybill.sources.tables import Table, Target
 from waybill.sources.topics import FolderTopic
 
@@ -228,6 +229,41 @@ def test_building_and_updating_history_shuffle_the_sightings_once_each(large_tar
     )
 
 
+def test_an_update_stores_only_the_sightings_that_it_brings(spark, target, arriving):
+    history.build_history(log_frame(spark, [event("late", 0, 0), event("late", 2, 20)]), target)
+    history.update_history(arriving(event("late", 1, 10), event("new")), target, "batch-1")
+    writes = finished_writes(target, "shipment_sightings")
+    assert [spark.read.parquet(str(write)).count() for write in writes] == [2, 2]
+
+
+def test_history_skips_events_without_id_or_time_and_counts_copies_once(spark, target, arriving):
+    odd = [event(None), event("untimed", timestamp=None), *[event("", status=None)] * 2]
+    history.build_history(log_frame(spark, odd), target)
+    history.update_history(arriving(*odd, JUNK, *[event("", 1, 5)] * 2), target, "batch-1")
+    history.update_history(arriving(JUNK), target, "batch-2")
+    assert_rows(
+        history.history_table(target).read().drop("vehicle_id", "destination"),
+        [("", 1, None, at(0), at(5)), ("", 2, "Vehicle Assigned", at(5), None)],
+    )
+
+
+def test_a_history_update_that_fails_midway_is_completed_even_after_a_fold(
+    spark, target, arriving, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 2)
+    history.build_history(log_frame(spark, [event("late", 0, 0)]), target)
+    late = arriving(event("late", 1, 5))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr("waybill.operators.history.versions")
+        history.update_history(late, target, "batch-1")
+    history.update_history(arriving(event("other")), target, "batch-2")
+    history.update_history(late, target, "batch-1")
+    assert_rows(
+        history.history_table(target).read().select("shipment_id", "version_no", "valid_to"),
+        [("late", 1, at(5)), ("late", 2, None), ("other", 1, None)],
+    )
+
+
 def test_a_dominant_id_and_a_small_one_get_their_versions_alike(strained_spark, tmp_path):
     counts, logged, expected = {"dominant": 100, "small": 2}, [], []
     for name, count in counts.items():

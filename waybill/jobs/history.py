@@ -1,12 +1,14 @@
 """The stored tracking history of every shipment, corrected as late messages arrive.
 
 A late event can split a version, and what follows the split is known only from the events that
-the version absorbed. So the sightings are stored beside the versions.
+the version absorbed. So the sightings are stored beside the versions, each of them once, under the
+name of the batch that brought it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from waybill.operators import history
@@ -24,6 +26,7 @@ _SIGHTING = columns(
     source=IntegerType(),
     position=LONG,
     **_TRACKED,
+    batch=TEXT,
 )
 _VERSION = columns(
     shipment_id=TEXT, version_no=IntegerType(), **_TRACKED, valid_from=INSTANT, valid_to=INSTANT
@@ -38,24 +41,29 @@ def history_table(target: Target) -> Table:
 def build_history(log: DataFrame, target: Target) -> None:
     """Store the history of every shipment in the log."""
     seen = _sightings_table(target)
-    seen.replace(history.sightings(log, _FROM_LOG, "log_id"), store_empty=True)
+    logged = history.sightings(log, _FROM_LOG, "log_id")
+    seen.replace(logged.withColumn("batch", F.lit(None).cast(TEXT)), store_empty=True)
     history_table(target).replace(history.versions(seen.read()), store_empty=True)
 
 
 def update_history(events: DataFrame, target: Target, batch: str) -> None:
-    """Rewrite the versions of the shipments that decoded messages touch, once for each `batch`."""
-    seen = _sightings_table(target)
-    if seen.has_batch(batch):
+    """Rewrite the versions of the shipments that decoded messages touch, once for each `batch`.
+
+    The sightings are stored first, so a run that fails after that is completed by the next.
+    """
+    table, seen = history_table(target), _sightings_table(target)
+    arrived = history.sightings(events, _FROM_MESSAGES, "msg_offset")
+    seen.upsert(arrived.withColumn("batch", F.lit(batch)), batch)
+    if table.has_batch(batch):
         return
-    new = materialize(history.sightings(events, _FROM_MESSAGES, "msg_offset"))
-    stored = seen.read()
+    # Parquet's statistics let either side skip the rows of the other.
+    in_batch = F.col("batch").eqNullSafe(batch)
+    new, stored = seen.read(where=in_batch), seen.read(where=~in_batch)
     # Ids alone tell which shipments have a past. If those are few, no stored row is shuffled.
     revisited = materialize(_ids(stored).join(_ids(new), "shipment_id", "left_semi"))
     known = materialize(stored.join(broadcast_if_small(revisited), "shipment_id", "left_semi"))
-    touched = known.union(new)
-    history_table(target).upsert(history.versions(touched), batch)
-    seen.upsert(touched, batch)
-    release(new, revisited, known)
+    table.upsert(history.versions(known.union(new)), batch)
+    release(revisited, known)
 
 
 def _ids(sightings: DataFrame) -> DataFrame:
@@ -63,4 +71,4 @@ def _ids(sightings: DataFrame) -> DataFrame:
 
 
 def _sightings_table(target: Target) -> Table:
-    return target.table("shipment_sightings", _SIGHTING, key=["shipment_id"])
+    return target.table("shipment_sightings", _SIGHTING)
