@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,20 @@ def shuffled(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The rows of each Parquet write that follows, counted, with the names of their columns."""
+    found, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path):
+        write(writer, path)
+        rows = spark.read.parquet(path)
+        found.append((rows.count(), rows.columns))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return found
+
+
 class FlakyTopic(FolderTopic):
     """Takes the messages, and then reports a failure for as long as it has some left."""
 
@@ -292,6 +307,25 @@ def test_archiving_that_fails_midway_is_completed_by_the_next_run(spark, target,
         assert (len(live.commits()), len(archived.commits())) == (2, 1)
 
 
+def test_archiving_writes_the_rows_that_stay_once(spark, target, written):
+    logged = [event("old", 4, -1), *[event("new", 4, DAY)] * 10]
+    archive.live_table(target).replace(log_frame(spark, logged))
+    written.clear()
+    archive.archive_delivered(target, retention_hours=24)
+    assert [count for count, names in written if "origin" in names] == [11, 1]
+
+
+def test_archiving_keeps_copies_and_tells_an_empty_id_from_none(spark, target):
+    logged = [*[event("", 4, -1)] * 2, event("", timestamp=None, status=None), event(None, 4, -2)]
+    logged += [event("untimed", 4, timestamp="--"), event("unknown", 4, -1, status="delivered")]
+    live = archive.live_table(target)
+    live.replace(log_frame(spark, [*logged, event(None, 0, DAY)]))
+    archive.archive_delivered(target, retention_hours=24)
+    archived = archive.archive_table(target).read().select("log_id", "delivery_date")
+    assert rows_of(archived) == [(log_id, date(2024, 1, 1)) for log_id in (10, 20, 30)]
+    assert rows_of(live.read().select("log_id")) == [(40,), (50,), (60,), (70,)]
+
+
 def test_archiving_shuffles_whole_rows_once(large_target, shuffled):
     live, archived = archive.live_table(large_target), archive.archive_table(large_target)
     live.replace(log_frame(large_target.spark, [event("old", 4, -1), event("new", 4, DAY)]))

@@ -102,6 +102,20 @@ def test_small_upserts_fold_without_rewriting_a_large_part(spark, target, pairs,
     assert (table.read().count(), table.read().where("value < 0").count()) == (20_000, 5)
 
 
+@pytest.mark.parametrize(
+    ("leaves", "left", "stayed"),
+    [("value > 1", "b", "ac"), ("true", "abc", ""), ("false", "", "abc")],
+)
+def test_a_split_takes_effect_only_with_its_draft(target, table, pairs, leaves, left, stayed):
+    table.replace(pairs(("a", 1), ("b", 2), ("c", None)))
+    with table.split(table.read(), F.expr(leaves)) as (leaving, staying):
+        assert rows_of(leaving.select("key")) == [(key,) for key in left]
+        assert table.read().count() == 3
+        table.replace(staying, store_empty=True)
+    assert rows_of(table.read().select("key")) == [(key,) for key in stayed]
+    assert not list(Path(target.path, "pairs", "_drafts").iterdir())
+
+
 def test_a_held_table_lists_its_folder_only_once(table, pairs, monkeypatch):
     table.hold()
     monkeypatch.delattr(tables.Table, "commits")

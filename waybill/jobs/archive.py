@@ -35,8 +35,8 @@ def archive_delivered(target: Target, retention_hours: int = RETENTION_HOURS) ->
     Rows are first added to the archive, unless it has them, and only rows that it has then leave
     the live log. A run that fails between the two is thus completed by the next.
 
-    One join marks the rows for both tables. Only a run that completes a failed one shuffles whole
-    rows a second time.
+    One join marks the rows for both tables, and those that stay are written only once. Only a run
+    that completes a failed one shuffles whole rows a second time.
     """
     live, archive = live_table(target), archive_table(target)
     log = live.read()
@@ -56,8 +56,8 @@ def archive_delivered(target: Target, retention_hours: int = RETENTION_HOURS) ->
     if interrupted or not finished.isEmpty():
         pending = log.join(in_both, "log_id", "left_anti") if interrupted else log
         # Hashing the narrow side spares sorting the whole rows, which would spill them.
-        marked = materialize(pending.join(finished.hint("shuffle_hash"), "shipment_id", "left"))
-        archive.upsert(marked.where(F.isnotnull("delivery_date")))
-        live.replace(marked.where(F.isnull("delivery_date")), store_empty=True)
-        release(marked)
+        marked = pending.join(finished.hint("shuffle_hash"), "shipment_id", "left")
+        with live.split(marked, F.isnotnull("delivery_date")) as (leaving, staying):
+            archive.upsert(leaving)
+            live.replace(staying, store_empty=True)
     release(finished, in_both)
