@@ -11,13 +11,24 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import JUNK, START, at, event, frame, log_frame, message_rows
+from tests.builders import (
+    JUNK,
+    START,
+    at,
+    event,
+    frame,
+    log_frame,
+    log_rows,
+    message_rows,
+    write_data_folder,
+)
 from tests.compare import assert_rows, physical_plan, rows_of
 from waybill import schema
 from waybill.functions.clock import DAY
 from waybill.jobs import archive, daily, history, maintenance, results
 from waybill.operators.events import decode_events
 from waybill.operators.reports import dashboard_panels, stack_tables
+from waybill.plans.operations.queries import log_merge_new_messages
 from waybill.sources import tables
 from waybill.sources.tables import Table, Target
 from waybill.sources.topics import FolderTopic
@@ -195,6 +206,41 @@ def test_a_second_merge_into_the_log_adds_nothing(spark, target, arriving):
     assert rows_of(stored) == [("new",), ("old",), ("old",)]
 
 
+def test_a_merge_reads_the_log_but_not_its_copy(spark, tmp_path, monkeypatch):
+    odd = [event(None), event("", timestamp=None), event("old", weight=None)]
+    logged = log_rows([{}, *odd, *odd])
+    messages = message_rows([*odd, JUNK, event(""), event("")])
+    data_dir = write_data_folder(tmp_path, shipment_log=logged, shipment_messages=messages)
+    scanned = set()
+
+    def writer(rows):
+        scanned.update(name.rpartition("/")[0] for name in rows.inputFiles())
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(writer))
+    assert rows_of(log_merge_new_messages(spark, data_dir)) == [
+        (0, "already_logged", 20),
+        (1, "already_logged", 30),
+        (2, "already_logged", 40),
+        (3, "blank", None),
+        (4, "inserted", None),
+        (5, "repeat", None),
+    ]
+    assert any(folder.endswith("/shipment_log.parquet") for folder in scanned)
+    assert not any("/shipments/" in folder for folder in scanned)
+
+
+@pytest.mark.parametrize("logged", [[], [event("old")] * 2])
+def test_a_merge_that_skips_the_copy_sees_what_was_added_since(spark, target, arriving, logged):
+    log, batch = log_frame(spark, logged), arriving(event("old"), event("new"))
+    target.table("shipments").replace(log, "copy")
+    maintenance.merge_into_log(batch, target, log, "copy")
+    for numbered_log in (log, None):
+        again = maintenance.merge_into_log(batch, target, numbered_log, "copy")
+        assert rows_of(again.select("outcome")) == [("already_logged",)] * 2
+    assert target.table("shipments").read().count() == (3 if logged else 2)
+
+
 def test_the_compacted_log_has_a_folder_per_date_and_one_for_none(spark, target):
     maintenance.compact_log(log_frame(spark, [event(), event(), event(timestamp="--")]), target)
     assert date_folders(target, "compacted_log") == [

@@ -116,6 +116,17 @@ def test_a_split_takes_effect_only_with_its_draft(target, table, pairs, leaves,
     assert not list(Path(target.path, "pairs", "_drafts").iterdir())
 
 
+def test_a_batch_is_skipped_only_while_it_has_a_part_to_itself(table, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 2)
+    table.upsert(pairs(("a", 1)), "first")
+    assert rows_of(table.read(skip_batch="first")) == []
+    table.upsert(pairs(("b", 2)), "second")
+    assert rows_of(table.read(skip_batch="first")) == [("b", 2)]
+    table.upsert(pairs(("c", 3)), "folding")
+    for batch in ("first", "folding"):
+        assert table.read(skip_batch=batch).count() == 3
+
+
 def test_a_held_table_lists_its_folder_only_once(table, pairs, monkeypatch):
     table.hold()
     monkeypatch.delattr(tables.Table, "commits")

@@ -79,15 +79,20 @@ def restate_daily(events: DataFrame, target: Target, batch: str) -> None:
 
 
 def merge_into_log(
-    events: DataFrame, target: Target, numbered_log: DataFrame | None = None
+    events: DataFrame,
+    target: Target,
+    numbered_log: DataFrame | None = None,
+    log_batch: str | None = None,
 ) -> DataFrame:
     """Append to table `shipments` one copy of each decoded message that it does not hold yet.
 
     Returns the `outcome` for every `msg_offset`. The table keeps no row numbers, so
     `matched_log_id` is filled only from `numbered_log`, the log that the table was copied from.
+    If that copy was written as `log_batch`, only the table's other rows are read beside the log.
     """
     table = target.table("shipments")
-    history = table.read().withColumn("log_id", F.lit(None).cast("long"))
+    stored = table.read(skip_batch=None if numbered_log is None else log_batch)
+    history = stored.withColumn("log_id", F.lit(None).cast("long"))
     if numbered_log is not None:
         history = history.unionByName(numbered_log)
     judged = materialize(merges.merge_outcomes(history, events))

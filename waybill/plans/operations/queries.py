@@ -16,8 +16,9 @@ from waybill.sources.database import Database
 from waybill.sources.tables import Target
 from waybill.sources.topics import FolderTopic
 
-# The name under which a table records that it has taken the saved messages.
+# The names under which a table records that it has taken the saved messages or the saved log.
 _SAVED_MESSAGES = "saved-messages"
+_SAVED_LOG = "saved-log"
 
 
 def daily_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -87,8 +88,8 @@ def log_merge_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the messages that a copy of the log lacks, and say what became of each message."""
     folder = Target(spark)
     log, events = datasets.log(spark, data_dir), materialize(_new_events(spark, data_dir))
-    folder.table("shipments").replace(log)
-    return maintenance.merge_into_log(events, folder, numbered_log=log)
+    folder.table("shipments").replace(log, _SAVED_LOG)
+    return maintenance.merge_into_log(events, folder, numbered_log=log, log_batch=_SAVED_LOG)
 
 
 def compact_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

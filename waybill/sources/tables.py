@@ -55,6 +55,10 @@ class Commit(NamedTuple):
         folded = f"from{self.first_part}" if self.first_part < self.part else ""
         return f"{self.version:09d}-{self.part:09d}{folded}-{self.batch}"
 
+    def holds_only(self, batch: str | None) -> bool:
+        """Whether this write is that batch, with no earlier parts folded into it."""
+        return self.batch == batch and self.first_part == self.part
+
     def hides(self, other: Commit) -> bool:
         """Whether readers that see this write have no use for `other`."""
         folded = self.version == other.version and self.first_part <= other.part < self.part
@@ -142,13 +146,14 @@ class Table:
         """A name that changes when the table's followers must start over, as after a rebuild."""
         return f"{self.version()}.{len(self._streamed.names())}"
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, skip_batch: str | None = None) -> DataFrame:
         """The rows stored now; later writes do not show. An absent table reads as empty.
 
-        A condition on key columns can be given as `where`, so that it prunes every part.
+        A condition on key columns can be given as `where`, so that it prunes every part. The
+        rows written as `skip_batch` are not read, unless they have been folded with others.
         """
         current = self._current()
-        parts = [commit.name for commit in current.parts]
+        parts = [commit.name for commit in current.parts if not commit.holds_only(skip_batch)]
         if self._key or self._partition_by:
             scans = [self._scan(part) for part in parts]
         else:
