@@ -29,6 +29,7 @@ from waybill.jobs import archive, daily, history, maintenance, results
 from waybill.operators.events import decode_events
 from waybill.operators.reports import dashboard_panels, stack_tables
 from waybill.plans.operations.queries import log_merge_new_messages
+from waybill.session import shuffle_partitions
 from waybill.sources import tables
 from waybill.sources.tables import Table, Target
 from waybill.sources.topics import FolderTopic
@@ -361,6 +362,17 @@ def test_archiving_writes_the_rows_that_stay_once(spark, target, written):
     assert [count for count, names in written if "origin" in names] == [11, 1]
 
 
+def test_the_archive_is_written_by_as_many_tasks_as_the_join_has(large_target):
+    session = large_target.spark
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    logged = [event(f"SH-{number}", 4, -1) for number in range(200)]
+    archive.live_table(large_target).replace(log_frame(session, [*logged, event("new", 0, DAY)]))
+    archive.archive_delivered(large_target, retention_hours=24)
+    files = archive.archive_table(large_target).read().inputFiles()
+    assert len(files) == shuffle_partitions(session)
+
+
 def test_archiving_keeps_copies_and_tells_an_empty_id_from_none(spark, target):
     logged = [*[event("", 4, -1)] * 2, event("", timestamp=None, status=None), event(None, 4, -2)]
     logged += [event("untimed", 4, timestamp="--"), event("unknown", 4, -1, status="delivered")]

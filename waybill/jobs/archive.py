@@ -11,7 +11,7 @@ from waybill.functions.stages import DELIVERED
 from waybill.operators.events import with_event_time
 from waybill.operators.lifecycle import shipments
 from waybill.schema import LOG, columns
-from waybill.session import materialize, release
+from waybill.session import materialize, release, session_settings, shuffle_partitions
 from waybill.sources.tables import Table, Target
 
 RETENTION_HOURS = 168
@@ -57,7 +57,10 @@ def archive_delivered(target: Target, retention_hours: int = RETENTION_HOURS) ->
         pending = log.join(in_both, "log_id", "left_anti") if interrupted else log
         # Hashing the narrow side spares sorting the whole rows, which would spill them.
         marked = pending.join(finished.hint("shuffle_hash"), "shipment_id", "left")
+        # The archive's tasks sort their rows by date, so each takes what one task of the join left.
+        as_joined = {"spark.sql.files.minPartitionNum": str(shuffle_partitions(target.spark))}
         with live.split(marked, F.isnotnull("delivery_date")) as (leaving, staying):
-            archive.upsert(leaving)
+            with session_settings(target.spark, as_joined):
+                archive.upsert(leaving)
             live.replace(staying, store_empty=True)
     release(finished, in_both)
